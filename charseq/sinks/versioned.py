@@ -1,0 +1,63 @@
+"""A small table with atomic, numbered versions on any Hadoop file system.
+
+Each commit writes ``<root>/v=<n>/data`` and then ``<root>/v=<n>/ledger``; the version counts
+as committed once the ledger carries its success marker. Readers take the highest committed
+version, so a commit that stops half-way is never seen, and the next commit simply takes a
+higher number. Nothing is ever deleted or rewritten in place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from charseq.sinks.text import _fs, is_complete
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        fs, p = _fs(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def _committed(self) -> list[int]:
+        return [v for v in self._versions() if is_complete(self.spark, f"{self.root}/v={v}/ledger")]
+
+    def latest_version(self) -> int | None:
+        done = self._committed()
+        return done[-1] if done else None
+
+    def read(self) -> DataFrame | None:
+        v = self.latest_version()
+        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}/data")
+
+    def ledger(self) -> DataFrame | None:
+        v = self.latest_version()
+        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}/ledger")
+
+    def applied(self, batch_id: str) -> bool:
+        """Whether a batch id is recorded in the latest committed ledger."""
+        led = self.ledger()
+        return led is not None and led.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
+
+    def commit(self, data: DataFrame, batch_id: str) -> int:
+        """Write ``data`` as the next version, recording ``batch_id`` in its ledger."""
+        versions = self._versions()
+        v = (versions[-1] + 1) if versions else 1
+        path = f"{self.root}/v={v}"
+        data.write.mode("errorifexists").parquet(f"{path}/data")
+        old = self.ledger()
+        entry = self.spark.createDataFrame([(batch_id, v)], "batch_id string, version int")
+        led = entry if old is None else old.unionByName(entry)
+        led.coalesce(1).write.mode("errorifexists").parquet(f"{path}/ledger")
+        return v
