@@ -260,8 +260,9 @@ def leaf_paths(df: DataFrame, fields: str = "fields", keep: Sequence[str] = ("re
 
 
 def pair_key_text() -> Column:
-    """The text of a pair record's key, whichever key slot its class sets."""
-    return F.coalesce(F.col("key_long").cast("string"), F.col("key_int").cast("string"), F.col("key_text"))
+    """The text of a pair record's key, whichever key slot its class sets; ``(null)`` if none."""
+    return F.coalesce(F.col("key_long").cast("string"), F.col("key_int").cast("string"), F.col("key_text"),
+                      F.lit("(null)"))
 
 
 def pair_value_text() -> Column:
