@@ -124,22 +124,32 @@ def has_name_collision(entries: Column, elem: T.StructType) -> Column:
     return here | F.exists(entries, lambda e: has_name_collision(_children(e, sub), sub.elementType))
 
 
-def record_json(fields: Column, elem: T.StructType, nums: Column | None = None) -> Column:
-    """One JSON object per record: a member per entry name, LongWritable values as numbers and
-    every other value as a string of its text form (nested maps in the Java rendering).
-
-    Names that print alike give one member. Null when an entry of unknown class is present.
+def with_record_json(df: DataFrame, fields: str = "fields", name: str = "json") -> DataFrame:
+    """Adds one JSON object per record: a member per entry name, LongWritable values as
+    numbers and every other value as a string of its text form (nested maps in the Java
+    rendering). Names that print alike give one member. Null when an entry of unknown class
+    is present. Expects the ``_nums`` column of :func:`with_number_texts`.
+
+    The sorted entries are materialised as a column first, so the duplicate-name check
+    compares neighbours by reference instead of re-rendering the record per entry.
     """
-    items = F.sort_array(F.transform(fields, lambda e: F.struct(
+    elem = element_type(df, fields)
+    items = F.sort_array(F.transform(F.col(fields), lambda e: F.struct(
         e["name"].alias("n"),
         (e["value_class"] == "LongWritable").alias("l"),
         e["long_value"].alias("lv"),
-        value_text(e, elem, JAVA, nums).alias("t"))))
-    unique = F.filter(items, lambda x, i: (i == 0) | (x["n"] != F.try_element_at(items, F.greatest(i, F.lit(1)))["n"]))
+        value_text(e, elem, JAVA).alias("t"))))
+    df = df.withColumn("_items", items)
+
+    def prev(i: Column) -> Column:
+        return F.try_element_at(F.col("_items"), F.greatest(i, F.lit(1)))["n"]
+
+    unique = F.filter("_items", lambda x, i: (i == 0) | (x["n"] != prev(i)))
     members = F.transform(unique, lambda x: F.struct(
         x["n"], F.when(x["l"], x["lv"].cast("variant")).otherwise(x["t"].cast("variant"))))
     obj = F.to_json(F.map_from_entries(members))
-    return F.when(has_unknown_class(fields, elem), F.lit(None).cast("string")).otherwise(obj)
+    js = F.when(has_unknown_class(F.col(fields), elem), F.lit(None).cast("string")).otherwise(obj)
+    return df.withColumn(name, js).drop("_items")
 
 
 def dump_line(key: Column, fields: Column, elem: T.StructType, nums: Column | None = None) -> Column:

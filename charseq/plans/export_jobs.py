@@ -44,9 +44,7 @@ def publish(df: DataFrame, path: str, line: str) -> str:
 
 def json_records(records: DataFrame) -> DataFrame:
     """Records with their JSON object; ``json`` is null for records with an unknown class."""
-    elem = R.element_type(records)
-    df = R.with_number_texts(records)
-    return df.withColumn("json", R.record_json(F.col("fields"), elem)).drop(R.NUMS)
+    return R.with_record_json(R.with_number_texts(records)).drop(R.NUMS)
 
 
 def quarantined(records: DataFrame) -> DataFrame:
@@ -69,14 +67,13 @@ def run_json_export(records: DataFrame, out: str, ordered: bool = True,
     and, when ordered, the output line ``pos``), from a checkpoint of what was written.
     """
     checkpoint_root(records.sparkSession)
-    js = json_records(records)
+    # One pass renders every record; the export and the quarantine both read the checkpoint.
+    js = json_records(records).checkpoint(eager=True)
     bad = js.where(F.col("json").isNull()).select("rec_id", "key")
     good = js.where(F.col("json").isNotNull()).select("rec_id", "key", "json")
     if ordered:
         # The record id only splits long runs of one key between partitions; ties are free.
         good = with_global_position(good, ["key", "rec_id"]).orderBy("pos")
-    else:
-        good = good.checkpoint(eager=True)
     publish(good, out, "json")
     write_lines(bad, quarantine or f"{out.rstrip('/')}.quarantine",
                 F.concat(F.col("rec_id").cast("string"), F.lit("\t"), F.col("key")))
