@@ -327,3 +327,39 @@ def upsert_snapshot(table: VersionedTable, batch: DataFrame, batch_id: str) -> b
                           .cast("long").alias("n_versions"))
     table.commit(merged, batch_id)
     return True
+
+
+def seqfile_write_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the map records back as real SequenceFiles, one per listed file with its stored
+    classes and compression, read them with the record scan and compare with the table."""
+    from charseq.sinks.sequencefile import write_map_records
+    from charseq.sources.sequencefile import read_map_records
+
+    recs = _records(spark, data_dir)
+    elem = R.element_type(recs)
+    fields_type = recs.schema["fields"].dataType
+    files = _files(spark, data_dir).where(~F.col("is_dir") & (F.col("value_class") == "MapWritable"))
+    # The written position: the table's position, ties (repeated positions) by record id. A
+    # file is written by one task, so numbering per file adds no skew beyond the write itself.
+    writable = recs.where(~R.has_unknown_class(F.col("fields"), elem)).withColumn(
+        "_wpos", (F.row_number().over(Window.partitionBy("file_id").orderBy("pos", "rec_id")) - 1).cast("long"))
+    # One entry per file (a listing, not data) decides which part file each record goes to.
+    listing = files.select("file_id", "compression", "codec").orderBy("file_id").collect()
+    groups: dict[tuple, list[int]] = {}
+    for f in listing:
+        groups.setdefault((f["compression"] or "NONE", f["codec"]), []).append(f["file_id"])
+    base = fresh_path(spark, "seqfile_roundtrip")
+    written = []
+    for gi, ((compression, codec), ids) in enumerate(sorted(groups.items(), key=lambda kv: str(kv[0]))):
+        index = spark.createDataFrame([(fid, i) for i, fid in enumerate(ids)], "file_id bigint, _fidx int")
+        part = writable.join(F.broadcast(index), "file_id").drop("pos").withColumnRenamed("_wpos", "pos")
+        out = f"{base}/group={gi}"
+        write_map_records(part, out, "_fidx", len(ids), compression, codec)
+        written += [(fid, f"{out}/part-r-{i:05d}") for i, fid in enumerate(ids)]
+    back = read_map_records(spark, written, fields_type)
+    orig = writable.select("rec_id", "file_id", F.col("_wpos").alias("pos"), F.col("key").alias("_k"),
+                           R.canonical_entries(F.col("fields"), elem).alias("_c"))
+    j = back.join(orig, ["file_id", "pos"], "left")
+    same = F.coalesce((F.col("key") == F.col("_k")) &
+                      (R.canonical_entries(F.col("fields"), elem) == F.col("_c")), F.lit(False))
+    return j.select("rec_id", "key", F.size("fields").cast("int").alias("n_entries"), same.alias("same"))
