@@ -59,7 +59,10 @@ def list_text_files(spark: SparkSession, root: str) -> DataFrame:
         "path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir"),
         F.regexp_extract("path", r"([^/]*)$", 1).alias("name"), F.lit(False).alias("is_dir"),
         "size_bytes", "modified", "content")
-    top = root.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    jroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    top = fs.makeQualified(jroot).toString().rstrip("/")
     dirs = (files.select(F.col("dir").alias("path")).distinct()
             .where(F.col("path") != F.lit(top)).where(F.col("path").startswith(top + "/"))
             .select("path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir"),
