@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from charseq.functions.chars import explode_chars
+from charseq.functions.chars import explode_chars as explode_chars_op
 from charseq.operators import records as R
 from charseq.operators.chars import char_frequency
 from charseq.plans.export_jobs import dump_lines, json_records, quarantined, run_dump, run_json_export
@@ -363,3 +363,9 @@ def seqfile_write_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     same = F.coalesce((F.col("key") == F.col("_k")) &
                       (R.canonical_entries(F.col("fields"), elem) == F.col("_c")), F.lit(False))
     return j.select("rec_id", "key", F.size("fields").cast("int").alias("n_entries"), same.alias("same"))
+
+
+def explode_chars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per code point of each pair record's text value, with its 1-based position."""
+    vals = _pairs(spark, data_dir).where(F.col("value_text").isNotNull()).select("pair_id", "value_text")
+    return explode_chars_op(vals, "value_text", keep=["pair_id"]).select("pair_id", "idx", "ch")
