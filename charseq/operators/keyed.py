@@ -174,3 +174,20 @@ def key_variant_groups(keys: DataFrame, key: str = "key") -> DataFrame:
     g = (per_key.groupBy(normalized_key(key).alias("norm"))
          .agg(F.sort_array(F.collect_list(key)).alias("variants"), F.sum("_c").alias("n_rows")))
     return g.where(F.size("variants") >= 2)
+
+
+def median_per_key(df: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
+    """Per key: the non-null row count ``n`` and ``median_est``, the key's lower median value.
+
+    Built on the (key, value) count table: a running count over each key's distinct values
+    finds the first value reaching half the rows. The result is an actual value of the key
+    with all 64 bits (a quantile sketch would pass values through doubles), and the per-key
+    work grows with distinct values, not rows, so a hot key with many ties stays small.
+    """
+    keys = _cols(keys)
+    counts = value_counts(df.where(F.col(value).isNotNull()), keys, value)
+    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(*keys, value, F.sum("_c").over(upto).alias("_cum"),
+                           F.sum("_c").over(Window.partitionBy(*keys)).alias("n"))
+    hit = ranked.where(F.col("_cum") * 2 >= F.col("n"))
+    return hit.groupBy(*keys).agg(F.first("n").alias("n"), F.min(value).alias("median_est"))

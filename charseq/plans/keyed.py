@@ -127,14 +127,8 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
 
 
 def approx_median_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key: the non-null row count and an approximate median sort value.
-
-    ``percentile_approx`` keeps a mergeable quantile summary per key, so even a hot key is
-    summarised map-side and never collected whole.
-    """
-    kv = _kv(spark, data_dir).where(F.col("sort_value").isNotNull())
-    return kv.groupBy("key").agg(F.count(F.lit(1)).alias("n"),
-                                 F.percentile_approx("sort_value", 0.5, 10000).alias("median_est"))
+    """Per key: the non-null row count and a median sort value (the lower median)."""
+    return K.median_per_key(_kv(spark, data_dir), "key", "sort_value").select("key", "n", "median_est")
 
 
 def sink_key_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
