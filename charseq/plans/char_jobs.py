@@ -18,32 +18,52 @@ from charseq.functions.positions import with_global_position
 from charseq.operators.chars import char_frequency, distinct_chars
 from charseq.sinks.text import (complete_runs, key_value_line, new_run_id, read_key_value_text,
                                 run_directory, write_lines)
-from charseq.sources.text_files import text_lines, unreadable_files, widen
+from charseq.sources.text_files import read_text_lines, text_lines, unreadable_files, widen
 
 
-def _quarantine(listing: DataFrame, base: str, run_id: int) -> None:
-    bad = unreadable_files(listing).select("path")
-    write_lines(bad.coalesce(1), f"{base.rstrip('/')}/_quarantine/{run_id}", "path")
+def write_alphabet(lines: DataFrame, unreadable: DataFrame, base: str, run_id: int | None = None,
+                   unit: str = CODEPOINT) -> str:
+    """Write the unreadable paths to ``<base>/_quarantine/<run id>``, then the sorted alphabet
+    of ``lines`` as ``ch TAB`` lines to ``<base>/<run id>``; returns the run directory."""
+    rid = new_run_id() if run_id is None else run_id
+    write_lines(unreadable.select("path").coalesce(1), f"{base.rstrip('/')}/_quarantine/{rid}", "path")
+    alphabet = distinct_chars(widen(lines.select("line")), unit=unit).orderBy("ch")
+    return write_lines(alphabet, run_directory(base, rid), key_value_line("ch"))
+
+
+def write_char_frequency(lines: DataFrame, unreadable: DataFrame, base: str, run_id: int | None = None,
+                         unit: str = CODEPOINT) -> str:
+    """Like :func:`write_alphabet`, with ``ch TAB n`` occurrence counts."""
+    rid = new_run_id() if run_id is None else run_id
+    write_lines(unreadable.select("path").coalesce(1), f"{base.rstrip('/')}/_quarantine/{rid}", "path")
+    counts = char_frequency(widen(lines.select("line")), unit=unit).orderBy("ch")
+    return write_lines(counts, run_directory(base, rid), key_value_line("ch", "n"))
 
 
 def run_distinct_chars_job(listing: DataFrame, base: str, run_id: int | None = None,
                            unit: str = CODEPOINT) -> str:
-    """Write the sorted alphabet of the listing's readable files; returns the run directory."""
-    rid = new_run_id() if run_id is None else run_id
-    _quarantine(listing, base, rid)
-    lines = widen(text_lines(listing, keep=[]))
-    alphabet = distinct_chars(lines, unit=unit).orderBy("ch")
-    return write_lines(alphabet, run_directory(base, rid), key_value_line("ch"))
+    """The alphabet job over a text listing (directory entries with file bytes)."""
+    return write_alphabet(text_lines(listing, keep=[]), unreadable_files(listing), base, run_id, unit)
 
 
 def run_char_frequency_job(listing: DataFrame, base: str, run_id: int | None = None,
                            unit: str = CODEPOINT) -> str:
-    """Write each character's occurrence count, sorted by character; returns the run directory."""
-    rid = new_run_id() if run_id is None else run_id
-    _quarantine(listing, base, rid)
-    lines = widen(text_lines(listing, keep=[]))
-    counts = char_frequency(lines, unit=unit).orderBy("ch")
-    return write_lines(counts, run_directory(base, rid), key_value_line("ch", "n"))
+    """The character-frequency job over a text listing (directory entries with file bytes)."""
+    return write_char_frequency(text_lines(listing, keep=[]), unreadable_files(listing), base, run_id, unit)
+
+
+def distinct_chars_of_directories(spark: SparkSession, directories: str | list[str], base: str,
+                                  run_id: int | None = None, unit: str = CODEPOINT) -> str:
+    """The alphabet job over text files in directories of any Hadoop file system."""
+    lines, bad = read_text_lines(spark, directories)
+    return write_alphabet(lines, bad, base, run_id, unit)
+
+
+def char_frequency_of_directories(spark: SparkSession, directories: str | list[str], base: str,
+                                  run_id: int | None = None, unit: str = CODEPOINT) -> str:
+    """The character-frequency job over text files in directories of any Hadoop file system."""
+    lines, bad = read_text_lines(spark, directories)
+    return write_char_frequency(lines, bad, base, run_id, unit)
 
 
 def read_alphabet(spark: SparkSession, run_path: str) -> DataFrame:

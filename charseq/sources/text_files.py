@@ -151,3 +151,32 @@ def widen(lines: DataFrame) -> DataFrame:
     if lines.rdd.getNumPartitions() < target:
         return lines.repartition(target)
     return lines
+
+
+def read_text_lines(spark: SparkSession, directories: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Lines (``path``, ``line``) of the text files directly in ``directories``, and the
+    unreadable files (``path``).
+
+    Plain files go through Spark's splittable text reader (which already drops a leading BOM
+    and ends lines at LF, CRLF or CR), so one large file is read by many tasks. Gzip files,
+    which no reader can split, are read whole and only kept when they decompress completely.
+    """
+    from charseq.sources.files import readable_entries
+
+    entries = readable_entries(spark, directories)
+    plain = [e.path for e in entries if not e.name.endswith(".gz") and e.length > 0]
+    packed = [e.path for e in entries if e.name.endswith(".gz")]
+    schema = "path string, line string"
+    lines = spark.createDataFrame([], schema)
+    bad = spark.createDataFrame([], "path string")
+    if plain:
+        lines = lines.unionByName(spark.read.text(plain).select(
+            F.col("_metadata.file_path").alias("path"), F.make_valid_utf8("value").alias("line")))
+    if packed:
+        raw = spark.read.format("binaryFile").load(packed).select(
+            "path", F.regexp_extract("path", r"([^/]*)$", 1).alias("name"), "content")
+        files = with_file_bytes(raw)
+        bad = bad.unionByName(files.where(F.col("data").isNull()).select("path"))
+        text = files.where(F.col("data").isNotNull()).withColumn("text", decode_utf8(F.col("data")))
+        lines = lines.unionByName(explode_lines(text, keep=["path"]).select("path", "line"))
+    return lines, bad

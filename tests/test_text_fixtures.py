@@ -70,3 +70,24 @@ def test_real_directory(spark, tmp_path):
     files = list_text_files(spark, str(tmp_path))
     lines = text_lines(files, keep=[])
     assert {r.ch: r.n for r in char_frequency(lines).collect()} == {"a": 1, "b": 2}
+
+
+def test_directory_jobs_match_listing_jobs(spark, tmp_path):
+    from charseq.plans.char_jobs import (char_frequency_of_directories, read_frequencies,
+                                         run_char_frequency_job)
+    src = tmp_path / "in"
+    src.mkdir()
+    files = {"a.txt": "﻿ab\r\ncé\rd\n\n".encode(), "b.txt.gz": gzip.compress("😀 x\n".encode()),
+             "c.txt": b"g\xffh", "d.gz": gzip.compress(b"lost")[:-6], "_SUCCESS": b"", "e.txt": b""}
+    for name, data in files.items():
+        (src / name).write_bytes(data)
+    (src / "sub").mkdir()
+    (src / "sub" / "f.txt").write_bytes(b"zz")
+    out = char_frequency_of_directories(spark, str(src), str(tmp_path / "runs"), run_id=1)
+    got = {r.ch: r.n for r in read_frequencies(spark, out).collect()}
+    exp_listing = listing(spark, {**files, "sub": None, "sub/f.txt": b"zz"})
+    ref = run_char_frequency_job(exp_listing, str(tmp_path / "runs2"), run_id=1)
+    assert got == {r.ch: r.n for r in read_frequencies(spark, ref).collect()}
+    assert got["�"] == 1 and "z" not in got and "l" not in got
+    bad = spark.read.text(str(tmp_path / "runs" / "_quarantine" / "1")).collect()
+    assert [r.value.rsplit("/", 1)[1] for r in bad] == ["d.gz"]
