@@ -31,6 +31,22 @@ KNOWN_CLASSES = ("Text", "LongWritable", "IntWritable", "FloatWritable", "Double
                  "BooleanWritable", "BytesWritable", "NullWritable", "MapWritable")
 
 
+def _entry_struct(depth: int) -> T.StructType:
+    fields = [T.StructField("name", T.StringType()), T.StructField("name_class", T.StringType()),
+              T.StructField("value_class", T.StringType()), T.StructField("long_value", T.LongType()),
+              T.StructField("int_value", T.IntegerType()), T.StructField("float_value", T.FloatType()),
+              T.StructField("double_value", T.DoubleType()), T.StructField("bool_value", T.BooleanType()),
+              T.StructField("text_value", T.StringType()), T.StructField("bytes_value", T.BinaryType())]
+    if depth > 1:
+        fields.append(T.StructField("entries", T.ArrayType(_entry_struct(depth - 1))))
+    return T.StructType(fields)
+
+
+def fields_type(depth: int = 3) -> T.ArrayType:
+    """The type of a record's ``fields`` for maps nested up to ``depth`` levels."""
+    return T.ArrayType(_entry_struct(depth))
+
+
 def element_type(df: DataFrame, col: str = "fields") -> T.StructType:
     return df.schema[col].dataType.elementType
 

@@ -80,33 +80,72 @@ def run_json_export(records: DataFrame, out: str, ordered: bool = True,
     return good
 
 
-def dump_lines(files: DataFrame, records: DataFrame, pairs: DataFrame,
-               names: Sequence[str] | None = None, shift: bool = False,
-               keep_unknown: bool = False) -> DataFrame:
-    """The dump's text line for every record of ``files``: map records and pair records.
-
-    Map records give ``key TAB name=value ...`` (all fields, sorted by name) or, with ``names``,
-    the asked values in order; pair records give ``key TAB value``. Rows carry ``kind``
-    ('map'/'pair'), ``ref`` (record or pair id), ``path`` and ``pos``. Records with an unknown
-    class are left out unless ``keep_unknown``.
+def dump_lines_of(maps: DataFrame, pairs: DataFrame, names: Sequence[str] | None = None,
+                  shift: bool = False, keep_unknown: bool = False) -> DataFrame:
+    """Dump lines of map records (``ref, path, pos, key, fields``) and pair records already
+    in text (``ref, path, pos, key, value``), with ``kind`` 'map' or 'pair'.
+
+    Map records give ``key TAB name=value ...`` (all fields, sorted by name) or, with
+    ``names``, the asked values in order (``shift`` drops leading empty values like the classic
+    tool); pair records give ``key TAB value``. Unknown-class records are left out unless
+    ``keep_unknown``. Every line is built inside its record's task: the dump never shuffles.
     """
-    recs = records_of(records, files, ("path",))
-    elem = R.element_type(recs)
+    elem = R.element_type(maps)
     if not keep_unknown:
-        recs = recs.where(~R.has_unknown_class(F.col("fields"), elem))
-    recs = R.with_number_texts(recs)
+        maps = maps.where(~R.has_unknown_class(F.col("fields"), elem))
+    maps = R.with_number_texts(maps)
     if names is None:
         line = R.dump_line(F.col("key"), F.col("fields"), elem)
     else:
         vals = [R.field_value(F.col("fields"), elem, n) for n in names]
         line = R.projected_line(F.col("key"), vals, shift=shift)
-    maps = recs.select(F.lit("map").alias("kind"), F.col("rec_id").alias("ref"), "path", "pos", "key",
-                       line.alias("line"))
-    prs = records_of(pairs, files, ("path",))
-    pair_lines = prs.select(F.lit("pair").alias("kind"), F.col("pair_id").alias("ref"), "path", "pos",
-                            R.pair_key_text().alias("key"),
-                            F.concat(R.pair_key_text(), F.lit("\t"), R.pair_value_text()).alias("line"))
-    return maps.unionByName(pair_lines)
+    map_lines = maps.select(F.lit("map").alias("kind"), "ref", "path", "pos", "key", line.alias("line"))
+    pair_lines = pairs.select(F.lit("pair").alias("kind"), "ref", "path", "pos", "key",
+                              F.concat(F.col("key"), F.lit("\t"), F.col("value")).alias("line"))
+    return map_lines.unionByName(pair_lines)
+
+
+def dump_lines(files: DataFrame, records: DataFrame, pairs: DataFrame,
+               names: Sequence[str] | None = None, shift: bool = False,
+               keep_unknown: bool = False) -> DataFrame:
+    """Dump lines for the record tables: the records and pairs of ``files``."""
+    maps = records_of(records, files, ("path",)).select(
+        F.col("rec_id").alias("ref"), "path", "pos", "key", "fields")
+    prs = records_of(pairs, files, ("path",)).select(
+        F.col("pair_id").alias("ref"), "path", "pos", R.pair_key_text().alias("key"),
+        R.pair_value_text().alias("value"))
+    return dump_lines_of(maps, prs, names, shift, keep_unknown)
+
+
+def dump_directory(spark, directory: str, out: str, names: Sequence[str] | None = None,
+                   shift: bool = False, ordered: bool = False) -> str:
+    """Dump every SequenceFile of an export directory as text lines to ``out``.
+
+    Files are chosen and read by their headers like the console tool did, but in parallel.
+    With ``ordered`` the lines follow the files' path order and record order (one sort).
+    """
+    from charseq.sources.sequencefile import scan_export_directory
+
+    files, maps, pairs = scan_export_directory(spark, directory, R.fields_type())
+    paths = files.select("file_id", "path")
+    m = maps.join(paths, "file_id").select(F.col("pos").alias("ref"), "path", "pos", "key", "fields")
+    p = pairs.join(paths, "file_id").select(F.col("pos").alias("ref"), "path", "pos", "key", "value")
+    lines = dump_lines_of(m, p, names, shift)
+    if ordered:
+        lines = lines.orderBy("path", "pos")
+    return write_lines(lines, out, "line")
+
+
+def export_directory_json(spark, directory: str, out: str, ordered: bool = True) -> DataFrame:
+    """The JSON Lines export of the map-record SequenceFiles directly in ``directory``.
+
+    Record ids are derived from the file order and the position in the file.
+    """
+    from charseq.sources.sequencefile import scan_export_directory
+
+    _, maps, _ = scan_export_directory(spark, directory, R.fields_type())
+    recs = maps.withColumn("rec_id", F.shiftleft(F.col("file_id"), 32) + F.col("pos"))
+    return run_json_export(recs, out, ordered=ordered)
 
 
 def run_dump(lines: DataFrame, out: str) -> DataFrame:

@@ -9,6 +9,7 @@ stays a long and an IntWritable an int, which a generic ``sequenceFile`` read wo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from charseq.functions.writables import decode_map, decode_text
 
@@ -35,9 +36,80 @@ def read_map_records(spark: SparkSession, files: list[tuple[int, str]], fields_s
         rdd = sc.newAPIHadoopFile(path, BINARY_INPUT, BYTES, BYTES, conf=conf)
         parts.append(rdd.mapPartitions(
             lambda it, fid=file_id: ((fid, pos, *_decode(kv)) for pos, kv in enumerate(it))))
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("pos", T.LongType()),
                            T.StructField("key", T.StringType()), T.StructField("fields", fields_schema)])
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.createDataFrame(sc.union(parts), schema)
+
+
+TEXT_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileAsTextInputFormat"
+TEXT = "org.apache.hadoop.io.Text"
+
+
+def read_pair_records(spark: SparkSession, files: list[tuple[int, str]]) -> DataFrame:
+    """Records of SequenceFiles of any key and non-map value class, as text.
+
+    Hadoop's text input format prints each key and value with its ``toString``: numbers in
+    decimal, Text as is, bytes as hex pairs, NullWritable as ``(null)``. Returns
+    ``file_id, pos, key, value``.
+    """
+    sc = spark.sparkContext
+    conf = {"mapreduce.input.fileinputformat.split.minsize": str(1 << 62)}
+    parts = []
+    for file_id, path in files:
+        rdd = sc.newAPIHadoopFile(path, TEXT_INPUT, TEXT, TEXT, conf=conf)
+        parts.append(rdd.mapPartitions(
+            lambda it, fid=file_id: ((fid, pos, k, v) for pos, (k, v) in enumerate(it))))
+    schema = "file_id bigint, pos bigint, key string, value string"
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.createDataFrame(sc.union(parts), schema)
+
+
+def _short(class_name: str) -> str:
+    return class_name.rsplit(".", 1)[-1]
+
+
+def read_header(spark: SparkSession, path: str) -> tuple[str, str, str, str | None]:
+    """``(key class, value class, compression, codec)`` from a SequenceFile's header.
+
+    Only the header is read, on the driver: this is file metadata, like a listing.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    gateway = spark.sparkContext._gateway
+    option = jvm.org.apache.hadoop.io.SequenceFile.Reader.Option
+    options = gateway.new_array(option, 1)
+    options[0] = jvm.org.apache.hadoop.io.SequenceFile.Reader.file(jvm.org.apache.hadoop.fs.Path(path))
+    reader = jvm.org.apache.hadoop.io.SequenceFile.Reader(conf, options)
+    try:
+        kind = "BLOCK" if reader.isBlockCompressed() else ("RECORD" if reader.isCompressed() else "NONE")
+        codec = _short(reader.getCompressionCodec().getClass().getName()) if reader.isCompressed() else None
+        return _short(reader.getKeyClassName()), _short(reader.getValueClassName()), kind, codec
+    finally:
+        reader.close()
+
+
+def scan_export_directory(spark: SparkSession, directory: str, fields_schema) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read one export directory like the dump tool: files directly in it, skipping
+    subdirectories, paths ending in ``_SUCCESS``, hidden and empty files. Each file's header
+    decides how it is read.
+
+    Returns ``(files, maps, pairs)``: the listing (``file_id``, ``path``, ``dir``, ``name``,
+    header classes), map records (``file_id, pos, key, fields``) and pair records
+    (``file_id, pos, key, value``). File ids number the files in path order.
+    """
+    from charseq.sources.files import list_directory
+
+    chosen = [e for e in list_directory(spark, directory)
+              if not e.is_dir and not e.path.endswith("_SUCCESS") and not e.name.startswith(".")
+              and e.length > 0]
+    rows, maps, pairs = [], [], []
+    for fid, e in enumerate(chosen):
+        key_class, value_class, kind, codec = read_header(spark, e.path)
+        rows.append((fid, e.path, e.dir, e.name, key_class, value_class, kind, codec))
+        (maps if value_class == "MapWritable" else pairs).append((fid, e.path))
+    files = spark.createDataFrame(rows, "file_id bigint, path string, dir string, name string, "
+                                        "key_class string, value_class string, compression string, codec string")
+    return files, read_map_records(spark, maps, fields_schema), read_pair_records(spark, pairs)
