@@ -10,11 +10,10 @@ readers below, which only take marked directories, never see a partial or double
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from charseq.functions.chars import CODEPOINT
-from charseq.functions.positions import with_global_position
 from charseq.operators.chars import char_frequency, distinct_chars
 from charseq.sinks.text import (complete_runs, key_value_line, new_run_id, read_key_value_text,
                                 run_directory, write_lines)
@@ -66,17 +65,26 @@ def char_frequency_of_directories(spark: SparkSession, directories: str | list[s
     return write_char_frequency(lines, bad, base, run_id, unit)
 
 
+def rank_characters(chars: DataFrame, name: str = "pos") -> DataFrame:
+    """Adds the 1-based rank of ``ch`` in UTF-8 byte order.
+
+    One window without partitions ranks the rows in a single task; its input is an alphabet,
+    at most one row per Unicode code point (about 1.1 million), whatever the text size.
+    """
+    return chars.withColumn(name, F.row_number().over(Window.orderBy("ch")).cast("long"))
+
+
 def read_alphabet(spark: SparkSession, run_path: str) -> DataFrame:
     """A distinct-characters output read back: ``ch``, its rank ``pos`` and the written ``line``."""
     rows = read_key_value_text(spark, run_path).select(F.col("key").alias("ch"), "line")
-    return with_global_position(rows, ["ch"]).select("ch", "pos", "line")
+    return rank_characters(rows).select("ch", "pos", "line")
 
 
 def read_frequencies(spark: SparkSession, run_path: str) -> DataFrame:
     """A character-frequency output read back: ``ch``, ``n``, rank ``pos`` and ``line``."""
     rows = read_key_value_text(spark, run_path).select(
         F.col("key").alias("ch"), F.col("value").cast("long").alias("n"), "line")
-    return with_global_position(rows, ["ch"]).select("ch", "n", "pos", "line")
+    return rank_characters(rows).select("ch", "n", "pos", "line")
 
 
 def latest_complete_run(spark: SparkSession, base: str) -> str:

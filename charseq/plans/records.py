@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from charseq.functions.chars import explode_chars as explode_chars_op
 from charseq.operators import records as R
+from charseq.functions.positions import with_global_position
 from charseq.operators.chars import char_frequency
+from charseq.operators.joins import checked_broadcast
 from charseq.plans.export_jobs import dump_lines, json_records, quarantined, run_dump, run_json_export
 from charseq.session import fresh_path
 from charseq.sinks.text import write_json_lines
@@ -279,10 +281,9 @@ def json_export_per_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     files = export_files(_files(spark, data_dir))
     recs = records_of(_records(spark, data_dir), files, ("dir",))
     js = json_records(recs).where(F.col("json").isNotNull()).select("dir", "rec_id", "key", "json")
-    from charseq.functions.positions import with_global_position
     ranked = with_global_position(js, ["dir", "key", "rec_id"], "_g")
     first = ranked.groupBy("dir").agg(F.min("_g").alias("_g0"))
-    out = ranked.join(first, "dir").withColumn("pos", F.col("_g") - F.col("_g0") + 1).drop("_g", "_g0")
+    out = ranked.join(checked_broadcast(first), "dir").withColumn("pos", F.col("_g") - F.col("_g0") + 1).drop("_g", "_g0")
     out = out.orderBy("dir", "pos")
     base = fresh_path(spark, "json_per_directory")
     out.select("json", F.col("dir").alias("export_dir")).write.mode("errorifexists") \

@@ -17,8 +17,9 @@ from charseq.plans.char_jobs import (read_alphabet, read_frequencies, run_char_f
 from charseq.session import fresh_path
 from charseq.sinks.versioned import VersionedTable
 from charseq.sources.tables import read_table
-from charseq.sources.text_files import (explode_lines, in_listed_directory, readable_text,
-                                        text_lines, widen, with_file_bytes)
+from charseq.operators.joins import checked_broadcast
+from charseq.sources.text_files import (readable_text, split_lines, text_lines, widen,
+                                        with_file_bytes)
 
 DAY = r"dt=(\d{4}-\d{2}-\d{2})"
 
@@ -105,16 +106,14 @@ def new_chars_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_line_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, blank lines and code points per readable file; files with no line count zero."""
+    """Lines, blank lines and code points per readable file, from each file's line array in
+    place: no explode, no shuffle, and files without lines count zero."""
     files = readable_text(_listing(spark, data_dir))
-    lines = explode_lines(files, keep=["path"])
-    per_file = lines.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.col("line") == "", 1)).alias("n_blank"),
-        F.sum(F.length("line")).cast("long").alias("n_chars"))
-    empty = files.select("path").join(per_file.select("path"), "path", "left_anti")
-    zeros = empty.select("path", *[F.lit(0).cast("long").alias(c) for c in ("n_lines", "n_blank", "n_chars")])
-    return per_file.unionByName(zeros)
+    lines = split_lines(F.col("text"))
+    return files.select(
+        "path", F.size(lines).cast("long").alias("n_lines"),
+        F.size(F.filter(lines, lambda ln: ln == "")).cast("long").alias("n_blank"),
+        F.aggregate(lines, F.lit(0).cast("long"), lambda acc, ln: acc + F.length(ln)).alias("n_chars"))
 
 
 def text_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +122,12 @@ def text_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     The list is written as Parquet beside the job outputs and returned read back.
     """
     listing = _listing(spark, data_dir)
+    subdirs = checked_broadcast(listing.where(F.col("is_dir")).select(F.col("path").alias("_sub")))
     files = listing.where(~F.col("is_dir"))
-    direct = in_listed_directory(listing).select("file_id").withColumn("_direct", F.lit(True))
-    files = with_file_bytes(files).join(direct, "file_id", "left")
+    files = with_file_bytes(files.join(subdirs, files["dir"] == subdirs["_sub"], "left"))
     status = (F.when(F.col("name").startswith("_"), "skipped_marker")
               .when(F.col("name").startswith("."), "skipped_hidden")
-              .when(F.col("_direct").isNull(), "skipped_subdir")
+              .when(F.col("_sub").isNotNull(), "skipped_subdir")
               .when(F.coalesce(F.length("content"), F.lit(0)) == 0, "empty")
               .when(F.col("data").isNull(), "unreadable")
               .otherwise("ok"))

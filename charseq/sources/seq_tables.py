@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from charseq.operators.joins import checked_broadcast
+
 
 def direct_files(seq_files: DataFrame) -> DataFrame:
     """File entries whose parent directory is not itself a subdirectory entry."""
-    subdirs = seq_files.where(F.col("is_dir")).select(F.col("path").alias("_sub"))
+    subdirs = checked_broadcast(seq_files.where(F.col("is_dir")).select(F.col("path").alias("_sub")))
     files = seq_files.where(~F.col("is_dir"))
     return files.join(subdirs, files["dir"] == subdirs["_sub"], "left_anti")
 
@@ -44,8 +46,8 @@ def directory_files(seq_files: DataFrame) -> DataFrame:
 def records_of(records: DataFrame, files: DataFrame, cols: tuple[str, ...] = ()) -> DataFrame:
     """Records whose file is among ``files``, with the listed file columns attached.
 
-    The file listing is small next to the records; adaptive execution turns this join into a
-    broadcast when the measured listing is small enough, and keeps a shuffle join otherwise.
+    The file listing (one row per file) is broadcast once counted small enough; otherwise the
+    join is a shuffle join planned at run time.
     """
-    f = files.select(F.col("file_id").alias("_fid"), *cols)
+    f = checked_broadcast(files.select(F.col("file_id").alias("_fid"), *cols))
     return records.join(f, records["file_id"] == f["_fid"], "inner").drop("_fid")

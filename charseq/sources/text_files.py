@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from charseq.operators.joins import checked_broadcast
+
 TERMINATOR = r"\r\n|\r|\n"
 FINAL_TERMINATOR = r"(?:\r\n|\r|\n)\z"
 BOM = "﻿"
@@ -40,12 +42,16 @@ def _gunzip_one(data: bytes | None) -> bytes | None:
         return None
 
 
-@F.pandas_udf(T.BinaryType())
-def gunzip(content: pd.Series) -> pd.Series:
-    """Whole-member gunzip of each value; null when the data is not a complete gzip stream."""
+def _gunzip_batch(content: pd.Series) -> pd.Series:
     return content.map(_gunzip_one)
 
 
+# Marked non-deterministic so that the optimizer evaluates it once per row instead of copying
+# it into a pushed-down null filter.
+gunzip = F.pandas_udf(_gunzip_batch, T.BinaryType()).asNondeterministic()
+gunzip.__doc__ = "Whole-member gunzip of each value; null when the data is not a complete gzip stream."
+
+
 def list_text_files(spark: SparkSession, root: str) -> DataFrame:
     """A listing of every file under ``root`` with its bytes, in the shape the text jobs read.
 
@@ -79,7 +85,7 @@ def _is_marker_or_hidden(name: Column) -> Column:
 
 def in_listed_directory(listing: DataFrame) -> DataFrame:
     """Files whose parent directory is not itself a subdirectory entry of the listing."""
-    subdirs = listing.where(F.col("is_dir")).select(F.col("path").alias("_sub"))
+    subdirs = checked_broadcast(listing.where(F.col("is_dir")).select(F.col("path").alias("_sub")))
     files = listing.where(~F.col("is_dir"))
     return files.join(subdirs, files["dir"] == subdirs["_sub"], "left_anti")
 
@@ -92,12 +98,12 @@ def selected_text_files(listing: DataFrame) -> DataFrame:
 def with_file_bytes(files: DataFrame) -> DataFrame:
     """Adds ``data``: the file's bytes, gunzipped for ``*.gz`` names (null when unreadable).
 
-    Plain and gzip files take separate branches so that only ``.gz`` rows go through Python.
+    One scan serves both kinds; the gunzip helper receives the bytes of ``.gz`` rows only
+    (null for the others), so plain files never cross into Python.
     """
     is_gz = F.col("name").endswith(".gz")
-    plain = files.where(~is_gz).withColumn("data", F.col("content"))
-    packed = files.where(is_gz).withColumn("data", gunzip(F.col("content")))
-    return plain.unionByName(packed)
+    unpacked = gunzip(F.when(is_gz, F.col("content")))
+    return files.withColumn("data", F.when(is_gz, unpacked).otherwise(F.col("content")))
 
 
 def decode_utf8(data: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from charseq.functions.chars import explode_chars
+from charseq.operators.joins import checked_broadcast
 from charseq.plans.export_jobs import json_records, publish
 from charseq.sinks.text import path_exists
 from charseq.sinks.versioned import VersionedTable
@@ -68,7 +69,8 @@ def text_lines_stream(listing: DataFrame, subdirs: DataFrame) -> DataFrame:
     the stream-static anti join keeps no state.
     """
     files = listing.where(~F.col("is_dir") & ~F.col("name").startswith("_") & ~F.col("name").startswith("."))
-    files = files.join(subdirs.select(F.col("path").alias("_sub")), F.col("dir") == F.col("_sub"), "left_anti")
+    sub = checked_broadcast(subdirs.select(F.col("path").alias("_sub")))
+    files = files.join(sub, F.col("dir") == F.col("_sub"), "left_anti")
     files = with_file_bytes(files).where(F.col("data").isNotNull()) \
         .withColumn("text", decode_utf8(F.col("data"))).drop("data", "content")
     return explode_lines(files, keep=["path", "modified"])
@@ -106,7 +108,7 @@ def seqfile_to_json_stream(spark: SparkSession, records: DataFrame, files: DataF
     ``files`` is the static listing of readable export files; records of other files are not
     read. Returns ``rec_id, json`` of everything exported.
     """
-    f = files.select(F.col("file_id").alias("_fid"))
+    f = checked_broadcast(files.select(F.col("file_id").alias("_fid")))
     recs = records.join(f, records["file_id"] == f["_fid"], "left_semi")
 
     def sink(batch: DataFrame, epoch: int) -> None:
@@ -148,7 +150,7 @@ def first_row_per_key_stream(spark: SparkSession, rows: DataFrame, work: str) ->
 def seller_snapshot_stream(spark: SparkSession, records: DataFrame, files: DataFrame, work: str) -> DataFrame:
     """The current record per seller key: the largest (file modified, pos, rec_id) seen, so an
     older version arriving late never replaces a newer one."""
-    f = files.select(F.col("file_id").alias("_fid"), "modified")
+    f = checked_broadcast(files.select(F.col("file_id").alias("_fid"), "modified"))
     recs = records.join(f, records["file_id"] == f["_fid"], "inner")
     newest = recs.groupBy("key").agg(F.max(F.struct("modified", "pos", "rec_id", "file_id")).alias("_m")).select(
         "key", F.col("_m.rec_id").alias("rec_id"), F.col("_m.file_id").alias("file_id"))
