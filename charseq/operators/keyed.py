@@ -128,7 +128,7 @@ def secondary_sort(df: DataFrame, keys: str | Sequence[str], order: Sequence[str
     """Hash-partition on the key alone and sort each partition by key, then ``order``.
 
     This is the shuffle of a secondary sort: every row of a key lands in one partition, so a
-    hot key makes one partition as large as the key itself; that is the operator's contract.
+    hot key makes one partition as large as the key itself, by the definition of the operator.
     Adds ``part`` (0-based partition) and ``pos`` (1-based position inside it).
     """
     keys = _cols(keys)

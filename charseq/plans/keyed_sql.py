@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the keyed queries return, used by the tests.
+"""SQL statements (DuckDB dialect) of what the keyed queries return, used by the tests.
 
 Each constant reads the input tables as views named after them.
 """

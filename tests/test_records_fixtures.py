@@ -1,4 +1,5 @@
-"""Record rendering on small made-up records of every value class."""
+"""Record rendering on small made-up records of every value class (keys, names and values
+are invented for the tests, including the unknown class)."""
 
 import json
 

@@ -1,4 +1,8 @@
-"""Text rules on small made-up files: terminators, BOM, invalid bytes, markers, gzip."""
+"""Text rules on small made-up files: terminators, BOM, invalid bytes, markers, gzip.
+
+The invalid UTF-8 bytes and the truncated gzip streams below are corrupted on purpose for
+these tests.
+"""
 
 import gzip
 
