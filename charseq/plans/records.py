@@ -17,7 +17,7 @@ from charseq.operators.joins import checked_broadcast
 from charseq.plans.export_jobs import dump_lines, json_records, quarantined, run_dump, run_json_export
 from charseq.session import fresh_path
 from charseq.sinks.text import write_json_lines
-from charseq.sinks.versioned import VersionedTable
+from charseq.sinks.versioned import ChangelogTable
 from charseq.sources.seq_tables import (direct_files, directory_files, dump_files, export_files,
                                         records_of)
 from charseq.sources.tables import read_table
@@ -292,7 +292,12 @@ def json_export_per_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each export directory's newest record per seller into a snapshot table."""
+    """Upsert each export directory's newest record per seller into a snapshot, directories
+    applied in the order of their latest file time (then name), one commit each.
+
+    The snapshot is kept as a change log: a directory's commit appends only the keys it
+    touches, and the current snapshot is the newest commit's row per key.
+    """
     files = direct_files(_files(spark, data_dir))
     recs = records_of(_records(spark, data_dir), files, ("modified", "dir"))
     newest = recs.groupBy("dir", "key").agg(
@@ -301,33 +306,26 @@ def seller_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     order = (files.groupBy("dir").agg(F.max("modified").alias("_t"))
              .join(newest.select("dir").distinct(), "dir", "left_semi")
              .orderBy("_t", "dir").collect())
-    table = VersionedTable(spark, fresh_path(spark, "seller_snapshot"))
-    for row in order:
-        upsert_snapshot(table, newest.where(F.col("dir") == row["dir"]), row["dir"])
-    snap = table.read()
-    if snap is None:
-        return spark.createDataFrame([], "key string, rec_id bigint, dir string, n_versions bigint")
-    return snap.select("key", "rec_id", "dir", "n_versions")
-
-
-def upsert_snapshot(table: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
-    """Replace or insert each key's row with the batch's newest record; one commit per batch."""
-    if table.applied(batch_id):
-        return False
-    b = batch.select("key", F.col("_m.rec_id").alias("_r"), F.col("dir").alias("_d"))
-    current = table.read()
-    if current is None:
-        merged = b.select("key", F.col("_r").alias("rec_id"), F.col("_d").alias("dir"),
-                          F.lit(1).cast("long").alias("n_versions"))
-    else:
-        j = current.join(b, "key", "full_outer")
-        touched = F.col("_r").isNotNull()
-        merged = j.select("key", F.when(touched, F.col("_r")).otherwise(F.col("rec_id")).alias("rec_id"),
-                          F.when(touched, F.col("_d")).otherwise(F.col("dir")).alias("dir"),
-                          (F.coalesce("n_versions", F.lit(0)) + F.when(touched, 1).otherwise(0))
-                          .cast("long").alias("n_versions"))
-    table.commit(merged, batch_id)
-    return True
+    table = ChangelogTable(spark, fresh_path(spark, "seller_snapshot"), ["key"])
+    for number, row in enumerate(order):
+        upsert_snapshot(table, newest.where(F.col("dir") == row["dir"]), number)
+    return snapshot_view(table)
+
+
+def upsert_snapshot(table: ChangelogTable, batch: DataFrame, number: int) -> bool:
+    """Commit one directory's newest record per key as batch ``number``; a batch number that
+    is already committed is skipped, so reapplying a directory changes nothing."""
+    return table.append(batch.select("key", F.col("_m.rec_id").alias("rec_id"), "dir"), number)
+
+
+def snapshot_view(table: ChangelogTable) -> DataFrame:
+    """The snapshot: per key the newest committed row and how many batches touched the key."""
+    changes = table.changes()
+    if changes is None:
+        return table.spark.createDataFrame([], "key string, rec_id bigint, dir string, n_versions bigint")
+    g = changes.groupBy("key").agg(F.max_by(F.struct("rec_id", "dir"), F.col("batch")).alias("_v"),
+                                   F.count(F.lit(1)).alias("n_versions"))
+    return g.select("key", F.col("_v.rec_id").alias("rec_id"), F.col("_v.dir").alias("dir"), "n_versions")
 
 
 def seqfile_write_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,49 @@ class VersionedTable:
         led = entry if old is None else old.unionByName(entry)
         led.coalesce(1).write.mode("errorifexists").parquet(f"{path}/ledger")
         return v
+
+
+class ChangelogTable:
+    """An append-only table of changes: each batch adds its changed rows, the newest batch's
+    row of a key is its current value.
+
+    Batch ``k`` lands in ``<root>/batch=<k>/attempt=<id>``; Spark's committer makes the files
+    visible only on success, and a batch with a committed attempt is never written again, so
+    replaying a batch (after a restart) changes nothing. A write costs the size of the batch,
+    not of the table; reading the current state is one aggregation over the changes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    def has(self, batch: int) -> bool:
+        fs, p = _fs(self.spark, f"{self.root}/batch={batch}")
+        if not fs.exists(p):
+            return False
+        return any(is_complete(self.spark, st.getPath().toString()) for st in fs.listStatus(p)
+                   if st.isDirectory() and st.getPath().getName().startswith("attempt="))
+
+    def append(self, rows: DataFrame, batch: int) -> bool:
+        """Add one batch of changed rows; False when the batch is already in the table."""
+        if self.has(batch):
+            return False
+        import uuid
+        rows.write.mode("errorifexists").parquet(f"{self.root}/batch={batch}/attempt={uuid.uuid4().hex}")
+        return True
+
+    def changes(self) -> DataFrame | None:
+        fs, p = _fs(self.spark, self.root)
+        if not fs.exists(p):
+            return None
+        return self.spark.read.parquet(self.root).drop("attempt")
+
+    def current(self) -> DataFrame | None:
+        """The newest row of every key."""
+        ch = self.changes()
+        if ch is None:
+            return None
+        values = [c for c in ch.columns if c not in self.keys and c != "batch"]
+        latest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
+        return ch.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -1,11 +1,12 @@
 """Streaming jobs: text files, map records and keyed rows processed as they arrive.
 
 Each job reads a streaming DataFrame (new listing rows, records or keyed rows landing in a
-folder), keeps its aggregate in Spark's checkpointed state store and, per micro-batch, merges
-the changed rows into a :class:`~charseq.sinks.versioned.VersionedTable`. The merge of batch
-``k`` is recorded in the table's ledger, so a batch replayed after a restart is skipped: the
-stream's checkpoint guarantees no input is read twice or skipped, and the ledger makes the
-table update exactly once. Jobs run with ``trigger(availableNow=True)``: they process all
+folder), keeps its aggregate in Spark's checkpointed state store and, per micro-batch, appends
+the changed rows (update mode) to a :class:`~charseq.sinks.versioned.ChangelogTable`, whose
+current view is the newest row per key. A micro-batch replayed after a restart finds its batch
+already committed and is skipped: the stream's checkpoint guarantees no input is read twice or
+skipped, and the change log makes each batch land exactly once. Writes grow with the batch, not
+with the table. Jobs run with ``trigger(availableNow=True)``: they process all
 input present, then stop; run them again (or with a processing-time trigger) to follow a folder.
 """
 
@@ -20,22 +21,15 @@ from charseq.functions.chars import explode_chars
 from charseq.operators.joins import checked_broadcast
 from charseq.plans.export_jobs import json_records, publish
 from charseq.sinks.text import path_exists
-from charseq.sinks.versioned import VersionedTable
+from charseq.sinks.versioned import ChangelogTable, VersionedTable
 from charseq.sources.text_files import decode_utf8, explode_lines, with_file_bytes
 
 
-def upsert_batches(table: VersionedTable, keys: Sequence[str]):
-    """A ``foreachBatch`` function merging each batch's rows into ``table`` by ``keys``."""
-    keys = list(keys)
+def append_changes(table: ChangelogTable):
+    """A ``foreachBatch`` function adding each micro-batch's changed rows to ``table`` once."""
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch-{epoch}"
-        if table.applied(batch_id):
-            return
-        current = table.read()
-        merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti") \
-            .unionByName(batch)
-        table.commit(merged, batch_id)
+        table.append(batch, epoch)
     return merge
 
 
@@ -80,8 +74,8 @@ def char_frequency_stream(spark: SparkSession, listing: DataFrame, subdirs: Data
     """Running character counts of arriving text files; returns the table after the run."""
     lines = text_lines_stream(listing, subdirs)
     counts = explode_chars(lines, "line", keep=[], idx_name=None).groupBy("ch").agg(F.count(F.lit(1)).alias("n"))
-    table = VersionedTable(spark, f"{work}/table")
-    run_available(counts, f"{work}/checkpoint", upsert_batches(table, ["ch"]))
+    table = ChangelogTable(spark, f"{work}/table", ["ch"])
+    run_available(counts, f"{work}/checkpoint", append_changes(table))
     return _read(spark, table, "ch string, n bigint")
 
 
@@ -131,8 +125,8 @@ def seqfile_to_json_stream(spark: SparkSession, records: DataFrame, files: DataF
 def count_by_key_stream(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
     """Running row counts per key."""
     counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    table = VersionedTable(spark, f"{work}/table")
-    run_available(counts, f"{work}/checkpoint", upsert_batches(table, ["key"]))
+    table = ChangelogTable(spark, f"{work}/table", ["key"])
+    run_available(counts, f"{work}/checkpoint", append_changes(table))
     return _read(spark, table, "key string, n bigint")
 
 
@@ -142,8 +136,8 @@ def first_row_per_key_stream(spark: SparkSession, rows: DataFrame, work: str) ->
         F.min(F.struct("sort_value", "kv_id", "value")).alias("_h")).select(
         "key", F.col("_h.kv_id").alias("kv_id"), F.col("_h.sort_value").alias("sort_value"),
         F.col("_h.value").alias("value"))
-    table = VersionedTable(spark, f"{work}/table")
-    run_available(heads, f"{work}/checkpoint", upsert_batches(table, ["key"]))
+    table = ChangelogTable(spark, f"{work}/table", ["key"])
+    run_available(heads, f"{work}/checkpoint", append_changes(table))
     return _read(spark, table, "key string, kv_id bigint, sort_value bigint, value int")
 
 
@@ -154,8 +148,8 @@ def seller_snapshot_stream(spark: SparkSession, records: DataFrame, files: DataF
     recs = records.join(f, records["file_id"] == f["_fid"], "inner")
     newest = recs.groupBy("key").agg(F.max(F.struct("modified", "pos", "rec_id", "file_id")).alias("_m")).select(
         "key", F.col("_m.rec_id").alias("rec_id"), F.col("_m.file_id").alias("file_id"))
-    table = VersionedTable(spark, f"{work}/table")
-    run_available(newest, f"{work}/checkpoint", upsert_batches(table, ["key"]))
+    table = ChangelogTable(spark, f"{work}/table", ["key"])
+    run_available(newest, f"{work}/checkpoint", append_changes(table))
     return _read(spark, table, "key string, rec_id bigint, file_id bigint")
 
 
@@ -171,12 +165,12 @@ def hourly_key_counts_stream(spark: SparkSession, rows: DataFrame, work: str,
     src = rows if allowance is None else rows.withWatermark("emitted_at", allowance)
     counts = src.groupBy("key", F.window("emitted_at", "1 hour")).agg(F.count(F.lit(1)).alias("n")) \
         .select("key", F.col("window.start").alias("hour_start"), "n")
-    table = VersionedTable(spark, f"{work}/table")
+    table = ChangelogTable(spark, f"{work}/table", ["key", "hour_start"])
     mode = "update" if allowance is None else "append"
-    run_available(counts, f"{work}/checkpoint", upsert_batches(table, ["key", "hour_start"]), mode=mode)
+    run_available(counts, f"{work}/checkpoint", append_changes(table), mode=mode)
     return _read(spark, table, "key string, hour_start timestamp, n bigint")
 
 
-def _read(spark: SparkSession, table: VersionedTable, schema: str) -> DataFrame:
-    out = table.read()
+def _read(spark: SparkSession, table, schema: str) -> DataFrame:
+    out = table.current() if isinstance(table, ChangelogTable) else table.read()
     return spark.createDataFrame([], schema) if out is None else out

@@ -123,3 +123,26 @@ def test_duplicates(spark, data_dir, recs):
     exp = {min(g): sorted(g) for g in groups.values() if len(g) > 1}
     got = {r.first_rec_id: r.rec_ids for r in Q.duplicate_records(spark, data_dir).collect()}
     assert got == exp
+
+
+def test_seller_snapshot_upsert(spark, data_dir, recs, files):
+    subdirs = {f["path"] for f in files if f["is_dir"]}
+    direct = {f["file_id"]: f for f in files if not f["is_dir"] and f["dir"] not in subdirs}
+    by_dir = {}
+    for r in recs:
+        f = direct.get(r["file_id"])
+        if f is not None:
+            by_dir.setdefault(f["dir"], []).append((f["modified"], r["pos"], r["rec_id"], r["key"]))
+    latest = {}
+    for f in direct.values():
+        latest[f["dir"]] = max(latest.get(f["dir"], f["modified"]), f["modified"])
+    snap, versions = {}, {}
+    for d in sorted(by_dir, key=lambda d: (latest[d], d)):
+        newest = {}
+        for m, pos, rid, key in by_dir[d]:
+            newest[key] = max(newest.get(key, (m, pos, rid)), (m, pos, rid))
+        for key, (_, _, rid) in newest.items():
+            snap[key] = (rid, d)
+            versions[key] = versions.get(key, 0) + 1
+    got = {r.key: (r.rec_id, r.dir, r.n_versions) for r in Q.seller_snapshot_upsert(spark, data_dir).collect()}
+    assert got == {k: (*v, versions[k]) for k, v in snap.items()}

@@ -78,3 +78,20 @@ def test_upsert_totals_equal_frequency(spark, data_dir, listing):
             dirs.setdefault(ch, set()).add(f["dir"])
     assert {r.ch: (r.n_batches, r.last_dir) for r in rows} == {
         ch: (len(d), max(d, key=lambda s: s.encode())) for ch, d in dirs.items()}
+
+
+def test_alphabet_merge_first_runs(spark, data_dir, listing):
+    runs = [r for r in read_table(spark, data_dir, "job_runs").collect()
+            if r.job == "distinct_chars" and r.state == "SUCCEEDED"]
+    all_dirs = {r.dir for r in read_table(spark, data_dir, "text_files").collect()}
+    chars_of = {}
+    for f in listing:
+        chars_of.setdefault(f["dir"], set()).update("".join(f["lines"]))
+    exp = {}
+    for r in sorted(runs, key=lambda r: r.run_id):
+        if r.input_dir not in all_dirs:
+            continue
+        for ch in chars_of.get(r.input_dir, ()):
+            exp.setdefault(ch, (r.run_id, r.input_dir))
+    got = {r.ch: (r.first_run_id, r.first_dir) for r in text.alphabet_merge(spark, data_dir).collect()}
+    assert got == exp
