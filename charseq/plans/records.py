@@ -21,6 +21,7 @@ from charseq.sinks.versioned import ChangelogTable
 from charseq.sources.seq_tables import (direct_files, directory_files, dump_files, export_files,
                                         records_of)
 from charseq.sources.tables import read_table
+from charseq.sources.text_files import widen
 
 SELECT_NAMES = ["url", "seller_id", "nope", "seller_id"]
 PROJECTED_NAMES = ["nick", "item_count", "nope", "stats", "nick"]
@@ -28,7 +29,8 @@ SHIFTED_NAMES = ["nope", "nick", "note", "rating"]
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "seller_records")
+    # Rendering a record is heavy per row: spread a narrow scan over every core first.
+    return widen(read_table(spark, data_dir, "seller_records"))
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +118,11 @@ def seqfile_to_json_unordered_job(spark: SparkSession, data_dir: str) -> DataFra
     return out.select("rec_id", "json")
 
 
-def _dump(spark: SparkSession, data_dir: str, names=None, shift: bool = False) -> DataFrame:
+def _dump(spark: SparkSession, data_dir: str, names=None, shift: bool = False,
+          keep_unknown: bool = False) -> DataFrame:
     files = dump_files(_files(spark, data_dir))
-    return dump_lines(files, _records(spark, data_dir), _pairs(spark, data_dir), names=names, shift=shift)
+    return dump_lines(files, _records(spark, data_dir), _pairs(spark, data_dir), names=names, shift=shift,
+                      keep_unknown=keep_unknown)
 
 
 def _rec_ref(df: DataFrame) -> DataFrame:
@@ -127,18 +131,26 @@ def _rec_ref(df: DataFrame) -> DataFrame:
 
 
 def seqfile_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full dump of every export directory, written as text."""
-    return _rec_ref(run_dump(_dump(spark, data_dir), fresh_path(spark, "seq_dump")))
+    """The full dump of every export directory, written as text; records with an unknown
+    class are written to a quarantine list beside it instead."""
+    out = fresh_path(spark, "seq_dump")
+    files = dump_files(_files(spark, data_dir))
+    bad = quarantined(records_of(_records(spark, data_dir), files)).where(F.col("reason") == "unknown_class")
+    bad.write.mode("errorifexists").parquet(f"{out}.quarantine")
+    return _rec_ref(run_dump(_dump(spark, data_dir), out))
 
 
 def seqfile_dump_projected_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump with the field list nick, item_count, nope, stats, nick; columns kept aligned."""
-    return _rec_ref(run_dump(_dump(spark, data_dir, PROJECTED_NAMES), fresh_path(spark, "seq_dump_projected")))
+    """The dump with the field list nick, item_count, nope, stats, nick; columns kept aligned.
+
+    Every record is dumped: a field of an unknown class prints empty."""
+    lines = _dump(spark, data_dir, PROJECTED_NAMES, keep_unknown=True)
+    return _rec_ref(run_dump(lines, fresh_path(spark, "seq_dump_projected")))
 
 
 def seqfile_dump_shifted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projected dump of map records with leading empty values dropped, as the classic tool."""
-    lines = _dump(spark, data_dir, SHIFTED_NAMES, shift=True).where(F.col("kind") == "map")
+    lines = _dump(spark, data_dir, SHIFTED_NAMES, shift=True, keep_unknown=True).where(F.col("kind") == "map")
     return run_dump(lines, fresh_path(spark, "seq_dump_shifted")).select(F.col("ref").alias("rec_id"), "line")
 
 

@@ -150,8 +150,9 @@ def text_lines(listing: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def widen(lines: DataFrame) -> DataFrame:
     """Spread rows over the session's parallelism when the scan gave fewer partitions.
 
-    Text listings often sit in few Parquet row groups while the per-character work is heavy;
-    a round-robin repartition of lines then lets every core take part.
+    Small inputs often sit in one Parquet row group while the per-row work (characters,
+    record rendering) is heavy; a round-robin repartition then lets every core take part. On
+    large inputs the scan already has more partitions than cores and nothing changes.
     """
     target = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < target:

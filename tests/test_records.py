@@ -102,7 +102,7 @@ def test_shifted_dump(spark, data_dir, recs, files):
     chosen = _dump_files(files)
     got = {r.rec_id: r.line for r in Q.seqfile_dump_shifted_job(spark, data_dir).collect()}
     for r in recs:
-        if r["file_id"] not in chosen or B.has_unknown(r["fields"]):
+        if r["file_id"] not in chosen:
             assert r["rec_id"] not in got
             continue
         body = ""
@@ -146,3 +146,19 @@ def test_seller_snapshot_upsert(spark, data_dir, recs, files):
             versions[key] = versions.get(key, 0) + 1
     got = {r.key: (r.rec_id, r.dir, r.n_versions) for r in Q.seller_snapshot_upsert(spark, data_dir).collect()}
     assert got == {k: (*v, versions[k]) for k, v in snap.items()}
+
+
+def test_projected_dump(spark, data_dir, recs, files):
+    chosen = _dump_files(files)
+    got = {r.rec_ref: r.line for r in Q.seqfile_dump_projected_job(spark, data_dir).collect()
+           if r.rec_ref.startswith("r")}
+    exp = {}
+    for r in recs:
+        if r["file_id"] in chosen:
+            values = []
+            for name in Q.PROJECTED_NAMES:
+                vals = B.field_values(r["fields"], name)
+                assert len(vals) == 1, "test data has one value per asked name"
+                values.append(vals.pop())
+            exp[f"r{r['rec_id']}"] = r["key"] + "\t" + "\t".join(values)
+    assert got == exp
