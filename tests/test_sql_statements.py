@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from charseq.plans import keyed, keyed_sql, runs
+from charseq.plans import keyed, keyed_sql, records, records_sql, runs
 
 CASES = [
     (keyed.distinct_keys, keyed_sql.DISTINCT_KEYS),
@@ -24,6 +24,13 @@ CASES = [
     (keyed.sink_key_value_text, keyed_sql.SINK_KEY_VALUE_TEXT),
     (keyed.sink_run_directory, keyed_sql.SINK_RUN_DIRECTORY),
     (keyed.approx_heavy_keys, keyed_sql.APPROX_HEAVY_KEYS_EXACT),
+    (records.records_per_key, records_sql.RECORDS_PER_KEY),
+    (records.record_count_per_file, records_sql.RECORD_COUNT_PER_FILE),
+    (records.export_class_census, records_sql.EXPORT_CLASS_CENSUS),
+    (records.field_name_census, records_sql.FIELD_NAME_CENSUS),
+    (records.field_class_drift, records_sql.FIELD_CLASS_DRIFT),
+    (records.latest_record_per_key, records_sql.LATEST_RECORD_PER_KEY),
+    (records.format_pairs, records_sql.FORMAT_PAIRS),
     (runs.latest_complete_run, runs.LATEST_COMPLETE_RUN_SQL),
     (runs.incomplete_runs, runs.INCOMPLETE_RUNS_SQL),
     (runs.pending_inputs, runs.PENDING_INPUTS_SQL),
