@@ -232,3 +232,17 @@ def alphabet_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     if out is None:
         return spark.createDataFrame([], "ch string, first_run_id bigint, first_dir string")
     return out.select("ch", "first_run_id", "first_dir")
+
+
+def duplicate_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable files whose decoded text repeats another file's (under another name or codec),
+    which the character jobs count once per copy: one row per group of two or more files with
+    the text's SHA-256, the number of files and their paths in byte order.
+
+    Only a 32-byte digest per file is shuffled, never the text.
+    """
+    files = readable_text(_listing(spark, data_dir)).select(
+        "path", F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256"))
+    g = files.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("n_files"),
+                                         F.sort_array(F.collect_list("path")).alias("paths"))
+    return g.where(F.col("n_files") >= 2)

@@ -19,10 +19,13 @@ def file_bytes(name: str, content: bytes | None) -> bytes | None:
     return content
 
 
-def lines_of(data: bytes) -> list[str]:
+def text_of(data: bytes) -> str:
     text = data.decode("utf-8", "replace")
-    if text.startswith("﻿"):
-        text = text[1:]
+    return text[1:] if text.startswith("﻿") else text
+
+
+def lines_of(data: bytes) -> list[str]:
+    text = text_of(data)
     if text == "":
         return []
     text = re.sub(r"(\r\n|\r|\n)\Z", "", text)
@@ -38,7 +41,7 @@ def readable_files(listing: list[dict]) -> list[dict]:
         data = file_bytes(r["name"], r["content"])
         if data is None:
             continue
-        out.append({**r, "lines": lines_of(data)})
+        out.append({**r, "lines": lines_of(data), "text": text_of(data)})
     return out
 
 

@@ -95,3 +95,12 @@ def test_alphabet_merge_first_runs(spark, data_dir, listing):
             exp.setdefault(ch, (r.run_id, r.input_dir))
     got = {r.ch: (r.first_run_id, r.first_dir) for r in text.alphabet_merge(spark, data_dir).collect()}
     assert got == exp
+
+
+def test_duplicate_text_files(spark, data_dir, listing):
+    import hashlib
+    groups = {}
+    for f in listing:
+        groups.setdefault(hashlib.sha256(f["text"].encode("utf-8")).hexdigest(), []).append(f["path"])
+    got = {r.text_sha256: (r.n_files, r.paths) for r in text.duplicate_text_files(spark, data_dir).collect()}
+    assert got == {h: (len(p), sorted(p)) for h, p in groups.items() if len(p) > 1}
