@@ -104,3 +104,40 @@ def test_duplicate_text_files(spark, data_dir, listing):
         groups.setdefault(hashlib.sha256(f["text"].encode("utf-8")).hexdigest(), []).append(f["path"])
     got = {r.text_sha256: (r.n_files, r.paths) for r in text.duplicate_text_files(spark, data_dir).collect()}
     assert got == {h: (len(p), sorted(p)) for h, p in groups.items() if len(p) > 1}
+
+
+def test_text_file_quarantine(spark, data_dir):
+    import re
+
+    from tests.brute import file_bytes
+    rows = [r.asDict() for r in read_table(spark, data_dir, "text_files").collect()]
+    subdirs = {r["path"] for r in rows if r["is_dir"]}
+    exp = {}
+    for r in rows:
+        if r["is_dir"]:
+            continue
+        data = file_bytes(r["name"], r["content"])
+        if r["name"].startswith("_"):
+            status = "skipped_marker"
+        elif r["name"].startswith("."):
+            status = "skipped_hidden"
+        elif r["dir"] in subdirs:
+            status = "skipped_subdir"
+        elif not r["content"]:
+            status = "empty"
+        elif data is None:
+            status = "unreadable"
+        else:
+            status = "ok"
+        bad = 0
+        if status == "ok":
+            body = re.sub(rb"(\r\n|\r|\n)\Z", b"", data)
+            for line in re.split(rb"\r\n|\r|\n", body):
+                try:
+                    line.decode("utf-8")
+                except UnicodeDecodeError:
+                    bad += 1
+        exp[r["file_id"]] = (r["path"], status, bad, bool(data and data.startswith(b"\xef\xbb\xbf")))
+    got = {r.file_id: (r.path, r.status, r.bad_lines, r.has_bom)
+           for r in text.text_file_quarantine(spark, data_dir).collect()}
+    assert got == exp
