@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from charseq.session import checkpoint_root
+from charseq.session import materialize
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -16,12 +16,12 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
     The sort is a range-partitioned ``orderBy``; within each sorted partition the row index comes
     from ``monotonically_increasing_id`` (partition id in the high bits, row index in the low 33
     bits). A one-row-per-partition count table gives each partition its offset, so no step ever
-    holds more than one partition of rows, whatever the size of the input. The sorted data is
-    checkpointed first so that both passes see the same rows in the same partitions.
+    holds more than one partition of rows, whatever the size of the input. The sorted rows are
+    written once to the shared work folder first, so that both passes see the same rows with
+    the same ids.
     """
-    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = materialize(sorted_df, "sorted")
     part = F.shiftright(F.col("_mid"), 33)
     counts = (sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")))
     # One row per partition: the running total is tiny whatever the data size.

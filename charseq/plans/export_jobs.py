@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from charseq.functions.positions import with_global_position
 from charseq.operators import records as R
-from charseq.session import checkpoint_root
+from charseq.session import materialize
 from charseq.sinks.text import _fs, path_exists, write_lines
 from charseq.sources.seq_tables import records_of
 
@@ -43,10 +43,19 @@ def publish(df: DataFrame, path: str, line: str) -> str:
 
 
 def json_records(records: DataFrame) -> DataFrame:
-    """Records with their JSON object; ``json`` is null for records with an unknown class."""
+    """Records with their JSON object; ``json`` is null for records with an unknown class.
+
+    Filter on :func:`exportable` rather than on a null ``json``: a filter on the rendered
+    column would make the optimizer render every record twice.
+    """
     return R.with_record_json(R.with_number_texts(records)).drop(R.NUMS)
 
 
+def exportable(records: DataFrame) -> DataFrame:
+    """Records without any entry of unknown class, the ones the JSON export writes."""
+    return records.where(~R.has_unknown_class(F.col("fields"), R.element_type(records)))
+
+
 def quarantined(records: DataFrame) -> DataFrame:
     """Records that cannot be exported: an unknown class or two entries printing one name."""
     elem = R.element_type(records)
@@ -66,9 +75,8 @@ def run_json_export(records: DataFrame, out: str, ordered: bool = True,
     ``rec_id TAB key`` lines instead. Returns the exported rows (``rec_id``, ``key``, ``json``
     and, when ordered, the output line ``pos``), from a checkpoint of what was written.
     """
-    checkpoint_root(records.sparkSession)
     # One pass renders every record; the export and the quarantine both read the checkpoint.
-    js = json_records(records).checkpoint(eager=True)
+    js = materialize(json_records(records), "json_rendered")
     bad = js.where(F.col("json").isNull()).select("rec_id", "key")
     good = js.where(F.col("json").isNotNull()).select("rec_id", "key", "json")
     if ordered:
@@ -150,7 +158,6 @@ def export_directory_json(spark, directory: str, out: str, ordered: bool = True)
 
 def run_dump(lines: DataFrame, out: str) -> DataFrame:
     """Write the dump lines as text to ``out``; returns the written rows from a checkpoint."""
-    checkpoint_root(lines.sparkSession)
-    saved = lines.checkpoint(eager=True)
+    saved = materialize(lines, "dump_lines")
     write_lines(saved, out, "line")
     return saved

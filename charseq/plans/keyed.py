@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from charseq.operators import keyed as K
-from charseq.session import fresh_path
+from charseq.session import fresh_path, materialize
 from charseq.sinks.text import (read_key_value_text, read_runs, write_json_lines,
                                 write_key_value_text, write_run_directory, key_value_line)
 from charseq.sources.tables import read_table
@@ -141,7 +141,7 @@ def sink_key_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_run_directory(spark: SparkSession, data_dir: str,
                        run_ids: tuple[int, int] = (1767225600000, 1767225600001)) -> DataFrame:
     """Two runs of the per-key counts, each under ``base/<run id>``, read back per run."""
-    counts = K.count_by_key(_kv(spark, data_dir), "key").checkpoint(eager=True)
+    counts = materialize(K.count_by_key(_kv(spark, data_dir), "key"), "key_counts")
     base = fresh_path(spark, "key_count_runs")
     for rid in run_ids:
         write_run_directory(counts, base, key_value_line("key", "n"), run_id=rid)

@@ -14,8 +14,9 @@ from charseq.operators import records as R
 from charseq.functions.positions import with_global_position
 from charseq.operators.chars import char_frequency
 from charseq.operators.joins import checked_broadcast
-from charseq.plans.export_jobs import dump_lines, json_records, quarantined, run_dump, run_json_export
-from charseq.session import fresh_path
+from charseq.plans.export_jobs import (dump_lines, exportable, json_records, quarantined, run_dump,
+                                       run_json_export)
+from charseq.session import fresh_path, materialize
 from charseq.sinks.text import write_json_lines
 from charseq.sinks.versioned import ChangelogTable
 from charseq.sources.seq_tables import (direct_files, directory_files, dump_files, export_files,
@@ -282,8 +283,8 @@ def seqfile_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record JSON objects written as JSON Lines to exactly one new path."""
-    js = json_records(_records(spark, data_dir)).where(F.col("json").isNotNull()).select("rec_id", "json")
-    saved = js.checkpoint(eager=True)
+    js = json_records(exportable(_records(spark, data_dir))).select("rec_id", "json")
+    saved = materialize(js, "json_lines_rows")
     write_json_lines(saved, fresh_path(spark, "json_lines"))
     return saved.select("rec_id", F.col("json").alias("line"))
 
@@ -292,7 +293,7 @@ def json_export_per_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON export run once per export directory, each into its own output folder."""
     files = export_files(_files(spark, data_dir))
     recs = records_of(_records(spark, data_dir), files, ("dir",))
-    js = json_records(recs).where(F.col("json").isNotNull()).select("dir", "rec_id", "key", "json")
+    js = json_records(exportable(recs)).select("dir", "rec_id", "key", "json")
     ranked = with_global_position(js, ["dir", "key", "rec_id"], "_g")
     first = ranked.groupBy("dir").agg(F.min("_g").alias("_g0"))
     out = ranked.join(checked_broadcast(first), "dir").withColumn("pos", F.col("_g") - F.col("_g0") + 1).drop("_g", "_g0")
@@ -313,7 +314,8 @@ def seller_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     files = direct_files(_files(spark, data_dir))
     recs = records_of(_records(spark, data_dir), files, ("modified", "dir"))
     newest = recs.groupBy("dir", "key").agg(
-        F.max(F.struct("modified", "pos", "rec_id")).alias("_m")).checkpoint(eager=True)
+        F.max(F.struct("modified", "pos", "rec_id")).alias("_m"))
+    newest = materialize(newest, "seller_newest")
     # Batches in order of their latest file time, then name: only directory names reach the driver.
     order = (files.groupBy("dir").agg(F.max("modified").alias("_t"))
              .join(newest.select("dir").distinct(), "dir", "left_semi")

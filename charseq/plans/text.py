@@ -14,7 +14,7 @@ from charseq.functions.chars import UTF16, explode_chars
 from charseq.operators.chars import char_frequency, distinct_chars
 from charseq.plans.char_jobs import (read_alphabet, read_frequencies, run_char_frequency_job,
                                      run_distinct_chars_job)
-from charseq.session import fresh_path
+from charseq.session import fresh_path, materialize
 from charseq.sinks.versioned import VersionedTable
 from charseq.sources.tables import read_table
 from charseq.operators.joins import checked_broadcast
@@ -166,7 +166,7 @@ def approx_top_chars(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 def char_frequency_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each directory's character counts into a running totals table, one commit each."""
     lines = _all_lines(spark, data_dir, ["dir"])
-    per_dir = char_frequency(lines, by=["dir"]).checkpoint(eager=True)
+    per_dir = materialize(char_frequency(lines, by=["dir"]), "char_counts_per_dir")
     table = VersionedTable(spark, fresh_path(spark, "char_totals"))
     # Batches are applied one commit at a time in directory order; only the directory names
     # (a listing, not data) come to the driver.
@@ -220,7 +220,7 @@ def alphabet_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = _listing(spark, data_dir)
     runs = read_table(spark, data_dir, "job_runs")
     lines = _all_lines(spark, data_dir, ["dir"])
-    per_dir = distinct_chars(lines, by=["dir"]).checkpoint(eager=True)
+    per_dir = materialize(distinct_chars(lines, by=["dir"]), "alphabet_per_dir")
     dirs = listing.select("dir").distinct()
     todo = (runs.where((F.col("job") == "distinct_chars") & (F.col("state") == "SUCCEEDED"))
             .join(dirs, runs["input_dir"] == dirs["dir"], "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every charseq job expects: UTC timestamps, adaptive execution for runtime
 # re-planning (partition coalescing, skew splitting, broadcast of build sides measured small
@@ -57,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the shared work folder."""
     return f"{checkpoint_root(spark)}/charseq/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, and survives lost executors, but
+    computes the rows only once (a checkpoint of an unpersisted plan computes them twice).
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

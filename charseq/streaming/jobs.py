@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from charseq.functions.chars import explode_chars
 from charseq.operators.joins import checked_broadcast
 from charseq.plans.export_jobs import json_records, publish
+from charseq.session import materialize
 from charseq.sinks.text import path_exists
 from charseq.sinks.versioned import ChangelogTable, VersionedTable
 from charseq.sources.text_files import decode_utf8, explode_lines, with_file_bytes
@@ -109,10 +110,10 @@ def seqfile_to_json_stream(spark: SparkSession, records: DataFrame, files: DataF
         out = f"{work}/json/epoch={epoch}"
         if path_exists(spark, out):
             return
-        js = json_records(batch)
+        js = materialize(json_records(batch).select("rec_id", "key", "json"), "json_batch")
         js.where(F.col("json").isNull()).select("rec_id", "key").write.mode("append") \
             .parquet(f"{work}/quarantine")
-        good = js.where(F.col("json").isNotNull()).select("rec_id", "json").checkpoint(eager=True)
+        good = js.where(F.col("json").isNotNull()).select("rec_id", "json")
         good.write.mode("errorifexists").parquet(f"{work}/index/epoch={epoch}")
         publish(good, out, "json")
 
