@@ -70,7 +70,8 @@ class ChangelogTable:
     Batch ``k`` lands in ``<root>/batch=<k>/attempt=<id>``; Spark's committer makes the files
     visible only on success, and a batch with a committed attempt is never written again, so
     replaying a batch (after a restart) changes nothing. A write costs the size of the batch,
-    not of the table; reading the current state is one aggregation over the changes.
+    not of the table; reading the current state is one aggregation over the changes since the
+    last compaction, which folds everything up to a batch into ``<root>/base=<k>``.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
@@ -93,11 +94,49 @@ class ChangelogTable:
         rows.write.mode("errorifexists").parquet(f"{self.root}/batch={batch}/attempt={uuid.uuid4().hex}")
         return True
 
-    def changes(self) -> DataFrame | None:
+    def _listing(self) -> tuple[list[int], list[int]]:
         fs, p = _fs(self.spark, self.root)
         if not fs.exists(p):
+            return [], []
+        batches, bases = [], []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("batch=") and self.has(int(name[6:])):
+                batches.append(int(name[6:]))
+            elif name.startswith("base=") and is_complete(self.spark, st.getPath().toString()):
+                bases.append(int(name[5:]))
+        return sorted(batches), sorted(bases)
+
+    def changes(self) -> DataFrame | None:
+        """Rows of the newest compacted base and of every later batch, with their ``batch``."""
+        batches, bases = self._listing()
+        base = bases[-1] if bases else None
+        paths = [f"{self.root}/batch={b}" for b in batches if base is None or b > base]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.root}/base={base}"))
+        if paths:
+            parts.append(self.spark.read.option("basePath", self.root).parquet(*paths).drop("attempt"))
+        if not parts:
             return None
-        return self.spark.read.parquet(self.root).drop("attempt")
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def compact(self) -> int | None:
+        """Fold all committed batches into a new base (the newest row per key, tagged with its
+        batch); later reads start from it. Returns the base's batch number."""
+        batches, bases = self._listing()
+        if not batches or (bases and bases[-1] >= batches[-1]):
+            return bases[-1] if bases else None
+        current = self.changes()
+        values = [c for c in current.columns if c not in self.keys and c != "batch"]
+        latest = F.max_by(F.struct(*values, "batch"), F.col("batch")).alias("_v")
+        folded = current.groupBy(*self.keys).agg(latest).select(
+            *self.keys, *[F.col(f"_v.{c}").alias(c) for c in values + ["batch"]])
+        folded.write.mode("errorifexists").parquet(f"{self.root}/base={batches[-1]}")
+        return batches[-1]
 
     def current(self) -> DataFrame | None:
         """The newest row of every key."""

@@ -26,11 +26,13 @@ from charseq.sinks.versioned import ChangelogTable, VersionedTable
 from charseq.sources.text_files import decode_utf8, explode_lines, with_file_bytes
 
 
-def append_changes(table: ChangelogTable):
-    """A ``foreachBatch`` function adding each micro-batch's changed rows to ``table`` once."""
+def append_changes(table: ChangelogTable, compact_every: int = 50):
+    """A ``foreachBatch`` function adding each micro-batch's changed rows to ``table`` once,
+    folding the log into a new base every ``compact_every`` batches."""
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.append(batch, epoch)
+        if table.append(batch, epoch) and (epoch + 1) % compact_every == 0:
+            table.compact()
     return merge
 
 

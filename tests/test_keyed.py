@@ -78,3 +78,15 @@ def test_variant_groups(spark):
     df = spark.createDataFrame([("Ab",), ("ab ",), ("　AB",), ("x",), ("",), (" ",)], "key string")
     got = {r.norm: (r.variants, r.n_rows) for r in K.key_variant_groups(df).collect()}
     assert got == {"ab": (["Ab", "ab ", "　AB"], 3), "": (["", " "], 2)}
+
+
+def test_changelog_table(spark, tmp_path):
+    from charseq.sinks.versioned import ChangelogTable
+    t = ChangelogTable(spark, str(tmp_path / "log"), ["key"])
+    assert t.append(spark.createDataFrame([("a", 1), ("b", 1)], "key string, n long"), 0)
+    assert not t.append(spark.createDataFrame([("a", 99)], "key string, n long"), 0)
+    assert t.append(spark.createDataFrame([("a", 2)], "key string, n long"), 1)
+    assert {r.key: r.n for r in t.current().collect()} == {"a": 2, "b": 1}
+    assert t.compact() == 1
+    assert t.append(spark.createDataFrame([("b", 5)], "key string, n long"), 2)
+    assert {r.key: r.n for r in t.current().collect()} == {"a": 2, "b": 5}
