@@ -136,14 +136,17 @@ def secondary_sort(df: DataFrame, keys: str | Sequence[str], order: Sequence[str
     return with_partition_position(shuffled, "part", "pos")
 
 
-def with_random_value(df: DataFrame, id_cols: str | Sequence[str], bound: int = 100,
-                      seed: int = 42, name: str = "random_value") -> DataFrame:
-    """A uniform integer in [0, bound) that depends only on ``seed`` and the row id.
+def with_random_value(df: DataFrame, id_cols: str | Sequence[str] | None, bound: int = 100,
+                      seed: int | None = 42, name: str = "random_value") -> DataFrame:
+    """A uniform integer in [0, bound) per row.
 
-    xxhash64 of the seed and id is evaluated per row, so the value survives repartitioning,
-    reruns and lost executors, and repeated deliveries of a row get the same value.
+    With ``id_cols`` the value is xxhash64 of the seed and the row id: it survives
+    repartitioning, reruns and lost executors, and repeated deliveries of a row get the same
+    value. Without ``id_cols`` it is ``rand(seed)``, which depends on the partitioning.
     """
-    h = F.xxhash64(F.lit(seed).cast("long"), *[F.col(c) for c in _cols(id_cols)])
+    if id_cols is None:
+        return df.withColumn(name, F.floor(F.rand(seed) * bound).cast("int"))
+    h = F.xxhash64(F.lit(seed or 0).cast("long"), *[F.col(c) for c in _cols(id_cols)])
     return df.withColumn(name, F.pmod(h, F.lit(bound)).cast("int"))
 
 
