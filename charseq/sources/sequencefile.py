@@ -23,24 +23,32 @@ def _decode(kv) -> tuple[str, list[dict]]:
     return key, fields
 
 
+def _one_split_per_file(spark: SparkSession, paths: list[str], input_format: str, key_cls: str,
+                        value_cls: str):
+    """One Hadoop RDD over all ``paths`` whose partition ``i`` is exactly file ``i``.
+
+    The split size is set beyond any file size, so every file (empty or not) is one split, in
+    the order given; a record's index in its partition is then its position in its file.
+    """
+    conf = {"mapreduce.input.fileinputformat.split.minsize": str(1 << 62)}
+    return spark.sparkContext.newAPIHadoopFile(",".join(paths), input_format, key_cls, value_cls, conf=conf)
+
+
 def read_map_records(spark: SparkSession, files: list[tuple[int, str]], fields_schema) -> DataFrame:
     """Records of the given ``(file_id, path)`` SequenceFiles as ``file_id, pos, key, fields``.
 
-    Each file is read as one split so that a record's position in its file is its index in
-    the partition; ``fields_schema`` is the array type of the record table's ``fields``.
+    All files are read by one Hadoop RDD, one task per file, and decoded in the tasks;
+    ``fields_schema`` is the array type of the record table's ``fields``.
     """
-    sc = spark.sparkContext
-    conf = {"mapreduce.input.fileinputformat.split.minsize": str(1 << 62)}
-    parts = []
-    for file_id, path in files:
-        rdd = sc.newAPIHadoopFile(path, BINARY_INPUT, BYTES, BYTES, conf=conf)
-        parts.append(rdd.mapPartitions(
-            lambda it, fid=file_id: ((fid, pos, *_decode(kv)) for pos, kv in enumerate(it))))
     schema = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("pos", T.LongType()),
                            T.StructField("key", T.StringType()), T.StructField("fields", fields_schema)])
-    if not parts:
+    if not files:
         return spark.createDataFrame([], schema)
-    return spark.createDataFrame(sc.union(parts), schema)
+    ids = [fid for fid, _ in files]
+    rdd = _one_split_per_file(spark, [p for _, p in files], BINARY_INPUT, BYTES, BYTES)
+    rows = rdd.mapPartitionsWithIndex(
+        lambda i, it: ((ids[i], pos, *_decode(kv)) for pos, kv in enumerate(it)))
+    return spark.createDataFrame(rows, schema)
 
 
 TEXT_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileAsTextInputFormat"
@@ -52,19 +60,16 @@ def read_pair_records(spark: SparkSession, files: list[tuple[int, str]]) -> Data
 
     Hadoop's text input format prints each key and value with its ``toString``: numbers in
     decimal, Text as is, bytes as hex pairs, NullWritable as ``(null)``. Returns
-    ``file_id, pos, key, value``.
+    ``file_id, pos, key, value``, one task per file.
     """
-    sc = spark.sparkContext
-    conf = {"mapreduce.input.fileinputformat.split.minsize": str(1 << 62)}
-    parts = []
-    for file_id, path in files:
-        rdd = sc.newAPIHadoopFile(path, TEXT_INPUT, TEXT, TEXT, conf=conf)
-        parts.append(rdd.mapPartitions(
-            lambda it, fid=file_id: ((fid, pos, k, v) for pos, (k, v) in enumerate(it))))
     schema = "file_id bigint, pos bigint, key string, value string"
-    if not parts:
+    if not files:
         return spark.createDataFrame([], schema)
-    return spark.createDataFrame(sc.union(parts), schema)
+    ids = [fid for fid, _ in files]
+    rdd = _one_split_per_file(spark, [p for _, p in files], TEXT_INPUT, TEXT, TEXT)
+    rows = rdd.mapPartitionsWithIndex(
+        lambda i, it: ((ids[i], pos, k, v) for pos, (k, v) in enumerate(it)))
+    return spark.createDataFrame(rows, schema)
 
 
 def _short(class_name: str) -> str:
