@@ -201,12 +201,20 @@ def latest_record_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of records equal in key and entries (order ignored, floats by bits)."""
+    """Groups of records equal in key and entries (order ignored, floats by bits).
+
+    A 64-bit digest of (key, canonical entries) is counted first, so only the 8-byte digests
+    of all records are shuffled; the full canonical forms are grouped only for records whose
+    digest repeats.
+    """
     recs = _records(spark, data_dir)
     elem = R.element_type(recs)
-    canon = recs.select("rec_id", "key", R.canonical_entries(F.col("fields"), elem).alias("_c"))
-    g = canon.groupBy("key", "_c").agg(F.min("rec_id").alias("first_rec_id"), F.count(F.lit(1)).alias("n"),
-                                       F.sort_array(F.collect_list("rec_id")).alias("rec_ids"))
+    canon = recs.select("rec_id", "key", R.canonical_entries(F.col("fields"), elem).alias("_c")) \
+        .withColumn("_h", F.xxhash64("key", "_c"))
+    repeated = canon.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = canon.join(checked_broadcast(repeated), "_h", "left_semi")
+    g = candidates.groupBy("key", "_c").agg(F.min("rec_id").alias("first_rec_id"), F.count(F.lit(1)).alias("n"),
+                                            F.sort_array(F.collect_list("rec_id")).alias("rec_ids"))
     return g.where(F.col("n") >= 2).select("first_rec_id", "key", "n", "rec_ids")
 
 
@@ -217,8 +225,15 @@ def _top_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_name_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per top-level field name and value class: records carrying it and their distinct keys."""
-    per_rec = _top_entries(spark, data_dir).select("name", "value_class", "rec_id", "key").distinct()
+    """Per top-level field name and value class: records carrying it and their distinct keys.
+
+    Each record's distinct (name, class) pairs are formed inside the record, so no shuffle is
+    needed to count a record once.
+    """
+    recs = _records(spark, data_dir)
+    pairs = F.array_distinct(F.transform("fields", lambda e: F.struct(
+        e["name"].alias("name"), e["value_class"].alias("value_class"))))
+    per_rec = recs.select("key", F.explode(pairs).alias("p")).select("key", "p.name", "p.value_class")
     return per_rec.groupBy("name", "value_class").agg(
         F.count(F.lit(1)).alias("n_records"), F.countDistinct("key").alias("n_keys"))
 
