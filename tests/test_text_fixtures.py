@@ -95,3 +95,13 @@ def test_directory_jobs_match_listing_jobs(spark, tmp_path):
     assert got["�"] == 1 and "z" not in got and "l" not in got
     bad = spark.read.text(str(tmp_path / "runs" / "_quarantine" / "1")).collect()
     assert [r.value.rsplit("/", 1)[1] for r in bad] == ["d.gz"]
+
+
+def test_command_line(spark, tmp_path):
+    from charseq.__main__ import main
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "a.txt").write_bytes("ab😀\n".encode())
+    out = main(["char-frequency", str(src), str(tmp_path / "runs"), "--utf16"])
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines == ["?\t2", "a\t1", "b\t1"]
