@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from charseq.functions.positions import with_global_position
 from charseq.operators import records as R
 from charseq.session import materialize
-from charseq.sinks.text import _fs, path_exists, write_lines
+from charseq.sinks.text import path_exists, write_lines
+from charseq.sources.files import hadoop_fs
 from charseq.sources.seq_tables import records_of
 
 
@@ -35,8 +36,8 @@ def publish(df: DataFrame, path: str, line: str) -> str:
     parent, name = _parent_and_name(path)
     staging = f"{parent}/_{name}.staging-{uuid.uuid4().hex}"
     write_lines(df, staging, line)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, path)
+    fs, src = hadoop_fs(spark, staging)
+    _, dst = hadoop_fs(spark, path)
     if not fs.rename(src, dst):
         raise FileExistsError(f"could not publish {staging} as {path}")
     return path
@@ -73,9 +74,10 @@ def run_json_export(records: DataFrame, out: str, ordered: bool = True,
 
     Records with an unknown class go to ``quarantine`` (default ``<out>.quarantine``) as
     ``rec_id TAB key`` lines instead. Returns the exported rows (``rec_id``, ``key``, ``json``
-    and, when ordered, the output line ``pos``), from a checkpoint of what was written.
+    and, when ordered, the output line ``pos``), read from the intermediate table written
+    before the export.
     """
-    # One pass renders every record; the export and the quarantine both read the checkpoint.
+    # One pass renders every record; the export and the quarantine both read that table.
     js = materialize(json_records(records), "json_rendered")
     bad = js.where(F.col("json").isNull()).select("rec_id", "key")
     good = js.where(F.col("json").isNotNull()).select("rec_id", "key", "json")

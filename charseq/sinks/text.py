@@ -13,6 +13,8 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from charseq.sources.files import hadoop_fs
+
 SUCCESS = "_SUCCESS"
 
 
@@ -49,14 +51,8 @@ def write_json_lines(df: DataFrame, path: str, json_col: str = "json") -> str:
     return write_lines(df, path, json_col)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -67,7 +63,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds any committed file other than hidden or marker files."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return False
     for st in fs.listStatus(p):
@@ -102,7 +98,7 @@ def complete_runs(spark: SparkSession, base: str) -> list[tuple[int, str]]:
 
     This lists directory names only (metadata on the driver), never the data.
     """
-    fs, p = _fs(spark, base)
+    fs, p = hadoop_fs(spark, base)
     if not fs.exists(p):
         return []
     out = []

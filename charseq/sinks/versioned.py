@@ -8,10 +8,13 @@ higher number. Nothing is ever deleted or rewritten in place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charseq.sinks.text import _fs, is_complete
+from charseq.sinks.text import is_complete
+from charseq.sources.files import hadoop_fs
 
 
 class VersionedTable:
@@ -20,7 +23,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _versions(self) -> list[int]:
-        fs, p = _fs(self.spark, self.root)
+        fs, p = hadoop_fs(self.spark, self.root)
         if not fs.exists(p):
             return []
         out = []
@@ -80,7 +83,7 @@ class ChangelogTable:
         self.keys = list(keys)
 
     def has(self, batch: int) -> bool:
-        fs, p = _fs(self.spark, f"{self.root}/batch={batch}")
+        fs, p = hadoop_fs(self.spark, f"{self.root}/batch={batch}")
         if not fs.exists(p):
             return False
         return any(is_complete(self.spark, st.getPath().toString()) for st in fs.listStatus(p)
@@ -90,12 +93,11 @@ class ChangelogTable:
         """Add one batch of changed rows; False when the batch is already in the table."""
         if self.has(batch):
             return False
-        import uuid
         rows.write.mode("errorifexists").parquet(f"{self.root}/batch={batch}/attempt={uuid.uuid4().hex}")
         return True
 
     def _listing(self) -> tuple[list[int], list[int]]:
-        fs, p = _fs(self.spark, self.root)
+        fs, p = hadoop_fs(self.spark, self.root)
         if not fs.exists(p):
             return [], []
         batches, bases = [], []

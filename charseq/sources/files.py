@@ -17,7 +17,8 @@ class Entry:
     modified: int
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """``(file system, path)`` Hadoop handles for ``path``, with the session's configuration."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -25,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_directory(spark: SparkSession, directory: str) -> list[Entry]:
     """The entries directly inside ``directory`` (no recursion), sorted by path."""
-    fs, p = _fs(spark, directory)
+    fs, p = hadoop_fs(spark, directory)
     parent = fs.makeQualified(p).toString().rstrip("/")
     out = []
     for st in fs.listStatus(p):

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from charseq.operators.joins import checked_broadcast
+from charseq.sources.files import hadoop_fs, readable_entries
 
 TERMINATOR = r"\r\n|\r|\n"
 FINAL_TERMINATOR = r"(?:\r\n|\r|\n)\z"
@@ -65,9 +66,7 @@ def list_text_files(spark: SparkSession, root: str) -> DataFrame:
         "path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir"),
         F.regexp_extract("path", r"([^/]*)$", 1).alias("name"), F.lit(False).alias("is_dir"),
         "size_bytes", "modified", "content")
-    jvm = spark.sparkContext._jvm
-    jroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jroot = hadoop_fs(spark, root)
     top = fs.makeQualified(jroot).toString().rstrip("/")
     dirs = (files.select(F.col("dir").alias("path")).distinct()
             .where(F.col("path") != F.lit(top)).where(F.col("path").startswith(top + "/"))
@@ -168,8 +167,6 @@ def read_text_lines(spark: SparkSession, directories: str | list[str]) -> tuple[
     and ends lines at LF, CRLF or CR), so one large file is read by many tasks. Gzip files,
     which no reader can split, are read whole and only kept when they decompress completely.
     """
-    from charseq.sources.files import readable_entries
-
     entries = readable_entries(spark, directories)
     plain = [e.path for e in entries if not e.name.endswith(".gz") and e.length > 0]
     packed = [e.path for e in entries if e.name.endswith(".gz")]
