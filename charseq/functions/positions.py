@@ -42,3 +42,29 @@ def with_partition_position(df: DataFrame, part_name: str = "part", pos_name: st
             .withColumn(part_name, F.spark_partition_id())
             .withColumn(pos_name, F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1)
             .drop("_mid"))
+
+
+def with_running_total(df: DataFrame, order: list[Column | str], weight: str,
+                       name: str = "before") -> DataFrame:
+    """Sort ``df`` by ``order`` and add ``name``: the sum of ``weight`` over all rows before
+    each row in that order (0 for the first).
+
+    Like :func:`with_global_position`, but weighted and without any window whose partition
+    could grow with one key: the running sum inside each range partition is a window over that
+    partition alone (range partitions are balanced by sampling), and partition totals give the
+    offsets.
+    """
+    sorted_df = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()),
+                            "sorted_weighted")
+    part = F.shiftright(F.col("_mid"), 33)
+    sorted_df = sorted_df.withColumn("_part", part)
+    inside = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sorted_df.groupBy("_part").agg(F.sum(weight).alias("_t"))
+    offsets = totals.select(
+        "_part", F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_offset"))
+    out = (sorted_df.withColumn("_run", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+           .join(F.broadcast(offsets), "_part", "left")
+           .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_run"))
+           .drop("_mid", "_part", "_offset", "_run"))
+    return out

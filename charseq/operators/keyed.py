@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from charseq.functions.positions import with_global_position, with_partition_position
+from charseq.functions.positions import with_global_position, with_partition_position, with_running_total
 
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
@@ -98,18 +98,19 @@ def rank_within_key(df: DataFrame, keys: str | Sequence[str], value: str,
                     rank_name: str = "rank", size_name: str = "group_size") -> DataFrame:
     """Each row with its rank among its key's values (ties share a rank, next rank skips).
 
-    The rank is 1 + the number of the key's rows with a smaller value. It is computed on the
-    (key, value) count table, whose per-key size is the number of distinct values, and joined
-    back on (key, value), a join whose rows spread over partitions even for a hot key.
+    The rank is 1 + the number of the key's rows with a smaller value. Rows are first counted
+    per (key, value); a running total over those counts in (key, value) order, computed over
+    balanced range partitions, minus the total where the key starts, gives the rank. No step
+    groups a key's distinct values in one task, and the rows join back on (key, value), which
+    spreads even a hot key.
     """
     keys = _cols(keys)
     rows = df.where(F.col(value).isNotNull())
     counts = value_counts(rows, keys, value)
-    before = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    ranks = counts.select(*keys, value,
-                          (F.coalesce(F.sum("_c").over(before), F.lit(0)) + 1).alias(rank_name),
-                          F.sum("_c").over(whole).alias(size_name))
+    ranked = with_running_total(counts, [*keys, value], "_c", "_before")
+    per_key = ranked.groupBy(*keys).agg(F.min("_before").alias("_start"), F.sum("_c").alias(size_name))
+    ranks = ranked.join(per_key, keys).select(
+        *keys, value, (F.col("_before") - F.col("_start") + 1).alias(rank_name), size_name)
     return rows.join(ranks, [*keys, value], "inner")
 
 
@@ -182,15 +183,16 @@ def key_variant_groups(keys: DataFrame, key: str = "key") -> DataFrame:
 def median_per_key(df: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
     """Per key: the non-null row count ``n`` and ``median_est``, the key's lower median value.
 
-    Built on the (key, value) count table: a running count over each key's distinct values
-    finds the first value reaching half the rows. The result is an actual value of the key
-    with all 64 bits (a quantile sketch would pass values through doubles), and the per-key
-    work grows with distinct values, not rows, so a hot key with many ties stays small.
+    Built on the (key, value) count table and the same balanced running total as
+    :func:`rank_within_key`: the median is the value whose counts first reach half the key's
+    rows. The result is an actual value of the key with all 64 bits (a quantile sketch would
+    pass values through doubles), and no step holds a key's distinct values in one task.
     """
     keys = _cols(keys)
     counts = value_counts(df.where(F.col(value).isNotNull()), keys, value)
-    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(*keys, value, F.sum("_c").over(upto).alias("_cum"),
-                           F.sum("_c").over(Window.partitionBy(*keys)).alias("n"))
-    hit = ranked.where(F.col("_cum") * 2 >= F.col("n"))
-    return hit.groupBy(*keys).agg(F.first("n").alias("n"), F.min(value).alias("median_est"))
+    ranked = with_running_total(counts, [*keys, value], "_c", "_before")
+    per_key = ranked.groupBy(*keys).agg(F.min("_before").alias("_start"), F.sum("_c").alias("n"))
+    j = ranked.join(per_key, keys)
+    inside = F.col("_before") - F.col("_start")
+    hit = j.where((inside * 2 < F.col("n")) & ((inside + F.col("_c")) * 2 >= F.col("n")))
+    return hit.select(*keys, "n", F.col(value).alias("median_est"))
