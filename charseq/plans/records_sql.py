@@ -61,3 +61,22 @@ SELECT pair_id,
        coalesce(CAST(value_long AS VARCHAR), value_text, {_HEX}, '(null)') AS line
 FROM seq_pairs
 """
+
+_PAIR_KEY = "coalesce(CAST(p.key_long AS VARCHAR), CAST(p.key_int AS VARCHAR), p.key_text, '(null)')"
+_PAIR_VALUE = ("coalesce(CAST(p.value_long AS VARCHAR), p.value_text, "
+               "rtrim(regexp_replace(lower(hex(p.value_bytes)), '(..)', '\\1 ', 'g')), '(null)')")
+
+SCAN_SEQFILE_PAIRS = f"""
+SELECT p.pair_id, {_PAIR_KEY} AS key, {_PAIR_VALUE} AS value, f.key_class, f.value_class
+FROM seq_pairs p JOIN seq_files f ON f.file_id = p.file_id
+"""
+
+SCAN_SEQFILE_DIRECTORY = f"""
+WITH files AS (SELECT * FROM seq_files WHERE NOT is_dir AND NOT ends_with(path, '_SUCCESS')
+                                         AND NOT starts_with(name, '.'))
+SELECT f.dir, f.path, 'map' AS kind, r.rec_id AS ref, r.key, CAST(NULL AS VARCHAR) AS value
+FROM seller_records r JOIN files f ON f.file_id = r.file_id
+UNION ALL
+SELECT f.dir, f.path, 'pair' AS kind, p.pair_id AS ref, {_PAIR_KEY} AS key, {_PAIR_VALUE} AS value
+FROM seq_pairs p JOIN files f ON f.file_id = p.file_id
+"""

@@ -31,6 +31,8 @@ CASES = [
     (records.field_class_drift, records_sql.FIELD_CLASS_DRIFT),
     (records.latest_record_per_key, records_sql.LATEST_RECORD_PER_KEY),
     (records.format_pairs, records_sql.FORMAT_PAIRS),
+    (records.scan_seqfile_pairs, records_sql.SCAN_SEQFILE_PAIRS),
+    (records.scan_seqfile_directory, records_sql.SCAN_SEQFILE_DIRECTORY),
     (runs.latest_complete_run, runs.LATEST_COMPLETE_RUN_SQL),
     (runs.incomplete_runs, runs.INCOMPLETE_RUNS_SQL),
     (runs.pending_inputs, runs.PENDING_INPUTS_SQL),
