@@ -25,4 +25,7 @@ def data_root():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request, data_root):
-    return os.path.join(data_root, request.param)
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
+    return path
