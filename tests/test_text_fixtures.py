@@ -105,3 +105,22 @@ def test_command_line(spark, tmp_path):
     out = main(["char-frequency", str(src), str(tmp_path / "runs"), "--utf16"])
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert lines == ["?\t2", "a\t1", "b\t1"]
+
+
+@pytest.mark.parametrize("content,expected", [
+    (b"123456789987", b"".join(f"{d}\t\n".encode() for d in range(1, 10))),
+    (b"123 456 789 987", b" \t\n" + b"".join(f"{d}\t\n".encode() for d in range(1, 10))),
+])
+def test_alphabet_output_bytes(spark, tmp_path, content, expected):
+    from charseq.plans.char_jobs import run_distinct_chars_job
+    out = run_distinct_chars_job(listing(spark, {"test.txt": content}), str(tmp_path / "runs"), run_id=7)
+    parts = sorted((tmp_path / "runs" / "7").glob("part-*"))
+    assert b"".join(p.read_bytes() for p in parts) == expected
+    assert (tmp_path / "runs" / "7" / "_SUCCESS").exists() and out.endswith("/7")
+
+
+def test_frequency_output_bytes(spark, tmp_path):
+    from charseq.plans.char_jobs import run_char_frequency_job
+    run_char_frequency_job(listing(spark, {"t.txt": b"11 22 33 44 11 22 33 11 22 11"}), str(tmp_path / "r"), run_id=1)
+    data = b"".join(p.read_bytes() for p in sorted((tmp_path / "r" / "1").glob("part-*")))
+    assert data == b" \t9\n1\t8\n2\t6\n3\t4\n4\t2\n"
