@@ -17,12 +17,21 @@ BINARY_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileAsBinaryInputF
 BYTES = "org.apache.hadoop.io.BytesWritable"
 
 
-def _decode(kv) -> tuple[str, list[dict]]:
+def _decode(kv, max_depth: int) -> tuple[str, list[dict]]:
     key, _ = decode_text(memoryview(bytes(kv[0])), 0)
-    fields, _ = decode_map(memoryview(bytes(kv[1])))
+    fields, _ = decode_map(memoryview(bytes(kv[1])), max_depth=max_depth)
     return key, fields
 
 
+def schema_depth(fields_schema: T.ArrayType) -> int:
+    """How many map levels a ``fields`` array type can hold."""
+    depth, t = 1, fields_schema.elementType
+    while "entries" in t.fieldNames():
+        depth += 1
+        t = t["entries"].dataType.elementType
+    return depth
+
+
 def _one_split_per_file(spark: SparkSession, paths: list[str], input_format: str, key_cls: str,
                         value_cls: str):
     """One Hadoop RDD over all ``paths`` whose partition ``i`` is exactly file ``i``.
@@ -38,16 +47,18 @@ def read_map_records(spark: SparkSession, files: list[tuple[int, str]], fields_s
     """Records of the given ``(file_id, path)`` SequenceFiles as ``file_id, pos, key, fields``.
 
     All files are read by one Hadoop RDD, one task per file, and decoded in the tasks;
-    ``fields_schema`` is the array type of the record table's ``fields``.
+    ``fields_schema`` is the array type of the record table's ``fields``; a record nested
+    deeper than it can hold fails the read instead of losing entries.
     """
     schema = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("pos", T.LongType()),
                            T.StructField("key", T.StringType()), T.StructField("fields", fields_schema)])
     if not files:
         return spark.createDataFrame([], schema)
     ids = [fid for fid, _ in files]
+    limit = schema_depth(fields_schema)
     rdd = _one_split_per_file(spark, [p for _, p in files], BINARY_INPUT, BYTES, BYTES)
     rows = rdd.mapPartitionsWithIndex(
-        lambda i, it: ((ids[i], pos, *_decode(kv)) for pos, kv in enumerate(it)))
+        lambda i, it: ((ids[i], pos, *_decode(kv, limit)) for pos, kv in enumerate(it)))
     return spark.createDataFrame(rows, schema)
 
 

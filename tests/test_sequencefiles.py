@@ -67,3 +67,20 @@ def test_mixed_directory_dump(spark, sample, tmp_path):
     lines = [r.value for r in spark.read.text(dumped).collect()]
     assert lines[:2] == ["1\tx", "2\t"]
     assert len(lines) == 5
+
+
+def test_codec_round_trip_and_depth_limit():
+    from charseq.functions.writables import decode_map, encode_map
+    leaf = {"name": "q", "name_class": "Text", "value_class": "Text", "text_value": "r"}
+    deep = {"name": "m", "name_class": "Text", "value_class": "MapWritable", "entries": [
+        {"name": "y", "name_class": "Text", "value_class": "MapWritable", "entries": [leaf]}]}
+    entries = [deep, {"name": "5", "name_class": "LongWritable", "value_class": "DoubleWritable",
+                      "double_value": -0.0}]
+    buf = bytearray()
+    encode_map(buf, entries)
+    back, end = decode_map(memoryview(bytes(buf)))
+    assert end == len(buf)
+    assert back[0]["entries"][0]["entries"][0]["text_value"] == "r"
+    assert str(back[1]["double_value"]) == "-0.0" and back[1]["name"] == "5"
+    with pytest.raises(ValueError):
+        decode_map(memoryview(bytes(buf)), max_depth=2)
