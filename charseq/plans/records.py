@@ -14,6 +14,7 @@ from charseq.operators import records as R
 from charseq.functions.positions import with_global_position
 from charseq.operators.chars import char_frequency
 from charseq.operators.joins import checked_broadcast
+from charseq.plans.char_jobs import rank_characters
 from charseq.plans.export_jobs import (dump_lines, exportable, json_records, quarantined, run_dump,
                                        run_json_export)
 from charseq.session import fresh_path, materialize
@@ -263,15 +264,11 @@ def nested_fields_to_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def char_frequency_of_pair_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Character counts over the text values of pair records, line terminators excluded.
-
-    The rank window has no partition: its input is an alphabet, bounded by the Unicode code
-    space however much text is counted.
-    """
+    """Character counts over the text values of pair records, line terminators excluded, with
+    each character's rank in byte order."""
     vals = _pairs(spark, data_dir).where(F.col("value_text").isNotNull()).select(
         F.regexp_replace("value_text", r"[\r\n]", "").alias("line"))
-    counts = char_frequency(vals)
-    return counts.select("ch", "n", F.row_number().over(Window.orderBy("ch")).cast("long").alias("pos"))
+    return rank_characters(char_frequency(vals)).select("ch", "n", "pos")
 
 
 def distinct_chars_of_record_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,29 +100,32 @@ def distinct_chars_stream(spark: SparkSession, listing: DataFrame, subdirs: Data
 
 def seqfile_to_json_stream(spark: SparkSession, records: DataFrame, files: DataFrame, work: str) -> DataFrame:
     """JSON Lines of arriving map records: each batch is published as its own folder of lines
-    (``<work>/json/epoch=<k>``), unknown-class records go to ``<work>/quarantine``.
+    (``<work>/json/epoch=<k>``); unknown-class records go to the ``<work>/quarantine`` log.
 
     ``files`` is the static listing of readable export files; records of other files are not
-    read. Returns ``rec_id, json`` of everything exported.
+    read. A replayed batch skips every output it already committed. Returns ``rec_id, json``
+    of everything exported, from the ``<work>/index`` log written beside the lines.
     """
     f = checked_broadcast(files.select(F.col("file_id").alias("_fid")))
     recs = records.join(f, records["file_id"] == f["_fid"], "left_semi")
+    index = ChangelogTable(spark, f"{work}/index", ["rec_id"])
+    quarantine = ChangelogTable(spark, f"{work}/quarantine", ["rec_id"])
 
     def sink(batch: DataFrame, epoch: int) -> None:
         out = f"{work}/json/epoch={epoch}"
         if path_exists(spark, out):
             return
         js = materialize(json_records(batch).select("rec_id", "key", "json"), "json_batch")
-        js.where(F.col("json").isNull()).select("rec_id", "key").write.mode("append") \
-            .parquet(f"{work}/quarantine")
+        quarantine.append(js.where(F.col("json").isNull()).select("rec_id", "key"), epoch)
         good = js.where(F.col("json").isNotNull()).select("rec_id", "json")
-        good.write.mode("errorifexists").parquet(f"{work}/index/epoch={epoch}")
+        index.append(good, epoch)
         publish(good, out, "json")
 
     run_available(recs, f"{work}/checkpoint", sink, mode="append")
-    if not path_exists(spark, f"{work}/index"):
+    rows = index.changes()
+    if rows is None:
         return spark.createDataFrame([], "rec_id bigint, json string")
-    return spark.read.parquet(f"{work}/index").select("rec_id", "json")
+    return rows.select("rec_id", "json")
 
 
 def count_by_key_stream(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
