@@ -125,14 +125,17 @@ def sort_by_key(df: DataFrame, keys: str | Sequence[str], tiebreak: Sequence[str
 
 
 def secondary_sort(df: DataFrame, keys: str | Sequence[str], order: Sequence[str],
-                   partitions: int) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """Hash-partition on the key alone and sort each partition by key, then ``order``.
 
     This is the shuffle of a secondary sort: every row of a key lands in one partition, so a
     hot key makes one partition as large as the key itself, by the definition of the operator.
-    Adds ``part`` (0-based partition) and ``pos`` (1-based position inside it).
+    Adds ``part`` (0-based partition) and ``pos`` (1-based position inside it); the partition
+    count defaults to ``spark.sql.shuffle.partitions``.
     """
     keys = _cols(keys)
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shuffled = df.repartition(partitions, *keys).sortWithinPartitions(*keys, *order)
     return with_partition_position(shuffled, "part", "pos")
 

@@ -168,6 +168,22 @@ def with_record_json(df: DataFrame, fields: str = "fields", name: str = "json")
     return df.withColumn(name, js).drop("_items")
 
 
+def flatten_fields(df: DataFrame, fields: str = "fields", name: str = "flat") -> DataFrame:
+    """Adds ``flat``, a ``map<string,string>`` of each top-level entry's name to its dump text
+    (nested maps flattened to ``k:v,k:v``); names that print alike keep one value. Unknown
+    classes map to null. Expects the ``_nums`` column of :func:`with_number_texts`."""
+    elem = element_type(df, fields)
+    items = F.sort_array(F.transform(F.col(fields), lambda e: F.struct(
+        e["name"].alias("n"), value_text(e, elem, DUMP).alias("v"))))
+    df = df.withColumn("_flat_items", items)
+
+    def prev(i: Column) -> Column:
+        return F.try_element_at(F.col("_flat_items"), F.greatest(i, F.lit(1)))["n"]
+
+    unique = F.filter("_flat_items", lambda x, i: (i == 0) | (x["n"] != prev(i)))
+    return df.withColumn(name, F.map_from_entries(unique)).drop("_flat_items")
+
+
 def dump_line(key: Column, fields: Column, elem: T.StructType, nums: Column | None = None) -> Column:
     """``key TAB name=value TAB ...`` with top-level entries sorted by name (key and tab if empty)."""
     pairs = F.sort_array(F.transform(fields, lambda e: F.struct(

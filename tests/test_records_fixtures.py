@@ -103,3 +103,10 @@ def test_quarantine_and_depth(recs):
     elem = R.element_type(recs)
     depths = {r.rec_id: r.d for r in recs.select("rec_id", R.record_depth(F.col("fields"), elem).alias("d")).collect()}
     assert depths == {1: 1, 2: 1, 3: 1, 4: 0, 5: 1, 6: 3, 7: 1, 8: 1}
+
+
+def test_flatten_fields(recs):
+    df = R.with_number_texts(recs.where("rec_id in (1, 6)"))
+    got = {r.rec_id: r.flat for r in R.flatten_fields(df).collect()}
+    assert got[1] == {"id": "5", "qty": "5", "url": "a/b"}
+    assert got[6] == {"m": "x:1,y:q:r"}
