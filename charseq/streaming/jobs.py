@@ -59,6 +59,19 @@ def run_available(stream: DataFrame, checkpoint: str, sink, mode: str = "update"
         raise q.exception()
 
 
+def text_file_stream(spark: SparkSession, directory: str, max_files_per_batch: int = 1000) -> DataFrame:
+    """Files arriving in ``directory`` as a stream shaped like a text listing (``path``,
+    ``dir``, ``name``, ``is_dir``, ``modified``, ``content``), oldest first; files in
+    subdirectories are not watched."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = (spark.readStream.format("binaryFile").schema(schema)
+             .option("maxFilesPerTrigger", max_files_per_batch).load(directory))
+    return files.select(
+        "path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir"),
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("name"), F.lit(False).alias("is_dir"),
+        F.col("modificationTime").alias("modified"), "content")
+
+
 def text_lines_stream(listing: DataFrame, subdirs: DataFrame) -> DataFrame:
     """Lines of arriving text files, with the batch jobs' file rules.
 

@@ -124,3 +124,21 @@ def test_frequency_output_bytes(spark, tmp_path):
     run_char_frequency_job(listing(spark, {"t.txt": b"11 22 33 44 11 22 33 11 22 11"}), str(tmp_path / "r"), run_id=1)
     data = b"".join(p.read_bytes() for p in sorted((tmp_path / "r" / "1").glob("part-*")))
     assert data == b" \t9\n1\t8\n2\t6\n3\t4\n4\t2\n"
+
+
+def test_streaming_directory(spark, tmp_path):
+    from charseq.streaming.jobs import char_frequency_stream, text_file_stream
+    src = tmp_path / "landing"
+    src.mkdir()
+    (src / "a.txt").write_bytes(b"ab\n")
+    (src / "b.txt.gz").write_bytes(gzip.compress(b"bc"))
+    (src / "_SUCCESS").write_bytes(b"")
+    no_subdirs = spark.createDataFrame([], "path string")
+    work = str(tmp_path / "work")
+    first = {r.ch: r.n for r in char_frequency_stream(spark, text_file_stream(spark, str(src)), no_subdirs, work)
+             .collect()}
+    assert first == {"a": 1, "b": 2, "c": 1}
+    (src / "c.txt").write_bytes(b"cc")
+    again = {r.ch: r.n for r in char_frequency_stream(spark, text_file_stream(spark, str(src)), no_subdirs, work)
+             .collect()}
+    assert again == {"a": 1, "b": 2, "c": 3}
