@@ -117,12 +117,12 @@ def approx_distinct_keys_per_file(spark: SparkSession, data_dir: str) -> DataFra
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of all rows, with their counts.
 
-    Counts are combined map-side per key; only the table's row count, one number, comes to the
+    Counts are combined map-side per key and written once; the table's row count is the sum
+    of those counts, so the large table is read a single time and only one number comes to the
     driver to set the threshold.
     """
-    kv = _kv(spark, data_dir)
-    counts = K.count_by_key(kv, "key", "n_est")
-    total = kv.count()
+    counts = materialize(K.count_by_key(_kv(spark, data_dir), "key", "n_est"), "heavy_key_counts")
+    total = counts.agg(F.sum("n_est")).first()[0] or 0
     return counts.where(F.col("n_est") >= F.lit(share * total)).select("key", "n_est")
 
 
