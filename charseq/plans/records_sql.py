@@ -80,3 +80,28 @@ UNION ALL
 SELECT f.dir, f.path, 'pair' AS kind, p.pair_id AS ref, {_PAIR_KEY} AS key, {_PAIR_VALUE} AS value
 FROM seq_pairs p JOIN files f ON f.file_id = p.file_id
 """
+
+EXPLODE_CHARS = """
+SELECT pair_id, CAST(generate_subscripts(chars, 1) AS BIGINT) AS idx, unnest(chars) AS ch
+FROM (SELECT pair_id, string_split(value_text, '') AS chars FROM seq_pairs
+      WHERE value_text IS NOT NULL AND value_text <> '')
+"""
+
+CHAR_FREQUENCY_OF_PAIR_VALUES = """
+WITH c AS (SELECT unnest(string_split(regexp_replace(value_text, '[\\r\\n]', '', 'g'), '')) AS ch
+           FROM seq_pairs WHERE value_text IS NOT NULL)
+SELECT ch, count(*) AS n, row_number() OVER (ORDER BY encode(ch)) AS pos
+FROM c WHERE ch <> '' GROUP BY ch
+"""
+
+NESTED_MAP_DEPTH_CENSUS = """
+WITH d AS (
+  SELECT CASE WHEN len(fields) = 0 THEN 0 ELSE 1 + coalesce(list_max(list_transform(
+           list_filter(fields, lambda e: e.value_class = 'MapWritable'),
+           lambda e: CASE WHEN len(coalesce(e.entries, [])) = 0 THEN 1
+                          ELSE 1 + coalesce(list_max(list_transform(
+                                 list_filter(e.entries, lambda x: x.value_class = 'MapWritable'),
+                                 lambda x: 1)), 0) END)), 0) END AS depth
+  FROM seller_records)
+SELECT CAST(depth AS INTEGER) AS depth, count(*) AS n FROM d GROUP BY depth
+"""

@@ -33,6 +33,9 @@ CASES = [
     (records.format_pairs, records_sql.FORMAT_PAIRS),
     (records.scan_seqfile_pairs, records_sql.SCAN_SEQFILE_PAIRS),
     (records.scan_seqfile_directory, records_sql.SCAN_SEQFILE_DIRECTORY),
+    (records.explode_chars, records_sql.EXPLODE_CHARS),
+    (records.char_frequency_of_pair_values, records_sql.CHAR_FREQUENCY_OF_PAIR_VALUES),
+    (records.nested_map_depth_census, records_sql.NESTED_MAP_DEPTH_CENSUS),
     (runs.latest_complete_run, runs.LATEST_COMPLETE_RUN_SQL),
     (runs.incomplete_runs, runs.INCOMPLETE_RUNS_SQL),
     (runs.pending_inputs, runs.PENDING_INPUTS_SQL),
