@@ -105,3 +105,17 @@ WITH d AS (
   FROM seller_records)
 SELECT CAST(depth AS INTEGER) AS depth, count(*) AS n FROM d GROUP BY depth
 """
+
+DISTINCT_CHARS_OF_RECORD_TEXT = """
+WITH l1 AS (SELECT unnest(fields) AS e FROM seller_records),
+l2 AS (SELECT unnest(e.entries) AS e FROM l1 WHERE e.entries IS NOT NULL),
+l3 AS (SELECT unnest(e.entries) AS e FROM l2 WHERE e.entries IS NOT NULL),
+s AS (SELECT key AS s FROM seller_records
+      UNION ALL SELECT e.name FROM l1 UNION ALL SELECT e.name FROM l2 UNION ALL SELECT e.name FROM l3
+      UNION ALL SELECT e.text_value FROM l1 WHERE e.value_class = 'Text'
+      UNION ALL SELECT e.text_value FROM l2 WHERE e.value_class = 'Text'
+      UNION ALL SELECT e.text_value FROM l3 WHERE e.value_class = 'Text')
+SELECT ch, count(*) AS n_strings
+FROM (SELECT unnest(list_distinct(string_split(s, ''))) AS ch FROM s WHERE s IS NOT NULL AND s <> '')
+GROUP BY ch
+"""
