@@ -7,7 +7,7 @@ from charseq.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = build_session("local[4]", "charseq-tests", conf={
+    s = build_session("local[*]", "charseq-tests", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     })
