@@ -20,13 +20,22 @@ from charseq.sinks.text import (complete_runs, key_value_line, new_run_id, read_
 from charseq.sources.text_files import read_text_lines, text_lines, unreadable_files, widen
 
 
+def _one_sorted_part(chars: DataFrame) -> DataFrame:
+    """The per-character result in one sorted part file.
+
+    The result has at most one row per Unicode code point (about 1.1 million), so one task
+    sorts it; this spares the sampling pass of a range sort and writes a single part file.
+    """
+    return chars.repartition(1).sortWithinPartitions("ch")
+
+
 def write_alphabet(lines: DataFrame, unreadable: DataFrame, base: str, run_id: int | None = None,
                    unit: str = CODEPOINT) -> str:
     """Write the unreadable paths to ``<base>/_quarantine/<run id>``, then the sorted alphabet
     of ``lines`` as ``ch TAB`` lines to ``<base>/<run id>``; returns the run directory."""
     rid = new_run_id() if run_id is None else run_id
     write_lines(unreadable.select("path").coalesce(1), f"{base.rstrip('/')}/_quarantine/{rid}", "path")
-    alphabet = distinct_chars(widen(lines.select("line")), unit=unit).orderBy("ch")
+    alphabet = _one_sorted_part(distinct_chars(widen(lines.select("line")), unit=unit))
     return write_lines(alphabet, run_directory(base, rid), key_value_line("ch"))
 
 
@@ -35,7 +44,7 @@ def write_char_frequency(lines: DataFrame, unreadable: DataFrame, base: str, run
     """Like :func:`write_alphabet`, with ``ch TAB n`` occurrence counts."""
     rid = new_run_id() if run_id is None else run_id
     write_lines(unreadable.select("path").coalesce(1), f"{base.rstrip('/')}/_quarantine/{rid}", "path")
-    counts = char_frequency(widen(lines.select("line")), unit=unit).orderBy("ch")
+    counts = _one_sorted_part(char_frequency(widen(lines.select("line")), unit=unit))
     return write_lines(counts, run_directory(base, rid), key_value_line("ch", "n"))
 
 
