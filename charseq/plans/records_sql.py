@@ -119,3 +119,27 @@ SELECT ch, count(*) AS n_strings
 FROM (SELECT unnest(list_distinct(string_split(s, ''))) AS ch FROM s WHERE s IS NOT NULL AND s <> '')
 GROUP BY ch
 """
+
+# The value classes the record readers understand.
+_KNOWN = ("['Text', 'LongWritable', 'IntWritable', 'FloatWritable', 'DoubleWritable', 'BooleanWritable', "
+          "'BytesWritable', 'NullWritable', 'MapWritable']")
+
+SEQFILE_RECORD_QUARANTINE = f"""
+WITH r AS (
+  SELECT rec_id, key,
+    flatten(list_transform(fields, lambda e: list_concat([e.value_class],
+      flatten(list_transform(coalesce(e.entries, []), lambda x: list_concat([x.value_class],
+        list_transform(coalesce(x.entries, []), lambda y: y.value_class))))))) AS classes,
+    len(list_distinct(list_transform(fields, lambda e: e.name))) < len(fields)
+    OR coalesce(list_bool_or(list_transform(fields, lambda e:
+         coalesce(len(list_distinct(list_transform(e.entries, lambda x: x.name))) < len(e.entries), false)
+         OR coalesce(list_bool_or(list_transform(coalesce(e.entries, []), lambda x:
+              coalesce(len(list_distinct(list_transform(x.entries, lambda y: y.name))) < len(x.entries), false))),
+            false))), false) AS collide
+  FROM seller_records),
+u AS (SELECT *, list_filter(classes, lambda c: NOT list_contains({_KNOWN}, c)) AS unknown FROM r)
+SELECT rec_id, key,
+       CASE WHEN len(unknown) > 0 THEN 'unknown_class' WHEN collide THEN 'name_collision' END AS reason,
+       unknown[1] AS bad_class
+FROM u WHERE len(unknown) > 0 OR collide
+"""
