@@ -143,3 +143,24 @@ SELECT rec_id, key,
        unknown[1] AS bad_class
 FROM u WHERE len(unknown) > 0 OR collide
 """
+
+
+def _entry_struct(var: str, nested: str | None) -> str:
+    """A comparable struct of one entry; floats as text so that -0.0 and 0.0 differ."""
+    base = (f"name: {var}.name, nc: {var}.name_class, vc: {var}.value_class, l: {var}.long_value, "
+            f"i: {var}.int_value, f: CAST({var}.float_value AS VARCHAR), d: CAST({var}.double_value AS VARCHAR), "
+            f"b: {var}.bool_value, t: {var}.text_value, y: {var}.bytes_value")
+    return "{" + base + (f", m: {nested}" if nested else "") + "}"
+
+
+_LEVEL3 = f"list_sort(list_transform(x.entries, lambda y: {_entry_struct('y', None)}))"
+_LEVEL2 = (f"list_sort(list_transform(e.entries, lambda x: "
+           f"{_entry_struct('x', f'CASE WHEN x.entries IS NULL THEN NULL ELSE {_LEVEL3} END')}))")
+_LEVEL1 = (f"list_sort(list_transform(fields, lambda e: "
+           f"{_entry_struct('e', f'CASE WHEN e.entries IS NULL THEN NULL ELSE {_LEVEL2} END')}))")
+
+DUPLICATE_RECORDS = f"""
+WITH c AS (SELECT rec_id, key, {_LEVEL1} AS canon FROM seller_records)
+SELECT min(rec_id) AS first_rec_id, key, count(*) AS n, list(rec_id ORDER BY rec_id) AS rec_ids
+FROM c GROUP BY key, canon HAVING count(*) >= 2
+"""

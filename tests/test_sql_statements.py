@@ -38,6 +38,7 @@ CASES = [
     (records.nested_map_depth_census, records_sql.NESTED_MAP_DEPTH_CENSUS),
     (records.distinct_chars_of_record_text, records_sql.DISTINCT_CHARS_OF_RECORD_TEXT),
     (records.seqfile_record_quarantine, records_sql.SEQFILE_RECORD_QUARANTINE),
+    (records.duplicate_records, records_sql.DUPLICATE_RECORDS),
     (runs.latest_complete_run, runs.LATEST_COMPLETE_RUN_SQL),
     (runs.incomplete_runs, runs.INCOMPLETE_RUNS_SQL),
     (runs.pending_inputs, runs.PENDING_INPUTS_SQL),
