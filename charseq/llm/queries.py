@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from charseq.llm.exact_duplicates import exact_duplicates
+from charseq.llm.html_text import page_text
+from charseq.llm.licenses import license_spans, license_summary
+from charseq.llm.repeated_lines import remove_repeated_lines
 from charseq.llm.sharding import row_size, sharded
+from charseq.llm.vector_search import top_products
 from charseq.sources.tables import read_table
 
 N_SHARDS = 24
@@ -23,3 +27,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.select(
         "doc_id", row_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License wording in every document, summed up per document."""
+    return license_summary(license_spans(read_table(spark, data_dir, "documents")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth embedding."""
+    return top_products(read_table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, each freed of passages that an earlier place of the corpus has."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def main_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
