@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from charseq.llm.exact_duplicates import exact_duplicates
 from charseq.llm.html_text import page_text
 from charseq.llm.licenses import license_spans, license_summary
+from charseq.llm.piece_transducer import decode_pieces, encode_pieces
 from charseq.llm.repeated_lines import remove_repeated_lines
 from charseq.llm.sharding import row_size, sharded
 from charseq.llm.vector_search import top_products
@@ -48,3 +51,15 @@ def main_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = page_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """All documents as SentencePiece ids, and as decoded from these again.
+
+    The model defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = decode_pieces(encode_pieces(docs, model_file), model_file)
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "decoded",
+                          F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
