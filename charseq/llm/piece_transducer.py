@@ -33,8 +33,9 @@ _NEVER = float("inf")
 class PieceTransducer:
     """A compiled model. Spaces stand for the model's space mark throughout."""
 
-    CACHED_WORDS = 1_000_000
+    CACHED_WORDS = 250_000
     CACHED_LENGTH = 48
+    AHEAD = 5
 
     def __init__(self, pieces: list[tuple[str, float, int]], bpe: bool, dummy_prefix: bool = True):
         self.bpe, self.prefix = bpe, " " if dummy_prefix else ""
@@ -47,7 +48,7 @@ class PieceTransducer:
             p.replace(SPACE_MARK, " ").encode() if kind == _NORMAL else bytes([int(p[3:5], 16)]) if kind == _BYTE
             else " ⁇ ".encode() if kind == _UNKNOWN else b"" for p, _, kind in pieces]
         self.parts: dict[str, tuple[str, str]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
         if bpe:
             self._derive()
         self.begins = {p[:n] for p in self.weight for n in range(1, len(p) + 1)}
@@ -56,7 +57,11 @@ class PieceTransducer:
             raise ValueError("pieces with a space behind other characters aren't supported")
         alone = re.escape("".join(c for c in "\n\t\r" if not any(c in p and p != c for p in self.weight)))
         self.words = re.compile(f"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +")
+        self.arc_of = {p: (self.ids[p], len(p)) for p in self.weight}
+        self.longest = max(map(len, self.weight), default=1)
         self.cache: dict[str, bytes] = {}
+        self.text_of = {i: p for p, i in self.ids.items()}
+        self.ahead: dict[str, tuple[tuple[int, int], ...] | None] = {}
 
     @classmethod
     def load(cls, model_file: str) -> PieceTransducer:
@@ -143,23 +148,72 @@ class PieceTransducer:
             size -= len(last[size])
         return path[::-1]
 
+    def _next(self, word: str, at: int) -> tuple[tuple[int, int], ...] | None:
+        """Arcs from ``at`` as (id, length), longest first; None if a character has no piece.
+
+        A few characters usually tell all arcs, so they are remembered by these."""
+        key = word[at:at + self.AHEAD]
+        if len(key) == self.AHEAD and key in self.begins:  # longer pieces may start here
+            key = word[at:at + self.longest]
+        if key not in self.ahead:
+            if len(self.ahead) >= 2 * self.CACHED_WORDS:
+                self.ahead.clear()
+            pieces = self._arcs(key, 0)
+            self.ahead[key] = None if pieces[0] not in self.weight else tuple(
+                self.arc_of[p] for p in reversed(pieces))
+        return self.ahead[key]
+
+    def _fits(self, pair: int) -> bool:
+        if len(self.pairs) >= 2 * self.CACHED_WORDS:
+            self.pairs.clear()
+        self.pairs[pair] = fits = self._apart(self.text_of[pair >> 32], self.text_of[pair & 0xFFFFFFFF])
+        return fits
+
+    def _known_path(self, word: str) -> list[int] | None:
+        """:meth:`_accepted` for a short word whose arcs are all known ahead, as ids."""
+        path, at, size, n, ahead, pairs, before = [], 0, len(word), self.AHEAD, self.ahead, self.pairs, -1
+        trail = []  # for each piece of the path: the arcs it was chosen from, and how many were tried
+        key = word[:n]
+        arcs, tried = ahead[key] if key in ahead else self._next(word, 0), 0
+        while arcs is not None:
+            for piece, length in arcs[tried:] if tried else arcs:
+                tried += 1
+                pair = before << 32 | piece
+                if before < 0 or (pairs[pair] if pair in pairs else self._fits(pair)):
+                    break
+            else:  # back to the piece before
+                if not path:
+                    return None
+                path.pop()
+                arcs, tried = trail.pop()
+                at -= arcs[tried - 1][1]
+                before = path[-1] if path else -1
+                continue
+            path.append(piece)
+            at += length
+            if at == size:
+                return path
+            trail.append((arcs, tried))
+            before = piece
+            key = word[at:at + n]
+            arcs, tried = ahead[key] if key in ahead else self._next(word, at), 0
+        return None
+
     def _accepted(self, word: str) -> list[str]:
         """Shortest path where the acceptor lets only one path pass: long pieces first, and back
         from places where no piece fits."""
-        size, pairs, weight, at = len(word), self.pairs, self.weight, 0
+        size, at = len(word), 0
         path, open_arcs, dead = [""], [self._arcs(word, 0)], set()
         while at < size:
             before, arcs = path[-1], open_arcs[-1]
             while arcs:
                 piece = arcs.pop()
-                fits = pairs.get(pair := (before, piece))
-                if fits is None:
-                    # Nothing merges with the start of the text or with bytes.
-                    fits = before not in weight or piece not in weight or self._apart(before, piece)
-                    if len(pairs) >= 1_000_000:
-                        pairs.clear()
-                    pairs[pair] = fits
                 end = at + len(piece)
+                # Nothing merges with the start of the text or with bytes.
+                fits = before not in self.weight or piece not in self.weight
+                if not fits:
+                    pair = self.ids[before] << 32 | self.ids[piece]
+                    fits = self.pairs[pair] if pair in self.pairs else self._fits(pair)
                 if fits and (end, piece) not in dead:
                     path.append(piece)
                     at = end
@@ -174,6 +228,8 @@ class PieceTransducer:
 
     def _shortest_path(self, word: str) -> bytes:
         """Ids of the pieces of ``word`` as 32-bit numbers."""
+        if self.bpe and len(word) <= self.CACHED_LENGTH and (path := self._known_path(word)):
+            return struct.pack(f"={len(path)}i", *path)
         found = []
         for piece in self._accepted(word) if self.bpe else self._lightest(word):
             if piece in self.weight:
@@ -224,7 +280,9 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "piece_ids",
     """``docs`` with the text of the ids in ``ids_col`` as ``text_col``; null ids give null. An input
     column named like ``text_col`` is replaced."""
     def decode(transducer: PieceTransducer, ids: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else transducer.decode(x) for x in ids.to_pylist()], pa.string())
+        values, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
+        return pa.array([transducer.decode(values[a:b].tolist()) if known else None for a, b, known in zip(
+            ends, ends[1:], ids.is_valid().to_pylist(), strict=False)], pa.string())
 
     return _map_column(docs, ids_col, text_col, StringType(), model_file, decode)
 
