@@ -28,6 +28,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 SPACE_MARK = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _NEVER = float("inf")
+ROWS_AT_ONCE = 500
 
 
 class PieceTransducer:
@@ -295,8 +296,10 @@ def _map_column(docs: DataFrame, source: str, target: str, kind: DataType, model
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # The broadcast value lasts as long as the Python process, and so does its cache of words.
-            made = change(shared.value, batch.column(source))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made], [*kept, target])
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                # The broadcast value lasts as long as the Python process, and so does its cache of words.
+                made = change(shared.value, rows.column(source))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), made], [*kept, target])
 
     return docs.mapInArrow(add, StructType([*(docs.schema[c] for c in kept), StructField(target, kind)]))
