@@ -11,6 +11,7 @@ from charseq.llm.exact_duplicates import exact_duplicates
 from charseq.llm.html_text import page_text
 from charseq.llm.licenses import license_spans, license_summary
 from charseq.llm.piece_transducer import decode_pieces, encode_pieces
+from charseq.llm.quality import score_quality, train_quality_scorer
 from charseq.llm.repeated_lines import remove_repeated_lines
 from charseq.llm.sharding import row_size, sharded
 from charseq.llm.vector_search import top_products
@@ -59,7 +60,14 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     The model defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs, model_file), model_file)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    decoded = decode_pieces(encode_pieces(docs, model_file).drop("text"), model_file)
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "decoded",
-                          F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+                          (F.xxhash64("decoded") == F.col("text_hash")).alias("exact"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, and whether it is accepted."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weights = train_quality_scorer(docs, read_table(spark, data_dir, "labels"))
+    return score_quality(docs, weights).select("doc_id", "quality_score", "accepted")
