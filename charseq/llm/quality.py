@@ -26,7 +26,12 @@ from charseq.llm.words import ASCII_OTHER, WordRule, mix
 from charseq.session import materialize
 
 FEATURE_BITS = 18
+TELLING = 4.0
+PENALTY = 1e-5
 BINS = 16 * 7
+STEM_BYTES = 5
+"""Beginnings of words are features too, so that inflected forms count together."""
+
 TRAINING_DOCUMENTS = 20_000
 """Most documents that the scorer is trained on."""
 
@@ -42,8 +47,6 @@ STOP_WORDS = (
 
 _WORDS = WordRule(ASCII_OTHER)
 _MARKS = WordRule(bytes(x for x in range(256) if x <= 32 or x >= 127 or chr(x).isalnum()))
-_PLAIN_MARKS = np.array(_MARKS.words(", . ; : ? ! ' \" - ( ) ., ), ). .) .\" ,\" \". \","), np.uint64)
-_SENTENCE_ENDS = np.array(_MARKS.words(". ? ! ). .) .\" \"."), np.uint64)
 _UPPER = np.zeros(256, np.uint8)
 _UPPER[65:91] = 1
 _LETTER = np.zeros(256, np.uint8)
@@ -60,6 +63,21 @@ def _per_text(hits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+class _WordSet:
+    """Fast look-up of a few hashes among many."""
+
+    def __init__(self, hashes: list[int]):
+        self.hashes = np.array(hashes, np.uint64)
+        self.table = np.zeros(1 << 16, bool)
+        self.table[self.hashes >> np.uint64(48)] = True
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        found = self.table[hashes >> np.uint64(48)]
+        likely = np.flatnonzero(found)
+        found[likely] = np.isin(hashes[likely], self.hashes)
+        return found
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """ASCII capitals and ASCII letters of each text."""
     found = []
@@ -70,11 +88,17 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return upper, letters
 
 
+_INSULTS, _STOP_WORDS = (_WordSet(_WORDS.words(" ".join(x))) for x in (INSULTS, STOP_WORDS))
+_PLAIN_MARKS = _WordSet(_MARKS.words(", . ; : ? ! ' \" - ( ) ., ), ). .) .\" ,\" \". \","))
+_SENTENCE_ENDS = _WordSet(_MARKS.words(". ? ! ). .) .\" \"."))
+
+
 @dataclass
 class Batch:
     """What rules and scorer see of a batch of texts: statistics, and distinct features per text.
 
-    Features below ``BINS`` are binned statistics, all others are hashed words and marks."""
+    Features below ``BINS`` are binned statistics, all others are hashed words, beginnings of words
+    and marks."""
 
     statistics: dict[str, np.ndarray]
     text: np.ndarray
@@ -83,11 +107,13 @@ class Batch:
     @classmethod
     def read(cls, texts: pa.Array) -> Batch:
         words, at = _WORDS.hashes(texts)
+        stems, _ = _WORDS.hashes(texts, STEM_BYTES)
         marks, marks_at = _MARKS.hashes(texts)
         n, n_marks = np.diff(at), np.diff(marks_at)
         of = np.repeat(np.arange(len(n), dtype=np.int64), n)
         shift = np.uint64(64 - FEATURE_BITS)
-        pairs = np.unique(of << FEATURE_BITS | (words >> shift).astype(np.int64))
+        pairs = np.sort(of << FEATURE_BITS | (words >> shift).astype(np.int64))
+        pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
         distinct = np.bincount(pairs >> FEATURE_BITS, minlength=len(n))
         again = np.zeros(len(words), bool)
         again[1:] = words[1:] == words[:-1]
@@ -96,16 +122,17 @@ class Batch:
         some = np.maximum(n, 1)
         statistics = {
             "words": n,
-            "odd_marks": _per_text(~np.isin(marks, _PLAIN_MARKS), marks_at) / some,
+            "odd_marks": _per_text(~_PLAIN_MARKS.has(marks), marks_at) / some,
             "capitals": upper / np.maximum(letters, 1),
             "variety": np.log(np.maximum(distinct, 1)) / np.log(np.maximum(n, 2)),
             "stutter": _per_text(again, at) / some,
-            "insults": _per_text(np.isin(words, np.array(_hashes(INSULTS))), at),
-            "stop_words": _per_text(np.isin(words, np.array(_hashes(STOP_WORDS))), at) / some,
-            "sentences": _per_text(np.isin(marks, _SENTENCE_ENDS), marks_at) / some,
+            "insults": _per_text(_INSULTS.has(words), at),
+            "stop_words": _per_text(_STOP_WORDS.has(words), at) / some,
+            "sentences": _per_text(_SENTENCE_ENDS.has(marks), marks_at) / some,
         }
         marks_of = np.repeat(np.arange(len(n), dtype=np.int64), n_marks)
-        pairs = np.unique(np.concatenate([pairs, marks_of << FEATURE_BITS | (mix(marks) >> shift).astype(np.int64)]))
+        more = [np.unique(o << FEATURE_BITS | (mix(h) >> shift).astype(np.int64)) for o, h in ((of, stems), (marks_of, marks))]
+        pairs = np.concatenate([pairs, *more])
         pairs = pairs[(pairs & ((1 << FEATURE_BITS) - 1)) >= BINS]
         scales = {"odd_marks": 20, "capitals": 10, "variety": 15, "stutter": 10, "stop_words": 20, "sentences": 50, "insults": 1}
         binned = [np.arange(len(n)) << FEATURE_BITS | np.minimum(scale * statistics[s], 15).astype(np.int64) + 16 * i
@@ -127,10 +154,6 @@ class Batch:
         return np.stack([np.where(b, BAD, np.where(g, GOOD, ABSTAIN)) for b, g in zip(bad, good, strict=True)], 1)
 
 
-def _hashes(words: list[str]) -> list[np.uint64]:
-    return [np.uint64(h) for h in _WORDS.words(" ".join(words))]
-
-
 def posterior_of_patterns(votes: np.ndarray, counts: np.ndarray, missing_at_random: np.ndarray,
                           rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Chance that documents with each pattern of ``votes`` are bad, and the labellers' votes.
@@ -162,29 +185,27 @@ def posterior_of_patterns(votes: np.ndarray, counts: np.ndarray, missing_at_rand
     return chance[:, BAD], shares
 
 
-def feature_values(text: np.ndarray, feature: np.ndarray, n: int) -> np.ndarray:
-    """1 for binned statistics; words and marks of a text share a length of 1."""
-    words = feature >= BINS
-    return np.where(words, 1 / np.sqrt(np.maximum(np.bincount(text, words, minlength=n), 1))[text], 1.0)
-
-
-def fit_scorer(text: np.ndarray, feature: np.ndarray, bad: np.ndarray, rounds: int = 150,
-               penalty: float = 2e-5) -> np.ndarray:
+def fit_scorer(text: np.ndarray, feature: np.ndarray, bad: np.ndarray, rounds: int = 120) -> np.ndarray:
     """Weights of a logistic regression on features that texts have or lack, the last one constant.
 
-    ``bad`` may lie between 0 and 1. Fitted with Adam over all rows, so the result is the same
-    each time.
+    ``bad`` may lie between 0 and 1. Words and marks take part only if good and bad texts differ in
+    them by more than ``TELLING`` standard errors; others would only learn the training texts by
+    heart. Fitted with Adam over all rows, so the result is the same each time.
     """
     n, size = len(bad), (1 << FEATURE_BITS) + 1
-    values = feature_values(text, feature, n)
+    seen, share = np.bincount(feature, minlength=size), bad.mean()
+    error = np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
+    telling = np.abs(np.bincount(feature, bad[text], minlength=size) - seen * share) > TELLING * error
+    telling[:BINS] = True
+    text, feature = text[telling[feature]], feature[telling[feature]]
     weights, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
     for i in range(1, rounds + 1):
-        margin = np.bincount(text, weights[feature] * values, minlength=n) + weights[-1]
-        error = (1 / (1 + np.exp(-margin)) - bad) / n
-        slope = np.append(np.bincount(feature, error[text] * values, minlength=size - 1), error.sum())
-        slope[:-1] += penalty * weights[:-1] / 100
+        margin = np.bincount(text, weights[feature], minlength=n) + weights[-1]
+        error = (1 / (1 + np.exp(-margin.clip(-30, 30))) - bad) / n
+        slope = np.append(np.bincount(feature, error[text], minlength=size - 1), error.sum())
+        slope[:-1] += PENALTY * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-        weights -= 0.3 * (mean / (1 - 0.9 ** i)) / (np.sqrt(square / (1 - 0.99 ** i)) + 1e-8)
+        weights -= 0.1 * (mean / (1 - 0.9 ** i)) / (np.sqrt(square / (1 - 0.99 ** i)) + 1e-8)
     return weights
 
 
@@ -261,7 +282,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
         for batch in batches:
             w, read = shared.value, Batch.read(batch.column(text_col))
             n = batch.num_rows
-            margin = np.bincount(read.text, w[read.feature] * feature_values(read.text, read.feature, n), minlength=n) + w[-1]
+            margin = np.bincount(read.text, w[read.feature], minlength=n) + w[-1]
             good = np.where(read.statistics["words"] > 0, 1 / (1 + np.exp(margin)), 0.0)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(good), pa.array(good >= limit)],
                                              [*kept, "quality_score", "accepted"])

@@ -39,15 +39,16 @@ class WordRule:
         self.inside = values != 0
         self.up, self.down = _powers(_BASE, 2 * BLOCK), _powers(_INVERSE, 2 * BLOCK)
 
-    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def hashes(self, texts: pa.Array, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all words of all ``texts`` in order, and ``len(texts) + 1`` offsets into
-        them. Null texts have no words."""
+        them. Null texts have no words. With ``first_bytes``, only the beginnings of words count."""
         offsets, data = _utf8(texts)
         found, first_words, done, at = [], np.zeros(len(offsets), np.int64), 0, int(offsets[0])
         end = int(offsets[-1])
         while at < end:
             stop = self._break(data, offsets, min(at + BLOCK, end), end)
-            words, starts = self._block(data[at:stop], offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, stop)] - at)
+            words, starts = self._block(data[at:stop], offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, stop)] - at,
+                                        first_bytes)
             lo, hi = np.searchsorted(offsets, at), np.searchsorted(offsets, stop)
             first_words[lo:hi] = done + np.searchsorted(starts, offsets[lo:hi] - at)
             found.append(words)
@@ -70,7 +71,7 @@ class WordRule:
             at = min(at + 4096, text_end)
         return min(at, end)
 
-    def _block(self, data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _block(self, data: np.ndarray, text_starts: np.ndarray, first_bytes: int | None) -> tuple[np.ndarray, np.ndarray]:
         n = len(data)
         if n > len(self.up):  # a single word longer than a block
             self.up, self.down = _powers(_BASE, 2 * n), _powers(_INVERSE, 2 * n)
@@ -80,6 +81,8 @@ class WordRule:
         inside[1:-1] = self.inside[data]
         starts = np.flatnonzero(inside[1:-1] & (edge[:-1] | ~inside[:-2]))
         ends = np.flatnonzero(inside[1:-1] & (edge[1:] | ~inside[2:])) + 1
+        if first_bytes:
+            ends = np.minimum(ends, starts + first_bytes)
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(self.values[data] * self.up[:n], out=total[1:])
         return mix((total[ends] - total[starts]) * self.down[starts]), starts
