@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from charseq.llm.exact_duplicates import exact_duplicates
 from charseq.llm.html_text import page_text
 from charseq.llm.licenses import license_spans, license_summary
+from charseq.llm.mixing import mix_documents
 from charseq.llm.piece_transducer import decode_pieces, encode_pieces
 from charseq.llm.quality import score_quality, train_quality_scorer
 from charseq.llm.repeated_lines import remove_repeated_lines
@@ -19,6 +20,14 @@ from charseq.sources.tables import read_table
 
 N_SHARDS = 24
 
+MIX_LEVELS = {
+    "domain": "CASE WHEN n_chars < 1000 THEN 'note' WHEN n_chars < 5000 THEN 'article' WHEN n_chars >= 5000 THEN 'book' END",
+    "lang": "lang", "source": "source"}
+MIX_WEIGHTS = {
+    "domain": {"note": 1.0, "article": 3.0, "book": 2.0},
+    "lang": {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
+"""The tree of domains (by length of text), languages and sources, and what its nodes weigh."""
+
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
@@ -71,3 +80,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     weights = train_quality_scorer(docs, read_table(spark, data_dir, "labels"))
     return score_quality(docs, weights).select("doc_id", "quality_score", "accepted")
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents for half as many tokens as there are, mixed by domain, language and source. Small
+    sources come up to three times."""
+    docs = read_table(spark, data_dir, "documents")
+    mixed = mix_documents(docs, MIX_LEVELS, MIX_WEIGHTS, share=0.5, max_epochs=3)
+    return mixed.select("doc_id", "epoch", *(F.expr(e).alias(k) for k, e in MIX_LEVELS.items()), "n_chars")

@@ -57,11 +57,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     marked = later.select("id", "text_key", F.explode(F.slice("numbers", overlap + 1, F.lit(WINDOW))).alias("line"))
     removed = marked.groupBy("id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
-    found = rows.withColumn("_key", F.xxhash64(text_col)).join(
-        removed, F.col(id_col).eqNullSafe(F.col("id")) & (F.col("_key") == F.col("text_key")), "left")
+    # Rows travel as one value, so that their columns may have any name.
+    found = rows.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_key")).join(
+        removed, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("text_key")), "left")
+    text = F.col("row")[text_col]
     split = F.split(text, "\n")
     kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("removed_lines", i)), "\n")
-    columns = [F.when(F.col("removed_lines").isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col(c)
-               for c in rows.columns]
-    return found.select(*columns, F.when(text.isNull(), 0).otherwise(F.size(split)).alias("n_lines"),
-                        F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
+    cleaned = F.when(F.col("removed_lines").isNull(), text).otherwise(kept)
+    return found.select(
+        *((cleaned if c == text_col else F.col("row")[c]).alias(c) for c in rows.columns),
+        F.when(text.isNull(), 0).otherwise(F.size(split)).alias("n_lines"),
+        F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
