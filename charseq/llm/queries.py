@@ -15,6 +15,7 @@ from charseq.llm.piece_transducer import decode_pieces, encode_pieces
 from charseq.llm.quality import score_quality, train_quality_scorer
 from charseq.llm.repeated_lines import remove_repeated_lines
 from charseq.llm.sharding import row_size, sharded
+from charseq.llm.similar_texts import similar_texts
 from charseq.llm.vector_search import top_products
 from charseq.sources.tables import read_table
 
@@ -88,3 +89,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     mixed = mix_documents(docs, MIX_LEVELS, MIX_WEIGHTS, share=0.5, max_epochs=3)
     return mixed.select("doc_id", "epoch", *(F.expr(e).alias(k) for k, e in MIX_LEVELS.items()), "n_chars")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of texts that are at least 80 % alike, directly or through others."""
+    return similar_texts(read_table(spark, data_dir, "documents"))
