@@ -62,15 +62,16 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 
 
 def mix_documents(docs: DataFrame, levels: dict[str, str], weights: dict[str, dict[str, float]], share: float,
-                  max_epochs: int = 1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  max_epochs: int = 1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+                  epoch_col: str = "epoch") -> DataFrame:
     """Documents whose tokens add up to ``share`` of all tokens in ``docs``, mixed to ``weights``.
 
     ``levels`` names the levels of the tree from the top down, each with the SQL expression
     that tells a document's node. ``weights`` has, for some levels, the weights of nodes by name;
     all others weigh 1. Nodes that weigh 0 give nothing. Tokens are words between white space.
 
-    Returns the rows of ``docs``, once for each ``epoch`` (from 0) that includes them. An input
-    column named ``epoch`` is replaced. The last document of a leaf is included if at least half of
+    Returns the rows of ``docs``, once for each epoch that includes them (``epoch_col``, from 0). An
+    input column of that name is replaced. The last document of a leaf is included if at least half of
     it fits the budget.
 
     A null node has the name ''. Documents without words come along with every epoch that is
@@ -105,10 +106,10 @@ def mix_documents(docs: DataFrame, levels: dict[str, str], weights: dict[str, di
 
     chosen = plan.join(cuts, names, "left")
     # Rows travel as one value, so that their columns may have any name.
-    rows = docs.select(F.struct(*(F.col(c) for c in docs.columns if c != "epoch")).alias("row"),
+    rows = docs.select(F.struct(*(F.col(c) for c in docs.columns if c != epoch_col)).alias("row"),
                        F.col(id_col).alias("id"), *(c.alias(n) for n, c in node.items()))
     found = rows.join(chosen, names).withColumn("place", place).withColumn("cell", cell)
     in_cell = (F.col("cell") == F.col("last_cell")) & (F.struct("place", "id") <= F.col("cut"))
     in_last = (F.col("rest") > 0) & F.coalesce((F.col("cell") < F.col("last_cell")) | in_cell, F.lit(False))
     epochs = F.col("full") + in_last.cast("int")
-    return found.where(epochs > 0).select("row.*", F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch"))
+    return found.where(epochs > 0).select("row.*", F.explode(F.sequence(F.lit(0), epochs - 1)).alias(epoch_col))

@@ -16,6 +16,7 @@ one that BPE gives, so the result equals that of the model's own library.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Callable, Iterator
@@ -31,6 +32,11 @@ _NEVER = float("inf")
 ROWS_AT_ONCE = 500
 
 
+def default_model_file() -> str:
+    """``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 class PieceTransducer:
     """A compiled model. Spaces stand for the model's space mark throughout."""
 

@@ -29,7 +29,7 @@ FEATURE_BITS = 18
 TELLING = 4.0
 PENALTY = 1e-5
 BINS = 16 * 7
-STEM_BYTES = 5
+STEM_BYTES = 4
 """Beginnings of words are features too, so that inflected forms count together."""
 
 TRAINING_DOCUMENTS = 20_000
@@ -154,32 +154,38 @@ class Batch:
         return np.stack([np.where(b, BAD, np.where(g, GOOD, ABSTAIN)) for b, g in zip(bad, good, strict=True)], 1)
 
 
-def posterior_of_patterns(votes: np.ndarray, counts: np.ndarray, missing_at_random: np.ndarray,
+def posterior_of_patterns(votes: np.ndarray, counts: np.ndarray, trusted: np.ndarray,
                           rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Chance that documents with each pattern of ``votes`` are bad, and the labellers' votes.
 
     ``votes`` has a row for each pattern and a column for each labeller; ``counts`` says how many
-    documents have the pattern. Abstaining is evidence as well, but for labellers in
-    ``missing_at_random``. The second result gives, by class, labeller and vote, how often the
-    labeller votes so. Labellers are taken to be right more often than not at first.
+    documents have the pattern. Abstaining is evidence as well, but for ``trusted`` labellers:
+    people, who didn't see every document and are right in 99 of 100 cases. The second result
+    gives, by class, labeller and vote, how often the labeller votes so. Labellers are taken to be
+    right more often than not at first, and for good if just one of them votes.
     """
     n_labellers = votes.shape[1]
     shares = np.full((2, n_labellers, 3), 0.1)
     shares[GOOD, :, GOOD], shares[BAD, :, BAD] = 0.3, 0.3
     shares[GOOD, :, BAD], shares[:, :, ABSTAIN] = 0.02, 0.6
+    people = np.array([[0.99, 0.01, 1.0], [0.01, 0.99, 1.0]])
+    shares[:, trusted] = people[:, None]
     prior, labeller = np.array([0.8, 0.2]), np.arange(n_labellers)
-    heard = ~(missing_at_random[None, :] & (votes == ABSTAIN))
+    heard = ~(trusted[None, :] & (votes == ABSTAIN))
     for _ in range(rounds):
         likelihood = np.log(prior)[None, :] + np.stack(
             [(np.log(shares[c][labeller[None, :], votes]) * heard).sum(1) for c in (GOOD, BAD)], 1)
         chance = np.exp(likelihood - likelihood.max(1, keepdims=True))
         chance /= chance.sum(1, keepdims=True)
+        if (heard & (votes != ABSTAIN)).any(0).sum() < 2:
+            break
         weight = chance * counts[:, None]
         before, prior = prior, (weight.sum(0) + 1) / (counts.sum() + 2)
         for c in (GOOD, BAD):
             for v in (GOOD, BAD, ABSTAIN):
                 shares[c, :, v] = ((votes == v) * heard * weight[:, c:c + 1]).sum(0) + 0.5
             shares[c] /= shares[c].sum(1, keepdims=True)
+            shares[c][trusted] = people[c]
         if np.abs(prior - before).max() < 1e-9:
             break
     return chance[:, BAD], shares
@@ -215,8 +221,9 @@ def train_quality_scorer(docs: DataFrame, labels: DataFrame | None = None, id_co
 
     ``labels`` (``id_col``, ``quality`` 0 or 1, ``toxic`` 0 or 1) may cover some of them. A document
     is bad if it is junk or abusive. Null labels say nothing, and of repeated
-    labels the worst counts. Half of the training sample comes from labelled documents. Without
-    documents the weights are zero.
+    labels the worst counts. Labelled documents make up the training sample, and others join it
+    only where there are fewer than a tenth of ``training_documents``: rules miss what people see,
+    such as abuse in other languages. Without documents the weights are zero.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -245,9 +252,10 @@ def train_quality_scorer(docs: DataFrame, labels: DataFrame | None = None, id_co
     posterior = docs.sparkSession.createDataFrame(counted[["pattern", "junk", "abuse"]].assign(bad=1 - good))
 
     seen = (counted["junk"] != ABSTAIN) | (counted["abuse"] != ABSTAIN)
-    share = lambda n: min(1.0, training_documents / 2 / max(int(n), 1))
-    chance = F.when((F.col("junk") != ABSTAIN) | (F.col("abuse") != ABSTAIN), share(counted["count"][seen].sum())).otherwise(
-        share(counted["count"][~seen].sum()))
+    n_seen, n_unseen = (int(counted["count"][x].sum()) for x in (seen, ~seen))
+    few = max(0, training_documents // 10 - n_seen)
+    chance = F.when((F.col("junk") != ABSTAIN) | (F.col("abuse") != ABSTAIN),
+                    min(1.0, training_documents / max(n_seen, 1))).otherwise(min(1.0, few / max(n_unseen, 1)))
     drawn = F.pmod(F.xxhash64(F.lit("train"), "id"), F.lit(1 << 30)) < chance * (1 << 30)
     sample = patterns.where(drawn).join(F.broadcast(posterior), ["pattern", "junk", "abuse"]).select("id", "bad")
 
@@ -268,14 +276,15 @@ def train_quality_scorer(docs: DataFrame, labels: DataFrame | None = None, id_co
                       chosen["bad"].to_numpy())
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text", limit: float = 0.5) -> DataFrame:
-    """``docs`` with ``quality_score``, the chance that a document is good, and ``accepted``.
+def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text", limit: float = 0.5,
+                  score_col: str = "quality_score", accepted_col: str = "accepted") -> DataFrame:
+    """``docs`` with ``score_col``, the chance that a document is good, and ``accepted_col``.
 
     Documents score 0 if they have no words, as null and empty texts do. Those below ``limit``
     aren't accepted. All other columns and rows are kept as they are; input columns with these
     two names are replaced. An empty table gives an empty result.
     """
-    kept = [c for c in docs.columns if c not in ("quality_score", "accepted")]
+    kept = [c for c in docs.columns if c not in (score_col, accepted_col)]
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,7 +294,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
             margin = np.bincount(read.text, w[read.feature], minlength=n) + w[-1]
             good = np.where(read.statistics["words"] > 0, 1 / (1 + np.exp(margin)), 0.0)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(good), pa.array(good >= limit)],
-                                             [*kept, "quality_score", "accepted"])
+                                             [*kept, score_col, accepted_col])
 
     return docs.mapInArrow(score, StructType([
-        *(docs.schema[c] for c in kept), StructField("quality_score", DoubleType()), StructField("accepted", BooleanType())]))
+        *(docs.schema[c] for c in kept), StructField(score_col, DoubleType()), StructField(accepted_col, BooleanType())]))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from charseq.llm.exact_duplicates import exact_duplicates
 from charseq.llm.html_text import page_text
 from charseq.llm.licenses import license_spans, license_summary
 from charseq.llm.mixing import mix_documents
-from charseq.llm.piece_transducer import decode_pieces, encode_pieces
+from charseq.llm.piece_transducer import decode_pieces, default_model_file, encode_pieces
 from charseq.llm.quality import score_quality, train_quality_scorer
 from charseq.llm.repeated_lines import remove_repeated_lines
 from charseq.llm.sharding import row_size, sharded
@@ -64,12 +62,9 @@ def main_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
 
 
-def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """All documents as SentencePiece ids, and as decoded from these again.
-
-    The model defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
-    """
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids, and as decoded from these again."""
+    model_file = default_model_file()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     decoded = decode_pieces(encode_pieces(docs, model_file).drop("text"), model_file)
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "decoded",
