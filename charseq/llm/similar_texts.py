@@ -39,7 +39,11 @@ TIE_BREAKS = 2
 BLOCK_TEXTS = 1500
 """Texts that a task compares with each other, or with as many others."""
 
+TEXTS_AT_ONCE = 1000
+
 _WORDS = WordRule(ASCII_SPACE)
+_PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
+"""Odd factors, so that a shingle depends on the order of its words."""
 
 
 def least_overlap(n: np.ndarray) -> np.ndarray:
@@ -57,103 +61,121 @@ def shown(n: np.ndarray) -> np.ndarray:
     return n - least_overlap(n) + np.minimum(shared_at_front(n), n)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted set of shingle hashes of each text, one after another, and their offsets.
+def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The sorted set of shingle hashes (54 bits) of each text, one after another, and their offsets,
+    for ``TEXTS_AT_ONCE`` texts at a time. The first number tells which text comes first.
 
     A text with fewer than five words has its whole sequence of words as its only shingle."""
-    words, at = _WORDS.hashes(texts)
-    n = np.diff(at)
-    count = np.where(n >= SHINGLE_WORDS, n - SHINGLE_WORDS + 1, np.minimum(n, 1))
-    of = np.repeat(np.arange(len(n), dtype=np.uint64), count)
-    first = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(at[:-1], count)
-    ends = at[1:][of.astype(np.int64)]
-    padded = np.append(words, np.zeros(SHINGLE_WORDS, np.uint64))
-    hashes = np.zeros(len(of), np.uint64)
-    for i in range(SHINGLE_WORDS):
-        hashes = mix(hashes + np.where(first + i < ends, padded[first + i], np.uint64(0)))
-    order = np.lexsort((hashes, of))
-    hashes, of = hashes[order], of[order]
-    new = np.ones(len(of), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (of[1:] != of[:-1])
-    return hashes[new], np.searchsorted(of[new], np.arange(len(n) + 1))
+    for begin in range(0, len(texts), TEXTS_AT_ONCE):
+        words, at = _WORDS.hashes(texts.slice(begin, TEXTS_AT_ONCE))
+        n = np.diff(at)
+        count = np.where(n >= SHINGLE_WORDS, n - SHINGLE_WORDS + 1, 0)
+        hashes = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), np.uint64)
+        for i in range(SHINGLE_WORDS):
+            hashes += words[i:i + len(hashes)] * _PLACES[i]
+        starts = np.zeros(len(words) + 1, np.int8)  # 1 where a text's shingles start, -1 behind them
+        np.add.at(starts, at[:-1][count > 0], 1)
+        np.add.at(starts, (at[:-1] + count)[count > 0], -1)
+        hashes = hashes[np.cumsum(starts[:len(hashes)], dtype=np.int8) > 0]
+        of = np.repeat(np.arange(len(n), dtype=np.uint64), count)
+        short = np.flatnonzero((n > 0) & (count == 0))
+        whole = [sum((int(w) * int(c) for w, c in zip(words[at[t]:at[t + 1]], _PLACES)), int(n[t])) % 2 ** 64 for t in short]
+        keys = np.concatenate([of, short.astype(np.uint64)]) << np.uint64(54)
+        keys |= mix(np.concatenate([hashes, np.array(whole, np.uint64)])) >> np.uint64(10)
+        keys.sort()
+        keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+        offsets = np.searchsorted(keys, np.arange(len(n) + 1, dtype=np.uint64) << np.uint64(54))
+        yield begin, keys & np.uint64((1 << 54) - 1), offsets
 
 
 def _set_table(rows: DataFrame) -> DataFrame:
     """``id``, size and fingerprint (two sums over the set) of every text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, at = shingle_sets(batch.column(1))
-            sums = [np.append(np.uint64(0), np.cumsum(h)) for h in (mix(hashes), mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(at)), *(pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums)],
-                ["id", "n", "a", "b"])
+            for begin, hashes, at in shingle_sets(batch.column(1)):
+                sums = [np.append(np.uint64(0), np.cumsum(h)) for h in (mix(hashes), mix(~hashes))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(begin, len(at) - 1), pa.array(np.diff(at)),
+                     *(pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums)], ["id", "n", "a", "b"])
 
     return rows.mapInArrow(read, "id long, n long, a long, b long")
 
 
 def _shown_shingles(rows: DataFrame) -> DataFrame:
-    """``id``, ``token`` for the shingles that each text shows. Of equal sets within a batch only the
-    one with the smallest id shows any."""
+    """``id``, ``token`` for the shingles that each text shows. Of equal sets that a task reads at once,
+    only the one with the smallest id shows any."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, at = shingle_sets(batch.column(1))
-            ids, n = batch.column(0).to_numpy(zero_copy_only=False), np.diff(at)
-            total = np.append(np.uint64(0), np.cumsum(mix(hashes)))
-            order = np.lexsort((ids, total[at[1:]] - total[at[:-1]], n))
-            key = np.stack([n.astype(np.uint64), total[at[1:]] - total[at[:-1]]], 1)[order]
-            first = np.ones(len(n), bool)
-            first[order[1:]] = (key[1:] != key[:-1]).any(1)
-            kept = np.where(first & (n > 0), shown(n), 0)
-            place = np.arange(kept.sum()) - np.repeat(np.cumsum(kept) - kept, kept) + np.repeat(at[:-1], kept)
-            out_ids, tokens = np.repeat(ids, kept), hashes[place].view(np.int64)
-            for i in range(0, len(tokens), 200_000):
+            all_ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for begin, hashes, at in shingle_sets(batch.column(1)):
+                ids, n = all_ids[begin:begin + len(at) - 1], np.diff(at)
+                total = np.append(np.uint64(0), np.cumsum(mix(hashes)))
+                total = total[at[1:]] - total[at[:-1]]
+                order = np.lexsort((ids, total, n))
+                first = np.ones(len(n), bool)
+                first[order[1:]] = (total[order[1:]] != total[order[:-1]]) | (n[order[1:]] != n[order[:-1]])
+                kept = np.where(first & (n > 0), shown(n), 0)
+                place = np.arange(kept.sum()) - np.repeat(np.cumsum(kept) - kept, kept) + np.repeat(at[:-1], kept)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(out_ids[i:i + 200_000], pa.int64()), pa.array(tokens[i:i + 200_000])], ["id", "token"])
+                    [pa.array(np.repeat(ids, kept), pa.int64()), pa.array(hashes[place].view(np.int64))], ["id", "token"])
 
     return rows.mapInArrow(read, "id long, token long")
 
 
 def connected(pairs: DataFrame) -> DataFrame:
     """``id``, ``label`` for rows ``id``, ``hub``: ids that meet at a hub, directly or through others, get
-    the smallest id among them as their label.
+    one of these ids as their common label, and ids that meet no other have themselves.
 
-    Each round passes the smallest label over all hubs, then lets every id take the label of its
-    label, so long chains shrink fast. It ends when no label changes.
+    In each round every id joins the smallest id that it meets at a hub, and the ids that remain
+    stand for those that joined them. Hubs with a single id left are done, so most of the rows
+    go after the first round. It ends when no hub is left.
     """
-    pairs = materialize(pairs.select("id", "hub"), "hub_pairs")
-    labels = pairs.select("id").distinct().withColumn("label", F.col("id"))
-    while True:
-        hubs = pairs.join(labels, "id").groupBy("hub").agg(F.min("label").alias("least"))
-        passed = pairs.join(hubs, "hub").groupBy("id").agg(F.min("least").alias("label"))
-        passed = materialize(passed, "labels")
-        jumped = passed.join(passed.select(F.col("id").alias("label"), F.col("label").alias("further")), "label")
-        before = labels.select("id", F.col("label").alias("before"))
-        labels = materialize(jumped.select("id", F.col("further").alias("label")).join(before, "id"), "labels")
-        if labels.where("label <> before").isEmpty():
-            return labels.select("id", "label")
-        labels = labels.select("id", "label")
+    def open_hubs(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hub").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least < last").select("hub", "least")
+
+    labels = materialize(pairs.select("id").distinct().withColumn("label", F.col("id")), "labels")
+    rows = materialize(pairs.join(open_hubs(pairs), "hub"), "hub_pairs")
+    while not rows.isEmpty():
+        joins = materialize(rows.groupBy("id").agg(F.min("least").alias("to")), "joins")
+        labels = materialize(labels.join(joins.select(F.col("id").alias("label"), "to"), "label", "left").select(
+            "id", F.coalesce("to", "label").alias("label")), "labels")
+        rest = rows.join(joins, "id").select(F.col("to").alias("id"), "hub").distinct()
+        rows = materialize(rest.join(open_hubs(rest), "hub"), "hub_pairs")
+    return labels
+
+
+def _common(of: np.ndarray, token: np.ndarray, n: int) -> np.ndarray:
+    """How many tokens each two of ``n`` sets share, for (set, token) rows sorted by token.
+
+    Tokens of a few sets count pair by pair, all others with a matrix product."""
+    seen = np.bincount(token)
+    start = np.cumsum(seen) - seen
+    common = np.zeros(n * n, np.int64)
+    for size in range(2, 9):
+        sets = of[start[seen == size][:, None] + np.arange(size)]
+        if len(sets):
+            common += np.bincount((sets[:, :, None] * n + sets[:, None, :]).ravel(), minlength=n * n)
+    common = common.reshape(n, n)
+    many = np.flatnonzero(seen > 8)
+    number = np.cumsum(seen > 8) - 1
+    rows = (seen > 8)[token]
+    of, token = of[rows], number[token[rows]]
+    for at in range(0, len(many), 2048):
+        lo, hi = np.searchsorted(token, [at, at + 2048])
+        has = np.zeros((n, min(2048, len(many) - at)), np.float32)
+        has[of[lo:hi], token[lo:hi] - at] = 1
+        common += (has @ has.T).astype(np.int64)
+    return common
 
 
 def linked_groups(sets: list[np.ndarray], n_left: int = 0) -> np.ndarray:
     """For each set the position of the first one it hangs together with, through links between any
     two, or only between the first ``n_left`` and the others."""
     n = np.array([len(s) for s in sets], np.int64)
-    tokens = np.concatenate(sets)
-    of = np.repeat(np.arange(len(sets)), n)
-    _, token, seen = np.unique(tokens, return_inverse=True, return_counts=True)
-    shared = seen[token] > 1
-    number = np.cumsum(seen > 1) - 1
-    of, token = of[shared], number[token[shared]]
+    _, token = np.unique(np.concatenate(sets), return_inverse=True)
     order = np.argsort(token, kind="stable")
-    of, token = of[order], token[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    width = 2048
-    for start in range(0, int(token[-1]) + 1 if len(token) else 0, width):
-        lo, hi = np.searchsorted(token, [start, start + width])
-        has = np.zeros((len(sets), min(width, int(token[-1]) + 1 - start)), np.float32)
-        has[of[lo:hi], token[lo:hi] - start] = 1
-        common += has @ has.T
-    overlap = common.astype(np.int64)
+    overlap = _common(np.repeat(np.arange(len(sets)), n)[order], token[order], len(sets))
+    np.fill_diagonal(overlap, n)
     links = LINK[1] * overlap >= LINK[0] * (n[:, None] + n[None, :] - overlap)
     if n_left:
         links[:n_left, :n_left] = links[n_left:, n_left:] = False
@@ -179,8 +201,7 @@ def _verified(rows: DataFrame, clusters: DataFrame) -> DataFrame:
 
     def solve(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("id").sort_values(["own", "id"])
-        hashes, at = shingle_sets(pa.array(group["text"], pa.string()))
-        sets = [hashes[a:b] for a, b in zip(at, at[1:])]
+        sets = [hashes[a:b] for _, hashes, at in shingle_sets(pa.array(group["text"], pa.string())) for a, b in zip(at, at[1:])]
         n_left = int((group["own"] == key[1]).sum()) if key[1] != key[2] else 0
         ids, found = group["id"].to_numpy(), linked_groups(sets, n_left)
         size = np.bincount(found, minlength=len(ids))
@@ -229,8 +250,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         clusters = materialize(clusters.join(sizes, "label", "left_semi"), "clusters")
 
     groups = connected(_verified(known, clusters))
-    found = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
-        *same, F.coalesce("label", "first").alias("component"))
+    smallest = groups.groupBy("label").agg(F.min("id").alias("component"))
+    members = groups.join(smallest, "label").select(F.col("id").alias("first"), "component")
+    found = classes.join(members, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
     return sets.join(found, same, "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
