@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from charseq.functions.positions import with_global_position, with_partition_position, with_running_total
+from charseq.session import materialize
 
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
@@ -108,7 +109,10 @@ def rank_within_key(df: DataFrame, keys: str | Sequence[str], value: str,
     rows = df.where(F.col(value).isNotNull())
     counts = value_counts(rows, keys, value)
     ranked = with_running_total(counts, [*keys, value], "_c", "_before")
-    per_key = ranked.groupBy(*keys).agg(F.min("_before").alias("_start"), F.sum("_c").alias(size_name))
+    # Written first, so that a hot key's side of the join below comes straight from its exchange
+    # and adaptive execution can split it.
+    per_key = materialize(ranked.groupBy(*keys).agg(
+        F.min("_before").alias("_start"), F.sum("_c").alias(size_name)), "per_key")
     ranks = ranked.join(per_key, keys).select(
         *keys, value, (F.col("_before") - F.col("_start") + 1).alias(rank_name), size_name)
     return rows.join(ranks, [*keys, value], "inner")
@@ -170,9 +174,13 @@ def keys_per_group(df: DataFrame, group: str, key: str) -> DataFrame:
 
 
 def normalized_key(col: Column | str) -> Column:
-    """A key without surrounding white space (Unicode White_Space, so U+3000 too), lower-cased."""
+    """A key without surrounding white space (Unicode White_Space, so U+3000 too), lower-cased.
+
+    Each character is mapped alone: capital sigma to the usual small one also at the end of a
+    word, and dotted capital I to i, unlike what ``lower`` does with whole words."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(c, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+    trimmed = F.regexp_replace(c, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    return F.lower(F.translate(trimmed, "\u03a3\u0130", "\u03c3i"))
 
 
 def key_variant_groups(keys: DataFrame, key: str = "key") -> DataFrame:
@@ -194,7 +202,7 @@ def median_per_key(df: DataFrame, keys: str | Sequence[str], value: str) -> Data
     keys = _cols(keys)
     counts = value_counts(df.where(F.col(value).isNotNull()), keys, value)
     ranked = with_running_total(counts, [*keys, value], "_c", "_before")
-    per_key = ranked.groupBy(*keys).agg(F.min("_before").alias("_start"), F.sum("_c").alias("n"))
+    per_key = materialize(ranked.groupBy(*keys).agg(F.min("_before").alias("_start"), F.sum("_c").alias("n")), "per_key")
     j = ranked.join(per_key, keys)
     inside = F.col("_before") - F.col("_start")
     hit = j.where((inside * 2 < F.col("n")) & ((inside + F.col("_c")) * 2 >= F.col("n")))

@@ -1,21 +1,23 @@
 """The distinct-characters and character-frequency jobs, writing run directories.
 
 A job reads a text listing (see :mod:`charseq.sources.text_files`), writes the paths of
-unreadable files to ``<base>/_quarantine/<run id>``, then writes its sorted result as
+unreadable files to ``<base>/_quarantine/<run id>-<attempt>``, then writes its sorted result as
 ``ch TAB`` or ``ch TAB n`` lines to ``<base>/<run id>``. The committer adds ``_SUCCESS`` only
-after all parts are in place; an existing run directory is never overwritten. A stopped run
-leaves a directory without the marker, and a restart simply writes a new run directory, so the
-readers below, which only take marked directories, never see a partial or doubled result.
+after all parts are in place, and the run directory appears by a rename after that; an existing
+one is never overwritten. A stopped run leaves no run directory, so it can start again with the
+same id, and readers never see a partial or doubled result.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from charseq.functions.chars import CODEPOINT
 from charseq.operators.chars import char_frequency, distinct_chars
-from charseq.sinks.text import (complete_runs, key_value_line, new_run_id, read_key_value_text,
+from charseq.sinks.text import (complete_runs, key_value_line, new_run_id, publish, read_key_value_text,
                                 run_directory, write_lines)
 from charseq.sources.text_files import read_text_lines, text_lines, unreadable_files, widen
 
@@ -34,29 +36,31 @@ def write_alphabet(lines: DataFrame, unreadable: DataFrame, base: str, run_id: i
     """Write the unreadable paths to ``<base>/_quarantine/<run id>``, then the sorted alphabet
     of ``lines`` as ``ch TAB`` lines to ``<base>/<run id>``; returns the run directory."""
     rid = new_run_id() if run_id is None else run_id
-    write_lines(unreadable.select("path").coalesce(1), f"{base.rstrip('/')}/_quarantine/{rid}", "path")
-    alphabet = _one_sorted_part(distinct_chars(widen(lines.select("line")), unit=unit))
-    return write_lines(alphabet, run_directory(base, rid), key_value_line("ch"))
+    write_lines(unreadable.select("path").coalesce(1), f"{base.rstrip('/')}/_quarantine/{rid}-{uuid.uuid4().hex}", "path")
+    alphabet = _one_sorted_part(distinct_chars(lines.select("line"), unit=unit))
+    return publish(alphabet, run_directory(base, rid), key_value_line("ch"))
 
 
 def write_char_frequency(lines: DataFrame, unreadable: DataFrame, base: str, run_id: int | None = None,
                          unit: str = CODEPOINT) -> str:
     """Like :func:`write_alphabet`, with ``ch TAB n`` occurrence counts."""
     rid = new_run_id() if run_id is None else run_id
-    write_lines(unreadable.select("path").coalesce(1), f"{base.rstrip('/')}/_quarantine/{rid}", "path")
-    counts = _one_sorted_part(char_frequency(widen(lines.select("line")), unit=unit))
-    return write_lines(counts, run_directory(base, rid), key_value_line("ch", "n"))
+    write_lines(unreadable.select("path").coalesce(1), f"{base.rstrip('/')}/_quarantine/{rid}-{uuid.uuid4().hex}", "path")
+    counts = _one_sorted_part(char_frequency(lines.select("line"), unit=unit))
+    return publish(counts, run_directory(base, rid), key_value_line("ch", "n"))
 
 
 def run_distinct_chars_job(listing: DataFrame, base: str, run_id: int | None = None,
                            unit: str = CODEPOINT) -> str:
     """The alphabet job over a text listing (directory entries with file bytes)."""
+    listing = widen(listing)
     return write_alphabet(text_lines(listing, keep=[]), unreadable_files(listing), base, run_id, unit)
 
 
 def run_char_frequency_job(listing: DataFrame, base: str, run_id: int | None = None,
                            unit: str = CODEPOINT) -> str:
     """The character-frequency job over a text listing (directory entries with file bytes)."""
+    listing = widen(listing)
     return write_char_frequency(text_lines(listing, keep=[]), unreadable_files(listing), base, run_id, unit)
 
 

@@ -15,34 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from charseq.functions.positions import with_global_position
 from charseq.operators import records as R
-from charseq.session import materialize
-from charseq.sinks.text import path_exists, write_lines
-from charseq.sources.files import hadoop_fs
+from charseq.sinks.text import publish, read_lines, write_lines, written_rows
 from charseq.sources.seq_tables import records_of
 
 
-def _parent_and_name(path: str) -> tuple[str, str]:
-    p = path.rstrip("/")
-    return p.rsplit("/", 1) if "/" in p else (".", p)
-
-
-def publish(df: DataFrame, path: str, line: str) -> str:
-    """Write ``line`` of ``df`` in its current order to a staging folder, then rename to ``path``."""
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        raise FileExistsError(f"output path already exists: {path}")
-    parent, name = _parent_and_name(path)
-    staging = f"{parent}/_{name}.staging-{uuid.uuid4().hex}"
-    write_lines(df, staging, line)
-    fs, src = hadoop_fs(spark, staging)
-    _, dst = hadoop_fs(spark, path)
-    if not fs.rename(src, dst):
-        raise FileExistsError(f"could not publish {staging} as {path}")
-    return path
-
-
 def json_records(records: DataFrame) -> DataFrame:
     """Records with their JSON object; ``json`` is null for records with an unknown class.
 
@@ -68,26 +45,34 @@ def quarantined(records: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
 
 
-def run_json_export(records: DataFrame, out: str, ordered: bool = True,
-                    quarantine: str | None = None) -> DataFrame:
+EXPORT_ORDER = ["key", "rec_id"]
+"""Order of exported lines; the record id only splits long runs of one key between partitions."""
+
+
+def export_lines(records: DataFrame, ordered: bool = True) -> DataFrame:
+    """``rec_id``, ``key`` and ``json`` of all exportable records, in key order if ``ordered``."""
+    lines = json_records(exportable(records)).select("rec_id", "key", "json")
+    return lines.orderBy(*EXPORT_ORDER) if ordered else lines
+
+
+def run_json_export(records: DataFrame, out: str, ordered: bool = True, quarantine: str | None = None) -> str:
     """Export map records as JSON Lines to ``out``, in key order unless ``ordered`` is False.
 
-    Records with an unknown class go to ``quarantine`` (default ``<out>.quarantine``) as
-    ``rec_id TAB key`` lines instead. Returns the exported rows (``rec_id``, ``key``, ``json``
-    and, when ordered, the output line ``pos``), read from the intermediate table written
-    before the export.
+    Records with an unknown class go to ``quarantine`` as ``rec_id TAB key`` lines first (by
+    default a new folder ``<out>.quarantine-<id>``), so a finished output always has its
+    quarantine beside it. Each record is rendered, sorted and written once. Returns ``out``;
+    :func:`exported_rows` reads it back.
     """
-    # One pass renders every record; the export and the quarantine both read that table.
-    js = materialize(json_records(records), "json_rendered")
-    bad = js.where(F.col("json").isNull()).select("rec_id", "key")
-    good = js.where(F.col("json").isNotNull()).select("rec_id", "key", "json")
-    if ordered:
-        # The record id only splits long runs of one key between partitions; ties are free.
-        good = with_global_position(good, ["key", "rec_id"]).orderBy("pos")
-    publish(good, out, "json")
-    write_lines(bad, quarantine or f"{out.rstrip('/')}.quarantine",
+    unknown = records.where(R.has_unknown_class(F.col("fields"), R.element_type(records)))
+    write_lines(unknown, quarantine or f"{out.rstrip('/')}.quarantine-{uuid.uuid4().hex}",
                 F.concat(F.col("rec_id").cast("string"), F.lit("\t"), F.col("key")))
-    return good
+    return publish(export_lines(records, ordered), out, "json")
+
+
+def exported_rows(records: DataFrame, out: str) -> DataFrame:
+    """``rec_id``, ``key``, ``json`` and line ``pos`` of an ordered export, as the output holds them."""
+    rows = written_rows(exportable(records).select("rec_id", "key"), EXPORT_ORDER, out)
+    return rows.withColumnRenamed("line", "json")
 
 
 def dump_lines_of(maps: DataFrame, pairs: DataFrame, names: Sequence[str] | None = None,
@@ -147,7 +132,7 @@ def dump_directory(spark, directory: str, out: str, names: Sequence[str] | None
 
 
 def export_directory_json(spark, directory: str, out: str, ordered: bool = True) -> DataFrame:
-    """The JSON Lines export of the map-record SequenceFiles directly in ``directory``.
+    """The JSON Lines export of the map-record SequenceFiles directly in ``directory``, read back.
 
     Record ids are derived from the file order and the position in the file.
     """
@@ -155,11 +140,5 @@ def export_directory_json(spark, directory: str, out: str, ordered: bool = True)
 
     _, maps, _ = scan_export_directory(spark, directory, R.fields_type())
     recs = maps.withColumn("rec_id", F.shiftleft(F.col("file_id"), 32) + F.col("pos"))
-    return run_json_export(recs, out, ordered=ordered)
-
-
-def run_dump(lines: DataFrame, out: str) -> DataFrame:
-    """Write the dump lines as text to ``out``; returns the written rows from a checkpoint."""
-    saved = materialize(lines, "dump_lines")
-    write_lines(saved, out, "line")
-    return saved
+    run_json_export(recs, out, ordered=ordered)
+    return exported_rows(recs, out) if ordered else read_lines(spark, out).withColumnRenamed("line", "json")

@@ -15,10 +15,10 @@ from charseq.functions.positions import with_global_position
 from charseq.operators.chars import char_frequency
 from charseq.operators.joins import checked_broadcast
 from charseq.plans.char_jobs import rank_characters
-from charseq.plans.export_jobs import (dump_lines, exportable, json_records, quarantined, run_dump,
-                                       run_json_export)
+from charseq.plans.export_jobs import (dump_lines, export_lines, exportable, exported_rows, json_records,
+                                       quarantined, run_json_export)
 from charseq.session import fresh_path, materialize
-from charseq.sinks.text import write_json_lines
+from charseq.sinks.text import write_json_lines, write_lines, written_rows
 from charseq.sinks.versioned import ChangelogTable
 from charseq.sources.seq_tables import (direct_files, directory_files, dump_files, export_files,
                                         records_of)
@@ -109,15 +109,16 @@ def _export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seqfile_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON Lines export in key order, written to a new path; rows with their line number."""
-    out = run_json_export(_export_records(spark, data_dir), fresh_path(spark, "seq_to_json"))
-    return out.select("key", "json", "pos")
+    records = _export_records(spark, data_dir)
+    out = run_json_export(records, fresh_path(spark, "seq_to_json"))
+    return exported_rows(records, out).select("key", "json", "pos")
 
 
 def seqfile_to_json_unordered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON Lines export without ordering, so without a shuffle."""
-    out = run_json_export(_export_records(spark, data_dir), fresh_path(spark, "seq_to_json_unordered"),
-                          ordered=False)
-    return out.select("rec_id", "json")
+    records = _export_records(spark, data_dir)
+    run_json_export(records, fresh_path(spark, "seq_to_json_unordered"), ordered=False)
+    return export_lines(records, ordered=False).select("rec_id", "json")
 
 
 def _dump(spark: SparkSession, data_dir: str, names=None, shift: bool = False,
@@ -139,7 +140,9 @@ def seqfile_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files = dump_files(_files(spark, data_dir))
     bad = quarantined(records_of(_records(spark, data_dir), files)).where(F.col("reason") == "unknown_class")
     bad.write.mode("errorifexists").parquet(f"{out}.quarantine")
-    return _rec_ref(run_dump(_dump(spark, data_dir), out))
+    lines = _dump(spark, data_dir)
+    write_lines(lines, out)
+    return _rec_ref(lines)
 
 
 def seqfile_dump_projected_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +150,15 @@ def seqfile_dump_projected_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every record is dumped: a field of an unknown class prints empty."""
     lines = _dump(spark, data_dir, PROJECTED_NAMES, keep_unknown=True)
-    return _rec_ref(run_dump(lines, fresh_path(spark, "seq_dump_projected")))
+    write_lines(lines, fresh_path(spark, "seq_dump_projected"))
+    return _rec_ref(lines)
 
 
 def seqfile_dump_shifted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projected dump of map records with leading empty values dropped, as the classic tool."""
     lines = _dump(spark, data_dir, SHIFTED_NAMES, shift=True, keep_unknown=True).where(F.col("kind") == "map")
-    return run_dump(lines, fresh_path(spark, "seq_dump_shifted")).select(F.col("ref").alias("rec_id"), "line")
+    write_lines(lines, fresh_path(spark, "seq_dump_shifted"))
+    return lines.select(F.col("ref").alias("rec_id"), "line")
 
 
 def seqfile_dump_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,11 +299,10 @@ def seqfile_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record JSON objects written as JSON Lines to exactly one new path."""
-    js = json_records(exportable(_records(spark, data_dir))).select("rec_id", "json")
-    saved = materialize(js, "json_lines_rows")
-    write_json_lines(saved, fresh_path(spark, "json_lines"))
-    return saved.select("rec_id", F.col("json").alias("line"))
+    """Record JSON objects written as JSON Lines to exactly one new path, read back."""
+    records = exportable(_records(spark, data_dir))
+    path = write_json_lines(json_records(records).select("rec_id", "json").orderBy("rec_id"), fresh_path(spark, "json_lines"))
+    return written_rows(records.select("rec_id"), ["rec_id"], path).select("rec_id", "line")
 
 
 def json_export_per_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def char_frequency_utf16_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_lines(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
-    return widen(text_lines(_listing(spark, data_dir), keep=keep))
+    return text_lines(widen(_listing(spark, data_dir)), keep=keep)
 
 
 def char_frequency_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def distinct_chars_per_directory(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _with_day(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("day", F.to_date(F.regexp_extract("dir", DAY, 1)))
+    return lines.withColumn("day", F.regexp_extract("dir", DAY, 1).try_cast("date"))
 
 
 def char_frequency_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

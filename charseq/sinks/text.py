@@ -9,11 +9,14 @@ it must not be read. Writers never overwrite: an existing path is an error.
 from __future__ import annotations
 
 import time
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from charseq.sources.files import hadoop_fs
+from charseq.functions.positions import with_global_position
+from charseq.session import materialize
+from charseq.sources.files import hadoop_fs, move_new
 
 SUCCESS = "_SUCCESS"
 
@@ -34,6 +37,49 @@ def write_lines(df: DataFrame, path: str, line: Column | str = "line") -> str:
     return path
 
 
+def publish(df: DataFrame, path: str, line: Column | str = "line") -> str:
+    """Write one text line per row, in the current order, to a staging folder, then rename it to ``path``.
+
+    ``path`` appears at once and complete, success marker included, or not at all. A stopped
+    writer leaves only its staging folder, so the same path can be written again. Fails if
+    ``path`` exists, also if another writer finished in the meantime.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(f"output path already exists: {path}")
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staging = f"{parent or '.'}/_{name}.staging-{uuid.uuid4().hex}"
+    write_lines(df, staging, line)
+    move_new(spark, staging, path)
+    return path
+
+
+def read_lines(spark: SparkSession, path: str, name: str = "pos") -> DataFrame:
+    """The lines of a text output (``line``) with their 1-based place ``name`` in it, part after part.
+
+    Places come from line counts of file blocks, a few bytes for each, not from a sort of lines.
+    """
+    lines = materialize(spark.read.text(path).select(
+        F.col("value").alias("line"), F.regexp_extract("_metadata.file_path", r"([^/]*)$", 1).alias("_part"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id")), "lines")
+    blocks = lines.groupBy("_part", "_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    before = Window.orderBy("_part", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return lines.join(blocks, ["_part", "_start"]).select(
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias(name), "line")
+
+
+def written_rows(rows: DataFrame, order: list[str], path: str) -> DataFrame:
+    """``rows`` (narrow columns that were written to ``path`` in ``order``, one line each) with their
+    ``pos`` and ``line`` as the output holds them. A row without a line, or a line without a row,
+    fails the read."""
+    placed = with_global_position(rows, order).select(*rows.columns, "pos", F.lit(True).alias("_row"))
+    found = placed.join(read_lines(rows.sparkSession, path), "pos", "full")
+    whole = F.col("_row").isNotNull() & F.col("line").isNotNull()
+    return found.withColumn("line", F.when(whole, F.col("line")).otherwise(
+        F.raise_error(F.lit(f"{path} doesn't hold one line for each row"))))
+
+
 def write_key_value_text(df: DataFrame, path: str, key: str, value: str | None = None) -> str:
     """Write ``key TAB value`` lines to ``path``, in the frame's current order."""
     return write_lines(df, path, key_value_line(key, value))
@@ -87,10 +133,11 @@ def write_run_directory(df: DataFrame, base: str, line: Column | str = "line",
     """Write the lines of one run under ``base/<run id>``; earlier runs are never touched.
 
     The run id defaults to the current epoch milliseconds. Writing to an existing run id
-    fails before anything is written.
+    fails before anything is written. A stopped run leaves no run directory, so its id can be
+    used again.
     """
     rid = new_run_id() if run_id is None else int(run_id)
-    return write_lines(df, run_directory(base, rid), line)
+    return publish(df, run_directory(base, rid), line)
 
 
 def complete_runs(spark: SparkSession, base: str) -> list[tuple[int, str]]:

@@ -82,12 +82,14 @@ class ChangelogTable:
         self.root = root.rstrip("/")
         self.keys = list(keys)
 
-    def has(self, batch: int) -> bool:
+    def _attempt(self, batch: int) -> str | None:
+        """The finished attempt of a batch; unfinished ones are never read."""
         fs, p = hadoop_fs(self.spark, f"{self.root}/batch={batch}")
-        if not fs.exists(p):
-            return False
-        return any(is_complete(self.spark, st.getPath().toString()) for st in fs.listStatus(p)
-                   if st.isDirectory() and st.getPath().getName().startswith("attempt="))
+        found = [st.getPath().toString() for st in fs.listStatus(p)] if fs.exists(p) else []
+        return min((x for x in found if is_complete(self.spark, x)), default=None)
+
+    def has(self, batch: int) -> bool:
+        return self._attempt(batch) is not None
 
     def append(self, rows: DataFrame, batch: int) -> bool:
         """Add one batch of changed rows; False when the batch is already in the table."""
@@ -113,7 +115,7 @@ class ChangelogTable:
         """Rows of the newest compacted base and of every later batch, with their ``batch``."""
         batches, bases = self._listing()
         base = bases[-1] if bases else None
-        paths = [f"{self.root}/batch={b}" for b in batches if base is None or b > base]
+        paths = [self._attempt(b) for b in batches if base is None or b > base]
         parts = []
         if base is not None:
             parts.append(self.spark.read.parquet(f"{self.root}/base={base}"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,26 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``; fails if ``target`` exists, also if it appeared just now."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, src = hadoop_fs(spark, source)
+    _, dst = hadoop_fs(spark, target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    no_options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(src), fs.makeQualified(dst), no_options)
+    except Py4JJavaError as e:
+        if "FileAlreadyExists" in str(e) or fs.exists(dst):
+            raise FileExistsError(f"output path already exists: {target}") from e
+        raise
+
+
+def exact_path(path: str) -> str:
+    """``path`` with pattern characters escaped, for readers that take patterns."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def list_directory(spark: SparkSession, directory: str) -> list[Entry]:
     """The entries directly inside ``directory`` (no recursion), sorted by path."""
     fs, p = hadoop_fs(spark, directory)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from charseq.operators.joins import checked_broadcast
-from charseq.sources.files import hadoop_fs, readable_entries
+from charseq.sources.files import exact_path, hadoop_fs, readable_entries
 
 TERMINATOR = r"\r\n|\r|\n"
 FINAL_TERMINATOR = r"(?:\r\n|\r|\n)\z"
@@ -108,7 +108,7 @@ def with_file_bytes(files: DataFrame) -> DataFrame:
 def decode_utf8(data: Column) -> Column:
     """UTF-8 text with invalid subparts replaced by U+FFFD and one leading BOM removed."""
     text = F.make_valid_utf8(data.cast("string"))
-    return F.when(text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
+    return F.when(text.startswith(BOM), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def readable_text(listing: DataFrame) -> DataFrame:
@@ -120,8 +120,8 @@ def readable_text(listing: DataFrame) -> DataFrame:
 
 def unreadable_files(listing: DataFrame) -> DataFrame:
     """Selected files that cannot be read (gzip data that does not decompress completely)."""
-    files = with_file_bytes(selected_text_files(listing))
-    return files.where(F.col("data").isNull()).drop("data", "content")
+    packed = selected_text_files(listing).where(F.col("name").endswith(".gz"))  # plain files can always be read
+    return with_file_bytes(packed).where(F.col("data").isNull()).drop("data", "content")
 
 
 def split_lines(text: Column) -> Column:
@@ -146,17 +146,18 @@ def text_lines(listing: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return explode_lines(readable_text(listing), keep=keep)
 
 
-def widen(lines: DataFrame) -> DataFrame:
-    """Spread rows over the session's parallelism when the scan gave fewer partitions.
+def widen(table: DataFrame) -> DataFrame:
+    """Spread a table over the session's parallelism when its scan gives fewer partitions.
 
-    Small inputs often sit in one Parquet row group while the per-row work (characters,
-    record rendering) is heavy; a round-robin repartition then lets every core take part. On
-    large inputs the scan already has more partitions than cores and nothing changes.
+    Small inputs often sit in one Parquet row group while the per-row work (characters, record
+    rendering) is heavy; a round-robin repartition then lets every core take part. On large
+    inputs the scan already has more partitions than cores and nothing changes. Give it a table
+    as read, before any join: counting the partitions of a plan with a shuffle would run it.
     """
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
-        return lines.repartition(target)
-    return lines
+    target = table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() < target:
+        return table.repartition(target)
+    return table
 
 
 def read_text_lines(spark: SparkSession, directories: str | list[str]) -> tuple[DataFrame, DataFrame]:
@@ -174,10 +175,10 @@ def read_text_lines(spark: SparkSession, directories: str | list[str]) -> tuple[
     lines = spark.createDataFrame([], schema)
     bad = spark.createDataFrame([], "path string")
     if plain:
-        lines = lines.unionByName(spark.read.text(plain).select(
+        lines = lines.unionByName(spark.read.text([exact_path(p) for p in plain]).select(
             F.col("_metadata.file_path").alias("path"), F.make_valid_utf8("value").alias("line")))
     if packed:
-        raw = spark.read.format("binaryFile").load(packed).select(
+        raw = spark.read.format("binaryFile").load([exact_path(p) for p in packed]).select(
             "path", F.regexp_extract("path", r"([^/]*)$", 1).alias("name"), "content")
         files = with_file_bytes(raw)
         bad = bad.unionByName(files.where(F.col("data").isNull()).select("path"))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from charseq.functions.chars import explode_chars
 from charseq.operators.joins import checked_broadcast
-from charseq.plans.export_jobs import json_records, publish
+from charseq.plans.export_jobs import json_records
 from charseq.session import materialize
-from charseq.sinks.text import path_exists
+from charseq.sinks.text import path_exists, publish
 from charseq.sinks.versioned import ChangelogTable, VersionedTable
 from charseq.sources.text_files import decode_utf8, explode_lines, with_file_bytes
 

@@ -2,8 +2,7 @@
 
 import pytest
 
-from charseq.plans.export_jobs import publish
-from charseq.sinks.text import (complete_runs, read_key_value_text, read_runs, write_json_lines,
+from charseq.sinks.text import (complete_runs, publish, read_key_value_text, read_runs, write_json_lines,
                                 write_key_value_text, write_run_directory, key_value_line)
 
 
