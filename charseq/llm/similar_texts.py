@@ -4,9 +4,9 @@ Two texts link if their sets of shingles have a Jaccard similarity of at least `
 do, then under *every* total order of shingles they share one near the front of both sets. Each
 order is therefore a filter that loses no link, and candidates must pass all of them:
 
-1. **Hash order.** Every text shows the 30 % of its shingles with the smallest hashes. Linked texts
-   have at least 8 % in common there, so texts whose shown shingles are mostly their own drop out
-   at once: nearly all of them.
+1. **Hash order.** Every text shows some 30 % of its shingles, those with the smallest hashes.
+   Linked texts have at least 8 % of all in common there, so texts whose shown shingles are mostly
+   their own drop out at once: nearly all of them.
 2. **Rare first, ties broken by different hashes.** Of the shown shingles, each text keeps the
    rarest prefix under each order. Texts that share prefix shingles, directly or through others,
    form a cluster; clusters of one order are split by the next. Frequent lines and passages come
@@ -52,13 +52,17 @@ def least_overlap(n: np.ndarray) -> np.ndarray:
 
 
 def shared_at_front(n: np.ndarray) -> np.ndarray:
-    return np.maximum(1, n // 10)
+    """How many shingles a set of ``n`` must share at its front with a linked set that isn't smaller.
+
+    Small sets are held to all that they must have in common, since a single frequent phrase is
+    a good part of them."""
+    return np.maximum(n // 10, np.minimum(least_overlap(n), 50))
 
 
 def shown(n: np.ndarray) -> np.ndarray:
     """How many of the smallest shingles a set shows, so that linked sets share at least
     ``shared_at_front`` of the smaller set's size there."""
-    return n - least_overlap(n) + np.minimum(shared_at_front(n), n)
+    return n - least_overlap(n) + shared_at_front(n)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -229,9 +233,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     known = rows.where("id is not null")
     repeated = materialize(_shown_shingles(known).groupBy("token").agg(F.count("*").alias("df")).where("df > 1"), "repeated")
-    size = F.col("n")
-    smaller = F.ceil(size * LINK[0] / LINK[1])  # the smallest set that could link
-    shared = F.greatest(F.lit(1), F.floor(smaller / 10))
+    overlap = lambda size: F.ceil(size * LINK[0] / LINK[1])
+    smallest = overlap(F.col("n"))  # of all sets that could link
+    shared = F.greatest(F.floor(smallest / 10), F.least(overlap(smallest), F.lit(50)))  # shared_at_front
     fronts = (_shown_shingles(known).join(repeated, "token").groupBy("id")
               .agg(F.collect_set(F.struct("df", "token")).alias("front"))
               .join(classes.select(F.col("first").alias("id"), "n"), "id")
@@ -249,7 +253,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         sizes = clusters.groupBy("label").count().where("count > 1")
         clusters = materialize(clusters.join(sizes, "label", "left_semi"), "clusters")
 
-    groups = connected(_verified(known, clusters))
+    groups = connected(materialize(_verified(known, clusters), "verified"))
     smallest = groups.groupBy("label").agg(F.min("id").alias("component"))
     members = groups.join(smallest, "label").select(F.col("id").alias("first"), "component")
     found = classes.join(members, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
