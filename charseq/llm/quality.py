@@ -32,6 +32,7 @@ BINS = 16 * 7
 STEM_BYTES = 4
 """Beginnings of words are features too, so that inflected forms count together."""
 
+TEXTS_AT_ONCE = 1000
 TRAINING_DOCUMENTS = 20_000
 """Most documents that the scorer is trained on."""
 
@@ -93,6 +94,13 @@ _PLAIN_MARKS = _WordSet(_MARKS.words(", . ; : ? ! ' \" - ( ) ., ), ). .) .\" ,\"
 _SENTENCE_ENDS = _WordSet(_MARKS.words(". ? ! ). .) .\" \"."))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches, ``TEXTS_AT_ONCE`` at a time, which bounds the memory for features."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 @dataclass
 class Batch:
     """What rules and scorer see of a batch of texts: statistics, and distinct features per text.
@@ -229,7 +237,7 @@ def train_quality_scorer(docs: DataFrame, labels: DataFrame | None = None, id_co
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             pattern = Batch.read(batch.column(1)).votes() @ (3 ** np.arange(len(RULES)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pattern.astype(np.int32))], ["id", "pattern"])
 
@@ -260,7 +268,7 @@ def train_quality_scorer(docs: DataFrame, labels: DataFrame | None = None, id_co
     sample = patterns.where(drawn).join(F.broadcast(posterior), ["pattern", "junk", "abuse"]).select("id", "bad")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             read = Batch.read(batch.column(0))
             ends = np.searchsorted(read.text, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
@@ -288,7 +296,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             w, read = shared.value, Batch.read(batch.column(text_col))
             n = batch.num_rows
             margin = np.bincount(read.text, w[read.feature], minlength=n) + w[-1]
