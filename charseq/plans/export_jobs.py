@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from charseq.operators import records as R
-from charseq.sinks.text import publish, read_lines, write_lines, written_rows
+from charseq.session import materialize
+from charseq.sinks.text import publish, write_lines, written_rows
+from charseq.sources.record_bytes import map_json, map_line, records_of_contents, with_record_text
 from charseq.sources.seq_tables import records_of
+from charseq.sources.sequencefile import scan_export_directory
 
 
 def json_records(records: DataFrame) -> DataFrame:
@@ -112,33 +115,66 @@ def dump_lines(files: DataFrame, records: DataFrame, pairs: DataFrame,
     return dump_lines_of(maps, prs, names, shift, keep_unknown)
 
 
+def write_undecodable(texts: DataFrame, where: Sequence[str], out: str) -> str:
+    """Write place and problem of records that can't be decoded beside ``out``, as Parquet."""
+    path = f"{out.rstrip('/')}.undecodable-{uuid.uuid4().hex}"
+    texts.where(F.col("problem").isNotNull()).select(*where, "key", "problem").write.parquet(path)
+    return path
+
+
 def dump_directory(spark, directory: str, out: str, names: Sequence[str] | None = None,
                    shift: bool = False, ordered: bool = False) -> str:
     """Dump every SequenceFile of an export directory as text lines to ``out``.
 
-    Files are chosen and read by their headers like the console tool did, but in parallel.
-    With ``ordered`` the lines follow the files' path order and record order (one sort).
+    Files are chosen and read by their headers like the console tool did, but in parallel, and
+    maps may nest to any depth. Records that can't be decoded go to a list beside ``out``. With
+    ``ordered`` the lines follow the files' path order and record order (one sort).
     """
-    from charseq.sources.sequencefile import scan_export_directory
-
-    files, maps, pairs = scan_export_directory(spark, directory, R.fields_type())
-    paths = files.select("file_id", "path")
-    m = maps.join(paths, "file_id").select(F.col("pos").alias("ref"), "path", "pos", "key", "fields")
-    p = pairs.join(paths, "file_id").select(F.col("pos").alias("ref"), "path", "pos", "key", "value")
-    lines = dump_lines_of(m, p, names, shift)
+    files, maps, pairs = scan_export_directory(spark, directory)
+    texts = with_record_text(maps, map_line(names, shift), ["file_id", "pos"])
+    write_undecodable(texts.join(files, "file_id"), ["path", "pos"], out)
+    lines = texts.where(F.col("problem").isNull()).select("file_id", "pos", "key", "text").union(
+        pairs.select("file_id", "pos", "key", "value"))
     if ordered:
-        lines = lines.orderBy("path", "pos")
-    return write_lines(lines, out, "line")
+        lines = lines.orderBy("file_id", "pos")
+    return write_lines(lines, out, F.concat("key", F.lit("\t"), "text"))
 
 
-def export_directory_json(spark, directory: str, out: str, ordered: bool = True) -> DataFrame:
-    """The JSON Lines export of the map-record SequenceFiles directly in ``directory``, read back.
+def export_directory_json(spark, directory: str, out: str, ordered: bool = True) -> str:
+    """The JSON Lines export of the map-record SequenceFiles directly in ``directory``, to ``out``.
 
-    Record ids are derived from the file order and the position in the file.
+    Maps may nest to any depth. Records that can't be decoded go to a list beside ``out``.
     """
-    from charseq.sources.sequencefile import scan_export_directory
-
-    _, maps, _ = scan_export_directory(spark, directory, R.fields_type())
-    recs = maps.withColumn("rec_id", F.shiftleft(F.col("file_id"), 32) + F.col("pos"))
-    run_json_export(recs, out, ordered=ordered)
-    return exported_rows(recs, out) if ordered else read_lines(spark, out).withColumnRenamed("line", "json")
+    files, maps, _ = scan_export_directory(spark, directory)
+    texts = with_record_text(maps, map_json, ["file_id", "pos"])
+    write_undecodable(texts.join(files, "file_id"), ["path", "pos"], out)
+    return publish_json(texts, ["file_id", "pos"], out, ordered)
+
+
+def publish_json(texts: DataFrame, where: list[str], out: str, ordered: bool = True) -> str:
+    """Publish the rendered ``text`` of decodable records to ``out``, by key and then by place."""
+    lines = texts.where(F.col("problem").isNull())
+    return publish(lines.orderBy("key", *where) if ordered else lines, out, "text")
+
+
+def dump_contents(contents: DataFrame, id_col: str, out: str) -> DataFrame:
+    """Dump whole SequenceFiles kept in a binary column to ``out``. Returns every record with its
+    ``line``, null where it can't be decoded; those are listed beside ``out``."""
+    texts = with_record_text(records_of_contents(contents, id_col), map_line(), [id_col, "pos"])
+    texts = materialize(texts, "record_texts")
+    write_undecodable(texts, [id_col, "pos"], out)
+    line = F.concat("key", F.lit("\t"), "text")
+    write_lines(texts.where(F.col("problem").isNull()), out, line)
+    return texts.select(id_col, "pos", line.alias("line"))
+
+
+def export_contents_json(contents: DataFrame, id_col: str, out: str) -> DataFrame:
+    """Export the map records of whole SequenceFiles kept in a binary column as JSON Lines to ``out``, in
+    key order. Returns the exported records with ``json`` and ``line_no`` as the output holds them."""
+    maps = records_of_contents(contents, id_col).where(F.col("value_class") == "MapWritable")
+    texts = materialize(with_record_text(maps, map_json, [id_col, "pos"]), "record_texts")
+    write_undecodable(texts, [id_col, "pos"], out)
+    publish_json(texts, [id_col, "pos"], out)
+    rows = texts.where(F.col("problem").isNull()).select("key", id_col, F.col("pos").alias("place"))
+    return written_rows(rows, ["key", id_col, "place"], out).select(
+        id_col, F.col("place").alias("pos"), "key", F.col("line").alias("json"), F.col("pos").alias("line_no"))

@@ -6,7 +6,7 @@ shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from charseq.functions.chars import explode_chars as explode_chars_op
@@ -15,8 +15,9 @@ from charseq.functions.positions import with_global_position
 from charseq.operators.chars import char_frequency
 from charseq.operators.joins import checked_broadcast
 from charseq.plans.char_jobs import rank_characters
-from charseq.plans.export_jobs import (dump_lines, export_lines, exportable, exported_rows, json_records,
+from charseq.plans.export_jobs import (dump_contents, dump_lines, export_contents_json, export_lines, exportable, exported_rows, json_records,
                                        quarantined, run_json_export)
+from charseq.plans.text import DAY
 from charseq.session import fresh_path, materialize
 from charseq.sinks.text import write_json_lines, write_lines, written_rows
 from charseq.sinks.versioned import ChangelogTable
@@ -398,3 +399,92 @@ def explode_chars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per code point of each pair record's text value, with its 1-based position."""
     vals = _pairs(spark, data_dir).where(F.col("value_text").isNotNull()).select("pair_id", "value_text")
     return explode_chars_op(vals, "value_text", keep=["pair_id"]).select("pair_id", "idx", "ch")
+
+
+def seqfile_bytes_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump of whole SequenceFiles kept as bytes: every record's line, null if undecodable."""
+    contents = read_table(spark, data_dir, "seq_contents")
+    return dump_contents(contents, "content_id", fresh_path(spark, "bytes_dump")).select("content_id", "pos", "line")
+
+
+def seqfile_bytes_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON Lines export of the map records of whole SequenceFiles kept as bytes."""
+    contents = read_table(spark, data_dir, "seq_contents")
+    return export_contents_json(contents, "content_id", fresh_path(spark, "bytes_to_json"))
+
+
+SELLER_COLUMNS = {
+    "seller_id": "bigint", "nick": "string", "item_count": "bigint", "rating": "float", "score": "double",
+    "verified": "boolean", "region": "string", "last_login": "timestamp"}
+"""Columns of the typed seller table; each holds the entry of the same name."""
+
+
+def typed_sellers(records: DataFrame, names: dict[str, str] = SELLER_COLUMNS) -> DataFrame:
+    """``records`` with a typed column for each of ``names`` and ``rejected``, the names of entries whose
+    class or text doesn't fit their column. Missing, NullWritable and valueless entries give null."""
+    def number(e: Column) -> Column:
+        text = F.when(e["text_value"].rlike(r"^-?[0-9]+\z"), e["text_value"].try_cast("bigint"))
+        return F.coalesce(e["long_value"], e["int_value"].cast("bigint"), F.when(e["value_class"] == "Text", text))
+
+    by_kind = {"bigint": number, "string": lambda e: e["text_value"], "float": lambda e: e["float_value"],
+               "double": lambda e: e["double_value"], "boolean": lambda e: e["bool_value"],
+               "timestamp": lambda e: F.timestamp_millis(e["long_value"])}
+    named = lambda name: F.filter("fields", lambda e: e["name"] == F.lit(name))
+    found = records.withColumns({f"_{n}": F.get(named(n), F.lit(0)) for n in names})
+    slots = [f for f in R.element_type(records).fieldNames() if f not in ("name", "name_class", "value_class")]
+    rejected = []
+    for name, kind in names.items():
+        e = F.col(f"_{name}")
+        valued = e.isNotNull() & (e["value_class"] != "NullWritable") & (
+            F.coalesce(*(e[s].cast("string") if s != "entries" else F.size(e[s]).cast("string") for s in slots)).isNotNull())
+        rejected.append(F.when(valued & by_kind[kind](e).isNull(), F.lit(name)))
+    typed = found.withColumns({n: by_kind[k](F.col(f"_{n}")) for n, k in names.items()} | {
+        "rejected": F.array_compact(F.array(*rejected))})
+    return typed.drop(*(f"_{n}" for n in names))
+
+
+def seller_table_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map records as a typed table partitioned by export day, written and read back; values that
+    don't fit their column are written apart."""
+    files = export_files(_files(spark, data_dir))
+    records = records_of(_records(spark, data_dir), files, ("dir",))
+    typed = typed_sellers(records).withColumn("day", F.regexp_extract("dir", DAY, 1).try_cast("date"))
+    out = fresh_path(spark, "seller_table")
+    typed.select("rec_id", F.explode("rejected").alias("name")).write.parquet(f"{out}.rejected")
+    table = typed.select("rec_id", "day", "key", *SELLER_COLUMNS, F.size("rejected").alias("n_rejected"))
+    table.write.partitionBy("day").parquet(out)
+    return spark.read.schema(table.schema).parquet(out).select(table.columns)
+
+
+def seller_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that were added, removed or changed between successive records of a seller, written and
+    read back.
+
+    Records travel once, to their key's predecessor; a hot key's records are ordered by their small
+    places first, and only then meet their fields, pair by pair.
+    """
+    files = export_files(_files(spark, data_dir))
+    records = records_of(_records(spark, data_dir), files, ("modified",))
+    order = ["key", "modified", "pos", "rec_id"]
+    places = with_global_position(records.select(*order), order, "_at").select("rec_id", "key", "_at")
+    places = materialize(places, "record_order")
+    before = places.select((F.col("_at") + 1).alias("_at"), F.col("rec_id").alias("prev_rec_id"), F.col("key").alias("_k"))
+    steps = places.join(before, "_at").where(F.col("key") == F.col("_k")).select("key", "rec_id", "prev_rec_id")
+
+    elem = R.element_type(records)
+    values = materialize(records.select("rec_id", F.transform("fields", lambda e: F.struct(
+        e["name"].alias("name"), e["name_class"].alias("name_class"),
+        R.canonical_entries(F.array(e), elem).alias("value"))).alias("fields")), "record_fields")
+    later = values.select("rec_id", F.col("fields").alias("later"))
+    earlier = values.select(F.col("rec_id").alias("prev_rec_id"), F.col("fields").alias("earlier"))
+    pairs = steps.join(later, "rec_id").join(earlier, "prev_rec_id")
+    same_field = lambda a, b: (a["name"] == b["name"]) & (a["name_class"] == b["name_class"])
+    tagged = lambda fields, change: F.transform(fields, lambda e: F.struct(
+        e["name"].alias("name"), e["name_class"].alias("name_class"), F.lit(change).alias("change")))
+    missing = lambda a, b: F.filter(a, lambda e: ~F.exists(b, lambda o: same_field(e, o)))
+    changed = F.filter("later", lambda e: F.exists("earlier", lambda o: same_field(e, o) & (e["value"] != o["value"])))
+    changes = F.concat(tagged(missing(F.col("later"), F.col("earlier")), "added"),
+                       tagged(missing(F.col("earlier"), F.col("later")), "removed"), tagged(changed, "changed"))
+    log = pairs.select("key", "rec_id", "prev_rec_id", F.explode(changes).alias("c")).select(
+        "key", "rec_id", "prev_rec_id", "c.*")
+    return materialize(log, "seller_changes")

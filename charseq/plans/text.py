@@ -16,6 +16,8 @@ from charseq.operators.joins import checked_broadcast
 from charseq.plans.char_jobs import (read_alphabet, read_frequencies, run_char_frequency_job,
                                      run_distinct_chars_job)
 from charseq.session import fresh_path, materialize
+from charseq.sinks.text import (key_value_line, new_run_id, publish_folder, read_key_value_text, run_directory,
+                                write_run_directory)
 from charseq.sinks.versioned import VersionedTable
 from charseq.sources.tables import read_table
 from charseq.sources.text_files import (readable_text, split_lines, text_lines, widen,
@@ -163,6 +165,71 @@ def approx_top_chars(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     return counts.orderBy(F.col("n").desc(), F.col("ch")).limit(k).select("ch", F.col("n").alias("n_est"))
 
 
+def approx_top_chars_per_directory(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent characters of each directory. Counts are exact; the window holds one
+    directory's alphabet, which the Unicode code space bounds."""
+    counts = char_frequency(_all_lines(spark, data_dir, ["dir"]), by=["dir"])
+    best = Window.partitionBy("dir").orderBy(F.desc("n"), "ch")
+    return counts.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k).select(
+        "dir", "ch", F.col("n").alias("n_est"))
+
+
+def word_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-frequency job: ``word TAB n`` lines in byte order in a new run directory, read back.
+
+    A word is a run of characters without space, tab or form feed."""
+    words = _all_lines(spark, data_dir, []).select(F.explode(F.split("line", r"[ \t\f]+")).alias("word"))
+    counts = words.where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
+    path = write_run_directory(counts.orderBy("word"), fresh_path(spark, "word_frequency"), key_value_line("word", "n"))
+    return read_key_value_text(spark, path).select(F.col("key").alias("word"), F.col("value").cast("long").alias("n"))
+
+
+def pending_directories(listing: DataFrame, runs: DataFrame, job: str) -> DataFrame:
+    """Directories (``dir``) with a readable file that no trusted run of ``job`` covers."""
+    trusted = runs.where((F.col("job") == job) & (F.col("state") == "SUCCEEDED") & F.col("has_success_marker"))
+    return readable_text(listing).select("dir").distinct().join(
+        trusted.select(F.col("input_dir").alias("dir")), "dir", "left_anti")
+
+
+def backfill_char_frequency(listing: DataFrame, runs: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Run the character-frequency job for every pending directory, each into its own new run directory
+    under ``base``. Returns the counts (``dir``, ``ch``, ``n``) and the run history with the new runs.
+
+    All directories are counted in one pass; the partitioned write then gives each its folder.
+    """
+    spark = listing.sparkSession
+    pending = materialize(pending_directories(listing, runs, "char_frequency"), "pending_directories")
+    first_id = max(new_run_id(), (runs.agg(F.max("run_id")).first()[0] or 0) + 1)
+    # One row per directory; their number is that of a listing.
+    numbered = pending.select("dir", (F.row_number().over(Window.orderBy("dir")) - 1 + first_id).cast("long").alias("run_id"))
+    numbered = materialize(numbered, "new_runs")
+    wanted = listing.join(numbered.select("dir"), "dir", "left_semi").unionByName(listing.where("is_dir"))
+    counts = char_frequency(text_lines(widen(wanted), keep=["dir"]), by=["dir"])
+    counts = materialize(counts, "backfill_counts")
+    lines = counts.join(numbered, "dir").select("run_id", "ch", key_value_line("ch", "n").alias("line"))
+    started = F.current_timestamp()
+    staging = fresh_path(spark, "backfill")
+    (lines.repartition("run_id").sortWithinPartitions("run_id", "ch").select("run_id", "line")
+     .write.partitionBy("run_id").text(staging))
+    for r in numbered.collect():  # renames of folders, one for each directory
+        source, target = f"{staging}/run_id={r['run_id']}", run_directory(base, r["run_id"])
+        publish_folder(spark, source, target)
+    done = numbered.select(
+        "run_id", F.lit("char_frequency").alias("job"), F.col("dir").alias("input_dir"),
+        F.concat(F.lit(f"{base.rstrip('/')}/"), F.col("run_id").cast("string")).alias("output_dir"),
+        started.alias("started_at"), started.alias("ended_at"), F.lit("SUCCEEDED").alias("state"),
+        F.lit(True).alias("has_success_marker"))
+    return counts, runs.unionByName(done.select(*(F.col(f.name).cast(f.dataType) for f in runs.schema)))
+
+
+def char_frequency_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character counts of every directory without a trusted run; the extended history is written."""
+    base = fresh_path(spark, "char_frequency_backfill")
+    counts, history = backfill_char_frequency(_listing(spark, data_dir), read_table(spark, data_dir, "job_runs"), base)
+    history.write.parquet(f"{base}/_history")
+    return counts.select("dir", "ch", "n")
+
+
 def char_frequency_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each directory's character counts into a running totals table, one commit each."""
     lines = _all_lines(spark, data_dir, ["dir"])

@@ -54,6 +54,16 @@ def publish(df: DataFrame, path: str, line: Column | str = "line") -> str:
     return path
 
 
+def publish_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a finished folder to ``target``, which must be new, with a success marker in it. An absent
+    ``source``, as of a partitioned write without rows, gives an empty folder."""
+    fs, src = hadoop_fs(spark, source)
+    fs.mkdirs(src)
+    fs.create(hadoop_fs(spark, f"{source}/{SUCCESS}")[1]).close()
+    fs.mkdirs(hadoop_fs(spark, target)[1].getParent())
+    move_new(spark, source, target)
+
+
 def read_lines(spark: SparkSession, path: str, name: str = "pos") -> DataFrame:
     """The lines of a text output (``line``) with their 1-based place ``name`` in it, part after part.
 

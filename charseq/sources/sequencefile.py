@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from charseq.functions.writables import decode_map, decode_text
+from charseq.sources.files import list_directory
+from charseq.sources.record_bytes import RAW
 
 BINARY_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileAsBinaryInputFormat"
 BYTES = "org.apache.hadoop.io.BytesWritable"
@@ -62,6 +64,19 @@ def read_map_records(spark: SparkSession, files: list[tuple[int, str]], fields_s
     return spark.createDataFrame(rows, schema)
 
 
+def read_raw_records(spark: SparkSession, files: list[tuple[int, str, str]]) -> DataFrame:
+    """Map records of ``(file_id, path, key class)`` SequenceFiles as stored: ``file_id``, ``pos``, classes
+    and bytes, for :func:`charseq.sources.record_bytes.with_record_text`."""
+    schema = f"file_id long, pos long, {RAW}"
+    if not files:
+        return spark.createDataFrame([], schema)
+    about = [(file_id, key_class) for file_id, _, key_class in files]
+    rdd = _one_split_per_file(spark, [p for _, p, _ in files], BINARY_INPUT, BYTES, BYTES)
+    rows = rdd.mapPartitionsWithIndex(lambda i, it: (
+        (about[i][0], pos, about[i][1], "MapWritable", bytearray(k), bytearray(v)) for pos, (k, v) in enumerate(it)))
+    return spark.createDataFrame(rows, schema)
+
+
 TEXT_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileAsTextInputFormat"
 TEXT = "org.apache.hadoop.io.Text"
 
@@ -107,17 +122,15 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, str, str, str | No
         reader.close()
 
 
-def scan_export_directory(spark: SparkSession, directory: str, fields_schema) -> tuple[DataFrame, DataFrame, DataFrame]:
+def scan_export_directory(spark: SparkSession, directory: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read one export directory like the dump tool: files directly in it, skipping
     subdirectories, paths ending in ``_SUCCESS``, hidden and empty files. Each file's header
     decides how it is read.
 
     Returns ``(files, maps, pairs)``: the listing (``file_id``, ``path``, ``dir``, ``name``,
-    header classes), map records (``file_id, pos, key, fields``) and pair records
-    (``file_id, pos, key, value``). File ids number the files in path order.
+    header classes), map records as stored (see :func:`read_raw_records`) and pair records as
+    text (``file_id, pos, key, value``). File ids number the files in path order.
     """
-    from charseq.sources.files import list_directory
-
     chosen = [e for e in list_directory(spark, directory)
               if not e.is_dir and not e.path.endswith("_SUCCESS") and not e.name.startswith(".")
               and e.length > 0]
@@ -125,7 +138,10 @@ def scan_export_directory(spark: SparkSession, directory: str, fields_schema) ->
     for fid, e in enumerate(chosen):
         key_class, value_class, kind, codec = read_header(spark, e.path)
         rows.append((fid, e.path, e.dir, e.name, key_class, value_class, kind, codec))
-        (maps if value_class == "MapWritable" else pairs).append((fid, e.path))
+        if value_class == "MapWritable":
+            maps.append((fid, e.path, key_class))
+        else:
+            pairs.append((fid, e.path))
     files = spark.createDataFrame(rows, "file_id bigint, path string, dir string, name string, "
                                         "key_class string, value_class string, compression string, codec string")
-    return files, read_map_records(spark, maps, fields_schema), read_pair_records(spark, pairs)
+    return files, read_raw_records(spark, maps), read_pair_records(spark, pairs)

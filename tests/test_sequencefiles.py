@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from charseq.operators import records as R
-from charseq.plans.export_jobs import dump_directory, export_directory_json, dump_lines
+from charseq.plans.export_jobs import dump_directory, dump_lines, export_directory_json, json_records
 from charseq.sinks.sequencefile import write_map_records
 from charseq.sources.sequencefile import read_header, read_map_records
 from charseq.sources.tables import read_table
@@ -44,9 +44,9 @@ def test_write_read_dump(spark, sample, tmp_path, compression, codec):
     exp = [r.line for r in dump_lines(files, sample.withColumn("file_id", F.lit(0).cast("long")), pairs)
            .orderBy("pos").collect()]
     assert sorted(lines) == sorted(exp)
-    js = export_directory_json(spark, out, str(tmp_path / "json")).collect()
-    assert len(js) == sample.count()
-    assert all(isinstance(json.loads(r.json), dict) for r in js)
+    exported = spark.read.text(export_directory_json(spark, out, str(tmp_path / "json"))).collect()
+    canonical = lambda lines: sorted(json.dumps(json.loads(x), sort_keys=True) for x in lines)
+    assert canonical(r.value for r in exported) == canonical(r.json for r in json_records(sample).collect())
 
 
 def test_mixed_directory_dump(spark, sample, tmp_path):
