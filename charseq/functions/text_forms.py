@@ -7,8 +7,8 @@
   ``d.dddE<exp>`` (``1.0E7``, ``1.0E-5``), with ``-0.0``, ``NaN``, ``Infinity``.
 
 Spark's own cast to string runs on the JVM's ``Double.toString``, which before Java 19 is not
-always the shortest form, so float and double texts come from a small vectorised helper that
-maps the JVM's exact text to the shortest one.
+always the shortest form for numbers with the most digits. Only those go through a small helper
+that maps the JVM's exact text to the shortest one; all others keep Spark's text.
 """
 
 from __future__ import annotations
@@ -92,12 +92,19 @@ def number_key(e: Column) -> Column:
                   F.concat(F.lit(DOUBLE_TAG), e["double_value"].cast("string"))))
 
 
+def is_long_number(key: Column) -> Column:
+    """Whether the text behind a :func:`number_key` may have more digits than the shortest form needs:
+    over 6 for floats and over 15 for doubles, with their point."""
+    return F.length(key) > F.when(key.startswith(FLOAT_TAG), 8).otherwise(17)
+
+
 def leaf_text(e: Column, number_texts: Column) -> Column:
     """The text form of a non-map entry value; null for a map or an unknown class."""
     cls = e["value_class"]
     return (F.when(cls == "LongWritable", e["long_value"].cast("string"))
             .when(cls == "IntWritable", e["int_value"].cast("string"))
-            .when(cls.isin("FloatWritable", "DoubleWritable"), F.try_element_at(number_texts, number_key(e)))
+            .when(cls.isin("FloatWritable", "DoubleWritable"), F.coalesce(F.try_element_at(number_texts, number_key(e)),
+                                                                  F.substr(number_key(e), F.lit(2))))
             .when(cls == "BooleanWritable", e["bool_value"].cast("string"))
             .when(cls == "Text", e["text_value"])
             .when(cls == "BytesWritable", hex_pairs(e["bytes_value"]))

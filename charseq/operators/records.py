@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from charseq.functions.text_forms import hex_pairs, leaf_text, number_key, shortest_number_texts
+from charseq.functions.text_forms import hex_pairs, is_long_number, leaf_text, number_key, shortest_number_texts
 
 JAVA = "java"
 DUMP = "dump"
@@ -76,10 +76,9 @@ def levels(fields: Column, elem: T.StructType) -> list[tuple[Column, T.StructTyp
 
 
 def with_number_texts(df: DataFrame, fields: str = "fields") -> DataFrame:
-    """Adds ``_nums``: a map from each float/double entry's JVM text to its shortest text."""
-    keys = [F.transform(F.filter(c, lambda e: e["value_class"].isin("FloatWritable", "DoubleWritable")),
-                        number_key)
-            for c, _ in levels(F.col(fields), element_type(df, fields))]
+    """Adds ``_nums``: a map from the JVM text of floats and doubles to their shortest text, for the few
+    whose texts may differ."""
+    keys = [F.filter(F.transform(c, number_key), is_long_number) for c, _ in levels(F.col(fields), element_type(df, fields))]
     df = df.withColumn("_numkeys", F.array_distinct(F.concat(*keys)))
     return (df.withColumn("_numtexts", shortest_number_texts(F.col("_numkeys")))
             .withColumn(NUMS, F.map_from_arrays("_numkeys", "_numtexts"))

@@ -382,7 +382,7 @@ def seqfile_write_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     written = []
     for gi, ((compression, codec), ids) in enumerate(sorted(groups.items(), key=lambda kv: str(kv[0]))):
         index = spark.createDataFrame([(fid, i) for i, fid in enumerate(ids)], "file_id bigint, _fidx int")
-        part = writable.join(F.broadcast(index), "file_id").drop("pos").withColumnRenamed("_wpos", "pos")
+        part = writable.join(checked_broadcast(index), "file_id").drop("pos").withColumnRenamed("_wpos", "pos")
         out = f"{base}/group={gi}"
         write_map_records(part, out, "_fidx", len(ids), compression, codec)
         written += [(fid, f"{out}/part-r-{i:05d}") for i, fid in enumerate(ids)]
