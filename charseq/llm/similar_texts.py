@@ -40,6 +40,7 @@ BLOCK_TEXTS = 1500
 """Texts that a task compares with each other, or with as many others."""
 
 TEXTS_AT_ONCE = 1000
+MAX_BITS = 1 << 27
 
 _WORDS = WordRule(ASCII_SPACE)
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -193,6 +194,22 @@ def linked_groups(sets: list[np.ndarray], n_left: int = 0) -> np.ndarray:
     return group
 
 
+def likely_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` isn't among ``members``, so that few texts are shuffled
+    to the join that decides.
+
+    Ids are hashed to a bitmap with 32 bits for each member, at most ``MAX_BITS``, which every task
+    gets. Beyond some hundred million members it lets ever more rows pass, but never loses one.
+    """
+    bits = min(MAX_BITS, 1 << max(15, (32 * members.count()).bit_length()))
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    part, bit = F.expr("place div 32768"), F.col("place") % 32768  # a bitmap of Spark has 32768 bits
+    maps = members.select(place.alias("place")).groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("map"))
+    found = rows.withColumn("place", place).withColumn("part", part).join(F.broadcast(maps), "part")
+    byte = F.conv(F.hex(F.substr("map", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns)
+
+
 def _verified(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """``id``, ``hub`` rows that tell which texts of each cluster (``id``, ``label``) hang together."""
     sizes = clusters.groupBy("label").agg(F.count("*").alias("size")).where("size > 1")
@@ -212,7 +229,7 @@ def _verified(rows: DataFrame, clusters: DataFrame) -> DataFrame:
         linked = size[found] > 1
         return pd.DataFrame({"id": ids[linked], "i": key[1], "j": key[2], "first": ids[found[linked]]})
 
-    found = rows.join(placed, "id").select("id", "text", "label", "i", "j", "own").groupBy("label", "i", "j").applyInPandas(
+    found = likely_members(rows, own.select("id")).join(placed, "id").select("id", "text", "label", "i", "j", "own").groupBy("label", "i", "j").applyInPandas(
         solve, "id long, i int, j int, first long")
     return found.select("id", F.xxhash64("i", "j", "first").alias("hub"))
 

@@ -14,7 +14,7 @@ from charseq.llm.exact_duplicates import exact_duplicates
 from charseq.llm.mixing import mix_documents
 from charseq.llm.repeated_lines import remove_repeated_lines
 from charseq.llm.sharding import sharded
-from charseq.llm.similar_texts import linked_groups, similar_texts
+from charseq.llm.similar_texts import likely_members, linked_groups, similar_texts
 from charseq.llm.vector_search import top_products
 from charseq.sources.tables import read_table
 
@@ -132,6 +132,14 @@ def test_similar_texts_of_odd_ids(spark):
     assert similar_texts(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_likely_members_loses_none(spark):
+    rows = spark.range(20_000).withColumn("text", F.lit("x"))
+    members = spark.range(0, 20_000, 100)
+    passed = {r.id for r in likely_members(rows, members).collect()}
+    assert set(range(0, 20_000, 100)) <= passed and len(passed) < 2500
+    assert likely_members(rows, members.limit(0)).count() == 0
+
+
 def test_links_between_two_sides_only():
     a, b = np.arange(10, dtype=np.uint64), np.arange(100, 110, dtype=np.uint64)
     assert linked_groups([a, a, b]).tolist() == [0, 0, 2]
