@@ -10,7 +10,7 @@ from charseq.functions.writables import encode_map, encode_text
 from charseq.plans import records, text
 from charseq.plans.export_jobs import dump_contents, export_contents_json
 from charseq.plans.text import backfill_char_frequency
-from charseq.sinks.text import complete_runs, is_complete, publish, read_lines
+from charseq.sinks.text import complete_runs, is_complete, publish, read_lines, written_rows
 from charseq.sinks.versioned import ChangelogTable
 from charseq.sources.files import move_new
 from charseq.sources.tables import read_table
@@ -193,6 +193,32 @@ def test_written_lines_are_what_is_read(spark, data_dir, tmp_path):
     assert is_complete(spark, path)
 
 
+def test_json_lines_read_back(spark, data_dir):
+    want = {r.rec_id: r.json for r in records.records_to_json(spark, data_dir).collect() if r.json is not None}
+    got = {r.rec_id: r.line for r in records.sink_json_lines(spark, data_dir).collect()}
+    assert got.keys() == want.keys() and all(json.loads(got[i]) == json.loads(want[i]) for i in want)
+
+
+def test_a_changed_output_line_is_seen(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, line string")
+    path = publish(rows.coalesce(1).orderBy("id"), str(tmp_path / "out"))
+    (part,) = (tmp_path / "out").glob("part-*")
+    (tmp_path / "out" / f".{part.name}.crc").unlink()
+    part.write_text("a\nchanged\n")
+    assert [r.line for r in written_rows(rows.select("id"), ["id"], path).orderBy("id").collect()] == ["a", "changed"]
+    part.write_text("a\n")
+    with pytest.raises(Exception, match="one line for each row"):
+        written_rows(rows.select("id"), ["id"], path).collect()
+
+
+def test_dump_with_source(spark, data_dir):
+    paths = {r.file_id: r.path for r in read_table(spark, data_dir, "seq_files").collect()}
+    places = Counter((r.path, r.pos) for r in records.seqfile_dump_with_source(spark, data_dir).collect())
+    known = Counter((paths.get(r.file_id), r.pos) for t in ("seller_records", "seq_pairs")
+                    for r in read_table(spark, data_dir, t).select("file_id", "pos").collect())
+    assert places and all(n <= known[k] for k, n in places.items())
+
+
 def test_unfinished_attempts_are_not_read(spark, tmp_path):
     table = ChangelogTable(spark, str(tmp_path / "log"), ["k"])
     rows = spark.createDataFrame([("a", 1)], "k string, v int")
