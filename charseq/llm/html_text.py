@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from charseq.operators.joins import checked_broadcast
+from charseq.session import materialize
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<!\[CDATA\[(?P<cdata>.*?)\]\]>"
@@ -220,8 +223,8 @@ def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     votes = rows.where("host <> '' and html is not null").select("host", "html").mapInArrow(
         vote, "host string, path string, score long").where("score > 0")
-    winners = (votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
-               .groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")))
+    winners = materialize(votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
+                          .groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")), "host_paths")
 
     kinds = {c: rows.schema[c].dataType.simpleString() for c in ("id", "url")}
 
@@ -239,6 +242,7 @@ def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(paths, pa.string())],
                 ["id", "url", "text", "path"])
 
-    found = rows.join(winners, "host", "left").select("id", "url", "html", "path").mapInArrow(
+    # Pages stay where they are as long as the list of hosts is small enough to send around.
+    found = rows.join(checked_broadcast(winners), "host", "left").select("id", "url", "html", "path").mapInArrow(
         extract, f"id {kinds['id']}, url {kinds['url']}, text string, path string")
     return found.withColumnsRenamed({"id": id_col, "url": url_col})

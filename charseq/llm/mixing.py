@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from charseq.operators.joins import checked_broadcast
 from charseq.session import materialize
 
 CELL_BITS = 12
@@ -92,7 +93,7 @@ def mix_documents(docs: DataFrame, levels: dict[str, str], weights: dict[str, di
     # The cut of each leaf's last epoch: first its cell, then the document in it.
     place = F.xxhash64(F.lit(seed), "full", "id")
     cell = F.shiftrightunsigned("place", 64 - CELL_BITS).cast("int")
-    placed = sizes.join(plan.where("rest > 0"), names).withColumn("place", place).withColumn("cell", cell)
+    placed = sizes.join(checked_broadcast(plan.where("rest > 0")), names).withColumn("place", place).withColumn("cell", cell)
     cells = placed.groupBy(*names, "cell", "rest").agg(F.sum("tokens").alias("in_cell"))
     before = Window.partitionBy(*names).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("before", F.coalesce(F.sum("in_cell").over(before), F.lit(0)))
@@ -104,7 +105,8 @@ def mix_documents(docs: DataFrame, levels: dict[str, str], weights: dict[str, di
         F.min("cell").alias("last_cell"),
         F.max(F.when(F.col("until") <= F.col("rest"), F.struct("place", "id"))).alias("cut"))
 
-    chosen = plan.join(cuts, names, "left")
+    # One row for each leaf; documents stay where they are if these are few enough to send around.
+    chosen = checked_broadcast(materialize(plan.join(cuts, names, "left"), "mix_cuts"))
     # Rows travel as one value, so that their columns may have any name.
     rows = docs.select(F.struct(*(F.col(c) for c in docs.columns if c != epoch_col)).alias("row"),
                        F.col(id_col).alias("id"), *(c.alias(n) for n, c in node.items()))
