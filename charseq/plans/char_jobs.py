@@ -1,7 +1,7 @@
 """The distinct-characters and character-frequency jobs, writing run directories.
 
 A job reads a text listing (see :mod:`charseq.sources.text_files`), writes the paths of
-unreadable files to ``<base>/_quarantine/<run id>-<attempt>``, then writes its sorted result as
+unreadable files to ``<base>/_quarantine/<run id>``, then writes its sorted result as
 ``ch TAB`` or ``ch TAB n`` lines to ``<base>/<run id>``. The committer adds ``_SUCCESS`` only
 after all parts are in place, and the run directory appears by a rename after that; an existing
 one is never overwritten. A stopped run leaves no run directory, so it can start again with the
@@ -10,15 +10,15 @@ same id, and readers never see a partial or doubled result.
 
 from __future__ import annotations
 
-import uuid
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from charseq.functions.chars import CODEPOINT
 from charseq.operators.chars import char_frequency, distinct_chars
-from charseq.sinks.text import (complete_runs, key_value_line, new_run_id, publish, read_key_value_text,
-                                run_directory, write_lines)
+from charseq.sinks.text import (complete_runs, key_value_line, new_run_id, path_exists, publish,
+                                read_key_value_text, run_directory, write_lines)
 from charseq.sources.text_files import read_text_lines, text_lines, unreadable_files, widen
 
 
@@ -31,12 +31,19 @@ def _one_sorted_part(chars: DataFrame) -> DataFrame:
     return chars.repartition(1).sortWithinPartitions("ch")
 
 
+def _quarantine_path(spark: SparkSession, base: str, run_id: int) -> str:
+    """``<base>/_quarantine/<run id>``, or with ``.2`` and so on behind it after stopped attempts."""
+    path = f"{base.rstrip('/')}/_quarantine/{run_id}"
+    names = itertools.chain([path], (f"{path}.{n}" for n in itertools.count(2)))
+    return next(p for p in names if not path_exists(spark, p))
+
+
 def write_alphabet(lines: DataFrame, unreadable: DataFrame, base: str, run_id: int | None = None,
                    unit: str = CODEPOINT) -> str:
     """Write the unreadable paths to ``<base>/_quarantine/<run id>``, then the sorted alphabet
     of ``lines`` as ``ch TAB`` lines to ``<base>/<run id>``; returns the run directory."""
     rid = new_run_id() if run_id is None else run_id
-    write_lines(unreadable.select("path").coalesce(1), f"{base.rstrip('/')}/_quarantine/{rid}-{uuid.uuid4().hex}", "path")
+    write_lines(unreadable.select("path").coalesce(1), _quarantine_path(unreadable.sparkSession, base, rid), "path")
     alphabet = _one_sorted_part(distinct_chars(lines.select("line"), unit=unit))
     return publish(alphabet, run_directory(base, rid), key_value_line("ch"))
 
@@ -45,7 +52,7 @@ def write_char_frequency(lines: DataFrame, unreadable: DataFrame, base: str, run
                          unit: str = CODEPOINT) -> str:
     """Like :func:`write_alphabet`, with ``ch TAB n`` occurrence counts."""
     rid = new_run_id() if run_id is None else run_id
-    write_lines(unreadable.select("path").coalesce(1), f"{base.rstrip('/')}/_quarantine/{rid}-{uuid.uuid4().hex}", "path")
+    write_lines(unreadable.select("path").coalesce(1), _quarantine_path(unreadable.sparkSession, base, rid), "path")
     counts = _one_sorted_part(char_frequency(lines.select("line"), unit=unit))
     return publish(counts, run_directory(base, rid), key_value_line("ch", "n"))
 
