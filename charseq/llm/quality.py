@@ -207,11 +207,16 @@ def fit_scorer(text: np.ndarray, feature: np.ndarray, bad: np.ndarray, rounds: i
     heart. Fitted with Adam over all rows, so the result is the same each time.
     """
     n, size = len(bad), (1 << FEATURE_BITS) + 1
-    seen, share = np.bincount(feature, minlength=size), bad.mean()
+    seen, seen_bad, share = np.zeros(size), np.zeros(size), bad.mean()
+    for at in range(0, len(feature), 1 << 20):  # slices keep the temporary arrays small
+        some = feature[at:at + (1 << 20)]
+        seen += np.bincount(some, minlength=size)
+        seen_bad += np.bincount(some, bad[text[at:at + (1 << 20)]], minlength=size)
     error = np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    telling = np.abs(np.bincount(feature, bad[text], minlength=size) - seen * share) > TELLING * error
+    telling = np.abs(seen_bad - seen * share) > TELLING * error
     telling[:BINS] = True
-    text, feature = text[telling[feature]], feature[telling[feature]]
+    kept = telling[feature]
+    text, feature = text[kept], feature[kept]
     weights, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
     for i in range(1, rounds + 1):
         margin = np.bincount(text, weights[feature], minlength=n) + weights[-1]
