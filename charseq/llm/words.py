@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2 ** 64
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2 ** 64
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -22,28 +22,34 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
 class WordRule:
-    """Words are longest runs of bytes other than ``separators``, with A-Z in lower case."""
+    """Words are longest runs of bytes other than ``separators``, with A-Z in lower case unless ``keep_case``."""
 
-    def __init__(self, separators: bytes):
-        values = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-        values[65:91] = values[97:123]
+    def __init__(self, separators: bytes, keep_case: bool = False):
+        values = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
+        if not keep_case:
+            values[65:91] = values[97:123]
         values[list(separators)] = 0
         self.values = values
         self.inside = values != 0
-        self.up, self.down = _powers(_BASE, 2 * BLOCK), _powers(_INVERSE, 2 * BLOCK)
+        self.up, self.down = powers(BASE, 2 * BLOCK), powers(INVERSE, 2 * BLOCK)
 
     def hashes(self, texts: pa.Array, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all words of all ``texts`` in order, and ``len(texts) + 1`` offsets into
         them. Null texts have no words. With ``first_bytes``, only the beginnings of words count."""
-        offsets, data = _utf8(texts)
-        found, first_words, done, at = [], np.zeros(len(offsets), np.int64), 0, int(offsets[0])
+        words, _, first_words = self.located(texts, first_bytes)
+        return words, first_words
+
+    def located(self, texts: pa.Array, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`hashes`, with the first byte of each word in the array's data between the two."""
+        offsets, data = utf8(texts)
+        found, places, first_words, done, at = [], [], np.zeros(len(offsets), np.int64), 0, int(offsets[0])
         end = int(offsets[-1])
         while at < end:
             stop = self._break(data, offsets, min(at + BLOCK, end), end)
@@ -52,10 +58,13 @@ class WordRule:
             lo, hi = np.searchsorted(offsets, at), np.searchsorted(offsets, stop)
             first_words[lo:hi] = done + np.searchsorted(starts, offsets[lo:hi] - at)
             found.append(words)
+            places.append(starts + at)
             done += len(words)
             at = stop
         first_words[np.searchsorted(offsets, end):] = done
-        return (np.concatenate(found) if found else np.zeros(0, np.uint64)), first_words
+        if not found:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), first_words
+        return np.concatenate(found), np.concatenate(places), first_words
 
     def words(self, text: str) -> list[int]:
         """The hashes of the words of one text."""
@@ -74,7 +83,7 @@ class WordRule:
     def _block(self, data: np.ndarray, text_starts: np.ndarray, first_bytes: int | None) -> tuple[np.ndarray, np.ndarray]:
         n = len(data)
         if n > len(self.up):  # a single word longer than a block
-            self.up, self.down = _powers(_BASE, 2 * n), _powers(_INVERSE, 2 * n)
+            self.up, self.down = powers(BASE, 2 * n), powers(INVERSE, 2 * n)
         edge = np.zeros(n + 1, bool)
         edge[text_starts] = True
         inside = np.zeros(n + 2, bool)
@@ -88,7 +97,7 @@ class WordRule:
         return mix((total[ends] - total[starts]) * self.down[starts]), starts
 
 
-def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and bytes of a string array, without copying them."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()

@@ -1,6 +1,7 @@
 """Operations on whole corpora against brute force: copies, shards, search, mixing."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -170,22 +171,58 @@ def test_vector_search_with_ties_and_odd_rows(spark):
     assert top_products(vectors.limit(0), F.col("id") == 7, k=3).count() == 0
 
 
-def test_repeated_lines(spark, data_dir, texts):
-    lines = {i: (t.split("\n") if t is not None else []) for i, t in texts.items()}
-    first, removed = {}, defaultdict(set)
-    for i in sorted(lines):
-        full = [n for n, line in enumerate(lines[i]) if line.strip(" \t\r\v\f")]
-        for at in range(len(full) - 2):
-            window = tuple(lines[i][n].strip(" \t\r\v\f") for n in full[at:at + 3])
-            doc, place = first.setdefault(window, (i, at))
-            if (doc, place) != (i, at):
-                removed[i] |= set(full[max(at, place + 3 if doc == i else 0):at + 3])
-    got = queries.documents_without_repeated_lines(spark, data_dir).collect()
+def repeated_words(texts):
+    """For each text, which of its words belong to three lines or 51 words in a row that occurred before."""
+    first, removed = {}, {}
+    for i in sorted(texts):
+        lines = [line for line in (re.findall(r"[^\t-\r ]+", x) for x in (texts[i] or "").split("\n")) if line]
+        words, starts = [w for line in lines for w in line], np.cumsum([0, *map(len, lines)]).tolist()
+        removed[i] = np.zeros(len(words), bool)
+        runs = [(starts[n], starts[n + 3], hash(tuple(map(tuple, lines[n:n + 3])))) for n in range(len(lines) - 2)]
+        runs += [(n, n + 51, hash(tuple(words[n:n + 51]))) for n in range(len(words) - 50)]
+        for start, end, run in runs:
+            doc, place = first.setdefault(run, (i, start))
+            if (doc, place) != (i, start):
+                removed[i][max(start, place + end - start if doc == i else 0):end] = True
+    return removed
+
+
+def check_removed(got, texts):
+    removed = repeated_words(texts)
     assert len(got) == len(texts)
     for r in got:
-        assert set(r.removed_lines) == removed.get(r.doc_id, set())
-        kept = [line for n, line in enumerate(lines[r.doc_id]) if n not in removed.get(r.doc_id, ())]
-        assert r.text == (None if texts[r.doc_id] is None else "\n".join(kept))
+        at, kept, gone = 0, [], set()
+        for n, line in enumerate((texts[r.doc_id] or "").split("\n")):
+            words = re.findall(r"[^\t-\r ]+", line)
+            marks = removed[r.doc_id][at:at + len(words)]
+            at += len(words)
+            if words and marks.all():
+                gone.add(n)
+            else:
+                kept.append([w for w, mark in zip(words, marks, strict=True) if not mark] if marks.any() else line)
+        assert set(r.removed_lines) == gone
+        if texts[r.doc_id] is None:
+            assert r.text is None
+            continue
+        lines = r.text.split("\n") if kept else [r.text]
+        assert [re.findall(r"[^\t-\r ]+", x) if isinstance(k, list) else x for x, k in zip(lines, kept or [""], strict=True)] == (kept or [""])
+    return removed
+
+
+def test_repeated_lines(spark, data_dir, texts):
+    check_removed(queries.documents_without_repeated_lines(spark, data_dir).collect(), texts)
+
+
+def test_passages_inside_lines(spark):
+    """Passages of 49 to 120 words between own words, in one line or broken into others."""
+    draw = random.Random(5)
+    own = lambda n: [f"w{draw.randrange(10 ** 9)}" for _ in range(n)]
+    texts, passages = {}, [own(n) for n in (49, 50, 51, 52, 60, 75, 120)]
+    for i in range(70):
+        words = own(draw.randrange(40)) + passages[i % 7] + own(draw.randrange(40))
+        texts[i] = "".join(w + ("\n" if draw.random() < 0.05 * (i % 3) else " ") for w in words)
+    removed = check_removed(remove_repeated_lines(documents(spark, texts.values())).collect(), texts)
+    assert all(removed[i].sum() >= len(passages[i % 7]) for i in range(7, 70) if i % 7 > 1)
 
 
 def test_repeated_lines_of_odd_rows(spark):
