@@ -6,7 +6,8 @@
 3. Every page is read again and gives the text under its host's winning path. A page without
    that path gives the text under its own best container.
 
-Menus, adverts and other page furniture are left out in both passes.
+Menus, adverts and other page furniture are left out in both passes. Names of classes and forms
+only suggest furniture: where such elements hold most of the running text, they are layout.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe template svg math object select xmp noembed".split())
 """Elements whose whole content is not text of the page."""
 
-FURNITURE = frozenset("head nav footer aside form button dialog menu fieldset".split())
+FURNITURE = frozenset("head nav footer aside button dialog menu fieldset".split())
 FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar".split())
 FURNITURE_CLASS = re.compile(
     r"^(?!(?:has|no|with|without)[-_])(?:.*[-_])?(?:ad|ads|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|"
@@ -47,6 +48,8 @@ FURNITURE_CLASS = re.compile(
     r"comments?|disqus|replies|respond|breadcrumbs?|pagination|pager|menu|nav|navbar|navigation|toolbar|footer|"
     r"copyright|masthead|skip)(?:[-_]|$)|(?:(?:site|page|main|top)[-_]?)?header$")
 """Class names and ids of menus, sidebars, adverts, notices and reader comments."""
+COMMENTS_CLASS = re.compile(r"(?:.*[-_])?(?:comments?|disqus|replies|respond)(?:[-_]|$)")
+"""Those of reader comments, which may well be longer than the article."""
 
 _CLOSES_P = frozenset(
     "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 "
@@ -57,10 +60,11 @@ _SCOPE = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td":
 
 
 class _Element:
-    __slots__ = ("tag", "path", "hidden", "inside", "parent")
+    __slots__ = ("tag", "path", "hidden", "suspect", "inside", "parent")
 
-    def __init__(self, tag: str, path: str, hidden: bool, inside: bool, parent: _Element | None):
+    def __init__(self, tag: str, path: str, hidden: bool, suspect: frozenset[str], inside: bool, parent: _Element | None):
         self.tag, self.path, self.hidden, self.inside, self.parent = tag, path, hidden, inside, parent
+        self.suspect = suspect  # names that suggest furniture, of this element and those around it
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], inside: bool) -> bool:
@@ -69,18 +73,46 @@ def _is_furniture(tag: str, attributes: dict[str, str], inside: bool) -> bool:
         return True
     if attributes.get("role", "").lower() in FURNITURE_ROLES or attributes.get("aria-hidden", "").lower() == "true":
         return True
-    if re.search(r"display\s*:\s*none", attributes.get("style", "").lower()):
-        return True
+    return bool(re.search(r"display\s*:\s*none", attributes.get("style", "").lower()))
+
+
+def _suspect_name(tag: str, attributes: dict[str, str]) -> str | None:
+    """The name, without digits, that suggests that an element is furniture."""
     if tag in ("html", "body", "main", "article", "h1"):
-        return False
+        return None
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
-    return any(FURNITURE_CLASS.match(x) for x in names)
+    found = next((x for x in names if FURNITURE_CLASS.match(x)), None)
+    return re.sub(r"\d+", "", found) if found else "<form>" if tag == "form" else None
 
 
-def text_blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
+def text_blocks(page: str) -> list[tuple[_Element, str, int]]:
     """Blocks of text in page order: innermost element, text with its markup references, and how
-    many of its characters are in links. Blocks in page furniture are left out."""
-    top = _Element("", "", False, False, None)
+    many of its characters are in links. Blocks in page furniture are left out.
+
+    Elements with a name of furniture, and forms, are kept if all of that name together hold most of
+    the running text: of that in articles, if the page marks any. Reader comments don't count for
+    this, and are only kept if they hold a main heading.
+    """
+    blocks = list(_all_blocks(page))
+    if not any(e.suspect for e, _, _ in blocks):
+        return blocks
+    headed = {x for e, text, _ in blocks if e.tag == "h1" and text.strip() for x in e.suspect}
+    comments = {x for e, _, _ in blocks for x in e.suspect if COMMENTS_CLASS.match(x)} - headed
+    blocks = [b for b in blocks if not b[0].suspect & comments]
+    running = [(e, max(0, len(text.strip()) - 2 * linked)) for e, text, linked in blocks]
+    running = [(e, n) for e, n in running if e.inside and n] or running
+    held: dict[str, int] = {}
+    for e, n in running:
+        for name in e.suspect:
+            held[name] = held.get(name, 0) + n
+    total = sum(n for _, n in running)
+    layout = {name for name, n in held.items() if 2 * n > total}
+    return [b for b in blocks if b[0].suspect <= layout]
+
+
+def _all_blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
+    """As :func:`text_blocks`, with those that only a name or a form makes suspect."""
+    top = _Element("", "", False, frozenset(), False, None)
     now, parts, linked, in_link, at = top, [], 0, False, 0
     size = len(page)
     while at < size:
@@ -111,7 +143,7 @@ def text_blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
             if ends or not attributes.strip() or tag in VOID:
                 continue
             found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)}
-            if not _is_furniture(tag, found, now.inside):
+            if not _is_furniture(tag, found, now.inside) and not _suspect_name(tag, found):
                 continue
             end = _end_of(page, at, tag)  # hidden or advertising text within a line
             at = end
@@ -137,8 +169,10 @@ def text_blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
         found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(token["attributes"])}
         name = re.sub(r"\d+", "", next(iter(found.get("class", "").lower().split()), ""))
         inside = now.inside or tag in ("article", "main")
+        suspect = _suspect_name(tag, found)
         now = _Element(tag, f"{now.path}/{tag}{'.' if name else ''}{name}",
-                       now.hidden or _is_furniture(tag, found, now.inside), inside, now)
+                       now.hidden or _is_furniture(tag, found, now.inside),
+                       now.suspect | {suspect} if suspect else now.suspect, inside, now)
     if parts:
         yield now, "".join(parts), linked
 

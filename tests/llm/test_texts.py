@@ -140,6 +140,19 @@ def test_page_text_leaves_out_furniture(spark):
     assert page_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='elementor-widget'><h1>Title</h1></div><div class='elementor-widget'><p>{0}</p><p>{0}</p></div>",
+    "<div class='content-with-sidebar'><h1>Title</h1><p>{0}<p>{0}</div>",
+    "<form action='page.aspx'><div><h1>Title</h1><p>{0}</p><p>{0}</p><div class='sidebar'>Side</div></div></form>",
+    "<form><article><h1>Title</h1><p>{0}</p><p>{0}</p></article><div class='related'>{0}{0}{0}</div></form>",
+])
+def test_page_text_in_wrappers_named_like_furniture(spark, page):
+    text = "A sentence of the article. " * 5
+    html = f"<html><body><nav>Menu</nav>{page.format(text)}<div id='comments'>{text * 9}</div></body></html>"
+    pages = spark.createDataFrame([(1, "http://a/", html)], "page_id long, url string, html string")
+    assert page_text(pages).first().text == "\n\n".join(["Title", text.strip(), text.strip()])
+
+
 def test_page_text_of_the_tables(spark, data_dir):
     got = {r.page_id: r for r in queries.main_page_text(spark, data_dir).collect()}
     for page in read_table(spark, data_dir, "pages").collect():
