@@ -1,6 +1,6 @@
 """Main text of web pages, found by a vote on where each host keeps its articles.
 
-1. Every page scores its containers by the running text they hold and names the best one by its
+1. Every page names the smallest container that holds nearly all of its running text by its
    generalised path: tags with their first class, digits removed (``body/div.post``).
 2. Spark adds up the votes per host; the path with the most text behind it wins.
 3. Every page is read again and gives the text under its host's winning path. A page without
@@ -59,6 +59,13 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 _SCOPE = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}}
 
 
+_PARTS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li ul ol dd dt dl td th tr tbody thead table figure figcaption".split())
+"""Elements that are parts of a text rather than its container."""
+
+NEARLY_ALL = 0.95
+"""The share of a page's running text that its container holds at least."""
+
+
 class _Element:
     __slots__ = ("tag", "path", "hidden", "suspect", "inside", "parent")
 
@@ -187,9 +194,9 @@ def _end_of(page: str, at: int, tag: str) -> int:
 
 
 def best_container(page: str) -> tuple[str, int]:
-    """Path and score of the container that holds most of the running text of ``page``.
+    """Path and score of the smallest container that holds nearly all of the running text of ``page``.
 
-    A block counts for the element around its paragraph. The container grows to the nearest
+    A block counts for all elements around its paragraph. The container grows to the nearest
     element that also holds a main heading, since titles often stand beside the body of a text.
     """
     scores: dict[_Element, int] = {}
@@ -200,15 +207,32 @@ def best_container(page: str) -> tuple[str, int]:
         if element.tag == "h1":
             headings.append(element)
         holder = element
-        while holder.parent is not None and holder.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote",
-                                                           "li", "ul", "ol", "dd", "dt", "dl", "td", "th", "tr",
-                                                           "tbody", "thead", "table", "figure", "figcaption"):
+        while holder.parent is not None and holder.tag in _PARTS:
             holder = holder.parent
-        scores[holder] = scores.get(holder, 0) + len(text) - 2 * linked
+        scores[holder] = scores.get(holder, 0) + max(0, len(text.strip()) - 2 * linked)
     if not scores:
         return "", 0
-    best = max(scores, key=scores.get)
-    score = scores[best]
+    total = sum(scores.values())
+    inner: dict[_Element, list[_Element]] = {}
+    seen, top = set(), None
+    for e in scores:
+        while e not in seen:
+            seen.add(e)
+            if e.parent is None:
+                top = e
+                break
+            inner.setdefault(e.parent, []).append(e)
+            e = e.parent
+    # Elements come behind those around them, so that the sums of inner ones are ready first.
+    order = [top]
+    for e in order:
+        order += inner.get(e, [])
+    sums = dict.fromkeys(order, 0) | scores
+    for e in reversed(order[1:]):
+        sums[e.parent] += sums[e]
+    best = top
+    while total and (step := next((e for e in inner.get(best, []) if sums[e] >= NEARLY_ALL * total), None)):
+        best = step
     above, e = [], best
     while e is not None:
         above.append(e)
@@ -217,9 +241,8 @@ def best_container(page: str) -> tuple[str, int]:
         e = heading
         while e not in above:
             e = e.parent
-        if e.tag not in ("", "html", "body"):
-            best = above[max(above.index(e), above.index(best))]
-    return best.path, max(score, 1)
+        best = above[max(above.index(e), above.index(best))]
+    return best.path, max(total, 1)
 
 
 def container_text(page: str, path: str) -> str | None:

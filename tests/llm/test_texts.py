@@ -153,6 +153,18 @@ def test_page_text_in_wrappers_named_like_furniture(spark, page):
     assert page_text(pages).first().text == "\n\n".join(["Title", text.strip(), text.strip()])
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='lead'><p>{0}</div><section class='a'><p>{0}{0}</section><section class='b'><p>{0}</section>",
+    "<h1>Title</h1><div class='lead'>Lead</div><div class='story'><p>{0}<p>{0}</div>",
+    "<div class='text'><h1>Title</h1><div class='a'><p>{0}</div><div class='b'><p>{0}{0}</div></div>",
+])
+def test_page_text_of_articles_in_parts(spark, page):
+    html = f"<html><body><nav>Menu</nav>{page.format('A sentence of the article. ' * 5)}<footer>Foot</footer></body></html>"
+    pages = spark.createDataFrame([(1, "http://a/", html)], "page_id long, url string, html string")
+    expected = re.sub(r"<[^>]+>", " ", page.format("A sentence of the article. " * 5)).split()
+    assert page_text(pages).first().text.split() == expected
+
+
 def test_page_text_of_the_tables(spark, data_dir):
     got = {r.page_id: r for r in queries.main_page_text(spark, data_dir).collect()}
     for page in read_table(spark, data_dir, "pages").collect():
