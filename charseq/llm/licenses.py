@@ -32,16 +32,43 @@ TEMPLATES = [
     ("apache-2.0", "licensed under the apache [software] license [version] 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the "
                    "license at {0,8} apache.org licenses license-2.0"),
-    ("bsd", "redistribution and use in source and binary forms [with or without modification] are permitted provided "
-            "that the following conditions are met"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
+            "the following conditions are met {0,1} redistributions of source code must retain the above copyright notice "
+            "this list of conditions and the following disclaimer {0,1} redistributions in binary form must reproduce the "
+            "above copyright notice this list of conditions and the following disclaimer in the documentation and or other "
+            "materials provided with the distribution "
+            "[{0,1} all advertising materials mentioning features or use of this software must display the following "
+            "acknowledgement this product includes software developed by {1,12}] "
+            "[{0,1} neither the name of {1,12} nor the names of its contributors may be used to endorse or promote products "
+            "derived from this software without specific prior written permission] "
+            "[{0,1} the name of the author may not be used to endorse or promote products derived from this software "
+            "without specific prior written permission] "
+            "this software is provided by {1,12} as is and any express or implied warranties including but not limited to "
+            "the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event "
+            "shall {1,12} be liable for any direct indirect incidental special exemplary or consequential damages including "
+            "but not limited to procurement of substitute goods or services loss of use data or profits or business "
+            "interruption however caused and on any theory of liability whether in contract strict liability or tort "
+            "including negligence or otherwise arising in any way out of the use of this software even if advised of the "
+            "possibility of such damage"),
     ("cc-by-nc-4.0", "licensed under [a] [the] [creative commons] {0,2} cc by-nc [version] 4.0"),
+    ("cc-by-nc-4.0", "licensed under [a] [the] creative commons attribution-noncommercial 4.0 international [public] license"),
     ("gpl-3.0", "licensed under the [terms of the] gnu general public license [as published by the free software "
                 "foundation] [either] version 3 [of the license] [or any later version]"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files [the software] to deal in [the software] {0,2} without restriction"),
+    ("gpl-3.0", "under the terms of the gnu general public license as published by the free software foundation [either] "
+                "version 3 [of the license]"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files the software to deal in the software without restriction including without limitation "
+            "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to "
+            "permit persons to whom the software is furnished to do so subject to the following conditions the above "
+            "copyright notice and this permission notice [including the next paragraph] shall be included in all copies "
+            "or substantial portions of the software the software is provided as is without warranty of any kind express "
+            "or implied including but not limited to the warranties of merchantability fitness for a particular purpose "
+            "and noninfringement in no event shall {1,12} be liable for any claim damages or other liability whether in an "
+            "action of contract tort or otherwise arising from out of or in connection with the software or the use or "
+            "other dealings in the software"),
     ("mit", "[released] [licensed] under the mit license"),
 ]
-"""Grants and notices of common licenses, as (label, template)."""
+"""Notices of common licenses, and the whole texts of the short ones, as (label, template)."""
 
 _RULE = WordRule(ASCII_OTHER)
 

@@ -73,6 +73,46 @@ def test_license_phrases_against_a_plain_search(spark, data_dir):
         assert 0 <= row.score <= 1
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+CC = "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
+
+
+def test_official_license_wording(spark):
+    """Texts with one changed word are made up for the test."""
+    two_clauses = re.sub(r"3\. Neither.*?permission\.\n", "", BSD, flags=re.S)
+    wording = {MIT: "mit", BSD: "bsd", two_clauses: "bsd", GPL: "gpl,gpl-3.0", CC: "cc-by-nc-4.0",
+               MIT.replace("shall be included", "may be included"): "", BSD.replace("must reproduce", "may omit"): "",
+               GPL.replace("version 3", "version 2"): "gpl", CC.replace("NonCommercial", "NonCommercial-ShareAlike"): ""}
+    docs = spark.createDataFrame(list(enumerate(wording)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_summary(license_spans(docs)).collect()}
+    assert [got[i] for i in range(len(wording))] == list(wording.values())
+
+
 def test_license_spans_of_odd_rows(spark):
     rows = [(i, t, "x") for i, t in enumerate(ODD_TEXTS)] + [(None, "MIT License", "x"), (None, "MIT License", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
