@@ -6,10 +6,10 @@ The index maps the 64-bit hash of a text to the copies of that text. Its parts:
 * **directory**: the leading bits of a hash name a bucket. It starts with one bucket and
   doubles while any bucket holds more than ``bucket_bytes`` of different texts, so that only
   overfull buckets are split. It has at most ``2 ** MAX_DEPTH`` slots, whatever the input;
-* **chains**: each bucket's owner compares the texts of its range of hashes byte by byte.
-  Texts that share a hash but differ stay apart. Copies are folded together in the tasks that
-  read them, before any text is sent on, so a text that makes up a third of all documents
-  costs its owner one row for each of those tasks.
+* **chains**: texts with the same bucket and hash are grouped byte by byte, so texts that share a
+  hash but differ stay apart. A bucket's texts spread over all tasks. Copies are folded together
+  in the tasks that read them, before any text is sent on, so a text that makes up a third of all
+  documents costs one row for each of those tasks.
 """
 
 from __future__ import annotations
