@@ -7,8 +7,8 @@ pairs, a word plays two parts:
   edit changes at most one of them;
 * as **grams** it shows all its pieces that are as long as a near word's chunks can be.
 
-Near words therefore share a piece, at places that are at most one apart. Pairs that do are
-verified by edit distance. Pieces are half a word long, so that common endings alone seldom
+Near words therefore share a piece, at places that are at most one apart (as far as their lengths
+differ). Pairs that do are verified by edit distance. Pieces are half a word long, so that common endings alone seldom
 bring two words together.
 
 Words are counted before anything else, so all later steps work on the vocabulary and not on the text.
@@ -41,18 +41,20 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     """All ordered pairs of near words of ``vocabulary`` (``word``, ``n``) as (``word``, ``near``, ``near_n``)."""
     size = F.length("word")
     half = F.floor(size / 2).cast("int")
-    first, last = (F.struct(start.alias("place"), F.substr("word", start, half).alias("piece"))
-                   for start in (F.lit(1), size - half + 1))
-    chunks = vocabulary.select("word", "n", F.explode(F.array(first, last)).alias("chunk")).select(
-        F.col("word").alias("near"), F.col("n").alias("near_n"), "chunk.piece",
-        F.explode(F.sequence(F.col("chunk.place") - 1, F.col("chunk.place") + 1)).alias("place"))
+    # A near word is ``shift`` characters longer. It has the unchanged chunk at the same distance from its own
+    # beginning or end.
+    chunks = vocabulary.select("word", "n", F.explode(F.array(*(F.lit(d) for d in (-1, 0, 1)))).alias("shift")).select(
+        F.col("word").alias("near"), F.col("n").alias("near_n"), (size + F.col("shift")).alias("size"),
+        F.explode(F.array(
+            F.struct(F.lit(1).alias("place"), F.substr("word", F.lit(1), half).alias("piece")),
+            F.struct((size - half + 1 + F.col("shift")).alias("place"), F.substr("word", size - half + 1, half).alias("piece"))
+        )).alias("chunk")).select("near", "near_n", "size", "chunk.*")
     # The halves of words that are at most one character shorter or longer.
     halves = F.array_distinct(F.array(F.floor((size - 1) / 2).cast("int"), F.floor((size + 1) / 2).cast("int")))
-    grams = (vocabulary.select("word", F.explode(halves).alias("half"))
-             .select("word", "half", F.explode(F.sequence(F.lit(1), F.length("word") - F.col("half") + 1)).alias("place"))
-             .select("word", "place", F.substr("word", "place", "half").alias("piece")))
-    pairs = grams.join(chunks, ["piece", "place"]).where(
-        (F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1))
+    grams = (vocabulary.select("word", size.alias("size"), F.explode(halves).alias("half"))
+             .select("*", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("half") + 1)).alias("place"))
+             .select("word", "size", "place", F.substr("word", "place", "half").alias("piece")))
+    pairs = grams.join(chunks, ["piece", "place", "size"]).where(F.levenshtein("word", "near", 1) == 1)
     return pairs.select("word", "near", "near_n").distinct()
 
 
