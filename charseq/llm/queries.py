@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from charseq.llm.exact_duplicates import exact_duplicates
 from charseq.llm.html_text import page_text
 from charseq.llm.licenses import license_spans, license_summary
+from charseq.llm.minhash_copies import near_copies
 from charseq.llm.mixing import mix_documents
 from charseq.llm.piece_transducer import decode_pieces, default_model_file, encode_pieces
 from charseq.llm.quality import score_quality, train_quality_scorer
@@ -89,3 +90,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of texts that are at least 80 % alike, directly or through others."""
     return similar_texts(read_table(spark, data_dir, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, of which the first is kept."""
+    return near_copies(read_table(spark, data_dir, "documents"))

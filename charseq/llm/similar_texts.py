@@ -11,9 +11,8 @@ order is therefore a filter that loses no link, and candidates must pass all of
    rarest prefix under each order. Texts that share prefix shingles, directly or through others,
    form a cluster; clusters of one order are split by the next. Frequent lines and passages come
    last in these orders, so they don't bring texts together.
-3. **Verification.** Inside a cluster all shingles of the whole texts are compared exactly. Large
-   clusters are solved in pairs of blocks, and each task returns only which texts hang together,
-   never pairs.
+3. **Verification.** Inside a cluster all shingles of the whole texts are compared exactly, in blocks
+   of bounded size. Each task returns only which texts hang together, never pairs.
 
 Texts with the same set of shingles are represented by the one with the smallest id.
 """
@@ -28,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from charseq.llm.linked_texts import confirmed_groups, connected
 from charseq.llm.words import ASCII_SPACE, WordRule, mix
 from charseq.session import materialize
 
@@ -36,11 +36,7 @@ LINK = (4, 5)
 """The similarity from which texts link, as a fraction."""
 
 TIE_BREAKS = 2
-BLOCK_TEXTS = 1500
-"""Texts that a task compares with each other, or with as many others."""
-
 TEXTS_AT_ONCE = 1000
-MAX_BITS = 1 << 27
 
 _WORDS = WordRule(ASCII_SPACE)
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -127,28 +123,6 @@ def _shown_shingles(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(read, "id long, token long")
 
 
-def connected(pairs: DataFrame) -> DataFrame:
-    """``id``, ``label`` for rows ``id``, ``hub``: ids that meet at a hub, directly or through others, get
-    one of these ids as their common label, and ids that meet no other have themselves.
-
-    In each round every id joins the smallest id that it meets at a hub, and the ids that remain
-    stand for those that joined them. Hubs with a single id left are done, so most of the rows
-    go after the first round. It ends when no hub is left.
-    """
-    def open_hubs(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hub").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least < last").select("hub", "least")
-
-    labels = materialize(pairs.select("id").distinct().withColumn("label", F.col("id")), "labels")
-    rows = materialize(pairs.join(open_hubs(pairs), "hub"), "hub_pairs")
-    while not rows.isEmpty():
-        joins = materialize(rows.groupBy("id").agg(F.min("least").alias("to")), "joins")
-        labels = materialize(labels.join(joins.select(F.col("id").alias("label"), "to"), "label", "left").select(
-            "id", F.coalesce("to", "label").alias("label")), "labels")
-        rest = rows.join(joins, "id").select(F.col("to").alias("id"), "hub").distinct()
-        rows = materialize(rest.join(open_hubs(rest), "hub"), "hub_pairs")
-    return labels
-
-
 def _common(of: np.ndarray, token: np.ndarray, n: int) -> np.ndarray:
     """How many tokens each two of ``n`` sets share, for (set, token) rows sorted by token.
 
@@ -173,17 +147,14 @@ def _common(of: np.ndarray, token: np.ndarray, n: int) -> np.ndarray:
     return common
 
 
-def linked_groups(sets: list[np.ndarray], n_left: int = 0) -> np.ndarray:
-    """For each set the position of the first one it hangs together with, through links between any
-    two, or only between the first ``n_left`` and the others."""
+def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the position of the first one it hangs together with over links."""
     n = np.array([len(s) for s in sets], np.int64)
     _, token = np.unique(np.concatenate(sets), return_inverse=True)
     order = np.argsort(token, kind="stable")
     overlap = _common(np.repeat(np.arange(len(sets)), n)[order], token[order], len(sets))
     np.fill_diagonal(overlap, n)
     links = LINK[1] * overlap >= LINK[0] * (n[:, None] + n[None, :] - overlap)
-    if n_left:
-        links[:n_left, :n_left] = links[n_left:, n_left:] = False
     group = np.full(len(sets), -1)
     for i in range(len(sets)):
         if group[i] < 0:
@@ -194,44 +165,8 @@ def linked_groups(sets: list[np.ndarray], n_left: int = 0) -> np.ndarray:
     return group
 
 
-def likely_members(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``id`` isn't among ``members``, so that few texts are shuffled
-    to the join that decides.
-
-    Ids are hashed to a bitmap with 32 bits for each member, at most ``MAX_BITS``, which every task
-    gets. Beyond some hundred million members it lets ever more rows pass, but never loses one.
-    """
-    bits = min(MAX_BITS, 1 << max(15, (32 * members.count()).bit_length()))
-    place = F.pmod(F.xxhash64("id"), F.lit(bits))
-    part, bit = F.expr("place div 32768"), F.col("place") % 32768  # a bitmap of Spark has 32768 bits
-    maps = members.select(place.alias("place")).groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("map"))
-    found = rows.withColumn("place", place).withColumn("part", part).join(F.broadcast(maps), "part")
-    byte = F.conv(F.hex(F.substr("map", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns)
-
-
-def _verified(rows: DataFrame, clusters: DataFrame) -> DataFrame:
-    """``id``, ``hub`` rows that tell which texts of each cluster (``id``, ``label``) hang together."""
-    sizes = clusters.groupBy("label").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
-    # Each text meets its own block and all others; a pair of blocks is one group.
-    own = clusters.join(sizes, "label").withColumn("blocks", blocks).withColumn(
-        "own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    placed = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own")
-
-    def solve(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("id").sort_values(["own", "id"])
-        sets = [hashes[a:b] for _, hashes, at in shingle_sets(pa.array(group["text"], pa.string())) for a, b in zip(at, at[1:])]
-        n_left = int((group["own"] == key[1]).sum()) if key[1] != key[2] else 0
-        ids, found = group["id"].to_numpy(), linked_groups(sets, n_left)
-        size = np.bincount(found, minlength=len(ids))
-        linked = size[found] > 1
-        return pd.DataFrame({"id": ids[linked], "i": key[1], "j": key[2], "first": ids[found[linked]]})
-
-    found = likely_members(rows, own.select("id")).join(placed, "id").select("id", "text", "label", "i", "j", "own").groupBy("label", "i", "j").applyInPandas(
-        solve, "id long, i int, j int, first long")
-    return found.select("id", F.xxhash64("i", "j", "first").alias("hub"))
+def _linked(group: pd.DataFrame) -> np.ndarray:
+    return linked_groups([h[a:b] for _, h, at in shingle_sets(pa.array(group["text"], pa.string())) for a, b in zip(at, at[1:])])
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -270,7 +205,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         sizes = clusters.groupBy("label").count().where("count > 1")
         clusters = materialize(clusters.join(sizes, "label", "left_semi"), "clusters")
 
-    groups = connected(materialize(_verified(known, clusters), "verified"))
+    groups = confirmed_groups(known, clusters.join(classes.select(F.col("first").alias("id"), "n"), "id"), _linked)
     smallest = groups.groupBy("label").agg(F.min("id").alias("component"))
     members = groups.join(smallest, "label").select(F.col("id").alias("first"), "component")
     found = classes.join(members, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from charseq.llm import queries
 from charseq.llm.exact_duplicates import exact_duplicates
+from charseq.llm.linked_texts import likely_members
 from charseq.llm.mixing import mix_documents
 from charseq.llm.repeated_lines import remove_repeated_lines
 from charseq.llm.sharding import sharded
-from charseq.llm.similar_texts import likely_members, linked_groups, similar_texts
+from charseq.llm.similar_texts import linked_groups, similar_texts
 from charseq.llm.vector_search import top_products
 from charseq.sources.tables import read_table
 
@@ -141,11 +142,10 @@ def test_likely_members_loses_none(spark):
     assert likely_members(rows, members.limit(0)).count() == 0
 
 
-def test_links_between_two_sides_only():
+def test_linked_groups_of_equal_sets():
     a, b = np.arange(10, dtype=np.uint64), np.arange(100, 110, dtype=np.uint64)
     assert linked_groups([a, a, b]).tolist() == [0, 0, 2]
-    assert linked_groups([a, a, b], 2).tolist() == [0, 1, 2]
-    assert linked_groups([a, b, a], 2).tolist() == [0, 1, 0]
+    assert linked_groups([a, b, a]).tolist() == [0, 1, 0]
 
 
 def test_nearest_embeddings(spark, data_dir):
