@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from charseq.session import materialize
 
-BLOCK_TEXTS = 1500
+BLOCK_TEXTS = 3000
 BLOCK_WORDS = 4_000_000
 """Texts, and words in them, that a task takes from one cluster. A longer text is a block of its own."""
 
@@ -27,9 +27,9 @@ def connected(pairs: DataFrame) -> DataFrame:
     one of these ids as their common label, and ids that meet no other have themselves.
 
     In each round every id follows the id that comes first among those it meets, in an order drawn
-    anew for the round, and that one's leader in turn. Those that lead stand for the others from
-    then on, so that even a long chain of ids loses most of them in every round. Hubs with a single
-    id left are done. It ends when no hub is left.
+    anew for the round. Those that lead stand for the others from then on, so that even a long chain
+    loses half of its ids in every round. Hubs with a single id left are done. It ends when no hub is
+    left.
     """
     def open_hubs(rows: DataFrame, turn: int) -> DataFrame:
         first = F.min_by("id", F.struct(F.xxhash64("id", F.lit(turn)), "id"))
@@ -41,9 +41,6 @@ def connected(pairs: DataFrame) -> DataFrame:
     while not rows.isEmpty():
         leads = materialize(rows.groupBy("id").agg(
             F.min_by("lead", F.struct(F.xxhash64("lead", F.lit(turn)), "lead")).alias("to")), "leads")
-        for _ in range(2):  # each time twice as far; chains of leaders are short, as their order is random
-            leads = leads.join(leads.select(F.col("id").alias("to"), F.col("to").alias("next")), "to").select("id", F.col("next").alias("to"))
-        leads = materialize(leads, "leads")
         labels = materialize(labels.join(leads.select(F.col("id").alias("label"), "to"), "label", "left").select(
             "id", F.coalesce("to", "label").alias("label")), "labels")
         turn += 1
@@ -106,16 +103,16 @@ def confirmed_groups(texts: DataFrame, clusters: DataFrame, link: Linker) -> Dat
     if large.isEmpty():
         return connected(hubs)
 
-    def grouped(hubs: DataFrame) -> DataFrame:
-        return materialize(large.join(connected(hubs).withColumnRenamed("label", "group"), "id"), "groups")
-
     first = hubs.join(large, "id").groupBy("label", "hub").agg(F.min(F.struct("id", "n", *more)).alias("first")).select("label", "first.*")
     firsts = _in_blocks(first, "label", 1).select("id", key, *more)
     hubs = materialize(hubs.union(_linked(texts, firsts, link)), "links")
-    groups = grouped(hubs)
+    labels = connected(hubs)
 
+    groups = materialize(large.join(labels.withColumnRenamed("label", "group"), "id"), "groups")
     sizes = groups.groupBy("label", "group").agg(F.count("*").alias("size"))
     main = sizes.groupBy("label").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    if main.isEmpty():
+        return labels
     rest = groups.join(main, "label").select("id", "n", *more, F.struct("label", (F.col("group") == F.col("main")).alias("inside")).alias("side"))
     rest = materialize(_in_blocks(rest, "side", 2).select("id", "side.*", "block", "blocks", *more), "sides")
     outside = rest.where("not inside").groupBy("label").agg(F.max("blocks").alias("outer"))
