@@ -131,7 +131,7 @@ def dump_directory(spark, directory: str, out: str, names: Sequence[str] | None
     ``ordered`` the lines follow the files' path order and record order (one sort).
     """
     files, maps, pairs = scan_export_directory(spark, directory)
-    texts = with_record_text(maps, map_line(names, shift), ["file_id", "pos"])
+    texts = materialize(with_record_text(maps, map_line(names, shift), ["file_id", "pos"]), "record_texts")
     write_undecodable(texts.join(files, "file_id"), ["path", "pos"], out)
     lines = texts.where(F.col("problem").isNull()).select("file_id", "pos", "key", "text").union(
         pairs.select("file_id", "pos", "key", "value"))
@@ -146,7 +146,7 @@ def export_directory_json(spark, directory: str, out: str, ordered: bool = True)
     Maps may nest to any depth. Records that can't be decoded go to a list beside ``out``.
     """
     files, maps, _ = scan_export_directory(spark, directory)
-    texts = with_record_text(maps, map_json, ["file_id", "pos"])
+    texts = materialize(with_record_text(maps, map_json, ["file_id", "pos"]), "record_texts")
     write_undecodable(texts.join(files, "file_id"), ["path", "pos"], out)
     return publish_json(texts, ["file_id", "pos"], out, ordered)
 

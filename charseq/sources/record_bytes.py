@@ -21,7 +21,7 @@ from charseq.functions.text_forms import java_number_text
 from charseq.functions.writables import decode_map, decode_text, read_vlong, take
 
 RAW = "key_class string, value_class string, key binary, value binary"
-_UNREADABLE = (ValueError, KeyError, IndexError, struct.error, zlib.error, RecursionError)
+UNREADABLE = (ValueError, KeyError, IndexError, struct.error, zlib.error, RecursionError)
 
 
 def _short(class_name: str) -> str:
@@ -106,7 +106,7 @@ def with_record_text(raw: DataFrame, map_text: Callable[[list[dict]], str], keep
                     name = _plain_text(key_class, key)
                     text = map_text(decode_map(memoryview(value))[0]) if value_class == "MapWritable" else _plain_text(
                         value_class, value)
-                except _UNREADABLE as e:
+                except UNREADABLE as e:
                     problem = f"{type(e).__name__}: {e}"
                 out.append((name, text, problem))
             columns = zip(*out) if out else ((), (), ())

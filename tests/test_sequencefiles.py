@@ -5,10 +5,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from charseq.functions.writables import encode_map, encode_text
 from charseq.operators import records as R
 from charseq.plans.export_jobs import dump_directory, dump_lines, export_directory_json, json_records
 from charseq.sinks.sequencefile import write_map_records
-from charseq.sources.sequencefile import read_header, read_map_records
+from charseq.sources.sequencefile import read_header, read_map_records, read_pair_records
 from charseq.sources.tables import read_table
 
 
@@ -84,3 +85,49 @@ def test_codec_round_trip_and_depth_limit():
     assert str(back[1]["double_value"]) == "-0.0" and back[1]["name"] == "5"
     with pytest.raises(ValueError):
         decode_map(memoryview(bytes(buf)), max_depth=2)
+
+
+@pytest.mark.parametrize("compression", ["NONE", "BLOCK"])
+def test_a_large_file_is_read_in_splits(spark, sample, tmp_path, compression):
+    many = sample.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(60)))).withColumn("pos", F.col("pos") * 61 + F.col("copy"))
+    write_map_records(many.drop("copy"), str(tmp_path / "one"), "_f", 1, compression, "DefaultCodec" if compression == "BLOCK" else None)
+    files, kind = [(7, str(tmp_path / "one" / "part-r-00000"))], sample.schema["fields"].dataType
+    whole = read_map_records(spark, files, kind)
+    split = read_map_records(spark, files, kind, split_bytes=200_000)
+    columns = ["file_id", "pos", "key", F.xxhash64(F.to_json("fields")).alias("fields")]
+    rows = sorted(tuple(r) for r in split.select(*columns).collect())
+    assert rows == sorted(tuple(r) for r in whole.select(*columns).collect())
+    assert [r[1] for r in rows] == list(range(many.count()))
+    if compression == "NONE":  # the compressed records fit one block
+        assert len(split.inputFiles()) > 1  # one file for each task that read a split
+
+
+def test_pairs_keep_their_positions_over_splits(spark, tmp_path):
+    spark.sparkContext.parallelize([(i, f"value {i}") for i in range(50_000)], 1).saveAsNewAPIHadoopFile(
+        str(tmp_path / "pairs"), "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        "org.apache.hadoop.io.IntWritable", "org.apache.hadoop.io.Text")
+    files = [(3, str(tmp_path / "pairs" / "part-r-00000"))]
+    got = read_pair_records(spark, files, split_bytes=100_000)
+    assert got.count() == 50_000
+    assert got.where("key <> cast(pos as string) or value <> concat('value ', key)").isEmpty()
+
+
+def test_broken_and_deep_records_are_set_aside(spark, sample, tmp_path):
+    entry = {"name": "a", "name_class": "Text", "value_class": "IntWritable", "int_value": 5}
+    deep = entry
+    for _ in range(9):
+        deep = {"name": "m", "name_class": "Text", "value_class": "MapWritable", "entries": [deep]}
+    key, good, nested = bytearray(), bytearray(), bytearray()
+    encode_text(key, "k")
+    encode_map(good, [entry])
+    encode_map(nested, [deep])
+    values = [bytes(good), bytes(nested), bytes(good[:-2]), bytes(good)]  # the third is cut short for the test
+    spark.sparkContext.parallelize([(bytearray(key), bytearray(v)) for v in values], 1).saveAsNewAPIHadoopFile(
+        str(tmp_path / "raw"), "org.apache.hadoop.mapreduce.lib.output.SequenceFileAsBinaryOutputFormat",
+        "org.apache.hadoop.io.BytesWritable", "org.apache.hadoop.io.BytesWritable",
+        conf={"mapreduce.output.seqbinaryoutputformat.key.class": "org.apache.hadoop.io.Text",
+              "mapreduce.output.seqbinaryoutputformat.value.class": "org.apache.hadoop.io.MapWritable"})
+    rows = read_map_records(spark, [(0, str(tmp_path / "raw" / "part-r-00000"))], sample.schema["fields"].dataType).orderBy("pos").collect()
+    assert [r.fields and r.fields[0].int_value for r in rows] == [5, None, None, 5]
+    assert [bool(r.problem) for r in rows] == [False, True, True, False]
+    assert "deeper" in rows[1].problem
