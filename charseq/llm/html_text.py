@@ -3,11 +3,12 @@
 1. Every page names the smallest container that holds nearly all of its running text by its
    generalised path: tags with their first class, digits removed (``body/div.post``).
 2. Spark adds up the votes per host; the path with the most text behind it wins.
-3. Every page is read again and gives the text under its host's winning path. A page without
-   that path gives the text under its own best container.
+3. Every page is read again and gives the text under its host's winning path. A page that has most
+   of its running text elsewhere gives the text under its own best container.
 
 Menus, adverts and other page furniture are left out in both passes. Names of classes and forms
-only suggest furniture: where such elements hold most of the running text, they are layout.
+only suggest furniture: where such elements hold most of the running text, they are layout. A name
+counts only if all of its words speak of furniture or layout, and never that of a heading or paragraph.
 """
 
 from __future__ import annotations
@@ -32,22 +33,29 @@ _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span "
-    "strike strong sub sup time tt u var wbr nobr br img".split())
+    "strike strong sub sup time tt u var wbr nobr br img "
+    "math semantics mi mn mo ms mtext mspace mrow msup msub msubsup mfrac msqrt mroot mover munder munderover mstyle "
+    "mpadded mphantom menclose mmultiscripts mtable mtr mtd".split())
 """Elements that don't begin a block of text."""
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-RAW = frozenset("script style textarea title noscript iframe template svg math object select xmp noembed".split())
+RAW = frozenset("script style textarea title noscript iframe template svg object select xmp noembed annotation annotation-xml".split())
 """Elements whose whole content is not text of the page."""
 
 FURNITURE = frozenset("head nav footer aside button dialog menu fieldset".split())
 FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar".split())
-FURNITURE_CLASS = re.compile(
-    r"^(?!(?:has|no|with|without)[-_])(?:.*[-_])?(?:ad|ads|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|"
-    r"overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|sidebar|side|widget|"
+FURNITURE_WORD = re.compile(
+    r"(?:ad|ads|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|"
+    r"overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|sidebar|side|widgets?|"
     r"comments?|disqus|replies|respond|breadcrumbs?|pagination|pager|menu|nav|navbar|navigation|toolbar|footer|"
-    r"copyright|masthead|skip)(?:[-_]|$)|(?:(?:site|page|main|top)[-_]?)?header$")
-"""Class names and ids of menus, sidebars, adverts, notices and reader comments."""
+    r"copyright|masthead|skip|header)\d*$")
+"""Words in names of menus, sidebars, adverts, notices and reader comments."""
+LAYOUT_WORD = re.compile(
+    r"(?:\d*|area|articles?|bar|block|body|bottom|box|btns?|buttons?|col|column|container|content|desktop|fixed|float|form|grid|"
+    r"group|icons?|inner|items?|label|layout|left|links?|lists?|main|mobile|module|outer|page|panel|posts?|primary|rail|right|row|"
+    r"secondary|section|site|slot|small|stories|story|sticky|text|thread|title|top|tray|unit|wide|wrap|wrapper|zone)\d*$")
+"""Words that go with them."""
 COMMENTS_CLASS = re.compile(r"(?:.*[-_])?(?:comments?|disqus|replies|respond)(?:[-_]|$)")
 """Those of reader comments, which may well be longer than the article."""
 
@@ -62,15 +70,22 @@ _SCOPE = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td":
 _PARTS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li ul ol dd dt dl td th tr tbody thead table figure figcaption".split())
 """Elements that are parts of a text rather than its container."""
 
+MAX_DEPTH = 200
+"""Elements nested deeper count as siblings, so that tags that are never closed don't slow a page down."""
+
 NEARLY_ALL = 0.95
 """The share of a page's running text that its container holds at least."""
 
+MOST = 0.5
+"""The share that the container of its host must hold of a page to be used for it."""
+
 
 class _Element:
-    __slots__ = ("tag", "path", "hidden", "suspect", "inside", "parent")
+    __slots__ = ("tag", "path", "hidden", "suspect", "inside", "parent", "depth")
 
     def __init__(self, tag: str, path: str, hidden: bool, suspect: frozenset[str], inside: bool, parent: _Element | None):
         self.tag, self.path, self.hidden, self.inside, self.parent = tag, path, hidden, inside, parent
+        self.depth = parent.depth + 1 if parent else 0
         self.suspect = suspect  # names that suggest furniture, of this element and those around it
 
 
@@ -83,12 +98,20 @@ def _is_furniture(tag: str, attributes: dict[str, str], inside: bool) -> bool:
     return bool(re.search(r"display\s*:\s*none", attributes.get("style", "").lower()))
 
 
+def _names_furniture(name: str) -> bool:
+    words = re.split(r"[-_]+", name)
+    found = [bool(FURNITURE_WORD.match(w)) for w in words]
+    if words[-1].startswith("header") and sum(found) == 1:  # other headers than the page's may hold a title
+        return words[0] in ("header", "site", "page", "main", "top") and len(words) <= 2
+    return any(found) and all(f or LAYOUT_WORD.match(w) for f, w in zip(found, words))
+
+
 def _suspect_name(tag: str, attributes: dict[str, str]) -> str | None:
     """The name, without digits, that suggests that an element is furniture."""
-    if tag in ("html", "body", "main", "article", "h1"):
+    if tag in ("html", "body", "main", "article", "p", "h1", "h2", "h3", "h4", "h5", "h6"):
         return None
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
-    found = next((x for x in names if FURNITURE_CLASS.match(x)), None)
+    found = next((x for x in names if _names_furniture(x)), None)
     return re.sub(r"\d+", "", found) if found else "<form>" if tag == "form" else None
 
 
@@ -121,7 +144,7 @@ def _all_blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
     """As :func:`text_blocks`, with those that only a name or a form makes suspect."""
     top = _Element("", "", False, frozenset(), False, None)
     now, parts, linked, in_link, at = top, [], 0, False, 0
-    size = len(page)
+    size, ends_of = len(page), {}
     while at < size:
         token = _TOKEN.search(page, at)
         start = token.start() if token else size
@@ -152,8 +175,9 @@ def _all_blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
             found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)}
             if not _is_furniture(tag, found, now.inside) and not _suspect_name(tag, found):
                 continue
-            end = _end_of(page, at, tag)  # hidden or advertising text within a line
-            at = end
+            if tag not in ends_of:
+                ends_of[tag] = _ends(page, tag)
+            at = ends_of[tag].get(at, at)  # hidden or advertising text within a line
             continue
         if parts:
             yield now, "".join(parts), linked
@@ -175,6 +199,8 @@ def _all_blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
             continue
         found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(token["attributes"])}
         name = re.sub(r"\d+", "", next(iter(found.get("class", "").lower().split()), ""))
+        while now.depth >= MAX_DEPTH:
+            now = now.parent
         inside = now.inside or tag in ("article", "main")
         suspect = _suspect_name(tag, found)
         now = _Element(tag, f"{now.path}/{tag}{'.' if name else ''}{name}",
@@ -184,13 +210,15 @@ def _all_blocks(page: str) -> Iterator[tuple[_Element, str, int]]:
         yield now, "".join(parts), linked
 
 
-def _end_of(page: str, at: int, tag: str) -> int:
-    depth = 1
-    for m in re.compile(rf"<(/?){re.escape(tag)}\b[^>]*>", re.I).finditer(page, at):
-        depth += -1 if m[1] else 1
-        if not depth:
-            return m.end()
-    return at
+def _ends(page: str, tag: str) -> dict[int, int]:
+    """Where each element ``tag`` of ``page`` ends, by the place behind its first tag. Unclosed ones are left out."""
+    ends, is_open = {}, []
+    for m in re.finditer(rf"<(/?){re.escape(tag)}\b[^>]*>", page, re.I):
+        if not m[1]:
+            is_open.append(m.end())
+        elif is_open:
+            ends[is_open.pop()] = m.end()
+    return ends
 
 
 def best_container(page: str) -> tuple[str, int]:
@@ -245,16 +273,19 @@ def best_container(page: str) -> tuple[str, int]:
     return best.path, max(total, 1)
 
 
-def container_text(page: str, path: str) -> str | None:
-    """The blocks under ``path``, white space joined, with a blank line between them. None if
-    the page has no text there."""
-    blocks, below = [], path + "/"
-    for element, text, _ in text_blocks(page):
+def container_text(page: str, path: str) -> tuple[str, float]:
+    """The blocks under ``path``, white space joined, with a blank line between them, and their share of
+    the page's running text."""
+    blocks, below, held, total = [], path + "/", 0, 0
+    for element, text, linked in text_blocks(page):
+        running = max(0, len(text.strip()) - 2 * linked)
+        total += running
         if element.path == path or element.path.startswith(below):
+            held += running
             block = " ".join(html.unescape(text).split())
             if block:
                 blocks.append(block)
-    return "\n\n".join(blocks) if blocks else None
+    return "\n\n".join(blocks), held / total if total else float(bool(blocks))
 
 
 def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -289,11 +320,11 @@ def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         for batch in batches:
             texts, paths = [], []
             for page, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                text = container_text(page, path) if page and path else None
-                if page and text is None:
+                text, share = container_text(page, path) if page and path else ("", 0)
+                if page and share < MOST:
                     path = best_container(page)[0]
-                    text = container_text(page, path)
-                texts.append(text or "")
+                    text, _ = container_text(page, path)
+                texts.append(text)
                 paths.append(path if text else "")
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(paths, pa.string())],

@@ -4,6 +4,7 @@ import html
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from charseq.llm import queries
-from charseq.llm.html_text import page_text
+from charseq.llm.html_text import best_container, container_text, page_text
 from charseq.llm.licenses import Automaton, license_spans, license_summary
 from charseq.llm.piece_transducer import PieceTransducer, decode_pieces, default_model_file, encode_pieces
 from charseq.llm.quality import score_quality, train_quality_scorer
@@ -235,3 +236,33 @@ def test_quality_of_odd_rows(spark):
     assert all(not r.accepted and r.quality_score == 0 for r in got if not (r.text or "").strip())
     empty = docs.limit(0)
     assert score_quality(empty, train_quality_scorer(empty, labels)).count() == 0
+
+
+def texts_of(spark, *bodies):
+    pages = [(i, "https://one.example/a", f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)]
+    return [r.text for r in page_text(spark.createDataFrame(pages, "page_id int, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_page_text_passes_by_a_teaser_under_the_path_of_the_host(spark):
+    story = "A long story goes on for a while. " * 20
+    usual = f"<div class='content'><p>{story}</p></div>"
+    other = f"<div class='content'><p>Short teaser.</p></div><div class='story'><p>{story}</p></div>"
+    assert story.strip() in texts_of(spark, *[usual] * 5, other)[-1]
+
+
+def test_page_text_keeps_parts_with_telling_names(spark):
+    said = "Words of the article itself. " * 9
+    article = f"""<article><h1>Title</h1><p>{said}</p><h2 id="related-work">Related work</h2><section id="side-effects"><p>Effects</p>
+        </section><p class="side-note">Aside</p><div class="notice-period">Three months</div><p>At <a class="share-price">12</a>
+        euros, <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.</p><div class="share-buttons">Tweet</div>
+        <div class="ad">Buy</div><span class="ad">now</span><div id="related-posts">More</div></article>"""
+    assert texts_of(spark, article) == ["\n\n".join([
+        "Title", said.strip(), "Related work", "Effects", "Aside", "Three months", "At 12 euros, x=2."])]
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<span class='ad'>", "<section class='x'>", "<li>", "</b></i>", "<ul><li>", "<table><td>"])
+def test_page_text_of_a_megabyte_of_unclosed_tags(tag):
+    page = "<p>words</p>" + (tag + "a ") * (1_000_000 // (len(tag) + 2))
+    begin = time.process_time()
+    assert len(container_text(page, best_container(page)[0])[0]) > 1000 or "'ad'" in tag
+    assert time.process_time() - begin < 60
