@@ -428,7 +428,7 @@ def typed_sellers(records: DataFrame, names: dict[str, str] = SELLER_COLUMNS) ->
 
     by_kind = {"bigint": number, "string": lambda e: e["text_value"], "float": lambda e: e["float_value"],
                "double": lambda e: e["double_value"], "boolean": lambda e: e["bool_value"],
-               "timestamp": lambda e: F.timestamp_millis(e["long_value"])}
+               "timestamp": lambda e: F.when(F.abs(e["long_value"] / 1000) < 2 ** 63 / 10 ** 6, F.timestamp_millis(e["long_value"]))}
     named = lambda name: F.filter("fields", lambda e: e["name"] == F.lit(name))
     found = records.withColumns({f"_{n}": F.get(named(n), F.lit(0)) for n in names})
     slots = [f for f in R.element_type(records).fieldNames() if f not in ("name", "name_class", "value_class")]

@@ -203,8 +203,9 @@ def backfill_char_frequency(listing: DataFrame, runs: DataFrame, base: str) -> t
     # One row per directory; their number is that of a listing.
     numbered = pending.select("dir", (F.row_number().over(Window.orderBy("dir")) - 1 + first_id).cast("long").alias("run_id"))
     numbered = materialize(numbered, "new_runs")
-    wanted = listing.join(numbered.select("dir"), "dir", "left_semi").unionByName(listing.where("is_dir"))
-    counts = char_frequency(text_lines(widen(wanted), keep=["dir"]), by=["dir"])
+    spread = widen(listing)
+    wanted = spread.join(numbered.select("dir"), "dir", "left_semi").unionByName(spread.where("is_dir"))
+    counts = char_frequency(text_lines(wanted, keep=["dir"]), by=["dir"])
     counts = materialize(counts, "backfill_counts")
     lines = counts.join(numbered, "dir").select("run_id", "ch", key_value_line("ch", "n").alias("line"))
     started = F.current_timestamp()

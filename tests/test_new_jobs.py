@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import types as T
 
 from charseq.functions.writables import encode_map, encode_text
 from charseq.plans import records, text
@@ -234,3 +235,13 @@ def test_file_names_with_pattern_characters(spark, tmp_path):
     (tmp_path / "b{x}.txt").write_text("three")
     lines, bad = read_text_lines(spark, str(tmp_path))
     assert sorted(r.line for r in lines.collect()) == ["one", "three", "two"] and bad.count() == 0
+
+
+def test_times_beyond_all_timestamps_are_rejected(spark, data_root):
+    fields = read_table(spark, f"{data_root}/sf0.001", "seller_records").schema["fields"]
+    entry = dict.fromkeys(fields.dataType.elementType.fieldNames()) | {"name": "last_login", "name_class": "Text", "value_class": "LongWritable"}
+    rows = [(i, [entry | {"long_value": v}]) for i, v in enumerate([0, 2 ** 63 - 1, -2 ** 63, 10 ** 16])]
+    table = spark.createDataFrame(rows, T.StructType([T.StructField("rec_id", T.LongType()), fields]))
+    got = records.typed_sellers(table).orderBy("rec_id").select("last_login", "rejected").collect()
+    assert [r.last_login is None for r in got] == [False, True, True, True]
+    assert [r.rejected for r in got] == [[], *[["last_login"]] * 3]
