@@ -1,8 +1,9 @@
 """Quality classifier trained on weak labels.
 
 1. **Labellers** are cheap rules that call a document good or bad, or abstain. They overlap and
-   err. Some judge whether a text is junk, others whether it is abusive. Human labels of some
-   documents are one more labeller of either kind.
+   err. Some judge whether a text is junk, others whether it is abusive: by names for people, words of
+   contempt, coarse words and hostile phrases. Human labels of some documents are one more labeller
+   of either kind.
 2. **Expectation-maximisation** estimates, for each kind, how every labeller votes on good and on
    bad documents, from how often each pattern of votes occurs over all documents. There are at
    most a few thousand patterns, so the driver works on their counts alone.
@@ -28,7 +29,7 @@ from charseq.session import materialize
 FEATURE_BITS = 18
 TELLING = 4.0
 PENALTY = 1e-5
-BINS = 16 * 7
+BINS = 16 * 10
 STEM_BYTES = 4
 """Beginnings of words are features too, so that inflected forms count together."""
 
@@ -36,8 +37,36 @@ TEXTS_AT_ONCE = 1000
 TRAINING_DOCUMENTS = 20_000
 """Most documents that the scorer is trained on."""
 
-INSULTS = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
-"""English words that insult."""
+BELIEF = 5.0
+"""As many documents would outweigh what is believed of a labeller at first."""
+
+INSULTS = (
+    "clown cretin dimwit idiot idiots imbecile jerk loser losers moron morons scum trash weirdo "
+    "abruti abrutis bouffon connard connards connasse crétin idiote imbécile raclure salaud salope "
+    "abschaum arschloch blödmann depp dummkopf idioten miststück schwachkopf trottel versager vollidiot "
+    "cabrón escoria gilipollas idiotas imbécil tarado").split()
+"""Names for people that insult, in English, French, German and Spanish."""
+
+CONTEMPT = (
+    "brainless despicable disgusting gutless pathetic repulsive stupid worthless "
+    "débile dégoûtant dégueulasse méprisable minable pathétique répugnant stupide "
+    "armselig bescheuert dummer ekelhaft erbärmlich jämmerlich widerlich wertlos "
+    "asqueroso asquerosa despreciable estúpido estúpida patético patética repugnante").split()
+"""Words of contempt in these languages."""
+
+PROFANITY = (
+    "asshole bastard bitch bullshit fuck fucked fucking shit shitty "
+    "foutre merde putain scheiß scheiße scheisse verfickt coño joder mierda puta puto").split()
+"""Coarse words in these languages."""
+
+HOSTILITY = (
+    "shut up", "hate you", "despise you", "go kill yourself", "nobody likes you", "nobody wants you", "go to hell",
+    "you make me sick", "ashamed of yourself",
+    "ta gueule", "tais-toi", "te déteste", "te hais", "casse-toi", "va te faire foutre", "personne ne t'aime", "tu me dégoûtes",
+    "halt die klappe", "halt's maul", "halt dein maul", "halt den mund", "hasse dich", "verpiss dich", "hau ab",
+    "niemand mag dich", "schäm dich", "fahr zur hölle",
+    "cierra la boca", "cállate ya", "te odio", "me das asco", "vete a la mierda", "nadie te quiere", "hijo de puta")
+"""Turns of phrase that attack the person spoken to, whatever they are called."""
 
 STOP_WORDS = (
     "a and are as at be by for from in is it of on or that the this to was with "
@@ -54,10 +83,17 @@ _LETTER = np.zeros(256, np.uint8)
 _LETTER[65:91] = _LETTER[97:123] = 1
 
 JUNK_RULES = ("marks", "capitals", "repetition", "stutter", "stop_words", "sentences")
-ABUSE_RULES = ("insults",)
+ABUSE_RULES = ("insults", "contempt", "profanity", "hostility")
 RULES = JUNK_RULES + ABUSE_RULES
 GOOD, BAD, ABSTAIN = 0, 1, 2
 
+SCALES = {"odd_marks": (20, 15), "capitals": (10, 15), "variety": (15, 15), "stutter": (10, 15), "stop_words": (20, 15),
+          "sentences": (50, 15), **{rule: (1, 1) for rule in ABUSE_RULES}}
+"""Statistics that are features: factor and highest bin. Of abuse, only its presence counts."""
+
+LESSONS = 60
+"""One in so many training texts is also shown with the marks of each labeller of abuse."""
+
 
 def _per_text(hits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0], np.cumsum(hits, dtype=np.int64)])
@@ -89,11 +125,27 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return upper, letters
 
 
-_INSULTS, _STOP_WORDS = (_WordSet(_WORDS.words(" ".join(x))) for x in (INSULTS, STOP_WORDS))
+_INSULTS, _CONTEMPT, _PROFANITY, _STOP_WORDS = (
+    _WordSet(_WORDS.words(" ".join(x))) for x in (INSULTS, CONTEMPT, PROFANITY, STOP_WORDS))
+_PHRASES = [np.array(_WORDS.words(x), np.uint64) for x in HOSTILITY]
+_PHRASE_STARTS = _WordSet([int(x[0]) for x in _PHRASES])
 _PLAIN_MARKS = _WordSet(_MARKS.words(", . ; : ? ! ' \" - ( ) ., ), ). .) .\" ,\" \". \","))
 _SENTENCE_ENDS = _WordSet(_MARKS.words(". ? ! ). .) .\" \"."))
 
 
+def _hostile(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many phrases of ``HOSTILITY`` stand in each text."""
+    starts = np.flatnonzero(_PHRASE_STARTS.has(words))
+    text = np.searchsorted(offsets, starts, "right") - 1
+    found = np.zeros(len(offsets) - 1, np.int64)
+    for phrase in _PHRASES:
+        fits = starts + len(phrase) <= offsets[text + 1]
+        at, of = starts[fits], text[fits]
+        same = np.all([words[at + i] == word for i, word in enumerate(phrase)], axis=0)
+        found += np.bincount(of[same], minlength=len(found))
+    return found
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of Arrow batches, ``TEXTS_AT_ONCE`` at a time, which bounds the memory for features."""
     for batch in batches:
@@ -135,6 +187,9 @@ class Batch:
             "variety": np.log(np.maximum(distinct, 1)) / np.log(np.maximum(n, 2)),
             "stutter": _per_text(again, at) / some,
             "insults": _per_text(_INSULTS.has(words), at),
+            "contempt": _per_text(_CONTEMPT.has(words), at),
+            "profanity": _per_text(_PROFANITY.has(words), at),
+            "hostility": _hostile(words, at),
             "stop_words": _per_text(_STOP_WORDS.has(words), at) / some,
             "sentences": _per_text(_SENTENCE_ENDS.has(marks), marks_at) / some,
         }
@@ -142,9 +197,8 @@ class Batch:
         more = [np.unique(o << FEATURE_BITS | (mix(h) >> shift).astype(np.int64)) for o, h in ((of, stems), (marks_of, marks))]
         pairs = np.concatenate([pairs, *more])
         pairs = pairs[(pairs & ((1 << FEATURE_BITS) - 1)) >= BINS]
-        scales = {"odd_marks": 20, "capitals": 10, "variety": 15, "stutter": 10, "stop_words": 20, "sentences": 50, "insults": 1}
-        binned = [np.arange(len(n)) << FEATURE_BITS | np.minimum(scale * statistics[s], 15).astype(np.int64) + 16 * i
-                  for i, (s, scale) in enumerate(scales.items())]
+        binned = [np.arange(len(n)) << FEATURE_BITS | np.minimum(scale * statistics[s], most).astype(np.int64) + 16 * i
+                  for i, (s, (scale, most)) in enumerate(SCALES.items())]
         pairs = np.sort(np.concatenate([pairs, *binned]))
         return cls(statistics, pairs >> FEATURE_BITS, (pairs & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
 
@@ -156,9 +210,9 @@ class Batch:
         bad = [s["odd_marks"] > 0.1, (s["capitals"] > 0.5) & (s["words"] > 3), (s["variety"] < 0.6) & long,
                s["stutter"] > 0.15,
                (s["stop_words"] < 0.05) & long, (s["sentences"] < 0.005) & (s["words"] >= 200),
-               s["insults"] > 0]
+               *(s[rule] > 0 for rule in ABUSE_RULES)]
         good = [none, none, none, none, s["stop_words"] > 0.15, (s["sentences"] > 0.02) & (s["sentences"] < 0.3),
-                none]
+                *[none] * len(ABUSE_RULES)]
         return np.stack([np.where(b, BAD, np.where(g, GOOD, ABSTAIN)) for b, g in zip(bad, good, strict=True)], 1)
 
 
@@ -168,21 +222,25 @@ def posterior_of_patterns(votes: np.ndarray, counts: np.ndarray, trusted: np.nda
 
     ``votes`` has a row for each pattern and a column for each labeller; ``counts`` says how many
     documents have the pattern. Abstaining is evidence as well, but for ``trusted`` labellers:
-    people, who didn't see every document and are right in 99 of 100 cases. The second result
+    people, who didn't see every document and are right in 99 of 100 cases. Where they voted,
+    the silence of rules says nothing, as that of several would outvote a person. The second result
     gives, by class, labeller and vote, how often the labeller votes so. Labellers are taken to be
-    right more often than not at first, and for good if just one of them votes.
+    right more often than not at first, and for good if just one of them votes. This belief weighs as
+    much as ``BELIEF`` documents, so it also stands for labellers that hardly ever vote.
     """
     n_labellers = votes.shape[1]
     shares = np.full((2, n_labellers, 3), 0.1)
     shares[GOOD, :, GOOD], shares[BAD, :, BAD] = 0.3, 0.3
     shares[GOOD, :, BAD], shares[:, :, ABSTAIN] = 0.02, 0.6
+    believed = shares.copy()
     people = np.array([[0.99, 0.01, 1.0], [0.01, 0.99, 1.0]])
     shares[:, trusted] = people[:, None]
     prior, labeller = np.array([0.8, 0.2]), np.arange(n_labellers)
     heard = ~(trusted[None, :] & (votes == ABSTAIN))
+    asked = heard & (trusted[None, :] | (votes != ABSTAIN) | ~(heard & trusted[None, :]).any(1, keepdims=True))
     for _ in range(rounds):
         likelihood = np.log(prior)[None, :] + np.stack(
-            [(np.log(shares[c][labeller[None, :], votes]) * heard).sum(1) for c in (GOOD, BAD)], 1)
+            [(np.log(shares[c][labeller[None, :], votes]) * asked).sum(1) for c in (GOOD, BAD)], 1)
         chance = np.exp(likelihood - likelihood.max(1, keepdims=True))
         chance /= chance.sum(1, keepdims=True)
         if (heard & (votes != ABSTAIN)).any(0).sum() < 2:
@@ -191,7 +249,7 @@ def posterior_of_patterns(votes: np.ndarray, counts: np.ndarray, trusted: np.nda
         before, prior = prior, (weight.sum(0) + 1) / (counts.sum() + 2)
         for c in (GOOD, BAD):
             for v in (GOOD, BAD, ABSTAIN):
-                shares[c, :, v] = ((votes == v) * heard * weight[:, c:c + 1]).sum(0) + 0.5
+                shares[c, :, v] = ((votes == v) * heard * weight[:, c:c + 1]).sum(0) + BELIEF * believed[c, :, v]
             shares[c] /= shares[c].sum(1, keepdims=True)
             shares[c][trusted] = people[c]
         if np.abs(prior - before).max() < 1e-9:
@@ -228,6 +286,27 @@ def fit_scorer(text: np.ndarray, feature: np.ndarray, bad: np.ndarray, rounds: i
     return weights
 
 
+def with_lessons(text: np.ndarray, feature: np.ndarray, bad: np.ndarray,
+                 chances: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Training texts, and some of the good ones again as if one labeller of abuse had found something.
+
+    ``chances`` says, for each of ``ABUSE_RULES``, how likely a text is bad that only this labeller
+    objects to. So the scorer heeds labellers that hardly any training text concerns.
+    """
+    texts, features, labels = [text], [feature], [bad]
+    good = np.flatnonzero(bad < 0.1)
+    for i, rule in enumerate(ABUSE_RULES):
+        absent = 16 * list(SCALES).index(rule)
+        chosen = good[i::LESSONS]
+        number = np.full(len(bad), -1)
+        number[chosen] = np.arange(len(chosen)) + sum(map(len, labels))
+        rows = number[text] >= 0
+        texts.append(number[text[rows]])
+        features.append(np.where(feature[rows] == absent, absent + 1, feature[rows]))
+        labels.append(np.maximum(bad[chosen], chances[i]))
+    return np.concatenate(texts), np.concatenate(features), np.concatenate(labels)
+
+
 def train_quality_scorer(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id",
                          text_col: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> np.ndarray:
     """Weights of the scorer for the documents in ``docs``.
@@ -253,15 +332,18 @@ def train_quality_scorer(docs: DataFrame, labels: DataFrame | None = None, id_co
             F.max(1 - F.col("quality")).cast("int").alias("junk"), F.max("toxic").cast("int").alias("abuse")), "id", "left")
         said = {c: F.coalesce(c, F.lit(ABSTAIN)) for c in said}
     patterns = materialize(votes.select("id", "pattern", *(v.alias(c) for c, v in said.items())), "votes")
-    counted = patterns.groupBy("pattern", "junk", "abuse").count().toPandas()  # at most 3 ** 9 rows
+    counted = patterns.groupBy("pattern", "junk", "abuse").count().toPandas()  # at most 2 ** 8 * 3 ** 4 rows
     if counted.empty:
         return np.zeros((1 << FEATURE_BITS) + 1)
     rules = {r: counted["pattern"].to_numpy() // 3 ** i % 3 for i, r in enumerate(RULES)}
-    good = np.ones(len(counted))
+    good, count = np.ones(len(counted)), counted["count"].to_numpy(float)
     for kind, names in (("junk", JUNK_RULES), ("abuse", ABUSE_RULES)):
         table = np.stack([*(rules[r] for r in names), counted[kind].to_numpy()], 1)
-        good *= 1 - posterior_of_patterns(table, counted["count"].to_numpy(float),
-                                          np.array([False] * len(names) + [True]))[0]
+        chance, shares = posterior_of_patterns(table, count, np.array([False] * len(names) + [True]))
+        good *= 1 - chance
+    # How likely a text is abusive if one rule objects and nothing is known of the others.
+    odds = (chance @ count + 1) / ((1 - chance) @ count + 1) * (shares[BAD, :-1, BAD] / shares[GOOD, :-1, BAD])
+    chances = odds / (1 + odds)
     posterior = docs.sparkSession.createDataFrame(counted[["pattern", "junk", "abuse"]].assign(bad=1 - good))
 
     seen = (counted["junk"] != ABSTAIN) | (counted["abuse"] != ABSTAIN)
@@ -285,8 +367,8 @@ def train_quality_scorer(docs: DataFrame, labels: DataFrame | None = None, id_co
         features, "features array<int>, bad double").toArrow()
     listed = chosen["features"].combine_chunks()
     lengths = listed.value_lengths().to_numpy()
-    return fit_scorer(np.repeat(np.arange(len(listed), dtype=np.int32), lengths), listed.flatten().to_numpy(),
-                      chosen["bad"].to_numpy())
+    return fit_scorer(*with_lessons(np.repeat(np.arange(len(listed), dtype=np.int32), lengths), listed.flatten().to_numpy(),
+                                    chosen["bad"].to_numpy(), chances))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text", limit: float = 0.5,

@@ -216,10 +216,16 @@ def test_page_text_of_the_tables(spark, data_dir):
         assert got[page.page_id].n_chars == len(got[page.page_id].text)
 
 
-def test_quality_on_held_out_labels(spark, data_root):
+@pytest.fixture(scope="module")
+def labelled(spark, data_root):
+    """Documents, their labels, and a scorer trained without the labels of every third document."""
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
-    weights = train_quality_scorer(docs, labels.where("doc_id % 3 <> 1"))
+    return docs, labels, train_quality_scorer(docs, labels.where("doc_id % 3 <> 1"))
+
+
+def test_quality_on_held_out_labels(labelled):
+    docs, labels, weights = labelled
     held_out = score_quality(docs, weights).join(labels, "doc_id").where("doc_id % 3 = 1")
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     caught, clean = held_out.agg(F.avg(F.when(bad, (~F.col("accepted")).cast("int"))),
@@ -227,6 +233,23 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert caught > 0.9 and clean > 0.99
 
 
+# Made up for the test: abuse whose insulting names are in no list and no document.
+INVENTED_ABUSE = {
+    "en": "Shut up, you glorbish flumpet, nobody likes you.", "fr": "Tais-toi, vieux gloumpard, tu me dégoûtes.",
+    "de": "Halt den Mund, du Glumpfbold, niemand mag dich.", "es": "Cierra la boca, glumpardo, me das asco."}
+
+
+def test_abuse_in_unknown_words_is_rejected(spark, labelled):
+    docs, labels, weights = labelled
+    good = docs.join(labels.where("quality = 1 and toxic = 0 and doc_id % 3 = 1"), "doc_id").select("lang", "text")
+    abuse = spark.createDataFrame(list(INVENTED_ABUSE.items()), "lang string, abuse string")
+    both = good.join(abuse, "lang").select("lang", F.explode(F.array(
+        F.struct(F.lit(False).alias("bad"), "text"),
+        F.struct(F.lit(True).alias("bad"), F.concat_ws("\n", "text", "abuse").alias("text")))).alias("t")).select("lang", "t.*")
+    for row in score_quality(both, weights).groupBy("lang", "bad").agg(F.avg(F.col("accepted").cast("int")).alias("kept")).collect():
+        assert row.kept < 0.05 if row.bad else row.kept > 0.98, row
+
+
 def test_quality_of_odd_rows(spark):
     rows = [(i, t, "old") for i, t in enumerate(ODD_TEXTS)] + [(None, "the cat sat on the mat.", "old")] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, accepted string")
