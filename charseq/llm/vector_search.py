@@ -8,7 +8,8 @@ data vectors are those with the highest products. The join then runs in four ste
 2. summaries (per pivot: radius of its queries, distances of its nearest data vectors) bound how
    far the k-th neighbour of any query of a group can be;
 3. a data vector goes only to those query groups whose bound it can meet, by the triangle
-   inequality. Each group's data are dealt into blocks, so no task gets a whole group;
+   inequality. A group is dealt into blocks, as many as the data it receives ask for, and
+   large groups of queries into slices, so no task gets a whole group;
 4. each block is solved with one matrix product, and the best of all blocks are merged.
 
 Components are whole numbers, and products are exact.
@@ -28,7 +29,10 @@ from charseq.session import materialize
 
 MAX_PIVOTS = 512
 GROUP_QUERIES = 1024
-"""Queries that a task solves together, about."""
+"""Queries that a group has, about, as long as there are pivots enough."""
+
+SLICE_QUERIES = 8192
+"""Queries that a task solves together, at most about."""
 
 BLOCK_ROWS = 16_384
 """Data vectors that a task solves together, about."""
@@ -80,7 +84,8 @@ def top_products(vectors: DataFrame, is_query, k: int, id_col: str = "vec_id", v
     ``id_col`` and ``score``.
 
     Rows with a null id or an unsound vector take no part. Shorter vectors count as filled up
-    with zeros. Rows that repeat an id are each candidates, but never for their own id. With
+    with zeros. Rows that repeat an id are each candidates, but never for their own id. A repeated id is
+    searched for once, by the smallest of its vectors. With
     fewer than ``k`` candidates all are returned; an empty table gives an empty result.
     Products beyond 2 ** 53 lose their last digits and raise an error instead.
     """
@@ -121,7 +126,8 @@ def top_products(vectors: DataFrame, is_query, k: int, id_col: str = "vec_id", v
         nearest, "id long, v array<long>, query boolean, pivot int, distance double"), "voronoi_cells")
 
     # Summaries: one row for each pivot, and for data the distances of its k + 1 nearest vectors.
-    queries, candidates = assigned.where("query"), assigned.where("not query")
+    candidates = assigned.where("not query")
+    queries = assigned.where("query").groupBy("id").agg(F.min(F.struct("v", "pivot", "distance")).alias("q")).select("id", "q.*")
     cells = queries.groupBy("pivot").agg(F.max("distance"), F.count("*")).toPandas().to_numpy()
     order = Window.partitionBy("pivot", "part").orderBy("distance")
     parts = candidates.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(64)))
@@ -141,15 +147,23 @@ def top_products(vectors: DataFrame, is_query, k: int, id_col: str = "vec_id", v
         bound = upper[k] if len(upper) > k else np.inf  # the query itself may be among them
         reach[group_of[p]] = np.minimum(reach[group_of[p]], between[p] - radius - bound - slack)
 
-    blocks = int(max(1, -(-n_data // BLOCK_ROWS)))
     group_col = F.element_at(F.create_map(*(F.lit(x) for kv in group_of.items() for x in kv)), F.col("pivot"))
     limits = spark.createDataFrame(
         [(p, g, float(reach[g, p])) for p in range(len(pivots)) for g in range(n_groups) if reach[g, p] < np.inf],
         "pivot int, group int, least double")
-    to_groups = (candidates.join(limits, "pivot").where(F.col("distance") >= F.col("least"))
-                 .select("group", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id", "v"))
-    to_blocks = queries.select(group_col.alias("group"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-                               F.col("id").alias("query_id"), F.col("v").alias("query"))
+    sizes = [0] * n_groups
+    for p, _, n in cells:
+        sizes[group_of[int(p)]] += n
+    slices = {g: int(-(-n // SLICE_QUERIES)) for g, n in enumerate(sizes)}
+    received = _received(candidates, limits).groupBy("group").count().collect()  # a row for each group
+    shares = spark.createDataFrame([(r["group"], -(-r["count"] // BLOCK_ROWS), slices[r["group"]]) for r in received],
+                                   "group int, blocks int, slices int")
+    to_groups = _received(candidates, limits).join(F.broadcast(shares), "group").select(
+        "group", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "id", "v")
+    to_blocks = queries.withColumn("group", group_col).join(F.broadcast(shares), "group").select(
+        "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.pmod(F.xxhash64("id"), "slices").cast("int").alias("slice"), F.col("id").alias("query_id"), F.col("v").alias("query"))
 
     def solve(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -167,13 +181,18 @@ def top_products(vectors: DataFrame, is_query, k: int, id_col: str = "vec_id", v
                                        "score": scores[rows, cols][real].astype(np.int64)}))
         return pd.concat(found)
 
-    solved = to_blocks.groupBy("group", "block").cogroup(to_groups.groupBy("group", "block")).applyInPandas(
+    solved = to_blocks.groupBy("group", "block", "slice").cogroup(to_groups.groupBy("group", "block", "slice")).applyInPandas(
         solve, "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (solved.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
 
 
+def _received(candidates: DataFrame, limits: DataFrame) -> DataFrame:
+    """Each data vector once for every group of queries that it may matter to."""
+    return candidates.join(F.broadcast(limits), "pivot").where(F.col("distance") >= F.col("least"))
+
+
 def _grouped(cells: np.ndarray, between: np.ndarray, n_groups: int) -> dict[int, int]:
     """Query cells dealt into groups of near equal size, neighbours together."""
     group_of, left, want = {}, {int(p): n for p, _, n in cells}, sum(cells[:, 2]) / n_groups

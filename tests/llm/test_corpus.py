@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from charseq.llm import queries
-from charseq.llm.exact_duplicates import exact_duplicates
+from charseq.llm import queries, vector_search
+from charseq.llm.exact_duplicates import bucket_directory, exact_duplicates, owned_texts
 from charseq.llm.linked_texts import likely_members
 from charseq.llm.mixing import mix_documents
 from charseq.llm.repeated_lines import remove_repeated_lines
@@ -56,6 +56,24 @@ def test_exact_copies_of_odd_rows(spark):
     assert exact_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_buckets_have_owners(spark):
+    # 500 different texts, and 500 copies of one more.
+    texts = spark.range(1000).select("id", F.when(F.col("id") < 500, F.concat(F.lit("text "), "id")).otherwise("copy").alias("text"))
+    texts = texts.withColumn("hash", F.xxhash64("text"))
+    entries = texts.select("id", "hash", F.octet_length("text").alias("n_bytes"))
+    owners = {}
+    for size in (100, 1000, 1 << 20):
+        owned = owned_texts(texts, bucket_directory(entries, size))
+        found = owned.withColumn("task", F.spark_partition_id()).groupBy("bucket", "owner").agg(
+            F.countDistinct("task").alias("tasks"), F.count("*").alias("n")).collect()
+        assert all(r.tasks == 1 for r in found) and sum(r.n for r in found) == 1000
+        owners[size] = len(found)
+        # The owner compares texts where they are: they aren't sent on again.
+        plan = owned.groupBy("bucket", "owner", "hash", "text").count()._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\([^)]*text", plan)
+    assert owners[100] > owners[1000] > owners[1 << 20] == 1
+
+
 def test_shards(spark, data_dir, texts):
     got = queries.document_shards(spark, data_dir).collect()
     assert sorted(r.doc_id for r in got) == sorted(texts)
@@ -171,6 +189,19 @@ def test_vector_search_with_ties_and_odd_rows(spark):
     assert top_products(vectors.limit(0), F.col("id") == 7, k=3).count() == 0
 
 
+def test_vector_search_in_many_small_parts(spark, data_root, monkeypatch):
+    vectors = read_table(spark, f"{data_root}/sf0.001", "embeddings")
+    twice = vectors.union(vectors.where("vec_id = 0"))
+    is_query = F.col("id") % 3 == 0
+    want = {tuple(r) for r in top_products(vectors, is_query, k=4).collect()}
+    for name, size in (("GROUP_QUERIES", 20), ("SLICE_QUERIES", 7), ("BLOCK_ROWS", 30)):
+        monkeypatch.setattr(vector_search, name, size)
+    assert {tuple(r) for r in top_products(vectors, is_query, k=4).collect()} == want
+    # A repeated id is searched for once.
+    got = top_products(twice, F.col("id") == 0, k=4).collect()
+    assert sorted(tuple(r) for r in got) == sorted(r for r in want if r[0] == 0)
+
+
 def repeated_words(texts):
     """For each text, which of its words belong to three lines or 51 words in a row that occurred before."""
     first, removed = {}, {}
