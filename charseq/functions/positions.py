@@ -20,8 +20,12 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
     written once to the shared work folder first, so that both passes see the same rows with
     the same ids.
     """
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = materialize(sorted_df, "sorted")
+    return written_position(df.orderBy(*order), name)
+
+
+def written_position(df: DataFrame, name: str = "pos") -> DataFrame:
+    """``df``, written once, with ``name``: the 1-based place of each row, partition after partition."""
+    sorted_df = materialize(df.withColumn("_mid", F.monotonically_increasing_id()), "sorted")
     part = F.shiftright(F.col("_mid"), 33)
     counts = (sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")))
     # One row per partition: the running total is tiny whatever the data size.

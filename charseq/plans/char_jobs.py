@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from charseq.functions.chars import CODEPOINT
 from charseq.operators.chars import char_frequency, distinct_chars
+from charseq.session import materialize
 from charseq.sinks.text import (complete_runs, key_value_line, new_run_id, path_exists, publish,
                                 read_key_value_text, run_directory, write_lines)
-from charseq.sources.text_files import read_text_lines, text_lines, unreadable_files, widen
+from charseq.sources.text_files import lines_or_unreadable, read_text_lines, widen
 
 
 def _one_sorted_part(chars: DataFrame) -> DataFrame:
@@ -38,51 +39,45 @@ def _quarantine_path(spark: SparkSession, base: str, run_id: int) -> str:
     return next(p for p in names if not path_exists(spark, p))
 
 
-def write_alphabet(lines: DataFrame, unreadable: DataFrame, base: str, run_id: int | None = None,
-                   unit: str = CODEPOINT) -> str:
-    """Write the unreadable paths to ``<base>/_quarantine/<run id>``, then the sorted alphabet
-    of ``lines`` as ``ch TAB`` lines to ``<base>/<run id>``; returns the run directory."""
+def _write_characters(chars: DataFrame, unreadable: DataFrame, base: str, run_id: int | None) -> str:
+    """Write the unreadable paths to ``<base>/_quarantine/<run id>``, then ``chars`` (``ch`` and perhaps
+    ``n``) in order to ``<base>/<run id>``; returns the run directory."""
     rid = new_run_id() if run_id is None else run_id
     write_lines(unreadable.select("path").coalesce(1), _quarantine_path(unreadable.sparkSession, base, rid), "path")
-    alphabet = _one_sorted_part(distinct_chars(lines.select("line"), unit=unit))
-    return publish(alphabet, run_directory(base, rid), key_value_line("ch"))
+    return publish(_one_sorted_part(chars), run_directory(base, rid), key_value_line(*chars.columns))
 
 
-def write_char_frequency(lines: DataFrame, unreadable: DataFrame, base: str, run_id: int | None = None,
-                         unit: str = CODEPOINT) -> str:
-    """Like :func:`write_alphabet`, with ``ch TAB n`` occurrence counts."""
-    rid = new_run_id() if run_id is None else run_id
-    write_lines(unreadable.select("path").coalesce(1), _quarantine_path(unreadable.sparkSession, base, rid), "path")
-    counts = _one_sorted_part(char_frequency(lines.select("line"), unit=unit))
-    return publish(counts, run_directory(base, rid), key_value_line("ch", "n"))
+def _write_found(found: DataFrame, base: str, run_id: int | None) -> str:
+    """:func:`_write_characters` for characters and unreadable paths that came from one pass."""
+    found = materialize(found, "characters")
+    return _write_characters(found.where("unreadable is null").drop("unreadable"),
+                             found.where("unreadable is not null").select(F.col("unreadable").alias("path")), base, run_id)
 
 
 def run_distinct_chars_job(listing: DataFrame, base: str, run_id: int | None = None,
                            unit: str = CODEPOINT) -> str:
     """The alphabet job over a text listing (directory entries with file bytes)."""
-    listing = widen(listing)
-    return write_alphabet(text_lines(listing, keep=[]), unreadable_files(listing), base, run_id, unit)
+    return _write_found(distinct_chars(lines_or_unreadable(widen(listing)), by=["unreadable"], unit=unit), base, run_id)
 
 
 def run_char_frequency_job(listing: DataFrame, base: str, run_id: int | None = None,
                            unit: str = CODEPOINT) -> str:
     """The character-frequency job over a text listing (directory entries with file bytes)."""
-    listing = widen(listing)
-    return write_char_frequency(text_lines(listing, keep=[]), unreadable_files(listing), base, run_id, unit)
+    return _write_found(char_frequency(lines_or_unreadable(widen(listing)), by=["unreadable"], unit=unit), base, run_id)
 
 
 def distinct_chars_of_directories(spark: SparkSession, directories: str | list[str], base: str,
                                   run_id: int | None = None, unit: str = CODEPOINT) -> str:
     """The alphabet job over text files in directories of any Hadoop file system."""
     lines, bad = read_text_lines(spark, directories)
-    return write_alphabet(lines, bad, base, run_id, unit)
+    return _write_characters(distinct_chars(lines.select("line"), unit=unit), bad, base, run_id)
 
 
 def char_frequency_of_directories(spark: SparkSession, directories: str | list[str], base: str,
                                   run_id: int | None = None, unit: str = CODEPOINT) -> str:
     """The character-frequency job over text files in directories of any Hadoop file system."""
     lines, bad = read_text_lines(spark, directories)
-    return write_char_frequency(lines, bad, base, run_id, unit)
+    return _write_characters(char_frequency(lines.select("line"), unit=unit), bad, base, run_id)
 
 
 def rank_characters(chars: DataFrame, name: str = "pos") -> DataFrame:

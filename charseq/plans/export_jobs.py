@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from charseq.operators import records as R
 from charseq.session import materialize
-from charseq.sinks.text import publish, write_lines, written_rows
+from charseq.sinks.text import publish, publish_rows, write_lines, written_rows
 from charseq.sources.record_bytes import map_json, map_line, records_of_contents, with_record_text
 from charseq.sources.seq_tables import records_of
 from charseq.sources.sequencefile import scan_export_directory
@@ -66,10 +66,21 @@ def run_json_export(records: DataFrame, out: str, ordered: bool = True, quaranti
     quarantine beside it. Each record is rendered, sorted and written once. Returns ``out``;
     :func:`exported_rows` reads it back.
     """
+    _write_unknown(records, out, quarantine)
+    return publish(export_lines(records, ordered), out, "json")
+
+
+def exported(records: DataFrame, out: str, ordered: bool = True, quarantine: str | None = None) -> DataFrame:
+    """:func:`run_json_export`, and the exported rows as :func:`exported_rows` gives them, from the
+    same single sort."""
+    _write_unknown(records, out, quarantine)
+    return publish_rows(export_lines(records, ordered), out, "json").withColumnRenamed("line", "json")
+
+
+def _write_unknown(records: DataFrame, out: str, quarantine: str | None) -> None:
     unknown = records.where(R.has_unknown_class(F.col("fields"), R.element_type(records)))
     write_lines(unknown, quarantine or f"{out.rstrip('/')}.quarantine-{uuid.uuid4().hex}",
                 F.concat(F.col("rec_id").cast("string"), F.lit("\t"), F.col("key")))
-    return publish(export_lines(records, ordered), out, "json")
 
 
 def exported_rows(records: DataFrame, out: str) -> DataFrame:

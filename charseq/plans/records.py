@@ -15,11 +15,11 @@ from charseq.functions.positions import with_global_position
 from charseq.operators.chars import char_frequency
 from charseq.operators.joins import checked_broadcast
 from charseq.plans.char_jobs import rank_characters
-from charseq.plans.export_jobs import (dump_contents, dump_lines, export_contents_json, export_lines, exportable, exported_rows, json_records,
-                                       quarantined, run_json_export)
+from charseq.plans.export_jobs import (dump_contents, dump_lines, export_contents_json, exportable, exported, json_records,
+                                       quarantined)
 from charseq.plans.text import DAY
 from charseq.session import fresh_path, materialize
-from charseq.sinks.text import write_json_lines, write_lines, written_rows
+from charseq.sinks.text import publish_rows, write_lines, write_lines_and_keep
 from charseq.sinks.versioned import ChangelogTable
 from charseq.sources.seq_tables import (direct_files, directory_files, dump_files, export_files,
                                         records_of)
@@ -110,16 +110,13 @@ def _export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seqfile_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON Lines export in key order, written to a new path; rows with their line number."""
-    records = _export_records(spark, data_dir)
-    out = run_json_export(records, fresh_path(spark, "seq_to_json"))
-    return exported_rows(records, out).select("key", "json", "pos")
+    return exported(_export_records(spark, data_dir), fresh_path(spark, "seq_to_json")).select("key", "json", "pos")
 
 
 def seqfile_to_json_unordered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON Lines export without ordering, so without a shuffle."""
-    records = _export_records(spark, data_dir)
-    run_json_export(records, fresh_path(spark, "seq_to_json_unordered"), ordered=False)
-    return export_lines(records, ordered=False).select("rec_id", "json")
+    rows = exported(_export_records(spark, data_dir), fresh_path(spark, "seq_to_json_unordered"), ordered=False)
+    return rows.select("rec_id", "json")
 
 
 def _dump(spark: SparkSession, data_dir: str, names=None, shift: bool = False,
@@ -141,9 +138,7 @@ def seqfile_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files = dump_files(_files(spark, data_dir))
     bad = quarantined(records_of(_records(spark, data_dir), files)).where(F.col("reason") == "unknown_class")
     bad.write.mode("errorifexists").parquet(f"{out}.quarantine")
-    lines = _dump(spark, data_dir)
-    write_lines(lines, out)
-    return _rec_ref(lines)
+    return _rec_ref(write_lines_and_keep(_dump(spark, data_dir), out))
 
 
 def seqfile_dump_projected_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,8 +297,8 @@ def seqfile_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record JSON objects written as JSON Lines to exactly one new path, read back."""
     records = exportable(_records(spark, data_dir))
-    path = write_json_lines(json_records(records).select("rec_id", "json").orderBy("rec_id"), fresh_path(spark, "json_lines"))
-    return written_rows(records.select("rec_id"), ["rec_id"], path).select("rec_id", "line")
+    rows = json_records(records).select("rec_id", "json")
+    return publish_rows(rows, fresh_path(spark, "json_lines"), "json").select("rec_id", "line")
 
 
 def json_export_per_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from charseq.functions.positions import with_global_position
+from charseq.functions.positions import with_global_position, written_position
 from charseq.session import materialize
 from charseq.sources.files import hadoop_fs, move_new
 
@@ -83,11 +84,40 @@ def written_rows(rows: DataFrame, order: list[str], path: str) -> DataFrame:
     """``rows`` (narrow columns that were written to ``path`` in ``order``, one line each) with their
     ``pos`` and ``line`` as the output holds them. A row without a line, or a line without a row,
     fails the read."""
-    placed = with_global_position(rows, order).select(*rows.columns, "pos", F.lit(True).alias("_row"))
-    found = placed.join(read_lines(rows.sparkSession, path), "pos", "full")
+    return _with_lines(with_global_position(rows, order).select(*rows.columns, "pos"), path)
+
+
+def publish_rows(df: DataFrame, path: str, line: str) -> DataFrame:
+    """:func:`publish` the column ``line``, and return the other columns with ``pos`` and ``line`` as the
+    output holds them. A row without a line, or a line without a row, fails the read.
+
+    Rows keep the order they have. They are computed once and held on the executors' disks until their
+    places are noted; what a lost executor held is computed again, in the same order.
+    """
+    held = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        publish(held, path, line)
+        placed = written_position(held.drop(line))
+    finally:
+        held.unpersist()
+    return _with_lines(placed, path)
+
+
+def write_lines_and_keep(df: DataFrame, path: str, line: str = "line") -> DataFrame:
+    """:func:`write_lines`, and the rows of ``df`` from the same computation. Lines may hold line breaks."""
+    held = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        write_lines(held, path, line)
+        return materialize(held, "written_rows")
+    finally:
+        held.unpersist()
+
+
+def _with_lines(placed: DataFrame, path: str) -> DataFrame:
+    found = placed.withColumn("_row", F.lit(True)).join(read_lines(placed.sparkSession, path), "pos", "full")
     whole = F.col("_row").isNotNull() & F.col("line").isNotNull()
     return found.withColumn("line", F.when(whole, F.col("line")).otherwise(
-        F.raise_error(F.lit(f"{path} doesn't hold one line for each row"))))
+        F.raise_error(F.lit(f"{path} doesn't hold one line for each row")))).drop("_row")
 
 
 def write_key_value_text(df: DataFrame, path: str, key: str, value: str | None = None) -> str:

@@ -146,6 +146,16 @@ def text_lines(listing: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return explode_lines(readable_text(listing), keep=keep)
 
 
+def lines_or_unreadable(listing: DataFrame) -> DataFrame:
+    """Every ``line`` of every readable file, and for each other file one blank with its path in
+    ``unreadable``. So one pass over the files serves both."""
+    files = with_file_bytes(selected_text_files(listing))
+    failed = F.col("data").isNull()
+    files = files.select(F.when(failed, F.col("path")).alias("unreadable"),
+                         F.when(failed, F.lit(" ")).otherwise(decode_utf8(F.col("data"))).alias("text"))
+    return explode_lines(files, keep=["unreadable"]).drop("line_no")
+
+
 def widen(table: DataFrame) -> DataFrame:
     """Spread a table over the session's parallelism when its scan gives fewer partitions.
 

@@ -1,21 +1,23 @@
 """Jobs over whole tables against plain Python: words, backfills, typed tables, change logs, byte contents."""
 
+import gzip
 import json
 import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from charseq.functions.writables import encode_map, encode_text
 from charseq.plans import records, text
 from charseq.plans.export_jobs import dump_contents, export_contents_json
 from charseq.plans.text import backfill_char_frequency
-from charseq.sinks.text import complete_runs, is_complete, publish, read_lines, written_rows
+from charseq.sinks.text import complete_runs, is_complete, publish, publish_rows, read_lines, written_rows
 from charseq.sinks.versioned import ChangelogTable
 from charseq.sources.files import move_new
 from charseq.sources.tables import read_table
-from charseq.sources.text_files import read_text_lines
+from charseq.sources.text_files import lines_or_unreadable, read_text_lines
 from tests.brute import char_counts, readable_files
 
 
@@ -212,6 +214,31 @@ def test_a_changed_output_line_is_seen(spark, tmp_path):
         written_rows(rows.select("id"), ["id"], path).collect()
 
 
+def test_rows_keep_their_order_and_are_computed_once(spark, tmp_path):
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def slow(i):
+        runs.add(1)
+        return f"line {i}"
+
+    rows = spark.range(1000, numPartitions=7).orderBy(F.desc("id")).select("id", slow("id").alias("text"))
+    got = publish_rows(rows, str(tmp_path / "out"), "text").orderBy("pos").collect()
+    assert [(r.id, r.pos, r.line) for r in got] == [(999 - i, i + 1, f"line {999 - i}") for i in range(1000)]
+    assert runs.value == 1000
+    with pytest.raises(FileExistsError):
+        publish_rows(rows, str(tmp_path / "out"), "text")
+
+
+def test_one_pass_finds_lines_and_unreadable_files(spark):
+    files = [("/d/a.txt", b"ab\ncd"), ("/d/b.gz", b"no gzip data"), ("/d/c.gz", gzip.compress(b"ef")), ("/d/e.txt", b"")]
+    listing = spark.createDataFrame([(p, "/d", p[3:], False, bytearray(c)) for p, c in files],
+                                    "path string, dir string, name string, is_dir boolean, content binary")
+    lines = lines_or_unreadable(listing)
+    assert lines._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, lines.collect()), key=str) == [("/d/b.gz", " "), (None, "ab"), (None, "cd"), (None, "ef")]
+
+
 def test_dump_with_source(spark, data_dir):
     paths = {r.file_id: r.path for r in read_table(spark, data_dir, "seq_files").collect()}
     places = Counter((r.path, r.pos) for r in records.seqfile_dump_with_source(spark, data_dir).collect())
