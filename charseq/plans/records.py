@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from charseq.functions.chars import explode_chars as explode_chars_op
 from charseq.operators import records as R
 from charseq.functions.positions import with_global_position
+from charseq.operators.asof import with_latest_state
 from charseq.operators.chars import char_frequency
 from charseq.operators.joins import checked_broadcast
 from charseq.plans.char_jobs import rank_characters
@@ -19,8 +20,8 @@ from charseq.plans.export_jobs import (dump_contents, dump_lines, export_content
                                        quarantined)
 from charseq.plans.text import DAY
 from charseq.session import fresh_path, materialize
+from charseq.sinks.batches import BatchTable
 from charseq.sinks.text import publish_rows, write_lines, write_lines_and_keep
-from charseq.sinks.versioned import ChangelogTable
 from charseq.sources.seq_tables import (direct_files, directory_files, dump_files, export_files,
                                         records_of)
 from charseq.sources.tables import read_table
@@ -318,40 +319,27 @@ def json_export_per_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each export directory's newest record per seller into a snapshot, directories
-    applied in the order of their latest file time (then name), one commit each.
-
-    The snapshot is kept as a change log: a directory's commit appends only the keys it
-    touches, and the current snapshot is the newest commit's row per key.
-    """
+    applied in the order of their latest file time (then name), one commit each."""
     files = direct_files(_files(spark, data_dir))
     recs = records_of(_records(spark, data_dir), files, ("modified", "dir"))
     newest = recs.groupBy("dir", "key").agg(
         F.max(F.struct("modified", "pos", "rec_id")).alias("_m"))
-    newest = materialize(newest, "seller_newest")
+    newest = materialize(newest.select("dir", "key", F.col("_m.rec_id").alias("rec_id")), "seller_newest")
     # Batches in order of their latest file time, then name: only directory names reach the driver.
     order = (files.groupBy("dir").agg(F.max("modified").alias("_t"))
              .join(newest.select("dir").distinct(), "dir", "left_semi")
              .orderBy("_t", "dir").collect())
-    table = ChangelogTable(spark, fresh_path(spark, "seller_snapshot"), ["key"])
+    table = BatchTable(spark, fresh_path(spark, "seller_snapshot"), "key string, rec_id bigint, dir string")
     for number, row in enumerate(order):
-        upsert_snapshot(table, newest.where(F.col("dir") == row["dir"]), number)
+        table.append(newest.where(F.col("dir") == row["dir"]), number)
     return snapshot_view(table)
 
 
-def upsert_snapshot(table: ChangelogTable, batch: DataFrame, number: int) -> bool:
-    """Commit one directory's newest record per key as batch ``number``; a batch number that
-    is already committed is skipped, so reapplying a directory changes nothing."""
-    return table.append(batch.select("key", F.col("_m.rec_id").alias("rec_id"), "dir"), number)
-
-
-def snapshot_view(table: ChangelogTable) -> DataFrame:
+def snapshot_view(table: BatchTable) -> DataFrame:
     """The snapshot: per key the newest committed row and how many batches touched the key."""
-    changes = table.changes()
-    if changes is None:
-        return table.spark.createDataFrame([], "key string, rec_id bigint, dir string, n_versions bigint")
-    g = changes.groupBy("key").agg(F.max_by(F.struct("rec_id", "dir"), F.col("batch")).alias("_v"),
-                                   F.count(F.lit(1)).alias("n_versions"))
-    return g.select("key", F.col("_v.rec_id").alias("rec_id"), F.col("_v.dir").alias("dir"), "n_versions")
+    g = table.read().groupBy("key").agg(F.max_by(F.struct("rec_id", "dir"), "batch").alias("_v"),
+                                        F.count("*").alias("n_versions"))
+    return g.select("key", "_v.rec_id", "_v.dir", "n_versions")
 
 
 def seqfile_write_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,3 +471,42 @@ def seller_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = pairs.select("key", "rec_id", "prev_rec_id", F.explode(changes).alias("c")).select(
         "key", "rec_id", "prev_rec_id", "c.*")
     return materialize(log, "seller_changes")
+
+
+def seller_asof_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyed row with its seller's record as exported when the row was emitted.
+
+    The written table also holds the record's fields; they join by record, after the matching.
+    """
+    records = records_of(read_table(spark, data_dir, "seller_records"), export_files(_files(spark, data_dir)), ("modified",))
+    exports = records.groupBy("key", F.col("modified").alias("exported_at")).agg(
+        F.max(F.struct("pos", "rec_id"))["rec_id"].alias("rec_id"))
+    rows = read_table(spark, data_dir, "key_values").dropDuplicates(["kv_id"]).select(
+        "kv_id", "key", "sort_value", "value", "emitted_at")
+    # Written first, so that the rows of a record that many keyed rows share can be split in the join.
+    matched = materialize(with_latest_state(rows, exports, "key", "emitted_at", "exported_at", "kv_id"), "matched_rows")
+    joined = materialize(matched.join(records.select("rec_id", "fields"), "rec_id", "left"), "rows_with_sellers")
+    return joined.select(*rows.columns, "rec_id", "exported_at")
+
+
+def presence_periods(days: DataFrame, key: str = "key", day: str = "day") -> DataFrame:
+    """The longest runs of successive days on which each key is present; days on which no key is, don't count.
+
+    ``days`` may repeat rows. Each key is first reduced to its distinct days, which the calendar bounds.
+    """
+    present = materialize(days.select(F.col(key).alias("key"), F.col(day).alias("day")).where("day is not null").distinct(), "present")
+    calendar = present.select("day").distinct().withColumn("number", F.row_number().over(Window.orderBy("day")))
+    numbered = present.join(F.broadcast(calendar), "day")
+    run = F.col("number") - F.row_number().over(Window.partitionBy("key").orderBy("day"))
+    periods = numbered.withColumn("run", run).groupBy("key", "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("n_days"),
+        (F.max("number") + 1).alias("number"))
+    return periods.join(F.broadcast(calendar.withColumnRenamed("day", "missing_from")), "number", "left").select(
+        F.col("key").alias(key), "first_day", "last_day", "n_days", "missing_from")
+
+
+def seller_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each seller was part of the daily exports, written and read back."""
+    records = records_of(read_table(spark, data_dir, "seller_records"), export_files(_files(spark, data_dir)), ("dir",))
+    days = records.select("key", F.regexp_extract("dir", DAY, 1).try_cast("date").alias("day"))
+    return materialize(presence_periods(days), "seller_presence")

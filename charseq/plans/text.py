@@ -7,7 +7,7 @@ write output put it in a fresh folder under the session's shared work folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from charseq.functions.chars import UTF16, explode_chars
@@ -16,9 +16,9 @@ from charseq.operators.joins import checked_broadcast
 from charseq.plans.char_jobs import (read_alphabet, read_frequencies, run_char_frequency_job,
                                      run_distinct_chars_job)
 from charseq.session import fresh_path, materialize
+from charseq.sinks.batches import BatchTable
 from charseq.sinks.text import (key_value_line, new_run_id, publish_folder, read_key_value_text, run_directory,
                                 write_run_directory)
-from charseq.sinks.versioned import VersionedTable
 from charseq.sources.tables import read_table
 from charseq.sources.text_files import (readable_text, split_lines, text_lines, widen,
                                         with_file_bytes)
@@ -174,12 +174,14 @@ def approx_top_chars_per_directory(spark: SparkSession, data_dir: str, k: int =
         "dir", "ch", F.col("n").alias("n_est"))
 
 
-def word_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word-frequency job: ``word TAB n`` lines in byte order in a new run directory, read back.
+def words_of(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """One row for each ``word`` of each ``line``: a run of characters without space, tab or form feed."""
+    return lines.select(*keep, F.explode(F.split("line", r"[ \t\f]+")).alias("word")).where("word <> ''")
+
 
-    A word is a run of characters without space, tab or form feed."""
-    words = _all_lines(spark, data_dir, []).select(F.explode(F.split("line", r"[ \t\f]+")).alias("word"))
-    counts = words.where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
+def word_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-frequency job: ``word TAB n`` lines in byte order in a new run directory, read back."""
+    counts = words_of(_all_lines(spark, data_dir, []), []).groupBy("word").agg(F.count("*").alias("n"))
     path = write_run_directory(counts.orderBy("word"), fresh_path(spark, "word_frequency"), key_value_line("word", "n"))
     return read_key_value_text(spark, path).select(F.col("key").alias("word"), F.col("value").cast("long").alias("n"))
 
@@ -231,56 +233,36 @@ def char_frequency_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.select("dir", "ch", "n")
 
 
+def merge_counts(counts: DataFrame, key: str, table: BatchTable) -> DataFrame:
+    """Add each directory's counts (``dir``, ``key``, ``n``) to ``table`` as a batch, in order of ``dir``, and
+    return the totals. Directories that the table has already are skipped.
+
+    Only directory names come to the driver.
+    """
+    counts = materialize(counts.select("dir", key, "n"), "counts_per_dir")
+    for r in counts.select("dir").distinct().orderBy("dir").collect():
+        table.append(counts.where(F.col("dir") == r["dir"]).select(key, "n"), r["dir"])
+    return table.read().groupBy(key).agg(
+        F.sum("n").alias("n"), F.count("*").alias("n_batches"), F.max("batch").alias("last_dir"))
+
+
 def char_frequency_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each directory's character counts into a running totals table, one commit each."""
-    lines = _all_lines(spark, data_dir, ["dir"])
-    per_dir = materialize(char_frequency(lines, by=["dir"]), "char_counts_per_dir")
-    table = VersionedTable(spark, fresh_path(spark, "char_totals"))
-    # Batches are applied one commit at a time in directory order; only the directory names
-    # (a listing, not data) come to the driver.
-    dirs = [r["dir"] for r in per_dir.select("dir").distinct().orderBy("dir").collect()]
-    for d in dirs:
-        merge_char_counts(table, per_dir.where(F.col("dir") == d).select("ch", "n"), d)
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame([], "ch string, n bigint, n_batches bigint, last_dir string")
-    return out.select("ch", "n", "n_batches", "last_dir")
-
-
-def merge_char_counts(table: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
-    """Add one batch's ``(ch, n)`` counts to the totals; a batch already merged is skipped."""
-    if table.applied(batch_id):
-        return False
-    current = table.read()
-    b = batch.select("ch", F.col("n").alias("_bn"), F.lit(batch_id).alias("_bd"))
-    if current is None:
-        merged = b.select("ch", F.col("_bn").alias("n"), F.lit(1).cast("long").alias("n_batches"),
-                          F.col("_bd").alias("last_dir"))
-    else:
-        j = current.join(b, "ch", "full_outer")
-        merged = j.select(
-            "ch", (F.coalesce("n", F.lit(0)) + F.coalesce("_bn", F.lit(0))).alias("n"),
-            (F.coalesce("n_batches", F.lit(0)) + F.when(F.col("_bn").isNotNull(), 1).otherwise(0))
-            .cast("long").alias("n_batches"),
-            F.when(F.col("_bd").isNotNull() & (F.col("last_dir").isNull() | (F.col("_bd") > F.col("last_dir"))),
-                   F.col("_bd")).otherwise(F.col("last_dir")).alias("last_dir"))
-    table.commit(merged, batch_id)
-    return True
-
-
-def merge_new_chars(table: VersionedTable, chars: DataFrame, run_id: int, run_dir: str) -> bool:
+    """Character totals kept up to date directory by directory, one commit each."""
+    table = BatchTable(spark, fresh_path(spark, "char_totals"), "ch string, n bigint", "string")
+    return merge_counts(char_frequency(_all_lines(spark, data_dir, ["dir"]), by=["dir"]), "ch", table)
+
+
+def word_frequency_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word totals kept up to date directory by directory, one commit each."""
+    table = BatchTable(spark, fresh_path(spark, "word_totals"), "word string, n bigint", "string")
+    words = words_of(_all_lines(spark, data_dir, ["dir"]), ["dir"])
+    return merge_counts(words.groupBy("dir", "word").agg(F.count("*").alias("n")), "word", table)
+
+
+def merge_new_chars(table: BatchTable, chars: DataFrame, run_id: int, run_dir: str) -> bool:
     """Insert the characters of one run that the alphabet table does not hold yet."""
-    batch_id = str(run_id)
-    if table.applied(batch_id):
-        return False
-    current = table.read()
-    fresh = chars.select("ch").distinct()
-    if current is not None:
-        fresh = fresh.join(current.select("ch"), "ch", "left_anti")
-    rows = fresh.select("ch", F.lit(run_id).cast("long").alias("first_run_id"),
-                        F.lit(run_dir).alias("first_dir"))
-    table.commit(rows if current is None else current.unionByName(rows), batch_id)
-    return True
+    fresh = chars.select("ch").distinct().join(table.read().select("ch"), "ch", "left_anti")
+    return table.append(fresh.withColumn("first_dir", F.lit(run_dir)), run_id)
 
 
 def alphabet_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,13 +275,47 @@ def alphabet_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     todo = (runs.where((F.col("job") == "distinct_chars") & (F.col("state") == "SUCCEEDED"))
             .join(dirs, runs["input_dir"] == dirs["dir"], "left_semi")
             .select("run_id", "input_dir").orderBy("run_id").collect())
-    table = VersionedTable(spark, fresh_path(spark, "alphabet"))
+    table = BatchTable(spark, fresh_path(spark, "alphabet"), "ch string, first_dir string")
     for r in todo:
         merge_new_chars(table, per_dir.where(F.col("dir") == r["input_dir"]), r["run_id"], r["input_dir"])
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame([], "ch string, first_run_id bigint, first_dir string")
-    return out.select("ch", "first_run_id", "first_dir")
+    return table.read().select("ch", F.col("batch").alias("first_run_id"), "first_dir")
+
+
+WORD_BUCKETS = 16
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """Where each word of ``lines`` (``file_id``, ``line_no``, ``line``) occurs: one row for each word and
+    file, with the number of occurrences and the numbers of the lines that hold it."""
+    places = words_of(lines, ["file_id", "line_no"])
+    return places.groupBy("word", "file_id").agg(
+        F.count("*").alias("n"), F.array_sort(F.collect_set("line_no")).alias("line_numbers"))
+
+
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+
+
+def write_word_index(index: DataFrame, path: str, buckets: int = WORD_BUCKETS) -> None:
+    """Write a word index in ``buckets`` folders by word, sorted, so that a look-up opens one of them and
+    skips the row groups of other words. A frequent word's rows are shared among tasks."""
+    rows = index.withColumn("bucket", _bucket(F.col("word"), buckets))
+    (rows.repartitionByRange("bucket", "word", "file_id").sortWithinPartitions("bucket", "word", "file_id")
+     .write.partitionBy("bucket").parquet(path))
+
+
+def look_up_word(spark: SparkSession, path: str, word: str, buckets: int = WORD_BUCKETS) -> DataFrame:
+    """The rows of ``word`` in an index written with as many ``buckets``."""
+    index = spark.read.parquet(path)
+    return index.where((F.col("bucket") == _bucket(F.lit(word), buckets)) & (F.col("word") == word)).drop("bucket")
+
+
+def word_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A search index over the text files, written by word and read back."""
+    lines = text_lines(widen(_listing(spark, data_dir)), keep=["file_id"])
+    path, index = fresh_path(spark, "word_index"), word_index(lines)
+    write_word_index(index, path)
+    return spark.read.schema(index.schema).parquet(path).drop("bucket")
 
 
 def duplicate_text_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,16 @@
 
 Each job reads a streaming DataFrame (new listing rows, records or keyed rows landing in a
 folder), keeps its aggregate in Spark's checkpointed state store and, per micro-batch, appends
-the changed rows (update mode) to a :class:`~charseq.sinks.versioned.ChangelogTable`, whose
+the changed rows (update mode) to a :class:`~charseq.sinks.batches.BatchTable`, whose
 current view is the newest row per key. A micro-batch replayed after a restart finds its batch
 already committed and is skipped: the stream's checkpoint guarantees no input is read twice or
-skipped, and the change log makes each batch land exactly once. Writes grow with the batch, not
+skipped, and the table takes each batch exactly once. Writes grow with the batch, not
 with the table. Jobs run with ``trigger(availableNow=True)``: they process all
 input present, then stop; run them again (or with a processing-time trigger) to follow a folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,33 +19,14 @@ from charseq.functions.chars import explode_chars
 from charseq.operators.joins import checked_broadcast
 from charseq.plans.export_jobs import json_records
 from charseq.session import materialize
+from charseq.sinks.batches import BatchTable
 from charseq.sinks.text import path_exists, publish
-from charseq.sinks.versioned import ChangelogTable, VersionedTable
 from charseq.sources.text_files import decode_utf8, explode_lines, with_file_bytes
 
 
-def append_changes(table: ChangelogTable, compact_every: int = 50):
-    """A ``foreachBatch`` function adding each micro-batch's changed rows to ``table`` once,
-    folding the log into a new base every ``compact_every`` batches."""
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        if table.append(batch, epoch) and (epoch + 1) % compact_every == 0:
-            table.compact()
-    return merge
-
-
-def insert_new(table: VersionedTable, keys: Sequence[str]):
-    """A ``foreachBatch`` function inserting only rows whose keys the table lacks."""
-    keys = list(keys)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch-{epoch}"
-        if table.applied(batch_id):
-            return
-        current = table.read()
-        fresh = batch if current is None else batch.join(current.select(*keys), keys, "left_anti")
-        table.commit(fresh if current is None else current.unionByName(fresh), batch_id)
-    return merge
+def append_changes(table: BatchTable):
+    """A ``foreachBatch`` function adding each micro-batch's changed rows to ``table`` once."""
+    return lambda batch, epoch: table.append(batch, epoch)
 
 
 def run_available(stream: DataFrame, checkpoint: str, sink, mode: str = "update") -> None:
@@ -90,9 +69,9 @@ def char_frequency_stream(spark: SparkSession, listing: DataFrame, subdirs: Data
     """Running character counts of arriving text files; returns the table after the run."""
     lines = text_lines_stream(listing, subdirs)
     counts = explode_chars(lines, "line", keep=[], idx_name=None).groupBy("ch").agg(F.count(F.lit(1)).alias("n"))
-    table = ChangelogTable(spark, f"{work}/table", ["ch"])
+    table = BatchTable(spark, f"{work}/table", "ch string, n bigint")
     run_available(counts, f"{work}/checkpoint", append_changes(table))
-    return _read(spark, table, "ch string, n bigint")
+    return table.newest(["ch"])
 
 
 def distinct_chars_stream(spark: SparkSession, listing: DataFrame, subdirs: DataFrame, work: str) -> DataFrame:
@@ -104,11 +83,11 @@ def distinct_chars_stream(spark: SparkSession, listing: DataFrame, subdirs: Data
     def merge(batch: DataFrame, epoch: int) -> None:
         first = batch.groupBy("ch").agg(F.min(F.struct("modified", "path")).alias("_f")) \
             .select("ch", F.col("_f.modified").alias("first_seen"))
-        insert_new(table, ["ch"])(first, epoch)
+        table.append(first.join(table.read().select("ch"), "ch", "left_anti"), epoch)
 
-    table = VersionedTable(spark, f"{work}/table")
+    table = BatchTable(spark, f"{work}/table", "ch string, first_seen timestamp")
     run_available(chars, f"{work}/checkpoint", merge, mode="append")
-    return _read(spark, table, "ch string, first_seen timestamp")
+    return table.read().drop("batch")
 
 
 def seqfile_to_json_stream(spark: SparkSession, records: DataFrame, files: DataFrame, work: str) -> DataFrame:
@@ -121,8 +100,8 @@ def seqfile_to_json_stream(spark: SparkSession, records: DataFrame, files: DataF
     """
     f = checked_broadcast(files.select(F.col("file_id").alias("_fid")))
     recs = records.join(f, records["file_id"] == f["_fid"], "left_semi")
-    index = ChangelogTable(spark, f"{work}/index", ["rec_id"])
-    quarantine = ChangelogTable(spark, f"{work}/quarantine", ["rec_id"])
+    index = BatchTable(spark, f"{work}/index", "rec_id bigint, json string")
+    quarantine = BatchTable(spark, f"{work}/quarantine", "rec_id bigint, key string")
 
     def sink(batch: DataFrame, epoch: int) -> None:
         out = f"{work}/json/epoch={epoch}"
@@ -135,18 +114,15 @@ def seqfile_to_json_stream(spark: SparkSession, records: DataFrame, files: DataF
         publish(good, out, "json")
 
     run_available(recs, f"{work}/checkpoint", sink, mode="append")
-    rows = index.changes()
-    if rows is None:
-        return spark.createDataFrame([], "rec_id bigint, json string")
-    return rows.select("rec_id", "json")
+    return index.read().select("rec_id", "json")
 
 
 def count_by_key_stream(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
     """Running row counts per key."""
     counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    table = ChangelogTable(spark, f"{work}/table", ["key"])
+    table = BatchTable(spark, f"{work}/table", "key string, n bigint")
     run_available(counts, f"{work}/checkpoint", append_changes(table))
-    return _read(spark, table, "key string, n bigint")
+    return table.newest(["key"])
 
 
 def first_row_per_key_stream(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
@@ -155,9 +131,9 @@ def first_row_per_key_stream(spark: SparkSession, rows: DataFrame, work: str) ->
         F.min(F.struct("sort_value", "kv_id", "value")).alias("_h")).select(
         "key", F.col("_h.kv_id").alias("kv_id"), F.col("_h.sort_value").alias("sort_value"),
         F.col("_h.value").alias("value"))
-    table = ChangelogTable(spark, f"{work}/table", ["key"])
+    table = BatchTable(spark, f"{work}/table", "key string, kv_id bigint, sort_value bigint, value int")
     run_available(heads, f"{work}/checkpoint", append_changes(table))
-    return _read(spark, table, "key string, kv_id bigint, sort_value bigint, value int")
+    return table.newest(["key"])
 
 
 def seller_snapshot_stream(spark: SparkSession, records: DataFrame, files: DataFrame, work: str) -> DataFrame:
@@ -167,9 +143,9 @@ def seller_snapshot_stream(spark: SparkSession, records: DataFrame, files: DataF
     recs = records.join(f, records["file_id"] == f["_fid"], "inner")
     newest = recs.groupBy("key").agg(F.max(F.struct("modified", "pos", "rec_id", "file_id")).alias("_m")).select(
         "key", F.col("_m.rec_id").alias("rec_id"), F.col("_m.file_id").alias("file_id"))
-    table = ChangelogTable(spark, f"{work}/table", ["key"])
+    table = BatchTable(spark, f"{work}/table", "key string, rec_id bigint, file_id bigint")
     run_available(newest, f"{work}/checkpoint", append_changes(table))
-    return _read(spark, table, "key string, rec_id bigint, file_id bigint")
+    return table.newest(["key"])
 
 
 def hourly_key_counts_stream(spark: SparkSession, rows: DataFrame, work: str,
@@ -184,12 +160,7 @@ def hourly_key_counts_stream(spark: SparkSession, rows: DataFrame, work: str,
     src = rows if allowance is None else rows.withWatermark("emitted_at", allowance)
     counts = src.groupBy("key", F.window("emitted_at", "1 hour")).agg(F.count(F.lit(1)).alias("n")) \
         .select("key", F.col("window.start").alias("hour_start"), "n")
-    table = ChangelogTable(spark, f"{work}/table", ["key", "hour_start"])
+    table = BatchTable(spark, f"{work}/table", "key string, hour_start timestamp, n bigint")
     mode = "update" if allowance is None else "append"
     run_available(counts, f"{work}/checkpoint", append_changes(table), mode=mode)
-    return _read(spark, table, "key string, hour_start timestamp, n bigint")
-
-
-def _read(spark: SparkSession, table, schema: str) -> DataFrame:
-    out = table.current() if isinstance(table, ChangelogTable) else table.read()
-    return spark.createDataFrame([], schema) if out is None else out
+    return table.newest(["key", "hour_start"])

@@ -3,6 +3,8 @@
 import pytest
 
 from charseq.operators import keyed as K
+from charseq.operators.asof import with_latest_state
+from charseq.sinks.batches import BatchTable
 
 ROWS = [("b", 7), ("a", 10), ("a", 9), ("b", 7), ("a", 99), ("B", 0)]
 
@@ -80,13 +82,23 @@ def test_variant_groups(spark):
     assert got == {"ab": (["Ab", "ab ", "　AB"], 3), "": (["", " "], 2)}
 
 
-def test_changelog_table(spark, tmp_path):
-    from charseq.sinks.versioned import ChangelogTable
-    t = ChangelogTable(spark, str(tmp_path / "log"), ["key"])
-    assert t.append(spark.createDataFrame([("a", 1), ("b", 1)], "key string, n long"), 0)
-    assert not t.append(spark.createDataFrame([("a", 99)], "key string, n long"), 0)
-    assert t.append(spark.createDataFrame([("a", 2)], "key string, n long"), 1)
-    assert {r.key: r.n for r in t.current().collect()} == {"a": 2, "b": 1}
-    assert t.compact() == 1
-    assert t.append(spark.createDataFrame([("b", 5)], "key string, n long"), 2)
-    assert {r.key: r.n for r in t.current().collect()} == {"a": 2, "b": 5}
+def test_batch_table(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "log"), "key string, n long")
+    assert table.read().count() == 0
+    assert table.append(spark.createDataFrame([("a", 1), ("b", 1)], "key string, n long"), 0)
+    assert not table.append(spark.createDataFrame([("a", 99)], "key string, n long"), 0)
+    assert table.append(spark.createDataFrame([("a", 2)], "key string, n long"), 1)
+    assert {r.key: r.n for r in table.newest(["key"]).collect()} == {"a": 2, "b": 1}
+    assert {tuple(r) for r in table.read().collect()} == {("a", 1, 0), ("b", 1, 0), ("a", 2, 1)}
+
+
+def test_latest_state(spark):
+    states = [("a", 10, "a10"), ("a", 20, "a20"), ("c", 5, "c5"), (None, 1, "none"), ("d", None, "never")]
+    events = [("a", 9), ("a", 10), ("a", 19), ("a", 500), ("b", 7), ("c", 4), ("c", 6), (None, 3), ("a", None), ("d", 3)]
+    events += [("c", 100 + i) for i in range(2000)]  # more than one range
+    got = with_latest_state(
+        spark.createDataFrame([(i, *e) for i, e in enumerate(events)], "id long, k string, t long").repartition(5),
+        spark.createDataFrame(states, "k string, since long, name string"), "k", "t", "since", "id").collect()
+    want = [max(((s, n) for k, s, n in states if None not in (k, s, t) and k == key and s <= t), default=(None, None))
+            for key, t in events]
+    assert sorted((r.id, r.since, r.name) for r in got) == [(i, *w) for i, w in enumerate(want)]

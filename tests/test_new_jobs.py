@@ -13,8 +13,8 @@ from charseq.functions.writables import encode_map, encode_text
 from charseq.plans import records, text
 from charseq.plans.export_jobs import dump_contents, export_contents_json
 from charseq.plans.text import backfill_char_frequency
+from charseq.sinks.batches import BatchTable
 from charseq.sinks.text import complete_runs, is_complete, publish, publish_rows, read_lines, written_rows
-from charseq.sinks.versioned import ChangelogTable
 from charseq.sources.files import move_new
 from charseq.sources.tables import read_table
 from charseq.sources.text_files import lines_or_unreadable, read_text_lines
@@ -248,13 +248,18 @@ def test_dump_with_source(spark, data_dir):
 
 
 def test_unfinished_attempts_are_not_read(spark, tmp_path):
-    table = ChangelogTable(spark, str(tmp_path / "log"), ["k"])
+    table = BatchTable(spark, str(tmp_path / "log"), "k string, v int")
+
+    @F.udf("int")
+    def stop(v):
+        raise RuntimeError("stopped by the test")
+
     rows = spark.createDataFrame([("a", 1)], "k string, v int")
-    table.append(rows, 0)
-    half = tmp_path / "log" / "batch=0" / "attempt=half"
-    rows.write.parquet(str(half))
-    (half / "_SUCCESS").unlink()
-    assert [tuple(r) for r in table.changes().select("k", "v").collect()] == [("a", 1)]
+    with pytest.raises(Exception, match="stopped by the test"):
+        table.append(rows.withColumn("v", stop("v")), 0)
+    assert table.read().count() == 0
+    assert table.append(rows, 0)
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1, 0)]
 
 
 def test_file_names_with_pattern_characters(spark, tmp_path):
@@ -272,3 +277,83 @@ def test_times_beyond_all_timestamps_are_rejected(spark, data_root):
     got = records.typed_sellers(table).orderBy("rec_id").select("last_login", "rejected").collect()
     assert [r.last_login is None for r in got] == [False, True, True, True]
     assert [r.rejected for r in got] == [[], *[["last_login"]] * 3]
+
+
+def test_word_totals_per_directory(spark, data_dir, files):
+    dirs = defaultdict(Counter)
+    for f in files:
+        dirs[f["dir"]].update(w for line in f["lines"] for w in re.split(r"[ \t\f]+", line) if w)
+    want = {}
+    for d in sorted(dirs, key=str.encode):
+        for w, n in dirs[d].items():
+            total, batches, _ = want.get(w, (0, 0, None))
+            want[w] = total + n, batches + 1, d
+    got = {r.word: (r.n, r.n_batches, r.last_dir) for r in text.word_frequency_upsert(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_merged_directories_are_skipped(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "totals"), "ch string, n long", "string")
+    counts = spark.createDataFrame([("/a", "x", 2), ("/b", "x", 3), ("/b", "y", 1)], "dir string, ch string, n long")
+    for _ in range(2):
+        assert {tuple(r) for r in text.merge_counts(counts, "ch", table).collect()} == {("x", 5, 2, "/b"), ("y", 1, 1, "/b")}
+
+
+def test_word_index(spark, data_dir, files):
+    want = defaultdict(list)
+    for f in files:
+        for i, line in enumerate(f["lines"]):
+            for w in re.split(r"[ \t\f]+", line):
+                if w:
+                    want[w, f["file_id"]].append(i + 1)
+    got = {(r.word, r.file_id): (r.n, r.line_numbers) for r in text.word_index_job(spark, data_dir).collect()}
+    assert got == {k: (len(v), sorted(set(v))) for k, v in want.items()}
+
+
+def test_looking_up_a_word_reads_one_folder(spark, tmp_path):
+    lines = spark.createDataFrame([(1, 1, "to be or not"), (1, 2, ""), (1, 3, "to\tbe to"), (2, 1, "be")], "file_id long, line_no long, line string")
+    text.write_word_index(text.word_index(lines), str(tmp_path / "index"))
+    found = text.look_up_word(spark, str(tmp_path / "index"), "to")
+    assert [tuple(r) for r in found.collect()] == [("to", 1, 3, [1, 3])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", plan) and re.search(r"PushedFilters: \[[^]]*word", plan)
+
+
+@pytest.fixture(scope="module")
+def exports(spark, data_dir):
+    """Records with their file, of files that exports read."""
+    listed = read_table(spark, data_dir, "seq_files").collect()
+    subdirs = {f.path for f in listed if f.is_dir}
+    readable = {f.file_id: f for f in listed if not f.is_dir and f.dir not in subdirs and not f.name.startswith(".")}
+    rows = read_table(spark, data_dir, "seller_records").select("rec_id", "file_id", "pos", "key").collect()
+    return [(r, readable[r.file_id]) for r in rows if r.file_id in readable]
+
+
+def test_sellers_as_of_each_row(spark, data_dir, exports):
+    by_key = defaultdict(list)
+    for r, f in exports:
+        by_key[r.key].append((f.modified, r.pos, r.rec_id))
+    want = {}
+    for r in read_table(spark, data_dir, "key_values").collect():
+        at, _, rec = max((x for x in by_key[r.key] if x[0] <= r.emitted_at), default=(None, None, None))
+        want[r.kv_id] = r.key, r.sort_value, r.value, r.emitted_at, rec, at
+    got = records.seller_asof_join_job(spark, data_dir).collect()
+    assert len(got) == len(want) and {r.kv_id: tuple(r)[1:] for r in got} == want
+    assert any(w[4] for w in want.values())
+
+
+def test_seller_presence(spark, data_dir, exports):
+    present = defaultdict(set)
+    for r, f in exports:
+        if day := re.search(r"dt=(\d{4}-\d{2}-\d{2})", f.dir):
+            present[r.key].add(day[1])
+    days = sorted(set().union(*present.values()))
+    want = set()
+    for key, on in present.items():
+        for i, day in enumerate(days):
+            if day in on and (i == 0 or days[i - 1] not in on):
+                n = next((n for n, d in enumerate(days[i:]) if d not in on), len(days) - i)
+                want.add((key, day, days[i + n - 1], n, days[i + n] if i + n < len(days) else None))
+    got = records.seller_presence_job(spark, data_dir).collect()
+    assert len(got) == len(want)
+    assert {(r.key, str(r.first_day), str(r.last_day), r.n_days, r.missing_from and str(r.missing_from)) for r in got} == want
