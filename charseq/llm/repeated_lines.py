@@ -7,11 +7,11 @@ Overlapping ones merge, so a long passage goes as a whole.
 1. For passages of words, texts are cut into short lines whose borders depend on the nearby words
    alone, so that a repeated passage is cut alike in all places but for its ends. Every three
    consecutive short lines form a window, overlapping the next.
-2. Windows that occur more than once are noted in a bitmap. A passage can only be a repeated one if
-   all windows inside it are noted, which leaves few others. Later copies of whole texts hold
-   nothing new and take no part.
-3. These, and all windows of three lines as written, are compared through 64-bit hashes. The
-   first place of each stays; the words of all later ones go.
+2. Windows that occur more than once are noted: in a bitmap, or beside each text once they are too many
+   for one. A passage can only be a repeated one if all windows inside it are noted, which leaves few
+   others. Later copies of whole texts hold nothing new and take no part.
+3. These, and all windows of three lines as written, are compared through two 64-bit hashes with
+   different bases. The first place of each stays; the words of all later ones go.
 """
 
 from __future__ import annotations
@@ -36,11 +36,15 @@ CONTEXT = 3
 REACH = (PASSAGE - CONTEXT + 1) // (WINDOW + 1)
 """The best of so many places is a border: every passage then holds the borders of a whole window."""
 BITS = 1 << 28
+MOST_NOTED = BITS >> 3
+"""With more windows than this, the bitmap would let too many passages pass."""
 TEXTS_AT_ONCE = 500
 
 _RULE = WordRule(ASCII_SPACE, keep_case=True)
 _WORD = re.compile(r"[^\t-\r ]+")
 _PLACE = np.uint64((1 << 31) - 1)
+_CHECK_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
+_CHECK_INVERSE = np.uint64(pow(int(_CHECK_BASE), -1, 1 << 64))
 
 
 class _Words:
@@ -51,14 +55,22 @@ class _Words:
         self.texts = texts
         self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
         self.ends = self.offsets[1:][self.text_of]
+        self.total, self.down = self._running(BASE, INVERSE)
+
+    def _running(self, base: np.uint64, inverse: np.uint64) -> tuple[np.ndarray, np.ndarray]:
         n = len(self.words)
-        self.total = np.zeros(n + 1, np.uint64)
-        np.cumsum(self.words * powers(BASE, n + 1)[:n], out=self.total[1:])
-        self.down = powers(INVERSE, n + 1)
+        total = np.zeros(n + 1, np.uint64)
+        np.cumsum(self.words * powers(base, n + 1)[:n], out=total[1:])
+        return total, powers(inverse, n + 1)
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.total[end] - self.total[start]) * self.down[start])
 
+    def checks(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes that don't depend on :meth:`hashes`."""
+        total, down = self._running(_CHECK_BASE, _CHECK_INVERSE)
+        return mix((total[end] - total[start]) * down[start])
+
     def line_windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First words, ends and hashes of every three lines in a row that have words."""
         offsets, data = utf8(self.texts)
@@ -75,12 +87,13 @@ class _Words:
         whole = self.text_of[first] == self.text_of[end - 1] if n else np.zeros(0, bool)
         return first[whole], end[:n][whole], found[whole]
 
-    def short_line_windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """First words of all passages; for each, its first window and the one behind its last; hashes of the windows."""
+    def short_line_windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First words of all passages; for each, its first window and the one behind its last; first words and
+        hashes of the windows."""
         n = len(self.words)
         passages = np.flatnonzero(np.arange(n) + PASSAGE <= self.ends)
         if not len(passages):
-            return passages, passages, passages, np.zeros(0, np.uint64)
+            return passages, passages, passages, passages, np.zeros(0, np.uint64)
         at = np.arange(n - CONTEXT + 1)
         # The lowest hash, and of equal ones the first, is the best place.
         best = self.hashes(at, at + CONTEXT) & ~_PLACE | at.astype(np.uint64)
@@ -97,7 +110,7 @@ class _Words:
         borders = np.flatnonzero(inside)
         rank = np.cumsum(inside) - 1
         hashes = self.hashes(borders[:-WINDOW], borders[WINDOW:])
-        return passages, rank[best[passages]], rank[best[last]] - WINDOW + 1, hashes
+        return passages, rank[best[passages]], rank[best[last]] - WINDOW + 1, borders[:-WINDOW], hashes
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,14 +119,24 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(i, TEXTS_AT_ONCE)
 
 
-def _noted(rows: DataFrame) -> np.ndarray:
-    """A bitmap of the windows of short lines that occur more than once."""
+def _windows(rows: DataFrame, of_texts: bool = False) -> DataFrame:
+    """The hash of each ``window`` of short lines; ``of_texts`` adds ``id`` and ``text_key``."""
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
-            hashes = _Words(batch.column(0)).short_line_windows()[3]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["window"])
+            words = _Words(batch.column(2))
+            *_, starts, hashes = words.short_line_windows()
+            columns = {"window": pa.array(hashes.view(np.int64))}
+            if of_texts:
+                texts = pa.array(words.text_of[starts])
+                columns |= {"id": batch.column(0).take(texts), "text_key": batch.column(1).take(texts)}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = f"window long, id {kind}, text_key long" if of_texts else "window long"
+    return rows.select("id", "text_key", "text").mapInArrow(list_windows, schema)
+
 
-    repeated = rows.select("text").mapInArrow(list_windows, "window long").groupBy("window").count().where("count > 1")
+def _bitmap(repeated: DataFrame) -> np.ndarray:
     place = F.col("window").bitwiseAND(F.lit(BITS - 1))
     maps = repeated.groupBy(F.shiftright(place, 15).alias("part")).agg(  # a bitmap of Spark has 32768 bits
         F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("map"))
@@ -125,30 +148,51 @@ def _noted(rows: DataFrame) -> np.ndarray:
 
 def _places(rows: DataFrame) -> DataFrame:
     """All windows of three lines, and all passages of words that may be repeated ones, as
-    (``hash``, ``id``, ``text_key``, ``start``, ``end``)."""
-    noted = rows.sparkSession.sparkContext.broadcast(_noted(rows))
+    (``hash``, ``check``, ``id``, ``text_key``, ``start``, ``end``)."""
+    repeated = materialize(_windows(rows).groupBy("window").count().where("count > 1").select("window"), "repeated_windows")
+    noted = None
+    if repeated.count() <= MOST_NOTED:
+        noted = rows.sparkSession.sparkContext.broadcast(_bitmap(repeated))
+        rows = rows.select("id", "text_key", "text", F.lit(None).cast("array<long>").alias("noted"))
+    else:
+        of_text = _windows(rows, of_texts=True).join(repeated, "window").groupBy(
+            F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("window").alias("noted"))
+        rows = rows.join(of_text, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select(
+            "id", "text_key", "text", "noted")
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
             words = _Words(batch.column(2))
             start, end, hashes = words.line_windows()
-            passages, first, behind, windows = words.short_line_windows()
-            bit = (windows & np.uint64(BITS - 1)).astype(np.int64)
-            new = np.append(0, np.cumsum(noted.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 0))
+            passages, first, behind, _, windows = words.short_line_windows()
+            if noted is None:
+                unknown = ~np.isin(windows, batch.column(3).flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+            else:
+                bit = (windows & np.uint64(BITS - 1)).astype(np.int64)
+                unknown = noted.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 0
+            new = np.append(0, np.cumsum(unknown))
             passages = passages[new[behind] == new[first]]
             start, end = np.append(start, passages), np.append(end, passages + PASSAGE)
             hashes = np.append(hashes, words.hashes(passages, passages + PASSAGE))
             texts = words.text_of[start]
             begin = words.offsets[texts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(texts)), batch.column(1).take(pa.array(texts)),
-                 pa.array(start - begin), pa.array(end - begin)], ["hash", "id", "text_key", "start", "end"])
+                [pa.array(hashes.view(np.int64)), pa.array(words.checks(start, end).view(np.int64)),
+                 batch.column(0).take(pa.array(texts)), batch.column(1).take(pa.array(texts)),
+                 pa.array(start - begin), pa.array(end - begin)], ["hash", "check", "id", "text_key", "start", "end"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.select("id", "text_key", "text").mapInArrow(
-        list_places, f"hash long, id {kind}, text_key long, start long, end long")
+    return rows.mapInArrow(list_places, f"hash long, check long, id {kind}, text_key long, start long, end long")
 
 
+def later_places(places: DataFrame) -> DataFrame:
+    """Places that repeat an earlier one, with the ``first`` of these; equal ones agree in ``hash`` and ``check``."""
+    place = F.struct("id", "text_key", "start")
+    # Written first, so that the places of a very common passage come straight from their exchange and the
+    # join can be split.
+    repeated = materialize(places.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                           .where("n > 1").drop("n"), "repeated_places")
+    return places.join(repeated, ["hash", "check"]).where(place != F.col("first"))
 def without_repeats(text: str) -> tuple[str, list[int]]:
     """What :func:`without_words` leaves of a later copy of a whole text."""
     lines = text.split("\n")
@@ -206,17 +250,16 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     are taken as one document and cleaned alike. An empty table gives an empty result.
     """
     rows = docs.drop("n_lines", "removed_lines")
-    texts = rows.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    copied = materialize(texts.where("text is not null").groupBy("text_key").agg(
+    texts = rows.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"),
+                        F.xxhash64(F.lit(1), text_col).alias("text_check"))
+    copied = materialize(texts.where("text is not null").groupBy("text_key", "text_check").agg(
         F.min(F.struct("id")).alias("first"), F.max(F.struct("id")).alias("last")).where("first <> last")
-        .select("text_key", F.col("first.id").alias("first_id"), F.lit(True).alias("copied")), "copied_texts")
-    texts = texts.join(checked_broadcast(copied), "text_key", "left")
+        .select("text_key", "text_check", F.col("first.id").alias("first_id"), F.lit(True).alias("copied")), "copied_texts")
+    texts = texts.join(checked_broadcast(copied), ["text_key", "text_check"], "left")
     is_copy = F.col("copied").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id"))
     places = materialize(_places(texts.where(~is_copy)), "passages")
 
-    place = F.struct("id", "text_key", "start")
-    repeated = places.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = places.join(repeated.select("hash", "first"), "hash").where(place != F.col("first"))
+    later = later_places(places)
     # A passage that overlaps its own first occurrence marks only what lies beyond it.
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))
     beyond = F.when(same, F.greatest("start", F.col("first.start") + F.col("end") - F.col("start"))).otherwise(F.col("start"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from charseq.llm import queries, vector_search
+from charseq.llm import queries, repeated_lines, vector_search
 from charseq.llm.exact_duplicates import bucket_directory, exact_duplicates, owned_texts
 from charseq.llm.linked_texts import likely_members
 from charseq.llm.mixing import mix_documents
@@ -18,6 +18,7 @@ from charseq.llm.repeated_lines import remove_repeated_lines
 from charseq.llm.sharding import sharded
 from charseq.llm.similar_texts import linked_groups, similar_texts
 from charseq.llm.vector_search import top_products
+from charseq.session import materialize
 from charseq.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, id long, hash string, label string"
@@ -256,6 +257,39 @@ def test_passages_inside_lines(spark):
     assert all(removed[i].sum() >= len(passages[i % 7]) for i in range(7, 70) if i % 7 > 1)
 
 
+def test_more_windows_than_a_bitmap_holds(spark, data_root, monkeypatch):
+    docs = read_table(spark, f"{data_root}/sf0.001", "documents").select("doc_id", "text")
+    want = {tuple(r) for r in remove_repeated_lines(docs).select("doc_id", "text").collect()}
+    monkeypatch.setattr(repeated_lines, "MOST_NOTED", 0)
+    assert {tuple(r) for r in remove_repeated_lines(docs).select("doc_id", "text").collect()} == want
+
+
+def test_places_with_colliding_hashes(spark):
+    places = spark.createDataFrame([(7, 1, 1, 0), (7, 2, 2, 0), (8, 3, 3, 0), (8, 3, 4, 5)], "hash long, check long, id long, start long")
+    later = repeated_lines.later_places(places.withColumns({"text_key": F.lit(0), "end": F.col("start") + 51}))
+    assert [(r.id, r.start, r.first.id) for r in later.collect()] == [(4, 5, 3)]
+
+
+def test_places_of_a_common_passage_are_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000"}
+    n = F.col("id")
+    places = materialize(spark.range(0, 100000, 1, 16).select(
+        F.when(n % 2 == 0, 0).otherwise(n).alias("hash"), F.lit(0).alias("check"), "id", F.xxhash64("id").alias("text_key"),
+        F.lit(0).alias("start"), F.lit(51).alias("end")), "places")
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        later = repeated_lines.later_places(places)
+        assert len(later.collect()) == 49999
+        assert "skew=true" in later._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_repeated_lines_of_odd_rows(spark):
     texts = [None, "", "a\na", "a\na\na\na\na\n\na", "a\n b \n\nc", "x\na\nb\nc\nd", "x\na\nb\nc\nd", "b\nc\nd\n"]
     got = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
