@@ -67,9 +67,33 @@ TEMPLATES = [
             "action of contract tort or otherwise arising from out of or in connection with the software or the use or "
             "other dealings in the software"),
     ("mit", "[released] [licensed] under the mit license"),
+    ("cc-by-4.0", "licensed under [a] [the] creative commons attribution 4.0 international [public] license"),
+    ("cc-by-sa-4.0", "licensed under [a] [the] creative commons attribution-sharealike 4.0 international [public] license"),
+    ("cc0-1.0", "to the extent possible under law {1,12} waived all copyright and related or neighboring rights to"),
+    ("gpl-2.0", "under the terms of the gnu general public license as published by the free software foundation "
+                "[either] version 2 [of the license]"),
+    ("gpl-2.0", "under the terms of the gnu general public license version 2 [only] as published by the free software foundation"),
+    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby "
+            "granted provided that the above copyright notice and this permission notice appear in all copies the software "
+            "is provided as is and {1,12} disclaims all warranties with regard to this software including all implied "
+            "warranties of merchantability and fitness in no event shall {1,12} be liable for any special direct indirect or "
+            "consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action "
+            "of contract negligence or other tortious action arising out of or in connection with the use or performance of "
+            "this software"),
+    ("lgpl-2.1", "under the terms of the gnu lesser general public license as published by the free software foundation "
+                 "[either] version 2.1 [of the license]"),
+    ("lgpl-3.0", "under the terms of the gnu lesser general public license as published by the free software foundation "
+                 "[either] version 3 [of the license]"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license [v] [version] 2.0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 """Notices of common licenses, and the whole texts of the short ones, as (label, template)."""
 
+TEMPLATES += [(label, f"spdx-license-identifier {name}") for label, name in [
+    *((x, x) for x in ("apache-2.0", "cc-by-4.0", "cc-by-nc-4.0", "cc-by-sa-4.0", "cc0-1.0", "gpl-2.0", "gpl-3.0", "isc",
+                       "lgpl-2.1", "lgpl-3.0", "mit", "mpl-2.0", "unlicense")),
+    ("bsd", "bsd-2-clause"), ("bsd", "bsd-3-clause")]]
+
 _RULE = WordRule(ASCII_OTHER)
 
 

@@ -103,12 +103,37 @@ License as published by the Free Software Foundation, either version 3 of the Li
 CC = "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
 
 
+@pytest.mark.parametrize("label, wording", [
+    ("gpl-2.0", GPL.replace("version 3", "version 2")),
+    ("lgpl-2.1", GPL.replace("General Public", "Lesser General Public").replace("version 3", "version 2.1")),
+    ("lgpl-3.0", "/* SPDX-License-Identifier: LGPL-3.0-or-later */"),
+    ("bsd", "# SPDX-License-Identifier: BSD-3-Clause"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"),
+    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""")])
+def test_license_families(spark, label, wording):
+    """Wording with changed words is made up for the test."""
+    changed = " ".join("other" if w in ("SOFTWARE.", "Lesser", "public", "Public", "International", "neighboring") or "SPDX" in w else w
+                       for w in wording.split())
+    docs = spark.createDataFrame([(1, wording), (2, changed)], "doc_id long, text string")
+    found = {r.doc_id: {s.label for s in r.spans if not s.phrase} for r in license_spans(docs).collect()}
+    assert found == {1: {label}, 2: set()}
+
+
 def test_official_license_wording(spark):
     """Texts with one changed word are made up for the test."""
     two_clauses = re.sub(r"3\. Neither.*?permission\.\n", "", BSD, flags=re.S)
     wording = {MIT: "mit", BSD: "bsd", two_clauses: "bsd", GPL: "gpl,gpl-3.0", CC: "cc-by-nc-4.0",
                MIT.replace("shall be included", "may be included"): "", BSD.replace("must reproduce", "may omit"): "",
-               GPL.replace("version 3", "version 2"): "gpl", CC.replace("NonCommercial", "NonCommercial-ShareAlike"): ""}
+               GPL.replace("version 3", "version 2"): "gpl,gpl-2.0", GPL.replace("version 3", "version 9"): "gpl",
+               CC.replace("NonCommercial", "NonCommercial-ShareAlike"): ""}
     docs = spark.createDataFrame(list(enumerate(wording)), "doc_id long, text string")
     got = {r.doc_id: r.labels for r in license_summary(license_spans(docs)).collect()}
     assert [got[i] for i in range(len(wording))] == list(wording.values())
