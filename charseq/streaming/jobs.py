@@ -74,16 +74,24 @@ def char_frequency_stream(spark: SparkSession, listing: DataFrame, subdirs: Data
     return table.newest(["ch"])
 
 
+def first_times(chars: DataFrame) -> DataFrame:
+    """Each ``ch`` with ``first_seen``, its earliest ``modified`` time; an unknown time counts as the earliest.
+
+    Times alone fit a hash aggregate, so memory follows the alphabet; with file paths beside them
+    every occurrence would be sorted. Files of the same time give the same result.
+    """
+    return chars.groupBy("ch").agg(
+        F.when(F.every(F.col("modified").isNotNull()), F.min("modified")).alias("first_seen"))
+
+
 def distinct_chars_stream(spark: SparkSession, listing: DataFrame, subdirs: DataFrame, work: str) -> DataFrame:
     """The growing alphabet of arriving files: each batch inserts only characters not seen yet,
-    stamped with the modified time of the earliest file holding them (ties: smallest path)."""
+    stamped with the modified time of the earliest file holding them."""
     lines = text_lines_stream(listing, subdirs)
-    chars = explode_chars(lines, "line", keep=["path", "modified"], idx_name=None)
+    chars = explode_chars(lines, "line", keep=["modified"], idx_name=None)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        first = batch.groupBy("ch").agg(F.min(F.struct("modified", "path")).alias("_f")) \
-            .select("ch", F.col("_f.modified").alias("first_seen"))
-        table.append(first.join(table.read().select("ch"), "ch", "left_anti"), epoch)
+        table.append(first_times(batch).join(table.read().select("ch"), "ch", "left_anti"), epoch)
 
     table = BatchTable(spark, f"{work}/table", "ch string, first_seen timestamp")
     run_available(chars, f"{work}/checkpoint", merge, mode="append")

@@ -9,6 +9,7 @@ from charseq.plans.export_jobs import dump_lines
 from charseq.sources.seq_tables import dump_files
 from charseq.sources.tables import read_table
 from charseq.sources.text_files import text_lines
+from charseq.streaming.jobs import first_times
 
 
 def plan(df) -> str:
@@ -52,3 +53,12 @@ def test_record_json_stays_in_its_task(spark, data_root):
     p = plan(records.records_to_json(spark, f"{data_root}/sf0.01").where(F.col("json").isNotNull()))
     # A narrow scan may be spread round-robin over the cores; rendering itself never shuffles.
     assert "hashpartitioning" not in p and "rangepartitioning" not in p
+
+
+def test_first_times_never_sort_characters(spark):
+    rows = [("a", 3), ("a", 2), ("a", 2), ("b", 5), ("c", None), ("c", 1)]
+    chars = spark.createDataFrame(rows, "ch string, s long").select("ch", F.timestamp_seconds("s").alias("modified"))
+    first = first_times(chars)
+    assert "HashAggregate" in plan(first) and "Sort" not in plan(first)
+    assert {r.ch: r.s for r in first.select("ch", F.unix_seconds("first_seen").alias("s")).collect()} == {
+        "a": 2, "b": 5, "c": None}
