@@ -345,7 +345,7 @@ def snapshot_view(table: BatchTable) -> DataFrame:
 def seqfile_write_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the map records back as real SequenceFiles, one per listed file with its stored
     classes and compression, read them with the record scan and compare with the table."""
-    from charseq.sinks.sequencefile import write_map_records
+    from charseq.sinks.sequencefile import encoded_map_records, stored_compression, write_encoded_records
     from charseq.sources.sequencefile import read_map_records
 
     recs = _records(spark, data_dir)
@@ -360,14 +360,19 @@ def seqfile_write_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = files.select("file_id", "compression", "codec").orderBy("file_id").collect()
     groups: dict[tuple, list[int]] = {}
     for f in listing:
-        groups.setdefault((f["compression"] or "NONE", f["codec"]), []).append(f["file_id"])
+        groups.setdefault((stored_compression(f["compression"]), f["codec"]), []).append(f["file_id"])
     base = fresh_path(spark, "seqfile_roundtrip")
+    # Records are numbered and encoded once, into a folder for each kind of compression.
+    index = spark.createDataFrame([(fid, gi, i) for gi, ids in enumerate(groups.values()) for i, fid in enumerate(ids)],
+                                  "file_id bigint, _group int, _fidx int")
+    placed = writable.join(checked_broadcast(index), "file_id").drop("pos").withColumnRenamed("_wpos", "pos")
+    encoded = encoded_map_records(placed, ["_group", "_fidx", "pos"])
+    encoded.write.partitionBy("_group").parquet(f"{base}/encoded")
     written = []
-    for gi, ((compression, codec), ids) in enumerate(sorted(groups.items(), key=lambda kv: str(kv[0]))):
-        index = spark.createDataFrame([(fid, i) for i, fid in enumerate(ids)], "file_id bigint, _fidx int")
-        part = writable.join(checked_broadcast(index), "file_id").drop("pos").withColumnRenamed("_wpos", "pos")
+    for gi, ((compression, codec), ids) in enumerate(groups.items()):
+        part = spark.read.schema(encoded.schema).parquet(f"{base}/encoded").where(F.col("_group") == gi)
         out = f"{base}/group={gi}"
-        write_map_records(part, out, "_fidx", len(ids), compression, codec)
+        write_encoded_records(part, out, "_fidx", len(ids), compression, codec)
         written += [(fid, f"{out}/part-r-{i:05d}") for i, fid in enumerate(ids)]
     back = read_map_records(spark, written, fields_type)
     orig = writable.select("rec_id", "file_id", F.col("_wpos").alias("pos"), F.col("key").alias("_k"),

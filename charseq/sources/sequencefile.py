@@ -55,7 +55,7 @@ def _placed_records(spark: SparkSession, files: DataFrame, input_format: str, cl
     rows = rdd.mapPartitions(lambda records: (
         (i, k, v) if is_text else (i, bytearray(k), bytearray(v)) for i, (k, v) in enumerate(records)))
     # Written once, so that counting and reading see the same records and files are unpacked once.
-    read = materialize(spark.createDataFrame(rows, f"row long, {schema}").select(
+    read = materialize(spark.createDataFrame(rows, f"row long, {schema}", verifySchema=False).select(
         F.input_file_name().alias("path"), F.input_file_block_start().alias("split"), "*"), "seqfile_records")
     counts = read.groupBy("path", "split").agg(F.count("*").alias("n"))
     before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ from charseq.operators import keyed as K
 from charseq.operators.chars import char_frequency
 from charseq.plans import keyed, records
 from charseq.plans.export_jobs import dump_lines
+from charseq.sinks import sequencefile
 from charseq.sources.seq_tables import dump_files
 from charseq.sources.tables import read_table
 from charseq.sources.text_files import text_lines
@@ -62,3 +63,16 @@ def test_first_times_never_sort_characters(spark):
     assert "HashAggregate" in plan(first) and "Sort" not in plan(first)
     assert {r.ch: r.s for r in first.select("ch", F.unix_seconds("first_seen").alias("s")).collect()} == {
         "a": 2, "b": 5, "c": None}
+
+
+def test_map_records_are_encoded_once_for_all_kinds_of_files(spark, data_root, monkeypatch):
+    write, plans = sequencefile.write_encoded_records, []
+
+    def watched(encoded, *args):
+        plans.append(plan(encoded))
+        return write(encoded, *args)
+
+    monkeypatch.setattr(sequencefile, "write_encoded_records", watched)
+    back = records.seqfile_write_roundtrip(spark, f"{data_root}/sf0.001")
+    assert back.where("same").count() == back.count() > 0
+    assert len(plans) > 1 and not any("Window" in p or "MapInArrow" in p for p in plans)
