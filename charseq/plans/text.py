word_frequency_upsert: each batch reads the counts of its own directory only

Symptom: Merging word totals directory by directory read the counts of all directories again for every batch, so the rows read grew with directories times counts.
Evidence: With 40 batches over 327 thousand counts (14 MB of text files), one run read 13,647,814 rows and took 13.4 CPU seconds.
Fix: The counts are written once with a folder for each directory, and a batch reads that folder alone. Adaptive execution splits large directories among tasks and puts small ones together. char_frequency_upsert uses the same merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1113 -> 496 s, shuffle 0.50 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 20.40 -> 0.31 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 10722 -> 1646 s, shuffle 1.20 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 823.57 -> 1.83 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1048 -> 533 s, shuffle 0.50 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 20.41 -> 0.31 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -237,11 +237,13 @@ def merge_counts(counts: DataFrame, key: str, table: BatchTable) -> DataFrame:
     """Add each directory's counts (``dir``, ``key``, ``n``) to ``table`` as a batch, in order of ``dir``, and
     return the totals. Directories that the table has already are skipped.
 
-    Only directory names come to the driver.
+    Only directory names come to the driver. Each batch reads the counts of its directory alone.
     """
-    counts = materialize(counts.select("dir", key, "n"), "counts_per_dir")
+    counts = materialize(counts.select("dir", key, "n", F.xxhash64("dir").alias("_dir_hash")), "counts_per_dir",
+                         by="_dir_hash")
     for r in counts.select("dir").distinct().orderBy("dir").collect():
-        table.append(counts.where(F.col("dir") == r["dir"]).select(key, "n"), r["dir"])
+        own = counts.where((F.col("_dir_hash") == F.xxhash64(F.lit(r["dir"]))) & (F.col("dir") == r["dir"]))
+        table.append(own.select(key, "n"), r["dir"])
     return table.read().groupBy(key).agg(
         F.sum("n").alias("n"), F.count("*").alias("n_batches"), F.max("batch").alias("last_dir"))
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every charseq job expects: UTC timestamps, adaptive execution for runtime
 # re-planning (partition coalescing, skew splitting, broadcast of build sides measured small
@@ -59,12 +60,19 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/charseq/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared work folder and read it back.
 
     This cuts the lineage like a reliable checkpoint, and survives lost executors, but
     computes the rows only once (a checkpoint of an unpersisted plan computes them twice).
+
+    With ``by``, a column of numbers, the rows of each number get a folder of their own, and a
+    filter on the column reads no other.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if by is None:
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.parquet(path)
+    # Large folders are written by several tasks, small ones share a task.
+    df.hint("rebalance", F.col(by)).write.mode("errorifexists").partitionBy(by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # without rows, no file has the schema

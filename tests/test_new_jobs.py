@@ -299,6 +299,27 @@ def test_merged_directories_are_skipped(spark, tmp_path):
         assert {tuple(r) for r in text.merge_counts(counts, "ch", table).collect()} == {("x", 5, 2, "/b"), ("y", 1, 1, "/b")}
 
 
+def test_a_batch_reads_the_counts_of_its_directory_only(spark, tmp_path):
+    plans = []
+
+    class Watched(BatchTable):
+        def append(self, rows, batch):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return super().append(rows, batch)
+
+    counts = spark.createDataFrame([("/a", "x", 2), ("/b", "x", 3)], "dir string, ch string, n long")
+    text.merge_counts(counts, "ch", Watched(spark, str(tmp_path / "totals"), "ch string, n long", "string"))
+    assert len(plans) == 2 and all(re.search(r"PartitionFilters: \[[^]]*_dir_hash", p) for p in plans)
+
+
+def test_totals_of_oddly_named_directories(spark, tmp_path):
+    dirs = ["", "07", "7", "a b=%", "ä" * 300, None]  # counts without a directory belong to no batch
+    counts = spark.createDataFrame([(d, k, 1) for d in dirs for k in ("x", None)], "dir string, ch string, n long")
+    table = BatchTable(spark, str(tmp_path / "totals"), "ch string, n long", "string")
+    assert {tuple(r) for r in text.merge_counts(counts, "ch", table).collect()} == {(k, 5, 5, "ä" * 300) for k in ("x", None)}
+    assert text.merge_counts(counts.limit(0), "ch", BatchTable(spark, str(tmp_path / "none"), "ch string, n long", "string")).count() == 0
+
+
 def test_word_index(spark, data_dir, files):
     want = defaultdict(list)
     for f in files:
