seqfile_to_json_restart: render each record once for a sorted export

Symptom: A sort reads its input twice, first to choose its ranges. The sorted JSON export therefore rendered every record twice in each attempt, and reading the export back checked every record twice.
Evidence: Over 240 thousand map records, one stopped and one full attempt read 3,051,911 rows and took 91.4 CPU seconds. The four rendering stages took about two thirds of the task time.
Fix: Rendered lines are held on the executors' disks until they are sorted and written, and so are the record ids when the export is read back. The restarted attempt still computes everything anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1436 -> 1019 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 4.08 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 7074 -> 4169 s, shuffle 10.04 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 19.51 -> 24.41 GB, longest task 60 -> 64 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1427 -> 937 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 4.06 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from charseq.operators import records as R
-from charseq.session import materialize
+from charseq.session import held_on_disk, materialize
 from charseq.sinks.text import publish, publish_rows, write_lines, written_rows
 from charseq.sources.record_bytes import map_json, map_line, records_of_contents, with_record_text
 from charseq.sources.seq_tables import records_of
@@ -67,7 +67,11 @@ def run_json_export(records: DataFrame, out: str, ordered: bool = True, quaranti
     :func:`exported_rows` reads it back.
     """
     _write_unknown(records, out, quarantine)
-    return publish(export_lines(records, ordered), out, "json")
+    lines = export_lines(records, ordered=False)
+    if not ordered:
+        return publish(lines, out, "json")
+    with held_on_disk(lines) as rendered:
+        return publish(rendered.orderBy(*EXPORT_ORDER), out, "json")
 
 
 def exported(records: DataFrame, out: str, ordered: bool = True, quarantine: str | None = None) -> DataFrame:
@@ -85,8 +89,8 @@ def _write_unknown(records: DataFrame, out: str, quarantine: str | None) -> None
 
 def exported_rows(records: DataFrame, out: str) -> DataFrame:
     """``rec_id``, ``key``, ``json`` and line ``pos`` of an ordered export, as the output holds them."""
-    rows = written_rows(exportable(records).select("rec_id", "key"), EXPORT_ORDER, out)
-    return rows.withColumnRenamed("line", "json")
+    with held_on_disk(exportable(records).select("rec_id", "key")) as rows:
+        return written_rows(rows, EXPORT_ORDER, out).withColumnRenamed("line", "json")
 
 
 def dump_lines_of(maps: DataFrame, pairs: DataFrame, names: Sequence[str] | None = None,

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,3 +79,18 @@ def materialize(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     # Large folders are written by several tasks, small ones share a task.
     df.hint("rebalance", F.col(by)).write.mode("errorifexists").partitionBy(by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)  # without rows, no file has the schema
+
+
+@contextmanager
+def held_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, computed once however often the ``with`` block reads it.
+
+    A sort reads its input twice, first to choose its ranges, so rows that are costly to compute
+    should be held before it. They stay on the executors' disks until the block ends; what a lost
+    executor held is computed again.
+    """
+    held = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield held
+    finally:
+        held.unpersist()

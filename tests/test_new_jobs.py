@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from charseq.functions.writables import encode_map, encode_text
+from charseq.operators.records import fields_type
 from charseq.plans import records, text
-from charseq.plans.export_jobs import dump_contents, export_contents_json
+from charseq.plans.export_jobs import dump_contents, export_contents_json, exported_rows, run_json_export
 from charseq.plans.text import backfill_char_frequency
 from charseq.sinks.batches import BatchTable
 from charseq.sinks.text import complete_runs, is_complete, publish, publish_rows, read_lines, written_rows
@@ -230,6 +231,29 @@ def test_rows_keep_their_order_and_are_computed_once(spark, tmp_path):
         publish_rows(rows, str(tmp_path / "out"), "text")
 
 
+def test_sorted_exports_compute_each_record_once(spark, tmp_path):
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def slow(key):
+        runs.add(1)
+        return key
+
+    good = [(i, f"k{i % 7}", [{"name": "n", "value_class": "LongWritable", "long_value": i}]) for i in range(100)]
+    good += [good[5], (100, None, []), (101, "", [])]  # a record that comes twice, and one without a key
+    other = [(102, "k1", [{"name": "n", "value_class": "org.example.Money"}]), (103, "k1", None)]
+    schema = T.StructType([T.StructField("rec_id", T.LongType()), T.StructField("key", T.StringType()), T.StructField("fields", fields_type(1))])
+    table = spark.createDataFrame(good + other, schema).withColumn("key", slow("key"))
+    out = run_json_export(table, str(tmp_path / "out"), quarantine=str(tmp_path / "unknown"))
+    assert runs.value == len(good) + 1  # and the one of unknown class
+    rows = exported_rows(table, out)
+    assert runs.value == 2 * len(good) + 1
+    want = sorted(good, key=lambda r: (r[1] is not None, r[1] or "", r[0]))
+    assert [(r.pos, r.rec_id, r.key, json.loads(r.json)) for r in rows.orderBy("pos").collect()] == \
+        [(i, r[0], r[1], {e["name"]: e["long_value"] for e in r[2]}) for i, r in enumerate(want, 1)]
+    assert [r.value for r in spark.read.text(str(tmp_path / "unknown")).collect()] == ["102\tk1"]
+
+
 def test_one_pass_finds_lines_and_unreadable_files(spark):
     files = [("/d/a.txt", b"ab\ncd"), ("/d/b.gz", b"no gzip data"), ("/d/c.gz", gzip.compress(b"ef")), ("/d/e.txt", b"")]
     listing = spark.createDataFrame([(p, "/d", p[3:], False, bytearray(c)) for p, c in files],
